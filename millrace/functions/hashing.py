@@ -1,13 +1,11 @@
 """Hashes that any SQL engine can reproduce, and the repeatable splits built on them."""
 
 from collections.abc import Mapping
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, as_column
-from millrace.functions.numeric import label_ranges
 from millrace.functions.times import EXACT_TIME_FORMATS
 
 
@@ -27,8 +25,8 @@ def hash_split(key: ColumnOrName, shares: Mapping[str, int], every_n: int = 1) -
     `shares` gives each split its number of buckets, such as `{"train": 70, "eval": 30}`. When splitting a
     `hash_sample`, pass its `every_n`: otherwise the sample's fixed remainder would leave some buckets empty.
     """
-    *edges, buckets = accumulate(share * every_n for share in shares.values())
-    return label_ranges(hash_bucket(key, buckets), edges, list(shares))
+    owners = F.concat(*[F.array_repeat(F.lit(name), share) for name, share in shares.items()])
+    return F.get(owners, (hash_bucket(key, sum(shares.values()) * every_n) / every_n).cast("int"))
 
 
 def hash_sample(key: ColumnOrName, every_n: int) -> Column:

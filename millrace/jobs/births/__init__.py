@@ -1,6 +1,6 @@
 """Birth records: training files and weight estimates."""
 
-from millrace.jobs.births.examples import birth_training_files
+from millrace.jobs.births.examples import birth_training_files, birth_weight_by_factor
 from millrace.jobs.births.weights import birth_weight_forest_model, stream_birth_weight_scoring
 
-__all__ = ["birth_training_files", "birth_weight_forest_model", "stream_birth_weight_scoring"]
+__all__ = ["birth_training_files", "birth_weight_by_factor", "birth_weight_forest_model", "stream_birth_weight_scoring"]

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from millrace.functions.hashing import hash_split
 from millrace.functions.numeric import decimal_text, label_ranges
 from millrace.operators.cleaning import Bounds, quality_filter
-from millrace.operators.reshape import stack
+from millrace.operators.reshape import stack, to_attribute_rows
 from millrace.sources.datasets import load_table
 from millrace.sources.files import export
 from millrace.workspace import Workspace
 
 POSITIVE = ["weight_pounds", "mother_age", "plurality", "gestation_weeks", "birth_month"]
 USABLE = {"birth_year": Bounds(above=2000)} | {name: Bounds(above=0) for name in POSITIVE}
+FACTORS = ["is_male", "mother_age", "plurality", "gestation_weeks", "mother_married", "cigarette_use", "alcohol_use"]
 
 # How the number of babies is written when an ultrasound has shown it, and when it can only be guessed.
 KNOWN_PLURALITY = ["Single(1)", "Twins(2)", "Triplets(3)", "Quadruplets(4)", "Quintuplets(5)"]
@@ -52,3 +53,14 @@ def birth_training_files(spark: SparkSession, data_dir: str, out: Workspace | No
     keyed_lines = examples.select("data_split", F.concat_ws(",", "csv_line", "example_key").alias("line"))
     export(keyed_lines, out.folder("birth_examples"), "text", by=["data_split"])
     return examples
+
+
+def birth_weight_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Births and their mean weight and spread for each value of each candidate input, to see which ones matter."""
+    factors = {name: name for name in FACTORS}
+    values = to_attribute_rows(usable_births(spark, data_dir), ["weight_pounds"], factors, "factor", "factor_value")
+    return values.groupBy("factor", "factor_value").agg(
+        F.count("*").alias("num_babies"),
+        F.avg("weight_pounds").alias("mean_weight"),
+        F.stddev_samp("weight_pounds").alias("stddev_weight"),
+    )

@@ -31,7 +31,8 @@ def grep_import_lines(
         lambda line, i: F.when(line.startswith(term), F.struct((i + 1).alias("line_no"), line.alias("line_text"))),
     )
     files = per_file(spark, data_dir, suffix, lines=F.array_compact(numbered))
-    lines = files.select(*FILE_KEY, F.inline("lines")).withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    lines = files.select(*FILE_KEY, F.inline("lines"))
+    lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
     export(lines.select("line_text"), out.folder("matching_lines"), "text")
     return lines
 

@@ -8,8 +8,9 @@ java AS (SELECT * FROM lines WHERE ends_with(file_path, '.java'))"""
 
 def _packages(keyword: str) -> str:
     name = f"trim(split_part(line[{len(keyword) + 1}:], ';', 1), ' ' || chr(9) || chr(13))"
+    parts = f"string_split({name}, '.')"
     return f"""unnest(IF(contains(line, ';'),
-        [array_to_string(string_split({name}, '.')[1:i + 1], '.') FOR i IN range(len(string_split({name}, '.')))], []))"""
+        [array_to_string({parts}[1:i + 1], '.') FOR i IN range(len({parts}))], []))"""
 
 
 RANKED_USES = f"""

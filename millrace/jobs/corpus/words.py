@@ -20,7 +20,7 @@ def load_texts(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spread(load_table(spark, data_dir, table).where("text IS NOT NULL"))
 
 
-def learn_word_vectors(texts: DataFrame, size: int, reach: int, iterations: int = 4) -> DataFrame:
+def learn_word_vectors(texts: DataFrame, size: int, reach: int, iterations: int = 3) -> DataFrame:
     """The `occurrences` and an `embedding` of every `word`, so that words with like neighbours lie together.
 
     The vectors factorise the table of how often two words stand within `reach` of each other. That table and the
@@ -33,7 +33,8 @@ def learn_word_vectors(texts: DataFrame, size: int, reach: int, iterations: int
     untrained = F.expr(f"transform(sequence(1, {size}), i -> (pmod(xxhash64(word, i), 2000) - 999.5D) / 1e6)")
     learned = F.exists("vector", lambda weight: weight != 0)
     counted = count_tokens(texts, plain_words("text"), "word").join(factors.rows, "word", "left")
-    return counted.select("word", "occurrences", F.when(learned, F.col("vector")).otherwise(untrained).alias("embedding"))
+    embedding = F.when(learned, F.col("vector")).otherwise(untrained)
+    return counted.select("word", "occurrences", embedding.alias("embedding"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from millrace.jobs.flights.analysis import (
     airport_ratio_correlations,
+    arrival_delay_deciles,
     arrival_delay_distribution,
     cancel_decision_table,
     delay_contingency,
@@ -20,16 +21,20 @@ from millrace.jobs.flights.evaluation import (
 from millrace.jobs.flights.models import (
     arrival_delay_linear_model,
     flight_training_set,
+    ontime_feature_ablation,
     ontime_logistic_model,
     ontime_neural_model,
+    ontime_tree_models,
 )
-from millrace.jobs.flights.quality import flight_column_profile, flight_schema_anomalies
+from millrace.jobs.flights.quality import airport_coverage, flight_column_profile, flight_schema_anomalies
 from millrace.jobs.flights.records import flight_movements_unpivot, flight_random_sample, flight_train_days
 from millrace.jobs.flights.streams import stream_airport_delays, stream_daily_late_share, stream_ontime_scoring
 from millrace.jobs.flights.timeline import flight_attribute_records, flight_lifecycle_events
 
 __all__ = [
+    "airport_coverage",
     "airport_ratio_correlations",
+    "arrival_delay_deciles",
     "arrival_delay_distribution",
     "arrival_delay_linear_model",
     "cancel_decision_table",
@@ -46,12 +51,14 @@ __all__ = [
     "flight_train_days",
     "flight_training_set",
     "ontime_explanations",
+    "ontime_feature_ablation",
     "ontime_logistic_model",
     "ontime_neural_model",
     "ontime_posterior",
     "ontime_response_curves",
     "ontime_roc_calibration",
     "ontime_sliced_metrics",
+    "ontime_tree_models",
     "stream_airport_delays",
     "stream_daily_late_share",
     "stream_flight_enrichment",

@@ -16,6 +16,7 @@ from millrace.operators.aggregates import (
     contingency,
     correlations,
     equal_frequency_counts,
+    exact_quantiles,
 )
 from millrace.operators.custom import grouped_apply
 from millrace.operators.joins import with_totals
@@ -119,6 +120,12 @@ def arrival_delay_distribution(spark: SparkSession, data_dir: str, more_than: in
     ).where(F.col("num_flights") > more_than)
 
 
+def arrival_delay_deciles(spark: SparkSession, data_dir: str, more_than: int = 100) -> DataFrame:
+    """Per common departure delay, the exact deciles of the arrival delay, from its least (0) to its greatest (10)."""
+    deciles = exact_quantiles(_flights_with_delays(spark, data_dir), ["dep_delay"], "arr_delay", 10)
+    return deciles.where(F.col("rows") > more_than).withColumnsRenamed({"rows": "num_flights", "boundary": "decile"})
+
+
 def ontime_posterior(spark: SparkSession, data_dir: str, more_than: int = 100) -> DataFrame:
     """Prior, likelihood and posterior of an on-time arrival for each common departure delay."""
     posterior = bayes_posterior(load_table(spark, data_dir, "flights"), ["dep_delay"], F.expr(ON_TIME), more_than)
@@ -133,7 +140,10 @@ def equal_frequency_bins(spark: SparkSession, data_dir: str, bins: int = 10) ->
 
 def airport_ratio_correlations(spark: SparkSession, data_dir: str, more_than: int = 100) -> DataFrame:
     """How strongly two mean ratios of the busier origins correlate with their on-time rate."""
-    ratios = {"taxi_per_mile": F.try_divide("taxi_out", "distance"), "delay_per_taxi": F.try_divide("dep_delay", "taxi_out")}
+    ratios = {
+        "taxi_per_mile": F.try_divide("taxi_out", "distance"),
+        "delay_per_taxi": F.try_divide("dep_delay", "taxi_out"),
+    }
     flights = load_table(spark, data_dir, "flights").where("arr_delay IS NOT NULL")
     origins = flights.groupBy("origin").agg(
         F.count("*").alias("flights"),

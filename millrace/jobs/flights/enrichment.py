@@ -16,7 +16,7 @@ from millrace.sources.datasets import load_table
 from millrace.streaming.options import StreamOptions
 from millrace.streaming.sinks import BATCH_ID, for_each_batch, latest_revisions, read_sink, write_batch
 from millrace.streaming.sources import stream_table
-from millrace.streaming.windows import SlidingPanes, near_in_time
+from millrace.streaming.windows import SlidingPanes
 from millrace.workspace import Workspace
 
 MEAN_ARRIVAL_DELAY = SqlAggregate(
@@ -46,10 +46,9 @@ def enrich_takeoffs(
         spark = batch.sparkSession
         with cached(batch):
             added = write_batch(_takeoffs(batch), f"{table}_takeoffs", batch_id)
-            touched = PAST_HOUR.touched(write_batch(PAST_HOUR.panes(batch, "arr_time"), f"{table}_arrivals", batch_id))
+            arrivals = write_batch(PAST_HOUR.panes(batch, "arr_time"), f"{table}_arrivals", batch_id)
         earlier = read_sink(spark, f"{table}_takeoffs").where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
-        outdated = near_in_time(earlier, "window_end", touched, 0).join(touched, touched.columns, "left_semi")
-        due = added.unionByName(outdated)
+        due = added.unionByName(PAST_HOUR.outdated(earlier, arrivals)) if batch_id else added
         panes = PAST_HOUR.panes_for(read_sink(spark, f"{table}_arrivals"), due)
         write_batch(_with_past_hour(due, panes), table, batch_id)
 
@@ -61,7 +60,7 @@ def stream_flight_enrichment(spark: SparkSession, data_dir: str, out: Workspace
     out = out or Workspace.fresh(spark)
     usual, table = out.table("usual_delays"), out.table("enriched_takeoffs")
     replace_table(usual_departure_delays(load_table(spark, data_dir, "flights")), usual)
-    flights, airports = stream_table(spark, data_dir, "flights"), load_table(spark, data_dir, "airports")
+    flights, airports = stream_table(spark, data_dir, "flights", spread=True), load_table(spark, data_dir, "airports")
     enrich_takeoffs(flights, airports, usual, table, out.stream("enriched_takeoffs")).awaitTermination()
     return latest_revisions(spark, table, ["flight_id"])
 

@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs.flights.records import CANCEL_BELOW, TAKEOFF_INPUTS, labelled_flights
+from millrace.jobs.flights.records import CANCEL_BELOW, DECISIONS, TAKEOFF_INPUTS, labelled_flights
 from millrace.ml.explain import explain_by_baseline, response_curves
-from millrace.ml.metrics import calibration_curve, sliced_decision_metrics
+from millrace.ml.metrics import by_slices, calibration_curve, decision_metrics
 from millrace.ml.scoring import LinearScorer, Scorer
 from millrace.plans.lineage import checkpoint
 from millrace.sources.datasets import load_table
@@ -50,8 +50,8 @@ def ontime_sliced_metrics(
     """Export how good the cancel decisions are overall and for each carrier, origin and destination."""
     out = out or Workspace.fresh(spark)
     scored = model(labelled_flights(load_table(spark, data_dir, "flights")), "probability")
-    decisions, slices = ("cancel", "noncancel"), ("carrier", "origin", "dest")
-    metrics = checkpoint(sliced_decision_metrics(scored, "ontime", "probability", CANCEL_BELOW, decisions, slices))
+    measures = decision_metrics("ontime", "probability", CANCEL_BELOW, DECISIONS)
+    metrics = checkpoint(by_slices(scored, ["carrier", "origin", "dest"]).agg(*measures))
     export(metrics, out.folder("ontime_sliced_metrics"), "json")
     return metrics
 

@@ -1,23 +1,38 @@
 """Training sets and models of arrival delay. Everything fitted sees training days only."""
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import ColumnOrName
 from millrace.functions.numeric import label_ranges
 from millrace.functions.times import clock_hour, is_clock
 from millrace.jobs.flights.records import (
     CANCEL_BELOW,
     COMPLETED,
+    DECISIONS,
     ON_TIME,
     TAKEOFF_INPUTS,
     day_split,
     is_train_day,
     labelled_flights,
 )
-from millrace.ml.metrics import sliced_decision_metrics
+from millrace.ml.metrics import decision_metrics
 from millrace.ml.scoring import pipeline_scorer
-from millrace.ml.training import fit_linear, fit_logistic, fit_network, linear_weights, save_model, training_history
+from millrace.ml.training import (
+    SEED,
+    fit_linear,
+    fit_logistic,
+    fit_network,
+    fit_on_expressions,
+    linear_weights,
+    one_hot,
+    save_model,
+    training_history,
+)
 from millrace.operators.joins import lookup
 from millrace.plans.lineage import checkpoint
 from millrace.plans.shaping import spread
@@ -28,7 +43,18 @@ from millrace.workspace import Workspace
 
 # The hours at which the part of the day changes, and the parts before, between and after them.
 DAY_PART_EDGES, DAY_PARTS = [6, 10, 17, 21], ["night", "morning", "midday", "evening", "night"]
-DAY_PART_INDICATORS = ["day_part = 'night'", "day_part = 'morning'", "day_part = 'midday'"]
+DAY_PART_INDICATORS = one_hot("day_part", ["night", "morning", "midday", "evening"])
+
+
+def day_part() -> Column:
+    """The part of the day in which a flight left, by its local clock."""
+    return label_ranges(clock_hour("dep_time"), DAY_PART_EDGES, DAY_PARTS).alias("day_part")
+
+
+def split_by_day(flights: DataFrame, *columns: ColumnOrName) -> tuple[DataFrame, DataFrame]:
+    """The given columns of a scan of flights, computed once, as the training days and the other days."""
+    examples = checkpoint(spread(flights).select(*columns, is_train_day().alias("is_train")))
+    return examples.where("is_train").drop("is_train"), examples.where("NOT is_train").drop("is_train")
 
 
 def usual_departure_delays(flights: DataFrame) -> DataFrame:
@@ -51,7 +77,7 @@ def flight_training_set(spark: SparkSession, data_dir: str, out: Workspace | Non
     usual = checkpoint(usual_departure_delays(flights))
     export(usual, out.folder("usual_delays"), "csv")
     known = flights.where(COMPLETED).where(is_clock("dep_time")).dropna(subset=["dep_delay", "taxi_out", "arr_delay"])
-    examples = with_usual_delay(known, usual).select(
+    examples = with_usual_delay(spread(known), usual).select(
         "flight_id",
         day_split().alias("data_split"),
         F.expr(f"int({ON_TIME}) AS ontime"),
@@ -69,29 +95,28 @@ def flight_training_set(spark: SparkSession, data_dir: str, out: Workspace | Non
 def ontime_logistic_model(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
     """Train and save a logistic model of on-time arrival, and decide on the held-out days with the saved copy."""
     out = out or Workspace.fresh(spark)
-    day_part = label_ranges(clock_hour("dep_time"), DAY_PART_EDGES, DAY_PARTS).alias("day_part")
     flights = labelled_flights(load_table(spark, data_dir, "flights")).where(is_clock("dep_time"))
-    flights = flights.select("flight_id", "fl_date", day_part, "ontime", *TAKEOFF_INPUTS)
-    model = fit_logistic(spread(flights.where(is_train_day())), "ontime", [*TAKEOFF_INPUTS, *DAY_PART_INDICATORS])
+    train, held_out = split_by_day(flights, "flight_id", day_part(), "ontime", *TAKEOFF_INPUTS)
+    model = fit_logistic(train, "ontime", [*TAKEOFF_INPUTS, *DAY_PART_INDICATORS])
     folder = out.folder("models/ontime_logistic")
     save_model(model, folder)
     replace_table(training_history(spark, model), out.table("ontime_logistic_loss"))
-    scored = pipeline_scorer(PipelineModel.load(folder))(flights.where(~is_train_day()), "probability")
-    metrics = sliced_decision_metrics(scored, "ontime", "probability", CANCEL_BELOW, ("cancel", "noncancel"))
+    scored = pipeline_scorer(PipelineModel.load(folder))(held_out, "probability")
+    metrics = scored.agg(*decision_metrics("ontime", "probability", CANCEL_BELOW, DECISIONS))
     replace_table(metrics, out.table("ontime_logistic_metrics"))
     cancel = (F.col("probability") < CANCEL_BELOW).alias("cancel")
     return scored.select("flight_id", "day_part", "ontime", "probability", cancel)
 
 
 def ontime_neural_model(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
-    """Train and save a network that predicts on-time arrival from take-off inputs and airports; score the other days."""
+    """Train and save a network for on-time arrival from take-off inputs and airports, and score the held-out days."""
     out = out or Workspace.fresh(spark)
     airports = ["origin", "dest"]
     flights = labelled_flights(load_table(spark, data_dir, "flights"))
-    flights = flights.select("flight_id", "fl_date", "ontime", *TAKEOFF_INPUTS, *airports)
-    model = fit_network(spread(flights.where(is_train_day())), "ontime", TAKEOFF_INPUTS, airports, hidden=[64, 8])
+    train, held_out = split_by_day(flights, "flight_id", "ontime", *TAKEOFF_INPUTS, *airports)
+    model = fit_network(train, "ontime", TAKEOFF_INPUTS, airports, hidden=[64, 8])
     save_model(model, out.folder("models/ontime_network"))
-    scored = pipeline_scorer(model)(flights.where(~is_train_day()), "probability")
+    scored = pipeline_scorer(model)(held_out, "probability")
     return scored.select("flight_id", "ontime", "probability")
 
 
@@ -100,11 +125,38 @@ def arrival_delay_linear_model(spark: SparkSession, data_dir: str, out: Workspac
     out = out or Workspace.fresh(spark)
     categories = ["carrier", "origin", "dest"]
     flights = load_table(spark, data_dir, "flights").dropna(subset=[*TAKEOFF_INPUTS, "arr_delay"])
-    flights = flights.select("flight_id", "fl_date", "arr_delay", *TAKEOFF_INPUTS, *categories)
-    model = fit_linear(spread(flights.where(is_train_day())), "arr_delay", TAKEOFF_INPUTS, categories)
+    train, held_out = split_by_day(flights, "flight_id", "arr_delay", *TAKEOFF_INPUTS, *categories)
+    model = fit_linear(train, "arr_delay", TAKEOFF_INPUTS, categories)
     save_model(model, out.folder("models/arrival_delay"))
     weights = linear_weights(spark, model)
     replace_table(weights.numeric, out.table("delay_numeric_weights"))
     replace_table(weights.categories, out.table("delay_category_weights"))
-    scored = pipeline_scorer(model)(flights.where(~is_train_day()), "predicted_delay")
+    scored = pipeline_scorer(model)(held_out, "predicted_delay")
     return scored.select("flight_id", "arr_delay", "predicted_delay")
+
+
+def ontime_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a decision tree, a random forest and boosted trees as predictors of on-time arrival on held-out days."""
+    train, held_out = split_by_day(labelled_flights(load_table(spark, data_dir, "flights")), "ontime", *TAKEOFF_INPUTS)
+    learners = {
+        "decision_tree": DecisionTreeClassifier(labelCol="ontime", seed=SEED),
+        "random_forest": RandomForestClassifier(labelCol="ontime", numTrees=20, seed=SEED),
+        "boosted_trees": GBTClassifier(labelCol="ontime", maxIter=6, maxDepth=3, stepSize=0.5, seed=SEED),
+    }
+    return _compare({name: fit_on_expressions(train, TAKEOFF_INPUTS, it) for name, it in learners.items()}, held_out)
+
+
+def ontime_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the logistic model without each input in turn, to see on held-out days which inputs earn their place."""
+    flights = labelled_flights(load_table(spark, data_dir, "flights")).where(is_clock("dep_time"))
+    train, held_out = split_by_day(flights, day_part(), "ontime", *TAKEOFF_INPUTS)
+    everything = [*TAKEOFF_INPUTS, *DAY_PART_INDICATORS]
+    variants = {"all_inputs": everything, "without_day_part": TAKEOFF_INPUTS}
+    variants |= {f"without_{name}": [other for other in everything if other != name] for name in TAKEOFF_INPUTS}
+    return _compare({name: fit_logistic(train, "ontime", features) for name, features in variants.items()}, held_out)
+
+
+def _compare(models: dict[str, PipelineModel], held_out: DataFrame) -> DataFrame:
+    scored = [pipeline_scorer(it)(held_out, "chance").withColumn("model", F.lit(name)) for name, it in models.items()]
+    metrics = decision_metrics("ontime", "chance", CANCEL_BELOW, DECISIONS)
+    return reduce(DataFrame.unionByName, scored).groupBy("model").agg(*metrics)

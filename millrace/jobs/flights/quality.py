@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.flights.records import TAKEOFF_INPUTS, is_train_day
+from millrace.operators.aggregates import cogroup
 from millrace.operators.profiling import InferredSchema, infer_schema, profile_columns, validate_against
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
@@ -31,3 +32,15 @@ def flight_schema_anomalies(spark: SparkSession, data_dir: str, out: Workspace |
         replace_table(inferred.domains, out.table("flight_domains")),
     )
     return validate_against(flights.where(~is_train_day()), stored, LEAST_DOMAIN_SHARE)
+
+
+def airport_coverage(spark: SparkSession, data_dir: str, shown: int = 10) -> DataFrame:
+    """Per airport code, the version ids that the airport list has and those that flights use; either may be none.
+
+    All ids are counted, and the least `shown` of each side are spelled out.
+    """
+    listed = load_table(spark, data_dir, "airports")
+    used = load_table(spark, data_dir, "flights").selectExpr(
+        "stack(2, origin, origin_airport_seq_id, dest, dest_airport_seq_id) AS (airport, airport_seq_id)"
+    )
+    return cogroup(["airport"], "airport_seq_id", shown, listed_ids=listed, used_ids=used)

@@ -22,6 +22,7 @@ COMPLETED = "cancelled = '0.00' AND diverted = '0.00'"
 
 # A meeting is cancelled when its traveller's chance of arriving on time falls below this.
 CANCEL_BELOW = 0.7
+DECISIONS = ("cancel", "noncancel")
 
 # What is known about a flight when it takes off.
 TAKEOFF_INPUTS = ["dep_delay", "taxi_out", "distance"]

@@ -76,7 +76,8 @@ records AS (
     FROM utc)
 SELECT * FROM records WHERE data_value IS NOT NULL"""
 
-FLIGHT_TRAIN_DAYS_SQL = f"SELECT fl_date, {TRAIN_DAY} AS is_train_day, count(*) AS num_flights FROM flights GROUP BY ALL"
+FLIGHT_TRAIN_DAYS_SQL = f"""
+SELECT fl_date, {TRAIN_DAY} AS is_train_day, count(*) AS num_flights FROM flights GROUP BY ALL"""
 
 FLIGHT_MOVEMENTS_UNPIVOT_SQL = """
 WITH movements (flight_id, movement, fl_date, airport, planned_clock, actual_clock, delay, taxi_minutes) AS (
@@ -260,3 +261,19 @@ FROM flights WHERE regexp_full_match(wheels_off, '[0-9]{{4}}')
 UNION ALL
 SELECT flight_id, 'arrived', IF({COMPLETED}, IF(arr_delay >= 15, 0, 1), NULL)
 FROM flights WHERE regexp_full_match(arr_time, '[0-9]{{4}}')"""
+
+ARRIVAL_DELAY_DECILES_SQL = """
+WITH sorted AS (
+    SELECT dep_delay, count(*) AS num_flights, list(arr_delay ORDER BY arr_delay) AS delays, unnest(range(11)) AS decile
+    FROM flights WHERE dep_delay + arr_delay IS NOT NULL GROUP BY dep_delay HAVING num_flights > 100)
+SELECT dep_delay, num_flights, decile::INT AS decile, delays[greatest((decile * num_flights + 9) // 10, 1)] AS arr_delay
+FROM sorted"""
+
+AIRPORT_COVERAGE_SQL = """
+WITH listed AS (SELECT airport, list(airport_seq_id ORDER BY airport_seq_id) AS ids FROM airports GROUP BY airport),
+visits (airport, id) AS (
+    SELECT origin, origin_airport_seq_id FROM flights UNION SELECT dest, dest_airport_seq_id FROM flights),
+used AS (SELECT airport, list(id ORDER BY id) AS ids FROM visits GROUP BY airport)
+SELECT airport, coalesce(len(listed.ids), 0) AS num_listed_ids, coalesce(len(used.ids), 0) AS num_used_ids,
+       coalesce(listed.ids[1:10], []) AS listed_ids, coalesce(used.ids[1:10], []) AS used_ids
+FROM listed FULL JOIN used USING (airport)"""

@@ -86,8 +86,8 @@ def stream_daily_late_share(spark: SparkSession, data_dir: str, out: Workspace |
 def stream_airport_delays(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
     """Stream the flights into a live delay board, and return each airport's mean delays per sliding hour."""
     out = out or Workspace.fresh(spark)
-    flights, airports = stream_table(spark, data_dir, "flights"), load_table(spark, data_dir, "airports")
-    table = out.table("airport_delays")
+    flights = stream_table(spark, data_dir, "flights", spread=True)
+    airports, table = load_table(spark, data_dir, "airports"), out.table("airport_delays")
     publish_airport_delays(flights, airports, table, out.stream("airport_delays")).awaitTermination()
     define_delay_board(spark, table, out.table("delay_board"))
     return latest_revisions(spark, table, ["airport", "window_start"])

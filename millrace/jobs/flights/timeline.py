@@ -8,6 +8,7 @@ from millrace.functions.times import clock_to_utc, midnight_offset, next_day_if_
 from millrace.jobs.flights.records import AIRPORT_SCHEMA, FLIGHT_SCHEMA
 from millrace.operators.joins import lookup
 from millrace.operators.reshape import to_attribute_rows, to_stage_events
+from millrace.plans.shaping import spread
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
 from millrace.sources.files import export, read_csv
@@ -53,16 +54,11 @@ def correct_flight_files(spark: SparkSession, flight_files: str, airport_files:
     return corrected
 
 
-def load_utc_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights table with UTC times."""
-    return to_utc(load_table(spark, data_dir, "flights"), load_table(spark, data_dir, "airports"))
-
-
 def flight_lifecycle_events(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
     """Store each flight's departed, wheels-off and arrived events, each holding only what was known at its time."""
     out = out or Workspace.fresh(spark)
     fields = [column for columns in REVEALED_AT.values() for column in columns]
-    flights = load_utc_flights(spark, data_dir).select("flight_id", *fields)
+    flights = to_utc(spread(load_table(spark, data_dir, "flights")), load_table(spark, data_dir, "airports"))
     events = to_stage_events(flights, EVENT_TIMES, REVEALED_AT, "event_name", "notify_time")
     return replace_table(events.select("flight_id", "event_name", "notify_time", *fields), out.table("flight_events"))
 
@@ -74,11 +70,9 @@ def flight_attribute_records(
     out = out or Workspace.fresh(spark)
     attributes = {name.upper(): F.col(name) for name in ("carrier", "origin", "dest", "cancelled")}
     attributes |= {name.upper(): label_ranges(name, DELAY_EDGES, DELAY_NAMES) for name in ("dep_delay", "arr_delay")}
-    flights = load_utc_flights(spark, data_dir).withColumnsRenamed({"flight_id": "group_id", "dep_time": "start_time"})
-
-    def records(rows: DataFrame) -> DataFrame:
-        long = to_attribute_rows(rows, ["group_id", "start_time"], attributes, "data_name", "data_value")
-        return long.select("group_id", "data_name", "data_value", "start_time")
-
-    export(records(flights.repartition(files)), out.folder("flight_attributes"), "json")
-    return records(flights)
+    flights = to_utc(load_table(spark, data_dir, "flights").repartition(files), load_table(spark, data_dir, "airports"))
+    flights = flights.withColumnsRenamed({"flight_id": "group_id", "dep_time": "start_time"})
+    records = to_attribute_rows(flights, ["group_id", "start_time"], attributes, "data_name", "data_value")
+    records = records.select("group_id", "data_name", "data_value", "start_time")
+    export(records, out.folder("flight_attributes"), "json")
+    return records

@@ -33,7 +33,8 @@ def align_sweeps(base: DataFrame, rays: DataFrame, bands: dict[str, str]) -> Dat
     gates = to_pixels(base.join(partners.withColumnRenamed("base_row", "row_no"), ["scene_id", "row_no"], "left"))
 
     def at_range(ray: str) -> str:
-        return f"double(get({ray}.pixels, try_cast(floor((range_m - {ray}.first_gate) / {ray}.gate_size + 0.5) AS int)))"
+        gate = f"floor((range_m - {ray}.first_gate) / {ray}.gate_size + 0.5)"
+        return f"double(get({ray}.pixels, try_cast({gate} AS int)))"
 
     placed = gates.withColumn("range_m", F.expr("first_gate + (col_no + 0.5D) * gate_size"))
     return placed.withColumns({name: F.expr(at_range(name)) for name in bands.values()})

@@ -51,7 +51,8 @@ nearest AS (
     SELECT base.scene_id, base.row_no, other.band, other.first_gate, other.gate_size, other.pixels,
            180 - abs(abs(base.azimuth - other.azimuth) % 360 - 180) AS gap
     FROM rays base JOIN rays other USING (scene_id) WHERE base.band = 'ref0' AND gap <= base.beam_width / 2
-    QUALIFY row_number() OVER (PARTITION BY base.scene_id, base.row_no, other.band ORDER BY gap, other.row_no DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY base.scene_id, base.row_no, other.band ORDER BY gap, other.row_no DESC) = 1),
 gates AS (
     SELECT scene_id, row_no, gate_no, site, acquired_at::TIMESTAMP AS acquired_at, azimuth,
            first_gate + (gate_no + 0.5) * gate_size AS range_m, reflectivity

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from millrace.functions.geo import box_around
 from millrace.functions.numeric import clip
 from millrace.functions.times import floor_time
-from millrace.operators.joins import lookup
 from millrace.operators.ordered import with_neighbour
 from millrace.operators.rasters import GEOMETRY, distinct_lines, patch_strips, pixels_near
+from millrace.plans.lineage import checkpoint
 from millrace.sources.datasets import load_table
 from millrace.sources.files import export
-from millrace.plans.lineage import checkpoint
 from millrace.workspace import Workspace
 
 # A patch has lightning when its `ltg` pixels add up to more than this.
@@ -71,7 +70,9 @@ def lightning_patch_features(
     return examples
 
 
-def storm_track_crops(spark: SparkSession, data_dir: str, out: Workspace | None = None, reach: float = 10.0) -> DataFrame:
+def storm_track_crops(
+    spark: SparkSession, data_dir: str, out: Workspace | None = None, reach: float = 10.0
+) -> DataFrame:
     """Export the brightness of the pixels within `reach` degrees of each track point, from the scenes of its hour."""
     folder = (out or Workspace.fresh(spark)).folder("storm_crops")
     rows = load_table(spark, data_dir, "raster_rows").where("product = 'storm'")

@@ -40,13 +40,14 @@ def monthly_vegetation_index(
     out = out or Workspace.fresh(spark)
     lines = load_table(spark, data_dir, "raster_rows").where("product = 'land' AND cloud_cover IS NOT NULL")
     lines = lines.where(overlaps(box("south_lat", "north_lat", "west_lon", "east_lon"), box(*map(F.lit, area))))
-    scenes = lines.select(F.date_format("acquired_at", "yyyy-MM").alias("scene_month"), "site", "scene_id", "cloud_cover")
+    scenes = lines.selectExpr("date_format(acquired_at, 'yyyy-MM') AS scene_month", "site", "scene_id", "cloud_cover")
     chosen = checkpoint(least_per_key(scenes, ["scene_month", "site"], ["cloud_cover", "scene_id"]))
     export(chosen, out.folder("clearest_scenes"), "csv")
 
     wanted = lookup(lines.select("scene_id", "row_no", "band", "pixels"), chosen, ["scene_id"], how="inner")
     line_key = ["scene_id", "row_no", "scene_month", "site"]
-    bands = pivot_elements(wanted, line_key, "band", F.col("pixels").cast("array<double>"), {"red": "red", "nir": "nir"})
+    values = F.col("pixels").cast("array<double>")
+    bands = pivot_elements(wanted, line_key, "band", values, {"red": "red", "nir": "nir"})
     pixels = bands.select(*line_key, "nir", F.posexplode("red").alias("col_no", "red")).where("col_no < size(nir)")
     ndvi = vegetation_index(F.col("red"), F.get("nir", "col_no")).alias("ndvi")
     index = pixels.select("scene_id", "row_no", "col_no", "scene_month", "site", ndvi)

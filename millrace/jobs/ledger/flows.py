@@ -18,7 +18,7 @@ from millrace.operators.graph import least_labels
 from millrace.operators.joins import lookup
 from millrace.operators.ranking import top_k
 from millrace.plans.lineage import checkpoint
-from millrace.sources.datasets import load_table
+from millrace.sources.datasets import literal_table, load_table
 
 EDGE = ["block_millis", "input_key", "output_key", "satoshis"]
 
@@ -59,7 +59,7 @@ class PaymentGraph:
             sized = self.transactions.selectExpr("array_max(payments.satoshis) AS most", "array_min(payers) AS node")
             nodes = top_k(sized, [F.desc("most"), "node"], 1)
         else:
-            nodes = self.transactions.sparkSession.createDataFrame([(node,) for node in addresses], "node string")
+            nodes = literal_table(self.transactions.sparkSession, [(node,) for node in addresses], "node string")
         return nodes.select("node", F.lit(label).cast("bigint").alias("label"))
 
     def paid_by(self, spends: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ def load_delimited(
     spark: SparkSession, input_files: str, delimiter: str, fields: Sequence[str], load_date: date, table: str
 ) -> DataFrame:
     """Append the files' lines to an existing table as text `fields`, with their `filename` and `load_dt`."""
-    return append_table(read_delimited(spark, input_files, delimiter, fields).withColumn("load_dt", F.lit(load_date)), table)
+    lines = read_delimited(spark, input_files, delimiter, fields)
+    return append_table(lines.withColumn("load_dt", F.lit(load_date)), table)
 
 
 def load_csv(
@@ -29,4 +30,5 @@ def load_csv(
     if infer_schema == (schema is not None):
         raise ValueError("Either declare a schema or ask for it to be inferred")
     target = infer_csv_schema(spark, input_files, null_markers) if infer_schema else schema
-    return replace_table(read_csv(spark, input_files, target, header=True, null_markers=null_markers, multiline=True), table)
+    records = read_csv(spark, input_files, target, header=True, null_markers=null_markers, multiline=True)
+    return replace_table(records, table)

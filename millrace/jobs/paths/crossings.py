@@ -39,5 +39,7 @@ def path_crossings(moves: DataFrame, keys: Sequence[str], is_first: str, order:
     both_steps = F.expr(f"min(steps) FILTER (WHERE {is_first}) + min(steps) FILTER (WHERE NOT {is_first}) AS steps")
     crossings = points.groupBy(*keys, "x", "y").agg(both_steps).where("steps IS NOT NULL")
     return crossings.groupBy(*keys).agg(
-        F.count("*").alias("crossings"), F.expr("min(abs(x) + abs(y)) AS min_distance"), F.min("steps").alias("min_steps")
+        F.count("*").alias("crossings"),
+        F.expr("min(abs(x) + abs(y)) AS min_distance"),
+        F.min("steps").alias("min_steps"),
     )

@@ -1,8 +1,12 @@
 """Features of many daily closing-price series."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.ml.metrics import rmse
+from millrace.operators.features import class_balance
 from millrace.operators.joins import lookup
 from millrace.operators.series import Series, weekly_means
 
@@ -14,11 +18,10 @@ def trend_features(closes: Series, least_move: float = 0.01) -> DataFrame:
     all series, and "STAY" otherwise.
     """
     close, prior = F.col(closes.value), closes.in_order.rowsBetween(-5, -1)
-    rises = sum(F.when(closes.lag(back) > closes.lag(back + 1), 1).otherwise(0) for back in (1, 2, 3))
     features = closes.rows.withColumns(
         {
             "prev_close": closes.lag(1),
-            "trend_3_day": F.when(rises >= 2, 1).otherwise(-1),
+            "trend_3_day": _trend(closes),
             "min_prior_5": F.try_divide(F.min(close).over(prior), close),
             "avg_prior_5": F.try_divide(F.avg(close).over(prior), close),
             "scaled_change": F.try_divide(closes.lag(-1) - close, close),
@@ -31,10 +34,11 @@ def trend_features(closes: Series, least_move: float = 0.01) -> DataFrame:
 
 
 def weekly_returns(closes: Series, weeks: int = 20) -> DataFrame:
-    """Weekly mean closes, their log return on the calendar week before, and the last `weeks` returns' mean and spread."""
+    """Weekly mean closes, their log return on the week before, and the mean and spread of the last `weeks` returns."""
     weekly = weekly_means(closes, "mean_close")
     follows_directly = F.datediff(weekly.date, F.lag(weekly.date).over(weekly.in_order)) == 7
-    returns = weekly.rows.withColumn("weekly_return", F.when(follows_directly, F.ln(weekly.value) - F.ln(weekly.lag(1))))
+    log_return = F.ln(weekly.value) - F.ln(weekly.lag(1))
+    returns = weekly.rows.withColumn("weekly_return", F.when(follows_directly, log_return))
     recent = Window.partitionBy(weekly.key, F.isnull("weekly_return")).orderBy(weekly.date).rowsBetween(1 - weeks, 0)
     is_full = F.count("weekly_return").over(recent) == weeks
     return returns.withColumns(
@@ -43,3 +47,41 @@ def weekly_returns(closes: Series, weeks: int = 20) -> DataFrame:
             "rolling_std": F.when(is_full, F.stddev_samp("weekly_return").over(recent)),
         }
     )
+
+
+def direction_shares(closes: Series) -> DataFrame:
+    """How common each `direction` label is. The greatest `percent` is the accuracy that a classifier must beat."""
+    return class_balance(trend_features(closes).where("direction IS NOT NULL"), "direction")
+
+
+def close_regression(closes: Series) -> DataFrame:
+    """Per series, regress the close on the previous close and the trend, without an intercept.
+
+    The first four fifths of a series fit `prev_close_weight` and `trend_weight`. The rest give the fit's `rmse`, and
+    `naive_rmse`, that of repeating the previous close.
+    """
+    position = F.row_number().over(closes.in_order)
+    examples = closes.rows.select(
+        closes.key,
+        F.col(closes.value).alias("y"),
+        closes.lag(1).alias("a"),
+        _trend(closes).alias("b"),
+        (5 * position <= 4 * F.count("*").over(closes.whole)).alias("is_train"),
+    ).where("a IS NOT NULL")
+    sums = examples.withColumns(
+        {u + v: F.expr(f"sum(IF(is_train, {u} * {v}, 0))").over(closes.whole) for u, v in product("aby", "ab")}
+    )
+    fitted = sums.selectExpr(
+        "*",
+        "try_divide(ya * bb - yb * ab, aa * bb - ab * ab) AS prev_close_weight",
+        "try_divide(yb * aa - ya * ab, aa * bb - ab * ab) AS trend_weight",
+    )
+    held_out = fitted.where("NOT is_train").groupBy(closes.key, "prev_close_weight", "trend_weight")
+    prediction = F.expr("prev_close_weight * a + trend_weight * b")
+    return held_out.agg(rmse("y", prediction).alias("rmse"), rmse("y", "a").alias("naive_rmse"))
+
+
+def _trend(closes: Series) -> Column:
+    """1 if at least two of the three steps among the four previous closes rose, else -1."""
+    rises = sum(F.when(closes.lag(back) > closes.lag(back + 1), 1).otherwise(0) for back in (1, 2, 3))
+    return F.when(rises >= 2, 1).otherwise(-1)

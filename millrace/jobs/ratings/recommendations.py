@@ -9,7 +9,7 @@ from millrace.ml.content import recommend_by_content
 from millrace.ml.factorization import factorize
 from millrace.ml.matching import top_matches
 from millrace.ml.metrics import rmse
-from millrace.operators.joins import with_totals
+from millrace.operators.joins import lookup, with_totals
 from millrace.plans.lineage import checkpoint
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
@@ -23,6 +23,14 @@ def movie_genres(log: DataFrame) -> DataFrame:
     return genres.groupBy("movie_id").agg(F.expr("sort_array(collect_set(nullif(genre, ''))) AS features"))
 
 
+def movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie with its genres as an array, its number of raters and their mean current rating."""
+    log = load_table(spark, data_dir, "ratings")
+    scores = current_ratings(log).groupBy("movie_id")
+    scores = scores.agg(F.count("*").alias("num_raters"), F.avg("rating").alias("mean_rating"))
+    return lookup(movie_genres(log).withColumnRenamed("features", "genres"), scores, ["movie_id"], {"num_raters": 0})
+
+
 def rating_recommendations(spark: SparkSession, data_dir: str, out: Workspace | None = None, k: int = 5) -> DataFrame:
     """Factorise the ratings, and store each user's best unrated movies and each movie's best-predicted users."""
     out = out or Workspace.fresh(spark)

@@ -15,7 +15,8 @@ QUALIFY row_number() OVER (k ORDER BY ratings.rated_at DESC, rating DESC NULLS L
 CONTENT_RECOMMENDATIONS_SQL = f"""
 WITH {CURRENT_RATINGS},
 genres AS (
-    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM ratings) WHERE genre != ''),
+    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM ratings)
+    WHERE genre != ''),
 weights AS (SELECT user_id, genre, sum(rating) AS weight FROM kept JOIN genres USING (movie_id) GROUP BY ALL),
 offers AS (
     SELECT user_id, sum(weight) AS total, unnest((SELECT list(DISTINCT movie_id) FROM ratings)) AS movie_id
@@ -25,3 +26,12 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY coalesce(weigh
        movie_id, coalesce(weight, 0) / total AS score
 FROM offers ANTI JOIN kept USING (user_id, movie_id) LEFT JOIN carried USING (user_id, movie_id)
 QUALIFY rec_rank <= 2"""
+
+MOVIE_CATALOG_SQL = f"""
+WITH {CURRENT_RATINGS},
+movies AS (
+    SELECT movie_id,
+           list_sort([g FOR g IN list_distinct(flatten(list(string_split(genres, '|')))) IF g != '']) AS genres
+    FROM ratings GROUP BY movie_id)
+SELECT movie_id, genres, count(rating) AS num_raters, avg(rating) AS mean_rating
+FROM movies LEFT JOIN kept USING (movie_id) GROUP BY ALL"""

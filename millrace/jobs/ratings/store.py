@@ -23,7 +23,7 @@ def current_ratings(log: DataFrame) -> DataFrame:
 def ratings_upsert(
     spark: SparkSession, data_dir: str, out: Workspace | None = None, first_load_before: date = date(2023, 7, 1)
 ) -> DataFrame:
-    """Load the earlier ratings into a keyed table, upsert the later ones, and return it with what happened to each key."""
+    """Load the earlier ratings into a keyed table, upsert the later ones, and tell what happened to each key."""
     table = (out or Workspace.fresh(spark)).table("current_ratings")
     log = load_table(spark, data_dir, "ratings")
     is_early = F.col("rated_at") < F.lit(first_load_before).cast("timestamp")

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.jobs.roads.readings import FIELDS, parse_readings
 from millrace.operators.custom import sql_step
 from millrace.operators.ranking import greatest_per_key
-from millrace.plans.lineage import cached
 from millrace.sources.catalog import define_view
 from millrace.sources.cells import CELL_COLUMNS, in_key_order, newest_first, row_key, to_cells
 from millrace.streaming.options import StreamOptions
@@ -24,6 +23,7 @@ from millrace.streaming.windows import windowed
 from millrace.workspace import Workspace
 
 READING_COLUMNS = ["sensor_id", "reading_time", "latitude", "longitude", "highway", "direction", "lane", "speed"]
+CELL_KEY, CELL_VERSION = ["row_key", "qualifier"], ["publish_time", "message_id"]
 
 
 def store_readings(messages: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
@@ -70,17 +70,15 @@ def store_cells(messages: DataFrame, table: str, options: StreamOptions) -> Stre
     def store(readings: DataFrame, batch_id: int) -> None:
         key = row_key("highway", "direction", "sent.lane", newest_first("reading_time"))
         values = {field: f"sent.{field}" for field in FIELDS} | {"sensorId": "sensor_id"}
-        with cached(readings):
-            cells = to_cells(readings, key, "lane", "reading_time", values, keep=["publish_time", "message_id"])
-            write_batch(in_key_order(cells), table, batch_id)
+        cells = to_cells(readings, key, "lane", "reading_time", values, keep=CELL_VERSION)
+        write_batch(in_key_order(greatest_per_key(cells, CELL_KEY, CELL_VERSION)), table, batch_id)
 
     return for_each_batch(parse_readings(messages), store, options)
 
 
 def current_cells(spark: SparkSession, table: str) -> DataFrame:
     """The last published version of each cell. A filter on `row_key` reaches the stored, key-ordered files."""
-    versions = read_sink(spark, table)
-    return greatest_per_key(versions, ["row_key", "qualifier"], ["publish_time", "message_id"]).select(CELL_COLUMNS)
+    return greatest_per_key(read_sink(spark, table), CELL_KEY, CELL_VERSION).select(CELL_COLUMNS)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
@@ -102,6 +100,6 @@ def stream_average_speeds(spark: SparkSession, data_dir: str, out: Workspace | N
 def stream_sensor_cells(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
     """Stream the sensor messages into a wide-column table whose keys sort newest first, and return its cells."""
     out = out or Workspace.fresh(spark)
-    messages, table = stream_table(spark, data_dir, "lane_readings"), out.table("sensor_cells")
+    messages, table = stream_table(spark, data_dir, "lane_readings", spread=True), out.table("sensor_cells")
     store_cells(messages, table, out.stream("sensor_cells")).awaitTermination()
     return current_cells(spark, table)

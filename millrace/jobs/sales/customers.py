@@ -43,7 +43,8 @@ def customer_value_features(
         F.expr(f"datediff(DATE '{cutoff}', max(day) {known}) AS days_since_last_purchase"),
         F.sum("revenue").alias("target_value"),
     )
-    nations = load_table(spark, data_dir, "customer").selectExpr("c_custkey AS customer_id", "c_nationkey AS nation_key")
+    customers = load_table(spark, data_dir, "customer")
+    nations = customers.selectExpr("c_custkey AS customer_id", "c_nationkey AS nation_key")
     features = nations.join(histories.where("n_purchases > 0"), "customer_id", "right")
     split = hash_split("customer_id", {"TRAIN": 8, "TEST": 1, "VALIDATE": 1})
     return replace_table(features.withColumn("data_split", split), out.table("customer_value_features"))

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -17,11 +16,13 @@ from millrace.jobs.taxi.trips import clean_trips, data_split
 from millrace.ml.metrics import regression_metrics, rmse
 from millrace.ml.scoring import LinearScorer, pipeline_scorer
 from millrace.ml.training import SEED, derive, fit_logistic, fit_on_expressions, save_model, tune
+from millrace.operators.aggregates import exact_quantiles
 from millrace.operators.cleaning import Bounds
-from millrace.operators.features import class_balance, exact_quantile
+from millrace.operators.features import class_balance
 from millrace.operators.joins import with_totals
 from millrace.plans.lineage import checkpoint
 from millrace.sources.catalog import replace_table
+from millrace.sources.datasets import literal_table
 from millrace.workspace import Workspace
 
 FLAT_RATE = LinearScorer(2.5, {"trip_distance": 2.5})
@@ -84,7 +85,8 @@ def taxi_fare_tuning(spark: SparkSession, data_dir: str, out: Workspace | None =
     save_model(trials[0].model, out.folder("models/tuned_fare"))
     flat = with_totals(validation, train.agg(F.avg("fare_amount").alias("mean_fare")))
     baseline = flat.agg(rmse("fare_amount", "mean_fare")).first()[0]
-    return spark.createDataFrame(
+    return literal_table(
+        spark,
         [(*trial.parameters.values(), trial.rmse, baseline, trial is trials[0]) for trial in trials],
         "nbuckets int, penalty double, rmse double, baseline_rmse double, is_best boolean",
     )
@@ -101,11 +103,11 @@ def disputed_fare_weighted_model(spark: SparkSession, data_dir: str, out: Worksp
             "trip_id", "pickup_datetime", "fare_amount", "trip_distance", "int(payment_type = 'DIS') AS disputed"
         )
     )
-    cutoff = exact_quantile(trips, "pickup_datetime", Fraction(4, 5), "cutoff").select(F.unix_micros("cutoff")).first()
-    is_early = F.unix_micros("pickup_datetime") <= F.lit(cutoff[0])
+    fifths = exact_quantiles(trips.select(F.unix_micros("pickup_datetime").alias("micros")), [], "micros", 5)
+    is_early = F.unix_micros("pickup_datetime") <= F.lit(fifths.where("boundary = 4").agg(F.min("micros")).first()[0])
     classes = {row.disputed: row for row in class_balance(trips.where(is_early), "disputed").collect()}
     if len(classes) < 2:
-        return spark.createDataFrame([], DISPUTE_COLUMNS)
+        return literal_table(spark, [], DISPUTE_COLUMNS)
     negative, positive = classes[0], classes[1]
     weight = F.when(F.col("disputed") == 1, positive.weight).otherwise(negative.weight)
     model = fit_logistic(trips.where(is_early).withColumn("weight", weight), "disputed", DISPUTE_FEATURES, "weight")

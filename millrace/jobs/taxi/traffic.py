@@ -67,9 +67,8 @@ def publish_traffic(
     sliding = replace(LAST_FIVE_MINUTES, aggregate=aggregate, name=name)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        touched = sliding.touched(write_batch(sliding.panes(rows, "publish_time"), f"{table}_panes", batch_id))
-        windows = sliding.windows(sliding.panes_for(read_sink(rows.sparkSession, f"{table}_panes"), touched))
-        write_batch(windows.join(touched, "window_end", "left_semi"), table, batch_id)
+        added = write_batch(sliding.panes(rows, "publish_time"), f"{table}_panes", batch_id)
+        write_batch(sliding.revised_windows(read_sink(rows.sparkSession, f"{table}_panes"), added), table, batch_id)
 
     require_table(trips.sparkSession, table)
     return for_each_batch(drop_redeliveries(trips, "trip_id", options.retention), store, options)
@@ -114,7 +113,7 @@ def stream_trips_last_5min(spark: SparkSession, data_dir: str, out: Workspace |
 
 
 def taxi_latest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trip the five-minute traffic count as it stood at pickup, for training, and the newest, for scoring."""
+    """Give every trip the five-minute traffic count at its pickup, for training, and the newest one, for scoring."""
     trips = load_table(spark, data_dir, "taxi_trips").select("trip_id", "publish_time", "pickup_datetime")
     now, trips = trips.agg(F.max("publish_time")).scalar(), trips.distinct()
     windows = checkpoint(LAST_FIVE_MINUTES.windows(LAST_FIVE_MINUTES.panes(trips, "publish_time")).drop("window_start"))

@@ -36,6 +36,7 @@ def return_buyer_model(spark: SparkSession, data_dir: str, out: Workspace | None
     examples = checkpoint(return_visit_labels(spark, data_dir).withColumnRenamed(LABEL, "will_buy"))
     model = fit_logistic(examples.where("data_split = 'train'"), "will_buy", FEATURES)
     save_model(model, out.folder("models/return_buyer"))
-    scored = pipeline_scorer(model)(examples.where("data_split = 'eval'").drop("data_split", "visit_date"), "probability")
+    held_out = examples.where("data_split = 'eval'").drop("data_split", "visit_date")
+    scored = pipeline_scorer(model)(held_out, "probability")
     replace_table(roc_area(scored, "will_buy", "probability"), out.table("return_buyer_grade"))
     return scored

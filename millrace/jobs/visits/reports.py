@@ -50,7 +50,9 @@ def sessions_partitioned_table(
     return days.agg(F.count("*").alias("visits"), F.sum(transactions).alias("total_transactions"))
 
 
-def top_products_by_visitors(spark: SparkSession, data_dir: str, out: Workspace | None = None, k: int = 10) -> DataFrame:
+def top_products_by_visitors(
+    spark: SparkSession, data_dir: str, out: Workspace | None = None, k: int = 10
+) -> DataFrame:
     """Store the products that the most distinct visitors have seen."""
     out = out or Workspace.fresh(spark)
     seen = unnest(load_table(spark, data_dir, "web_sessions"), shown="hits.products", product_name="shown.product_name")

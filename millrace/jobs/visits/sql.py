@@ -47,3 +47,31 @@ stays AS (
            lead(hit.hit_time) OVER (PARTITION BY visit ORDER BY hit.hit_time, place) - hit.hit_time AS time_on_page
     FROM hits WHERE hit.hit_type = 'PAGE' AND hit.hit_time IS NOT NULL)
 SELECT * FROM stays WHERE content_id IS NOT NULL AND time_on_page IS NOT NULL"""
+
+HITS = "hits AS (SELECT *, generate_subscripts(hits, 1) - 1 AS place, unnest(hits) AS hit FROM web_sessions)"
+
+VISIT_HITS_FLAT_SQL = f"""
+WITH {HITS}
+SELECT full_visitor_id, visit_id, try_strptime(visit_date, '%Y%m%d')::DATE AS session_date, place::INT AS hit_offset,
+       hit.hit_type AS hit_type, nullif(lower(regexp_extract(hit.page_path, '^/([^/]+)/', 1)), '') AS section,
+       list_max([d.dim_value FOR d IN hit.custom_dimensions IF d.dim_index = 10]) AS article,
+       list_max([d.dim_value FOR d IN hit.custom_dimensions IF d.dim_index = 7]) AS category
+FROM hits"""
+
+VISITORS_BY_COUNTRY_SQL = """
+SELECT country, count(DISTINCT full_visitor_id) AS visitors,
+       count(DISTINCT full_visitor_id) FILTER (totals.transactions > 0) AS buyers,
+       count(DISTINCT (full_visitor_id, visit_id)) AS visits
+FROM web_sessions GROUP BY country"""
+
+PAGE_POPULARITY_SQL = f"""
+WITH {HITS}
+SELECT country, hit.page_path AS page_path, count(*) AS "views",
+       rank() OVER (PARTITION BY country ORDER BY count(*) DESC) AS country_rank
+FROM hits WHERE hit.hit_type = 'PAGE' AND hit.page_path LIKE '/%' GROUP BY 1, 2"""
+
+TRANSACTION_PRODUCTS_SQL = f"""
+WITH {HITS},
+bought AS (SELECT DISTINCT hit.transaction_id AS transaction_id, unnest(hit.products).product_name AS name FROM hits)
+SELECT transaction_id, count(*) AS num_products, list(name ORDER BY name)[1:10] AS product_names
+FROM bought WHERE transaction_id IS NOT NULL AND name IS NOT NULL GROUP BY transaction_id"""

@@ -8,6 +8,7 @@ from millrace.jobs.weather.temperatures import (
     seasonal_decomposition,
     series_autocorrelation,
     series_stationarity,
+    temperature_forecast_model,
 )
 
 __all__ = [
@@ -19,4 +20,5 @@ __all__ = [
     "seasonal_decomposition",
     "series_autocorrelation",
     "series_stationarity",
+    "temperature_forecast_model",
 ]

@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.ml.scoring import pipeline_scorer
+from millrace.ml.training import SEED, fit_on_expressions, save_model
+from millrace.operators.aggregates import exact_quantiles
 from millrace.operators.series import (
     Series,
     autocorrelation,
@@ -15,9 +19,12 @@ from millrace.operators.series import (
     rolling_examples,
     seasonal_decompose,
 )
+from millrace.plans.lineage import checkpoint
 from millrace.sources.datasets import load_table
+from millrace.workspace import Workspace
 
 HOLIDAYS = ("01-01", "07-04", "11-11", "12-25")
+FORECAST_INPUTS = ["hist_mean", "hist_std", "doy"]
 
 
 def daily_series(spark: SparkSession, data_dir: str, element: str = "TMAX") -> Series:
@@ -47,6 +54,27 @@ def rolling_forecast_examples(
     )
 
 
+def temperature_forecast_model(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
+    """Train and save one forest on all stations' earlier forecasting examples, and forecast the latest fifth.
+
+    `naive_forecast`, the last known value, is there to be beaten.
+    """
+    out = out or Workspace.fresh(spark)
+    examples = rolling_forecast_examples(spark, data_dir, labels=1).selectExpr(
+        "station_id", "pred_date", "label_0 AS observed", "element_at(history, -1) AS naive_forecast", *FORECAST_INPUTS
+    )
+    examples = checkpoint(examples.withColumn("departure", F.expr("observed - hist_mean")))
+    fifths = exact_quantiles(examples, [], "pred_date", 5)
+    is_early = F.col("pred_date") <= F.lit(fifths.where("boundary = 4").agg(F.min("pred_date")).first()[0])
+    # Trees cannot extrapolate, so they learn the departure from the recent mean, which is alike in every climate.
+    forest = RandomForestRegressor(labelCol="departure", numTrees=10, featureSubsetStrategy="all", seed=SEED)
+    model = fit_on_expressions(examples.where(is_early), ["naive_forecast - hist_mean", *FORECAST_INPUTS], forest)
+    save_model(model, out.folder("models/temperature_forecast"))
+    return pipeline_scorer(model)(examples.where(~is_early), "expected").selectExpr(
+        "station_id", "pred_date", "observed", "hist_mean + expected AS forecast", "naive_forecast"
+    )
+
+
 def series_autocorrelation(spark: SparkSession, data_dir: str, lags: int = 10) -> DataFrame:
     """Autocorrelation and partial autocorrelation of every station's temperatures."""
     return autocorrelation(daily_series(spark, data_dir), lags, least_values=2 * (lags + 1))

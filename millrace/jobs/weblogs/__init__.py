@@ -1,9 +1,17 @@
 """Web server logs: loads, traffic summaries and streams."""
 
+from millrace.jobs.weblogs.batch import user_running_bytes
 from millrace.jobs.weblogs.streams import (
     stream_out_of_order_messages,
     stream_traffic_dead_letters,
     stream_weblog_ingest,
+    stream_words_per_window,
 )
 
-__all__ = ["stream_out_of_order_messages", "stream_traffic_dead_letters", "stream_weblog_ingest"]
+__all__ = [
+    "stream_out_of_order_messages",
+    "stream_traffic_dead_letters",
+    "stream_weblog_ingest",
+    "stream_words_per_window",
+    "user_running_bytes",
+]

@@ -7,8 +7,10 @@ from millrace.functions.numeric import rounded_ratio
 from millrace.functions.times import iso_instant
 from millrace.jobs.weblogs.records import read_logs, valid_logs
 from millrace.operators.custom import sql_step
-from millrace.plans.lineage import checkpoint
+from millrace.operators.ordered import running
+from millrace.plans.lineage import cached, checkpoint
 from millrace.sources.catalog import replace_table
+from millrace.sources.datasets import load_table
 from millrace.sources.files import export, fan_out, read_lines
 from millrace.streaming.windows import windowed
 
@@ -76,3 +78,12 @@ def summarize_outcomes(spark: SparkSession, input_pattern: str, method_folder: s
     )
     export(summary.groupBy("method").agg(F.sum("total_freq").alias("lines")), method_folder, "csv")
     return summary
+
+
+def user_running_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request, its number among its user's requests and the bytes that user has been served so far."""
+    logs = valid_logs(load_table(spark, data_dir, "web_logs").select("message_id", "payload").distinct(), "payload")
+    requests = logs.select("message_id", "user_id", iso_instant("event_timestamp").alias("event_time"), "num_bytes")
+    totals = {"request_no": F.lit(1), "bytes_so_far": "num_bytes"}
+    with cached(requests):
+        return running(requests, ["user_id"], ["event_time", "message_id"], **totals)

@@ -43,3 +43,16 @@ arrivals AS (
 SELECT user_id, count(*) AS messages, count(*) FILTER (sequence_num < greatest_so_far) AS out_of_order,
        max(sequence_num) AS max_sequence_num
 FROM arrivals GROUP BY ALL"""
+
+STREAM_WORDS_PER_WINDOW_SQL = """
+WITH windowed AS (
+    SELECT time_bucket(INTERVAL 30 SECONDS, publish_time::TIMESTAMP) - to_seconds(unnest([0, 30, 60, 90])) AS w,
+           coalesce(len([word FOR word IN string_split(payload, ' ') IF word != '']), 0) AS words
+    FROM (SELECT DISTINCT * FROM web_logs))
+SELECT w AS window_start, count(*) AS messages, sum(words)::BIGINT AS num_words FROM windowed GROUP BY w"""
+
+USER_RUNNING_BYTES_SQL = f"""
+WITH {VALID_LOGS}
+SELECT message_id, user_id, event_time, num_bytes, count(*) OVER w AS request_no,
+       (sum(num_bytes) OVER w)::BIGINT AS bytes_so_far
+FROM (SELECT DISTINCT * FROM logs) WINDOW w AS (PARTITION BY user_id ORDER BY event_time, message_id)"""

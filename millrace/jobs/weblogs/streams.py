@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import floor_time, plus_seconds
 from millrace.jobs.weblogs.records import parse_logs, valid_logs
+from millrace.operators.custom import sql_step
 from millrace.operators.joins import lookup
 from millrace.operators.ordered import Scan, scan
 from millrace.plans.lineage import cached, checkpoint
@@ -16,7 +17,9 @@ from millrace.streaming.sinks import (
     BATCH_ID,
     create_batch_table,
     for_each_batch,
+    latest_revisions,
     read_sink,
+    revise_stream,
     summed_increments,
     write_batch,
 )
@@ -27,6 +30,13 @@ from millrace.workspace import Workspace
 DEAD_LETTER_WINDOW_SECONDS = 120
 SEQUENCE_COLUMNS = "user_id string, messages bigint, out_of_order bigint, max_sequence_num bigint"
 
+WORD_FUNCTIONS = {"count_words(line STRING) RETURNS INT": "coalesce(regexp_count(line, '[^ ]+'), 0)"}
+WORDS_PER_WINDOW = """
+    SELECT window.start AS window_start, count(*) AS messages, sum(words) AS num_words
+    FROM (SELECT publish_time, count_words(payload) AS words FROM {messages})
+    GROUP BY window(publish_time, '2 minutes', '30 seconds')
+"""
+
 
 def ingest_logs(messages: DataFrame, raw_table: str, minute_table: str, options: StreamOptions) -> StreamingQuery:
     """Append valid messages to `raw_table`, and increments of the views per minute of arrival to `minute_table`."""
@@ -133,3 +143,12 @@ def stream_out_of_order_messages(spark: SparkSession, data_dir: str, out: Worksp
     archive, inbox = load_table(spark, data_dir, "web_logs"), out.folder("inbox/sequence_order")
     replay(archive, "publish_time", inbox, lambda messages: track_sequence_order(messages, table, options), steps=2)
     return sequence_totals(spark, table)
+
+
+def stream_words_per_window(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
+    """Run SQL on the message stream: the messages and words that arrived in each two minutes, every 30 seconds."""
+    out = out or Workspace.fresh(spark)
+    table, options = out.table("words_per_window"), out.stream("words_per_window")
+    messages = drop_redeliveries(stream_table(spark, data_dir, "web_logs"), "message_id", options.retention)
+    revise_stream(sql_step(WORDS_PER_WINDOW, WORD_FUNCTIONS, messages=messages), table, options).awaitTermination()
+    return latest_revisions(spark, table, ["window_start"])

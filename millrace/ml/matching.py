@@ -66,7 +66,9 @@ def _with_length(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("length", F.sqrt(dot(weights, weights)))
 
 
-def _best_per_block(queries: DataFrame, items: DataFrame, blocks: range, excluded: DataFrame | None, k: int) -> DataFrame:
+def _best_per_block(
+    queries: DataFrame, items: DataFrame, blocks: range, excluded: DataFrame | None, k: int
+) -> DataFrame:
     """The `k` best items of each of `blocks` for each query."""
     query, item = queries.columns[0], items.columns[0]
     shards = queries.count() // QUERIES_PER_TASK + 1

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, as_column
@@ -35,22 +35,24 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
     )
 
 
-def sliced_decision_metrics(
-    df: DataFrame, label: str, probability: str, threshold: float, decisions: Sequence[str], slices: Sequence[str] = ()
-) -> DataFrame:
-    """How often each of two decisions is taken and how often it is right, overall and per value of each slice column.
+def decision_metrics(label: str, probability: str, threshold: float, decisions: Sequence[str]) -> list[Column]:
+    """Aggregates for how often each of two decisions is taken and how often it is right, and the `rmse`.
 
     The first of `decisions` is taken below `threshold` and is right for label 0; the second is right for label 1.
     """
-    variants = [{"slice_column": F.lit("overall"), "slice_value": F.lit("all")}]
-    variants += [{"slice_column": F.lit(name), "slice_value": F.col(name).cast("string")} for name in slices]
     metrics = []
-    for right_label, decision in enumerate(decisions):
+    for right_label, name in enumerate(decisions):
         taken = (F.col(probability) >= threshold) == bool(right_label)
         share_right = F.try_divide(F.count_if(taken & (F.col(label) == right_label)), F.count_if(taken))
-        metrics += [F.count_if(taken).alias(f"total_{decision}"), F.zeroifnull(share_right).alias(f"correct_{decision}")]
-    sliced = stack(df, [label, probability], variants).groupBy("slice_column", "slice_value")
-    return sliced.agg(*metrics, rmse(label, probability).alias("rmse"))
+        metrics += [F.count_if(taken).alias(f"total_{name}"), F.zeroifnull(share_right).alias(f"correct_{name}")]
+    return [*metrics, rmse(label, probability).alias("rmse")]
+
+
+def by_slices(df: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """Group by `slice_column` and `slice_value`: once "overall", and once for each value of each of `columns`."""
+    variants = [{"slice_column": F.lit("overall"), "slice_value": F.lit("all")}]
+    variants += [{"slice_column": F.lit(name), "slice_value": F.col(name).cast("string")} for name in columns]
+    return stack(df, df.columns, variants).groupBy("slice_column", "slice_value")
 
 
 def roc_area(df: DataFrame, label: str, score: str) -> DataFrame:

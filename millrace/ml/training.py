@@ -21,9 +21,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import sql_literal
 from millrace.ml.metrics import rmse
 from millrace.ml.scoring import INTERCEPT, WeightTables
 from millrace.plans.lineage import cached, shared_folder
+from millrace.sources.datasets import literal_table
 
 SEED = 20
 
@@ -45,6 +47,11 @@ def derive(features: Mapping[str, str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *{added} FROM __THIS__")
 
 
+def one_hot(column: str, levels: Sequence[str]) -> list[str]:
+    """SQL indicators for a category with known `levels`. The last level is left out: the intercept stands for it."""
+    return [f"{column} = {sql_literal(level)}" for level in levels[:-1]]
+
+
 def fit_on_expressions(train: DataFrame, features: Sequence[str], learner: Estimator) -> PipelineModel:
     """Fit any MLlib `learner`, such as a forest or boosted trees, on numeric SQL expressions."""
     inputs = {f"_input_{i}": f"double({expression})" for i, expression in enumerate(features)}
@@ -97,13 +104,15 @@ def linear_weights(spark: SparkSession, model: PipelineModel) -> WeightTables:
     categories = indexer.getInputCols()
     weights = iter(regression.coefficients.toArray().tolist())
     numeric = [(name, next(weights), 0.0, 1.0) for name in assembler.getInputCols()[: -len(categories)]]
-    per_value = [(name, value, next(weights)) for name, values in zip(categories, indexer.labelsArray) for value in values]
+    levels = zip(categories, indexer.labelsArray)
+    per_value = [(name, value, next(weights)) for name, values in levels for value in values]
     return WeightTables(
-        spark.createDataFrame(
+        literal_table(
+            spark,
             [(INTERCEPT, regression.intercept, None, None), *numeric],
             "feature string, weight double, mean double, deviation double",
         ),
-        spark.createDataFrame(per_value, "feature string, category string, weight double"),
+        literal_table(spark, per_value, "feature string, category string, weight double"),
     )
 
 
@@ -111,7 +120,7 @@ def training_history(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The `loss` after each `iteration` of a model that was fitted in this session."""
     summary = model.stages[-1].summary
     losses = (summary() if callable(summary) else summary).objectiveHistory
-    return spark.createDataFrame(list(enumerate(losses)), "iteration int, loss double")
+    return literal_table(spark, enumerate(losses), "iteration int, loss double")
 
 
 def save_model(model: PipelineModel, folder: str) -> None:
@@ -142,6 +151,8 @@ def tune(
 def _fit(train: DataFrame, stages: list) -> PipelineModel:
     shared_folder(train.sparkSession)
     with cached(train):
+        if train.isEmpty():
+            raise ValueError("There are no training rows")
         return Pipeline(stages=stages).fit(train)
 
 

@@ -1,6 +1,7 @@
 """Grouped summaries. Each is built from aggregates that combine inside a task before the shuffle."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from millrace.operators.joins import lookup, with_totals
 from millrace.operators.ordered import Scan, scan
 from millrace.operators.ranking import top_k_per_group
 from millrace.operators.reshape import stack
+from millrace.sources.datasets import literal_table
 
 
 def conditional_rate(
@@ -45,6 +47,35 @@ def first_values(df: DataFrame, keys: Sequence[str], column: str, k: int) -> Dat
     return lookup(values.groupBy(*keys).agg(F.count("*").alias("num_values")), lists, keys)
 
 
+def cogroup(keys: Sequence[str], column: str, k: int, **sides: DataFrame) -> DataFrame:
+    """For each key of any side, that side's `first_values` under its name and their number as `num_<name>`."""
+    summaries = [
+        first_values(side, keys, column, k).toDF(*keys, f"num_{name}", name) for name, side in sides.items()
+    ]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries).groupBy(*keys)
+    counts = [F.zeroifnull(F.max(f"num_{name}")).alias(f"num_{name}") for name in sides]
+    return merged.agg(*counts, *[F.coalesce(F.max(name), F.array()).alias(name) for name in sides])
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str, parts: int) -> DataFrame:
+    """Per key, the `parts + 1` values that cut its non-null values into equal parts, numbered from 0 as `boundary`.
+
+    Boundary i is the least value with at least i / `parts` of the key's `rows` at or below it. Unlike `percentile`,
+    this never holds a key's values in one task.
+    """
+    counts = df.where(F.isnotnull(column)).groupBy(*keys, column).agg(F.count("*").alias("equal"))
+    placed = scan(counts, keys, [column], less=Scan("sum", "equal"), more=Scan("sum", "equal", following=True))
+    spans = placed.fillna(0, ["less", "more"]).selectExpr(
+        *keys,
+        column,
+        "less + equal + more AS rows",
+        f"IF(less = 0, 0, less * {parts} DIV rows + 1) AS lowest",
+        f"(less + equal) * {parts} DIV rows AS highest",
+    )
+    boundaries = "explode(sequence(int(lowest), int(highest))) AS boundary"
+    return spans.where("lowest <= highest").selectExpr(*keys, "rows", boundaries, column)
+
+
 def rank_rows(df: DataFrame, keys: Sequence[str], score: str, name: str, descending: bool = True) -> DataFrame:
     """Add every row's rank by `score` within its keys, for groups of any size. Ties share a rank and leave gaps."""
     tied = df.groupBy(*keys, score).agg(F.count("*").alias("_tied"))
@@ -65,7 +96,8 @@ def equal_frequency_counts(df: DataFrame, errors: Mapping[str, float], bins: int
     ]
     # Sketches depend on the order of merging, so the edges are fixed before anything is counted against them.
     edges = dict(zip(errors, df.agg(*sketches).first()))
-    layout = df.sparkSession.createDataFrame(
+    layout = literal_table(
+        df.sparkSession,
         [(name, i, found[i] if found else None) for name, found in edges.items() for i in range(bins)],
         "feature string, bin_no int, lower_edge double",
     )
@@ -75,7 +107,7 @@ def equal_frequency_counts(df: DataFrame, errors: Mapping[str, float], bins: int
 
 
 def correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Per `feature`: the `rows` that have it and its Pearson `correlation` with `target`, null if either is constant."""
+    """Per `feature`: the `rows` that have it and its Pearson `correlation` with `target`; null if one is constant."""
 
     def summary(name: str) -> Column:
         x, y = F.when(F.isnotnull(target), F.col(name)), F.when(F.isnotnull(name), F.col(target))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import record
 from millrace.operators.joins import lookup
 from millrace.operators.reshape import to_attribute_rows
+from millrace.sources.datasets import literal_table
 
 
 class InferredSchema(NamedTuple):
@@ -97,6 +98,6 @@ def _per_column(df: DataFrame, names: Sequence[str], aggregates: Callable[[str],
 
 def _value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     if not names:
-        return df.sparkSession.createDataFrame([], "column_name string, value string, rows bigint")
+        return literal_table(df.sparkSession, [], "column_name string, value string, rows bigint")
     values = to_attribute_rows(df, [], {name: name for name in names}, "column_name", "value")
     return values.groupBy("column_name", "value").agg(F.count("*").alias("rows"))

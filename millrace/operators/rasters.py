@@ -26,7 +26,8 @@ def distinct_lines(lines: DataFrame, product: str) -> DataFrame:
 
 def to_pixels(lines: DataFrame) -> DataFrame:
     """One row per `pixel`, as a double, with its `col_no`."""
-    return lines.select("*", F.posexplode(F.col("pixels").cast("array<double>")).alias("col_no", "pixel")).drop("pixels")
+    pixels = F.posexplode(F.col("pixels").cast("array<double>")).alias("col_no", "pixel")
+    return lines.select("*", pixels).drop("pixels")
 
 
 def columns_box(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -52,7 +53,8 @@ def pixels_near(lines: DataFrame, areas: DataFrame, area: str, cell_size: float,
 
     Lines are matched on a grid of `cell_size` degrees, and only the part of a line near the box is expanded.
     """
-    placed = lines.where("cell_deg > 0 AND size(pixels) > 0").withColumn("_line", columns_box(F.lit(0), F.size("pixels")))
+    extent = columns_box(F.lit(0), F.size("pixels"))
+    placed = lines.where("cell_deg > 0 AND size(pixels) > 0").withColumn("_line", extent)
     matched = box_join(placed, "_line", areas, area, cell_size, keys).selectExpr(
         "* EXCEPT (_line)",
         f"int(greatest(floor(({area}.west - west_lon) / cell_deg) - 1, 0)) AS _first",

@@ -82,7 +82,7 @@ def holidays_within(start: ColumnOrName, days: int, holidays: Sequence[str]) ->
 
 
 def cumulative_to_delta_sql(source: str, key: str, date: str, total: str) -> str:
-    """SQL, for use in a view, that turns a series of running totals into `daily_change`, `latest_total`, `is_latest`."""
+    """SQL for a view that adds `daily_change`, `latest_total` and `is_latest` to a series of running totals."""
     return f"""
         SELECT {key}, {date}, {total},
                {total} - lead({total}) OVER newest_first AS daily_change,

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share a scan of few files among all cores before costly per-row work. Larger inputs are not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
-        return df
-    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a scan of files is too small to be sure of keeping every core busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return 0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a narrow scan among all cores before costly per-row work. Larger inputs are not shuffled."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_narrow(scan) else scan
 
 
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:

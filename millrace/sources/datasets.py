@@ -1,6 +1,11 @@
 """Input tables, kept as `<name>.parquet` files or folders inside one data folder."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millrace.session import use_utc
 
@@ -19,3 +24,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_in_sql(data_dir: str, name: str) -> str:
     """The table as it is written after `FROM`, for views that must outlive the session."""
     return f"parquet.`{data_dir}/{name}.parquet`"
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as fitted parameters, as a table that is part of the plan and needs no Python task to read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.columns import Schema
+from millrace.plans.shaping import is_narrow
 from millrace.session import use_utc
 from millrace.sources.datasets import load_table, table_pattern
 
@@ -21,9 +22,14 @@ def watch_files(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream an input table: its present files as the first batch, then each file that is added."""
-    return watch_files(spark, table_pattern(data_dir, name), load_table(spark, data_dir, name).schema)
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Stream an input table: its present files as the first batch, then each file that is added.
+
+    With `spread`, a table of few files is shared among all cores, for jobs that do not begin with a shuffle.
+    """
+    table = load_table(spark, data_dir, name)
+    stream = watch_files(spark, table_pattern(data_dir, name), table.schema)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread and is_narrow(table) else stream
 
 
 def drop_redeliveries(messages: DataFrame, key: str, retention: str | None, clock: str = "publish_time") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_time, plus_seconds
 from millrace.operators.custom import Mergeable
+from millrace.operators.joins import lookup
 
 
 def windowed(
@@ -71,9 +72,15 @@ class SlidingPanes:
         start = plus_seconds("window_end", -self.seconds).alias("window_start")
         return merged.select(*self.keys, start, "window_end", self.name)
 
-    def touched(self, panes: DataFrame) -> DataFrame:
-        """The keys and `window_end` of the windows that cover any of `panes`."""
-        return self._covered(panes).select(*self.keys, "window_end").distinct()
+    def outdated(self, rows: DataFrame, added: DataFrame) -> DataFrame:
+        """Those of `rows` whose key and `window_end` name a window that covers one of the `added` panes."""
+        nearby = near_in_time(rows, "window_end", added.selectExpr("pane_start AS window_end"), self.seconds)
+        touched = self._covered(added).select(*self.keys, "window_end").distinct()
+        return lookup(nearby, touched, touched.columns, how="left_semi")
+
+    def revised_windows(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        """The new value of every window that covers one of the `added` panes, which are already among the `stored`."""
+        return self.outdated(self.windows(near_in_time(stored, "pane_start", added, self.seconds)), added)
 
     def panes_for(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
         """Narrow `stored` panes to the period that is needed for the `window_end`s of `wanted`."""
