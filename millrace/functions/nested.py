@@ -42,7 +42,9 @@ def strict_json(text: ColumnOrName, schema: Schema) -> Column:
     def typed(value: Column) -> Column:
         return F.when(F.schema_of_variant(value).rlike(rf"\AOBJECT<{members}>\z"), value.try_cast(schema))
 
-    return F.when(as_column(text).rlike(SINGLE_FLAT_OBJECT), let(F.try_parse_json(text), typed))
+    # The parser ignores whatever follows the object. Nothing can if the first closing brace ends the text.
+    stands_alone = (F.instr(text, "}") == F.length(text)) | as_column(text).rlike(SINGLE_FLAT_OBJECT)
+    return F.when(stands_alone, let(F.try_parse_json(text), typed))
 
 
 def array_length(values: ColumnOrName) -> Column:

@@ -36,7 +36,7 @@ def floor_time(instant: ColumnOrName, seconds: int) -> Column:
 
 def plus_seconds(instant: ColumnOrName, seconds: int) -> Column:
     """`instant` moved by a fixed number of seconds."""
-    return F.timestamp_add("SECOND", F.lit(seconds), instant)
+    return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
 
 
 def week_ending_sunday(day: ColumnOrName) -> Column:

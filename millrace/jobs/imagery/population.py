@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.geo import area_sqkm, intersection, overlaps
 from millrace.operators.rasters import GEOMETRY, columns_box, distinct_lines, pixels_near, to_pixels, to_runs
+from millrace.plans.shaping import before_expansion
 from millrace.sources.catalog import replace_partitioned
 from millrace.sources.datasets import load_table
 from millrace.sources.files import export, read_json
@@ -37,7 +38,7 @@ def overlay_on_regions(lines: DataFrame, regions: DataFrame, key: str, cell_size
 def density_raster_cells(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
     """Export every pixel with data as a compressed JSON cell, and load those into a table by year and tile."""
     out = out or Workspace.fresh(spark)
-    pixels = to_pixels(density_lines(spark, data_dir)).where(HAS_DATA)
+    pixels = to_pixels(before_expansion(density_lines(spark, data_dir))).where(HAS_DATA)
     cells = pixels.withColumn("edges", columns_box("col_no", F.col("col_no") + 1)).selectExpr(
         "year(acquired_at) AS year",
         "site AS tile",

@@ -15,7 +15,8 @@ from millrace.operators.ordered import number_rows
 from millrace.operators.ranking import top_k_per_group
 from millrace.plans.lineage import checkpoint
 
-QUERIES_PER_TASK = 20_000
+QUERIES_PER_TILE = 10_000
+MOST_TASKS = 100_000
 
 # Each pass searches this many times as far into the blocks as the one before.
 GROWTH = 4
@@ -71,7 +72,7 @@ def _best_per_block(
 ) -> DataFrame:
     """The `k` best items of each of `blocks` for each query."""
     query, item = queries.columns[0], items.columns[0]
-    shards = queries.count() // QUERIES_PER_TASK + 1
+    shards = queries.count() // QUERIES_PER_TILE + 1
     requests = queries.selectExpr(
         query,
         "vector",
@@ -84,9 +85,12 @@ def _best_per_block(
         lists = barred.groupBy(query, "block").agg(F.collect_set(item).alias("barred"))
         requests = lookup(requests, lists, [query, "block"])
     offers = items.selectExpr(item, "vector AS item_vector", "block", f"explode(sequence(0, {shards - 1})) AS shard")
-    # Tiles cost far more than their bytes suggest, so they get tasks of their own instead of being coalesced.
-    tasks = min(shards * len(blocks), 4 * queries.sparkSession.sparkContext.defaultParallelism)
-    left, right = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (requests, offers))
+    # A tile costs far more than its bytes suggest, so each gets a task of its own instead of being coalesced.
+    tiles = min(shards * len(blocks), MOST_TASKS)
+    left, right = (
+        side.withColumn("tile", F.expr(f"block * {shards} + shard")).repartitionById(tiles, "tile").groupBy("tile")
+        for side in (requests, offers)
+    )
     schema = StructType([queries.schema[query], items.schema[item], StructField("score", DoubleType())])
     return left.cogroup(right).applyInArrow(_tile_search(query, item, k), schema.toNullable())
 

@@ -64,9 +64,8 @@ def nearest_angle_join(
     def moved(outermost: Column, by: float) -> Column:
         return outermost.withField("angle", outermost["angle"] + by)
 
-    ends = entries.groupBy(*keys).agg(
-        F.array(moved(F.min("_entry"), period), moved(F.max("_entry"), -period)).alias("_ends")
-    )
+    first, last = F.max_by("_entry", F.struct(-F.col("_entry.angle"), "_entry.row")), F.max("_entry")
+    ends = entries.groupBy(*keys).agg(F.array(moved(first, period), moved(last, -period)).alias("_ends"))
     circle = entries.unionByName(ends.select(*keys, F.explode("_ends").alias("_entry")))
     probes = df.withColumn("_angle", angle)
     timeline = _merge_lookups(probes, circle.withColumn("_angle", F.col("_entry.angle")), [*keys, "_angle"])

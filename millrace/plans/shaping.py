@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 500_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def is_narrow(scan: DataFrame) -> bool:
@@ -17,6 +18,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_narrow(scan) else scan
 
 
+def before_expansion(df: DataFrame) -> DataFrame:
+    """Deal out rows that are about to be exploded. Adaptive execution would size their tasks by today's few bytes."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+
+
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters and projections read it instead of repeating its expression.
 

@@ -15,6 +15,7 @@ from millrace.sources.catalog import create_table, define_view, replace_partitio
 from millrace.streaming.options import StreamOptions
 
 BATCH_ID = "batch_id"
+OWNER_PROPERTY = "millrace.stream"
 
 # Used where the session does not say otherwise. RocksDB keeps state on disk, so it need not fit in memory.
 STREAM_SETTINGS = {
@@ -52,6 +53,8 @@ def create_batch_table(spark: SparkSession, table: str, columns: str) -> None:
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Store one micro-batch's output in a batch table, creating the table if it is missing, and return it as stored."""
+    if batch_id == 0:
+        _claim(rows, table)
     replace_partition(rows, table, BATCH_ID, batch_id)
     return rows.sparkSession.table(table).where(f"{BATCH_ID} = {batch_id}").drop(BATCH_ID)
 
@@ -75,6 +78,16 @@ def latest_revisions(spark: SparkSession, table: str, keys: Sequence[str]) -> Da
     return define_view(spark, f"{table}_current", query, f"The latest revision of each row of {table}")
 
 
+def _claim(rows: DataFrame, table: str) -> None:
+    """Tie a batch table to the running stream. One with a new checkpoint counts from 0 again and would overwrite it."""
+    spark = rows.sparkSession
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    create_batch_table(spark, table, rows.schema.toNullable().toDDL())
+    if dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(OWNER_PROPERTY, stream_id) != stream_id:
+        raise ValueError(f"Table {table} holds the batches of another stream; resume from that stream's checkpoint")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = '{stream_id}')")
+
+
 def _start(
     stream: DataFrame, options: StreamOptions, start: Callable[[DataStreamWriter], StreamingQuery]
 ) -> StreamingQuery:

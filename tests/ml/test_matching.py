@@ -1,0 +1,65 @@
+import random
+
+import numpy as np
+import pytest
+
+from millrace.ml import matching
+from millrace.ml.content import recommend_by_content
+from millrace.ml.factorization import factorize
+from tests.support import assert_rows, rows
+
+
+def best_of(scores: dict, k: int) -> list[tuple]:
+    """Rank `{(query, item): score}` by looking at every pair."""
+    ranked = []
+    for query in {query for query, _ in scores}:
+        ordered = sorted((-score, item) for (asker, item), score in scores.items() if asker == query)
+        ranked += [(query, item, float(-negated), rank) for rank, (negated, item) in enumerate(ordered[:k], 1)]
+    return ranked
+
+
+@pytest.mark.parametrize("block_size", [7, 1000])
+def test_top_matches_are_exact_however_the_items_are_cut(frame, monkeypatch, block_size):
+    monkeypatch.setattr(matching, "QUERIES_PER_TILE", 10)
+    draw = np.random.default_rng(5)
+    queries = np.vstack([draw.integers(-2, 3, (24, 3)), np.zeros((1, 3))])
+    items = draw.integers(-2, 3, (40, 3)) * draw.choice([1.0, 1.0, 5.0], (40, 1))
+    barred = {(q, i) for q in range(25) for i in range(40) if draw.random() < 0.2 or (q == 3 and i > 0) or q == 4}
+    found = matching.top_matches(
+        frame("q int, vector array<double>", *enumerate(queries.tolist())),
+        frame("i int, vector array<double>", *enumerate(items.tolist())),
+        3,
+        frame("q int, i int", *barred),
+        block_size,
+    )
+    scores = {pair: score for pair, score in np.ndenumerate(queries @ items.T) if pair not in barred}
+    assert_rows(found, best_of(scores, 3))
+
+
+def test_factorisation_accepts_any_ids_and_fits_a_low_rank_matrix(frame):
+    entries = frame("u string, i bigint, v double", *[(f"u{u}", 2**40 + i, 1.0 * u * i) for u in (1, 2, 3) for i in (1, 2)])
+    factors = factorize(entries, "u", "i", "v", rank=2, iterations=6, penalty=1e-4)
+    assert all(row.guess == pytest.approx(row.v, abs=0.05) for row in factors.predict(entries, "guess").collect())
+
+
+def test_content_scores_of_a_hand_worked_profile(frame):
+    genres = ["abe", "ab", "cd", "acd", "e", "ae"]
+    items = frame("item int, features array<string>", *[(i, list(it)) for i, it in enumerate(genres, 1)])
+    ratings = frame("person int, item int, rating int", (1, 1, 4), (1, 2, 6), (1, 3, 8))
+    expected = [(1, 4, 0.65, 1), (1, 6, 0.35, 2), (1, 5, 0.10, 3)]
+    assert_rows(recommend_by_content(ratings, items, "person", "item", 3), expected)
+
+
+def test_content_candidates_lose_nothing_when_users_have_rated_most_items(frame, many_tasks):
+    draw = random.Random(6)
+    features = {item: sorted(draw.sample("abc", draw.randrange(3))) for item in range(60)}
+    rated = {(user, item): draw.randint(1, 5) for user in range(21) for item in features if draw.random() < user / 20}
+    scores = {}
+    for user in range(21):
+        weights = {f: sum(r for (u, item), r in rated.items() if u == user and f in features[item]) for f in "abc"}
+        if total := sum(weights.values()):
+            unrated = [item for item in features if (user, item) not in rated]
+            scores |= {(user, item): sum(weights[f] for f in features[item]) / total for item in unrated}
+    ratings = frame("person int, item int, rating int", *[(*pair, rating) for pair, rating in rated.items()])
+    items = frame("item int, features array<string>", *features.items())
+    assert_rows(rows(recommend_by_content(ratings, items, "person", "item", 2)), best_of(scores, 2))

@@ -1,0 +1,59 @@
+import random
+from datetime import timedelta
+
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from millrace.operators.custom import COUNT, SqlAggregate
+from millrace.streaming.sinks import for_each_batch, read_sink, write_batch
+from millrace.streaming.sources import drop_redeliveries, replay
+from millrace.streaming.windows import SlidingPanes, windowed
+from tests.support import assert_rows, rows, utc
+
+
+def test_panes_give_the_same_windows_as_spark(frame):
+    draw = random.Random(8)
+    times = [utc(2024, 1, 1) + timedelta(seconds=draw.randrange(0, 900, 5)) for _ in range(60)]
+    events = frame("k int, at timestamp, v int", *[(i % 2, at, i) for i, at in enumerate(times)], (0, None, 99))
+    sliding = SlidingPanes(60, 15, SqlAggregate("max(v)", "max(state)"), "top", ["k"])
+    expected = windowed(events, "at", 60, 15, ["k"], top=F.max("v"))
+    assert_rows(sliding.windows(sliding.panes(events, "at")).drop("window_end"), expected)
+
+
+def test_a_window_must_be_a_whole_number_of_slides():
+    with pytest.raises(ValueError, match="whole number"):
+        SlidingPanes(60, 25, COUNT, "n")
+
+
+def test_replay_delivers_everything_once_and_in_order(spark, frame, out):
+    archive = frame("id int, at timestamp", *[(i, utc(2024, 1, 1, i // 2)) for i in reversed(range(12))])
+
+    def job(stream):
+        return for_each_batch(stream, lambda batch, i: write_batch(batch, out.table("t"), i), out.stream("t"))
+
+    replay(archive, "at", out.folder("inbox"), job)
+    batches = [batch for _, batch in sorted(rows(read_sink(spark, out.table("t")).select("id", "batch_id")))]
+    assert len(batches) == 12 and batches == sorted(batches) and set(batches) == {0, 1, 2}
+
+
+def test_without_retention_an_archive_may_arrive_in_any_order(spark, feed, out):
+    messages = feed("web_logs")
+    old, new = ({"message_id": year, "publish_time": utc(year, 1, 1)} for year in (2001, 2024))
+    for delivery in ([new], [new], [old, new, old]):
+        stream = drop_redeliveries(messages.deliver(delivery), "message_id", retention=None)
+        for_each_batch(stream, lambda batch, i: write_batch(batch, out.table("t"), i), out.stream("t")).awaitTermination()
+    assert_rows(read_sink(spark, out.table("t")).select("message_id"), [(2001,), (2024,)])
+
+
+def test_a_new_checkpoint_may_not_overwrite_another_streams_batches(spark, feed, out):
+    stream = feed("web_logs").deliver([{"message_id": 1}])
+
+    def run(checkpoint_name):
+        options = out.stream(checkpoint_name)
+        for_each_batch(stream, lambda batch, i: write_batch(batch, out.table("t"), i), options).awaitTermination()
+
+    run("first")
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        run("second")
+    assert read_sink(spark, out.table("t")).count() == 1

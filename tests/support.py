@@ -1,5 +1,7 @@
-"""Comparing results with expected rows and with DuckDB."""
+"""Building test inputs, and comparing results with expected rows and with DuckDB."""
 
+import contextlib
+import io
 import math
 import os
 from datetime import UTC, datetime
@@ -9,9 +11,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import build_session
+from millrace.streaming.sources import watch_files
 
 
 def start_spark(scratch: Path) -> SparkSession:
@@ -33,6 +37,68 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def utc(*parts: int) -> datetime:
+    return datetime(*parts, tzinfo=UTC)
+
+
+def write_like(name: str, records: list[dict], path: Path) -> None:
+    """Write records with the columns of the sample table `name`. What a record leaves out is null."""
+    schema = pq.ParquetDataset(f"{data_folder('sf0.001')}/{name}.parquet").schema
+    pq.write_table(pa.Table.from_pylist(records, pa.schema([field.with_nullable(True) for field in schema])), path)
+
+
+class InputTables:
+    """Writes hand-made input tables and returns their data folder."""
+
+    def __init__(self, folder: Path):
+        self.folder = folder
+
+    def __call__(self, **tables: list[dict]) -> str:
+        for name, records in tables.items():
+            write_like(name, records, self.folder / f"{name}.parquet")
+        return str(self.folder)
+
+
+class Feed:
+    """A folder that a streaming job reads, filled one delivery at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, name: str):
+        self.spark, self.folder, self.name, self.deliveries = spark, folder, name, 0
+        folder.mkdir()
+
+    def deliver(self, records: list[dict]) -> DataFrame:
+        """Add a file, and return the folder's stream for the job to be started on again."""
+        self.deliveries += 1
+        unfinished = self.folder / f"_{self.deliveries}"
+        write_like(self.name, records, unfinished)
+        unfinished.rename(self.folder / f"{self.deliveries}.parquet")
+        return self.stream()
+
+    def stream(self) -> DataFrame:
+        return watch_files(self.spark, str(self.folder), self.spark.read.parquet(str(self.folder)).schema)
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a stream's checkpoint as if the job had died after writing its last batch but before recording that."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def plan(df: DataFrame) -> str:
+    """The physical plan as text; the final adaptive one if `df` has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(df: DataFrame) -> None:
+    """No join compares all pairs, and no Python runs row by row."""
+    text = plan(df)
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in text]
+
+
 @cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in `data_dir`."""
@@ -49,6 +115,20 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return _tuples(duck(data_dir).sql(sql).to_arrow_table())
 
 
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of a DuckDB query over the tables in `data_dir`."""
+    return duck(data_dir).sql(sql).df()
+
+
+def rmse(actual: pd.Series, predicted: pd.Series | float) -> float:
+    return math.sqrt(((actual - predicted) ** 2).mean(skipna=False))
+
+
+def roc_area(labels: pd.Series, scores: pd.Series) -> float:
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, with instants as zone-less UTC."""
     return _tuples(df.toArrow())
