@@ -13,7 +13,7 @@ from millrace.ml.training import SEED, fit_on_expressions, save_model
 from millrace.sources.catalog import replace_table
 from millrace.streaming.options import StreamOptions
 from millrace.streaming.sinks import append_stream, read_sink
-from millrace.streaming.sources import stream_table
+from millrace.streaming.sources import drop_redeliveries, stream_table
 from millrace.workspace import Workspace
 
 FOREST_FEATURES = ["is_male", "mother_age", "plurality", "gestation_weeks"]
@@ -37,11 +37,7 @@ def score_births(births: DataFrame, model: Scorer, table: str, options: StreamOp
     Records carry no time of their own, so `options.retention` is measured by when they are received.
     """
     received = births.withColumn("scored_at", F.current_timestamp())
-    if options.retention is None:
-        first_sent = received.dropDuplicates(["source_id"])
-    else:
-        first_sent = received.withWatermark("scored_at", options.retention).dropDuplicatesWithinWatermark(["source_id"])
-    scored = model(first_sent, "estimated_weight")
+    scored = model(drop_redeliveries(received, "source_id", options.retention, "scored_at"), "estimated_weight")
     return append_stream(scored.select("source_id", "weight_pounds", "estimated_weight", "scored_at"), table, options)
 
 

@@ -24,5 +24,5 @@ WITH scored AS (
                FOR c IN range(10)], NULL) AS scores
     FROM embeddings)
 SELECT vec_id, label, (list_position(scores, list_max(scores)) - 1)::INT AS predicted_class,
-       exp(list_max(scores)) / list_sum([exp(s) FOR s IN scores]) AS probability
+       1 / list_sum([exp(s - list_max(scores)) FOR s IN scores]) AS probability
 FROM scored"""

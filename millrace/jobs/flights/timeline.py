@@ -47,9 +47,12 @@ def to_utc(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return flights.withColumns({clock: next_day_if_before(clock, "dep_time") for clock in AFTER_DEPARTURE})
 
 
-def correct_flight_files(spark: SparkSession, flight_files: str, airport_files: str, output_folder: str) -> DataFrame:
+def correct_flight_files(
+    spark: SparkSession, flight_files: str, airport_files: str, output_folder: str, multiline: bool = False
+) -> DataFrame:
     """Read raw flight and airport CSV files, and write the flights with UTC times and all other fields as CSV."""
-    corrected = to_utc(read_csv(spark, flight_files, FLIGHT_SCHEMA), read_csv(spark, airport_files, AIRPORT_SCHEMA))
+    flights = read_csv(spark, flight_files, FLIGHT_SCHEMA, multiline=multiline)
+    corrected = to_utc(flights, read_csv(spark, airport_files, AIRPORT_SCHEMA, multiline=True))
     export(corrected, output_folder, "csv")
     return corrected
 

@@ -1,5 +1,7 @@
 """Streaming jobs that keep the state of the roads: latest readings, sliding speeds and a wide-column store."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,7 +48,7 @@ def average_speeds(
     options: StreamOptions,
     interval_seconds: int = 3600,
     query: str | None = None,
-    lateness: str | None = None,
+    lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Write revisions of each sensor's mean and top speed over windows that slide by half their length.
 

@@ -1,6 +1,7 @@
 """Live counts of taxi trips, and the same traffic measure as a model input."""
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,11 @@ TRAFFIC = "trips_last_5min"
 LAST_FIVE_MINUTES = SlidingPanes(seconds=300, slide=15, aggregate=COUNT, name=TRAFFIC)
 
 
-def count_pickups(trips: DataFrame, table: str, options: StreamOptions, lateness_seconds: int = 60) -> StreamingQuery:
-    """Write revisions of `taxi_rides` per pickup minute, until pickups have moved `lateness_seconds` past it."""
-    counts = counts_with_lateness(trips, "trip_id", "pickup_datetime", 60, lateness_seconds, "taxi_rides")
+def count_pickups(
+    trips: DataFrame, table: str, options: StreamOptions, lateness: timedelta = timedelta(seconds=60)
+) -> StreamingQuery:
+    """Write revisions of `taxi_rides` per pickup minute, until pickups have moved `lateness` past the minute's end."""
+    counts = counts_with_lateness(trips, "trip_id", "pickup_datetime", 60, lateness, "taxi_rides")
     return revise_stream(counts, table, options)
 
 
@@ -44,16 +47,16 @@ def publish_early_counts(
     In the mode "accumulating" a count covers the whole minute so far, and in "discarding" only the trips since the
     minute's previous count. Without an interval, the job counts what is waiting and stops.
     """
+    options = StreamOptions(checkpoint_folder, interval)
 
-    def per_minute(rows: DataFrame) -> DataFrame:
-        return windowed(rows, "publish_time", 60, rides=F.count("*"))
+    def write_increments(new_trips: DataFrame, batch_id: int) -> None:
+        write_batch(windowed(new_trips, "publish_time", 60, rides=F.count("*")), table, batch_id)
 
-    options = StreamOptions(checkpoint_folder, interval)
-    delivered = drop_redeliveries(trips.select("trip_id", "publish_time"), "trip_id", options.retention)
     if mode == "accumulating":
-        return revise_stream(per_minute(delivered), table, options)
+        totals = counts_with_lateness(trips, "trip_id", "publish_time", 60, options.retention, "rides")
+        return revise_stream(totals, table, options)
     if mode == "discarding":
-        return for_each_batch(delivered, lambda rows, batch_id: write_batch(per_minute(rows), table, batch_id), options)
+        return for_each_batch(drop_redeliveries(trips, "trip_id", options.retention), write_increments, options)
     raise ValueError(f"The mode must be 'accumulating' or 'discarding', not {mode!r}")
 
 

@@ -44,9 +44,12 @@ def weather_records(days: DataFrame) -> DataFrame:
     )
 
 
-def export_weather_records(spark: SparkSession, reading_files: str, output_folder: str) -> DataFrame:
+def export_weather_records(
+    spark: SparkSession, reading_files: str, output_folder: str, multiline: bool = False
+) -> DataFrame:
     """Read header-less CSV readings, and write each station's records as one JSON object."""
-    records = checkpoint(weather_records(station_days(read_csv(spark, reading_files, READING_SCHEMA))))
+    readings = read_csv(spark, reading_files, READING_SCHEMA, multiline=multiline)
+    records = checkpoint(weather_records(station_days(readings)))
     export(records, output_folder, "json", ignoreNullFields=False)
     return records
 

@@ -77,35 +77,35 @@ def fit_network(
     A category enters as its smoothed share of positive examples. One input per column, and not one per value, keeps
     the network small however many values there are, and gives unseen values the overall share.
     """
-    indexer, shares = _index(categories), [f"_{name}_share" for name in categories]
+    naming, indexer = _index(categories)
+    shares = [f"_{name}_share" for name in categories]
     encoder = TargetEncoder(
         inputCols=indexer.getOutputCols(), outputCols=shares, labelCol=label, handleInvalid="keep", smoothing=200.0
     )
     scaler = StandardScaler(inputCol="_unscaled", outputCol="features", withMean=True)
     layers = [len(numbers) + len(categories), *hidden, 2]
     network = MultilayerPerceptronClassifier(labelCol=label, layers=layers, maxIter=iterations, seed=SEED)
-    return _fit(train, [indexer, encoder, _assemble([*numbers, *shares], "_unscaled"), scaler, network])
+    return _fit(train, [naming, indexer, encoder, _assemble([*numbers, *shares], "_unscaled"), scaler, network])
 
 
 def fit_linear(train: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str]) -> PipelineModel:
     """Fit a linear regression with one weight per number and per category value. An unseen value adds nothing."""
-    indexer, indicators = _index(categories), [f"_{name}_indicators" for name in categories]
+    naming, indexer = _index(categories)
+    indicators = [f"_{name}_indicators" for name in categories]
     encoder = OneHotEncoder(inputCols=indexer.getOutputCols(), outputCols=indicators, dropLast=True)
     examples, label_deviation = train.agg(F.count("*"), F.stddev_pop(label)).first()
     # MLlib divides its penalty by the label's deviation and weighs it against the mean error, not the total.
     penalty = CATEGORY_PRIOR * (label_deviation or 1.0) / max(examples, 1)
     learner = LinearRegression(labelCol=label, regParam=penalty, standardization=False)
-    return _fit(train, [indexer, encoder, _assemble([*numbers, *indicators]), learner])
+    return _fit(train, [naming, indexer, encoder, _assemble([*numbers, *indicators]), learner])
 
 
 def linear_weights(spark: SparkSession, model: PipelineModel) -> WeightTables:
     """The weights of a model from `fit_linear`, as tables that score rows without the model."""
-    indexer, _, assembler, regression = model.stages
-    categories = indexer.getInputCols()
+    _, indexer, _, assembler, regression = model.stages
     weights = iter(regression.coefficients.toArray().tolist())
-    numeric = [(name, next(weights), 0.0, 1.0) for name in assembler.getInputCols()[: -len(categories)]]
-    levels = zip(categories, indexer.labelsArray)
-    per_value = [(name, value, next(weights)) for name, values in levels for value in values]
+    numeric = [(name, next(weights), 0.0, 1.0) for name in assembler.getInputCols()[: -len(indexer.labelsArray)]]
+    per_value = [(*level.split("=", 1), next(weights)) for levels in indexer.labelsArray for level in levels]
     return WeightTables(
         literal_table(
             spark,
@@ -160,6 +160,8 @@ def _assemble(columns: Sequence[str], name: str = "features") -> VectorAssembler
     return VectorAssembler(inputCols=columns, outputCol=name)
 
 
-def _index(categories: Sequence[str]) -> StringIndexer:
+def _index(categories: Sequence[str]) -> tuple[SQLTransformer, StringIndexer]:
+    """Stages that number each category's values, written as `column=value` because MLlib refuses an empty one."""
+    levels = {f"_{name}_level": f"concat('{name}=', {name})" for name in categories}
     outputs = [f"_{name}_index" for name in categories]
-    return StringIndexer(inputCols=list(categories), outputCols=outputs, handleInvalid="keep")
+    return derive(levels), StringIndexer(inputCols=list(levels), outputCols=outputs, handleInvalid="keep")

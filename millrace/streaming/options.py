@@ -1,6 +1,7 @@
 """How a streaming job is run."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 
 @dataclass(frozen=True)
@@ -17,4 +18,4 @@ class StreamOptions:
 
     checkpoint: str
     interval: str | None = None
-    retention: str | None = "7 days"
+    retention: timedelta | None = timedelta(days=7)

@@ -1,17 +1,20 @@
 """Streams of files, and the removal of redelivered messages. Jobs accept any streaming DataFrame in their place."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.columns import Schema
+from millrace.functions.columns import ColumnOrName, Schema
 from millrace.plans.shaping import is_narrow
 from millrace.session import use_utc
 from millrace.sources.datasets import load_table, table_pattern
 
+WATERMARK = "_watermark"
+
 
 def watch_files(
     spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet", files_per_batch: int | None = None
@@ -32,11 +35,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     return stream.repartition(spark.sparkContext.defaultParallelism) if spread and is_narrow(table) else stream
 
 
-def drop_redeliveries(messages: DataFrame, key: str, retention: str | None, clock: str = "publish_time") -> DataFrame:
+def with_watermark(df: DataFrame, time: ColumnOrName, delay: timedelta) -> DataFrame:
+    """Add the column `WATERMARK`, which follows `time`. State keyed by it is let go once it lags by `delay`.
+
+    Spark's watermark starts at the epoch, so a row with a zero or earlier time would be dropped even from the first
+    batch. This column never goes that low.
+    """
+    stamped = df.withColumn(WATERMARK, F.greatest(time, F.timestamp_seconds(F.lit(1))))
+    return stamped.withWatermark(WATERMARK, f"{delay.total_seconds()} seconds")
+
+
+def drop_redeliveries(
+    messages: DataFrame, key: str, retention: timedelta | None, clock: ColumnOrName = "publish_time"
+) -> DataFrame:
     """Keep one message per `key`. A stream remembers keys until its `clock` has moved on by `retention`."""
     if retention is None or not messages.isStreaming:
         return messages.dropDuplicates([key])
-    return messages.withWatermark(clock, retention).dropDuplicates([key, clock])
+    return with_watermark(messages, clock, retention).dropDuplicatesWithinWatermark([key]).drop(WATERMARK)
 
 
 def replay(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import floor_time, plus_seconds
 from millrace.operators.custom import Mergeable
 from millrace.operators.joins import lookup
+from millrace.streaming.sources import WATERMARK, with_watermark
 
 
 def windowed(
@@ -20,15 +22,16 @@ def windowed(
     return grouped.select(*keys, F.col("window.start").alias("window_start"), *aggregates)
 
 
-def counts_with_lateness(df: DataFrame, key: str, time: str, seconds: int, lateness: int, name: str) -> DataFrame:
+def counts_with_lateness(df: DataFrame, key: str, time: str, seconds: int, lateness: timedelta, name: str) -> DataFrame:
     """Count distinct `key`s per tumbling window, and forget a window once event time is `lateness` past its end.
 
     The watermark runs on the window's start rather than on each row's own time, so that all rows of a window are
     accepted for equally long, both when duplicates are dropped and when they are counted.
     """
     stamped = df.select(key, floor_time(time, seconds).alias("window_start"))
-    open_windows = stamped.withWatermark("window_start", f"{seconds + lateness} seconds")
-    return open_windows.dropDuplicates([key, "window_start"]).groupBy("window_start").agg(F.count("*").alias(name))
+    open_windows = with_watermark(stamped, "window_start", timedelta(seconds=seconds) + lateness)
+    windows = open_windows.dropDuplicates([key, WATERMARK]).groupBy("window_start", WATERMARK)
+    return windows.agg(F.count("*").alias(name)).drop(WATERMARK)
 
 
 def near_in_time(stored: DataFrame, time: str, news: DataFrame, seconds: int) -> DataFrame:

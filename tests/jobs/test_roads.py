@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 
 from millrace.jobs.roads import alerts, conditions
@@ -34,7 +36,7 @@ def test_a_late_older_reading_displaces_nothing(spark, feed, out):
     assert_rows(conditions.define_latest_readings(spark, table, out.table("now")).select("message_id"), [(1,), (3,)])
 
 
-@pytest.mark.parametrize("variant", [{}, {"query": SPEED_QUERY}, {"lateness": "3 hours"}])
+@pytest.mark.parametrize("variant", [{}, {"query": SPEED_QUERY}, {"lateness": timedelta(hours=3)}])
 def test_late_readings_revise_their_windows(spark, feed, out, variant):
     topic, table = feed("lane_readings"), out.table("speeds")
     first = [reading(1, "06:00", 60), reading(2, "08:00", 10)]

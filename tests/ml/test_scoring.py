@@ -50,3 +50,9 @@ def test_a_fitted_pipeline_can_be_swept_like_any_scorer(frame):
 def test_training_needs_rows(frame):
     with pytest.raises(ValueError, match="no training rows"):
         training.fit_logistic(frame("x double, y int"), "y", ["x"])
+
+
+def test_empty_text_is_a_category_like_any_other(spark, frame):
+    examples = frame("x double, c string, y double", *[(float(x), c, x + 5.0 * len(c)) for x in range(99) for c in ("", "=")])
+    weights = training.linear_weights(spark, training.fit_linear(examples, "y", ["x"], ["c"])).categories
+    assert_rows(weights.selectExpr("feature", "category", "weight > 0"), [("c", "", False), ("c", "=", True)])

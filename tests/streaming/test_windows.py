@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.operators.custom import COUNT, SqlAggregate
-from millrace.streaming.sinks import for_each_batch, read_sink, write_batch
+from millrace.streaming.sinks import append_stream, for_each_batch, read_sink, write_batch
 from millrace.streaming.sources import drop_redeliveries, replay
 from millrace.streaming.windows import SlidingPanes, windowed
 from tests.support import assert_rows, rows, utc
@@ -57,3 +57,10 @@ def test_a_new_checkpoint_may_not_overwrite_another_streams_batches(spark, feed,
     with pytest.raises(StreamingQueryException, match="another stream"):
         run("second")
     assert read_sink(spark, out.table("t")).count() == 1
+
+
+def test_a_zero_timestamp_is_not_late_in_the_first_batch(spark, feed, out):
+    stream = feed("web_logs").deliver([{"message_id": 1, "publish_time": utc(1970, 1, 1)}])
+    delivered = drop_redeliveries(stream, "message_id", timedelta(days=1))
+    append_stream(delivered, out.table("t"), out.stream("t")).awaitTermination()
+    assert read_sink(spark, out.table("t")).count() == 1
