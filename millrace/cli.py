@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import jobs
 from millrace.jobs.corpus.examples import pack_examples
 from millrace.jobs.flights.timeline import correct_flight_files
-from millrace.jobs.loading.files import load_csv, load_delimited
+from millrace.jobs.loading.files import export_query, load_csv, load_delimited
 from millrace.jobs.loading.orders import purge_and_report
 from millrace.jobs.weather.stations import export_weather_records, pivot_yearly_tables
 from millrace.jobs.weblogs import batch as weblogs
@@ -38,6 +38,7 @@ PATH_JOBS = [
     pack_examples,
     load_csv,
     load_delimited,
+    export_query,
     purge_and_report,
     describe_tables,
 ]
@@ -54,6 +55,7 @@ OPTION_TYPES = {
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
+    Sequence[date]: {"nargs": "+", "type": date.fromisoformat},
 }
 
 

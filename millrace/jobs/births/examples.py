@@ -13,6 +13,7 @@ from millrace.workspace import Workspace
 
 POSITIVE = ["weight_pounds", "mother_age", "plurality", "gestation_weeks", "birth_month"]
 USABLE = {"birth_year": Bounds(above=2000)} | {name: Bounds(above=0) for name in POSITIVE}
+EXAMPLE_FIELDS = ["weight_pounds", "is_male", "mother_age", "plurality", "gestation_weeks"]
 FACTORS = ["is_male", "mother_age", "plurality", "gestation_weeks", "mother_married", "cigarette_use", "alcohol_use"]
 
 # How the number of babies is written when an ultrasound has shown it, and when it can only be guessed.
@@ -45,14 +46,14 @@ def with_and_without_ultrasound(births: DataFrame) -> DataFrame:
 def birth_training_files(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
     """Write keyed CSV examples, with and without ultrasound knowledge, to one folder per split."""
     out = out or Workspace.fresh(spark)
-    line = F.concat_ws(",", decimal_text("weight_pounds"), "is_male", "mother_age", "plurality", "gestation_weeks")
-    examples = with_and_without_ultrasound(usable_births(spark, data_dir)).select(
-        "source_id", "ultrasound", "data_split", "is_male", "plurality", line.alias("csv_line")
+    examples = with_and_without_ultrasound(usable_births(spark, data_dir))
+    lines = examples.withColumn("weight_pounds", decimal_text("weight_pounds")).withColumn(
+        "csv_line", F.concat_ws(",", *EXAMPLE_FIELDS)
     )
-    examples = examples.withColumn("example_key", F.sha2("csv_line", 224))
-    keyed_lines = examples.select("data_split", F.concat_ws(",", "csv_line", "example_key").alias("line"))
-    export(keyed_lines, out.folder("birth_examples"), "text", by=["data_split"])
-    return examples
+    keyed = lines.withColumn("example_key", F.sha2("csv_line", 224))
+    records = keyed.select("data_split", *EXAMPLE_FIELDS, "example_key")
+    export(records, out.folder("birth_examples"), "csv", by=["data_split"], header=False)
+    return keyed.select("source_id", "ultrasound", "data_split", "is_male", "plurality", "csv_line", "example_key")
 
 
 def birth_weight_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import record
 from millrace.functions.text import count_lines
 from millrace.operators.ranking import top_k
 from millrace.plans.shaping import computed_once
@@ -13,34 +14,40 @@ from millrace.workspace import Workspace
 FILE_KEY = ["repo_name", "file_path"]
 
 
-def per_file(spark: SparkSession, data_dir: str, suffix: str = "", **findings: Column) -> DataFrame:
-    """One row per distinct file with content whose path ends in `suffix`, with what `findings` make of it."""
-    files = load_table(spark, data_dir, "source_files")
-    files = files.where(F.col("file_path").endswith(suffix) & F.isnotnull("file_content"))
-    found = computed_once(files, "found", F.struct(*[value.alias(name) for name, value in findings.items()]))
+def java_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Java sources."""
+    return load_table(spark, data_dir, "source_files").where(F.col("file_path").endswith(".java"))
+
+
+def per_file(files: DataFrame, **findings: Column) -> DataFrame:
+    """One row per distinct file with content, with what `findings` make of it."""
+    found = computed_once(files.where("file_content IS NOT NULL"), "found", record(**findings))
     return found.select(*FILE_KEY, "found.*").distinct()
 
 
-def grep_import_lines(
-    spark: SparkSession, data_dir: str, out: Workspace | None = None, term: str = "import", suffix: str = ".java"
-) -> DataFrame:
-    """Find every line that starts with `term`, and write those lines as text files."""
-    out = out or Workspace.fresh(spark)
+def grep_lines(files: DataFrame, term: str, output_folder: str) -> DataFrame:
+    """Write every line that starts with `term` as text, and return those lines with their files and numbers."""
     numbered = F.transform(
         F.split("file_content", "\n"),
-        lambda line, i: F.when(line.startswith(term), F.struct((i + 1).alias("line_no"), line.alias("line_text"))),
+        lambda line, i: F.when(line.startswith(term), record(line_no=i + 1, line_text=line)),
     )
-    files = per_file(spark, data_dir, suffix, lines=F.array_compact(numbered))
-    lines = files.select(*FILE_KEY, F.inline("lines"))
+    lines = per_file(files, lines=F.array_compact(numbered)).select(*FILE_KEY, F.inline("lines"))
     lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
-    export(lines.select("line_text"), out.folder("matching_lines"), "text")
+    export(lines.select("line_text"), output_folder, "text")
     return lines
 
 
+def grep_import_lines(
+    spark: SparkSession, data_dir: str, out: Workspace | None = None, term: str = "import"
+) -> DataFrame:
+    """Find and export every line of the Java sources that starts with `term`."""
+    return grep_lines(java_files(spark, data_dir), term, (out or Workspace.fresh(spark)).folder("matching_lines"))
+
+
 def tabs_versus_spaces(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """For the commonest extensions, how many clearly indented files use mainly tabs and mainly spaces."""
     indents = {"tabbed": count_lines("file_content", "\t"), "spaced": count_lines("file_content", " ")}
-    files = per_file(spark, data_dir, **indents).where("tabbed > 10 OR spaced > 10")
+    files = per_file(load_table(spark, data_dir, "source_files"), **indents).where("tabbed > 10 OR spaced > 10")
     extension = F.expr("IF(contains(file_path, '.'), substring_index(file_path, '.', -1), NULL) AS extension")
     votes = files.groupBy(extension).agg(
         F.expr("count(*) AS num_files"),

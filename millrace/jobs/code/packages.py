@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import BY_LINE, count_lines, dotted_prefixes, first_match, matches, strip_space
-from millrace.jobs.code.files import per_file
+from millrace.jobs.code.files import java_files, per_file
 from millrace.operators.ranking import top_k
 from millrace.plans.lineage import checkpoint
 from millrace.sources.files import export
@@ -13,9 +13,9 @@ from millrace.workspace import Workspace
 UNFINISHED_WORK = ".*?(?:TODO|FIXME)"
 
 
-def most_used_packages(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+def most_used_packages(sources: DataFrame, k: int) -> DataFrame:
     """The `k` packages named by the most import lines. An import counts for each of its dotted prefixes."""
-    files = per_file(spark, data_dir, ".java", imports=_after_keyword("import"))
+    files = per_file(sources, imports=_after_keyword("import"))
     uses = _package_totals(files.select(F.explode("imports").alias("statement"), F.lit(1).alias("uses")), "uses")
     return top_k(uses, [F.desc("uses"), "package"], k, "use_rank")
 
@@ -23,7 +23,7 @@ def most_used_packages(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
 def popular_packages(spark: SparkSession, data_dir: str, out: Workspace | None = None, k: int = 5) -> DataFrame:
     """Write the most imported packages to a text file."""
     out = out or Workspace.fresh(spark)
-    popular = checkpoint(most_used_packages(spark, data_dir, k))
+    popular = checkpoint(most_used_packages(java_files(spark, data_dir), k))
     export(popular.select(F.concat_ws("\t", "use_rank", "package", "uses")), out.folder("popular_packages"), "text")
     return popular
 
@@ -31,10 +31,11 @@ def popular_packages(spark: SparkSession, data_dir: str, out: Workspace | None =
 def packages_needing_help(spark: SparkSession, data_dir: str, out: Workspace | None = None, k: int = 1000) -> DataFrame:
     """Score the `k` most used packages by their uses and by the TODO and FIXME lines in their own files, as one CSV."""
     out = out or Workspace.fresh(spark)
+    sources = java_files(spark, data_dir)
     own_package = F.try_element_at(_after_keyword("package"), F.lit(-1))
     notes = count_lines("file_content", UNFINISHED_WORK)
-    files = per_file(spark, data_dir, ".java", statement=own_package, help_lines=notes).where("help_lines > 0")
-    needy = most_used_packages(spark, data_dir, k).join(_package_totals(files, "help_lines"), "package")
+    files = per_file(sources, statement=own_package, help_lines=notes).where("help_lines > 0")
+    needy = most_used_packages(sources, k).join(_package_totals(files, "help_lines"), "package")
     scores = checkpoint(
         needy.where("uses > 1 AND help_lines > 1").selectExpr(
             "package", "uses", "help_lines", "ln(uses) * ln(help_lines) AS score"

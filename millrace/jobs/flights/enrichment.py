@@ -13,8 +13,9 @@ from millrace.operators.joins import lookup
 from millrace.plans.lineage import cached
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
+from millrace.streaming.history import History
 from millrace.streaming.options import StreamOptions
-from millrace.streaming.sinks import BATCH_ID, for_each_batch, latest_revisions, read_sink, write_batch
+from millrace.streaming.sinks import BATCH_ID, for_each_batch, latest_revisions, write_batch
 from millrace.streaming.sources import stream_table
 from millrace.streaming.windows import SlidingPanes
 from millrace.workspace import Workspace
@@ -42,15 +43,16 @@ def enrich_takeoffs(
         replace_table(_with_past_hour(_takeoffs(timed), PAST_HOUR.panes(timed, "arr_time")), table)
         return None
 
+    takeoffs, arrivals = History(f"{table}_takeoffs", "window_end"), History(f"{table}_arrivals", "pane_start")
+
     def revise(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         with cached(batch):
-            added = write_batch(_takeoffs(batch), f"{table}_takeoffs", batch_id)
-            arrivals = write_batch(PAST_HOUR.panes(batch, "arr_time"), f"{table}_arrivals", batch_id)
-        earlier = read_sink(spark, f"{table}_takeoffs").where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
-        due = added.unionByName(PAST_HOUR.outdated(earlier, arrivals)) if batch_id else added
-        panes = PAST_HOUR.panes_for(read_sink(spark, f"{table}_arrivals"), due)
-        write_batch(_with_past_hour(due, panes), table, batch_id)
+            due = takeoffs.add(_takeoffs(batch), batch_id)
+            arrived = arrivals.add(PAST_HOUR.panes(batch, "arr_time"), batch_id)
+        if batch_id > 0:
+            earlier = takeoffs.around(arrived, "pane_start", 0, PAST_HOUR.seconds).where(F.col(BATCH_ID) < batch_id)
+            due = due.unionByName(PAST_HOUR.outdated(earlier.drop(BATCH_ID), arrived))
+        write_batch(_with_past_hour(due, arrivals.around(due, "window_end", PAST_HOUR.seconds, 0)), table, batch_id)
 
     return for_each_batch(timed, revise, options)
 

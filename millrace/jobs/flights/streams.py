@@ -1,4 +1,6 @@
-"""Streaming jobs over incoming flight records. No flight is dropped for being late."""
+"""Streaming jobs over incoming flight records."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +43,23 @@ def report_late_share(
 
 
 def publish_airport_delays(
-    flights: DataFrame, airports: DataFrame, table: str, options: StreamOptions, interval_seconds: int = 3600
+    flights: DataFrame,
+    airports: DataFrame,
+    table: str,
+    options: StreamOptions,
+    interval_seconds: int = 3600,
+    lateness: timedelta | None = None,
 ) -> StreamingQuery:
-    """Write revisions of each airport's movements and mean delays over windows that slide by half their length."""
+    """Write revisions of each airport's movements and mean delays over windows that slide by half their length.
+
+    The state holds one row per airport and window, whatever the traffic. With `lateness`, older windows are let go.
+    """
     timed = to_utc(flights, airports)
     departures = timed.selectExpr("origin AS airport", "dep_time AS moved_at", "dep_delay")
     arrivals = timed.selectExpr("dest AS airport", "arr_time AS moved_at", "arr_delay")
     movements = departures.unionByName(arrivals, allowMissingColumns=True)
+    if lateness is not None:
+        movements = movements.withWatermark("moved_at", f"{lateness.total_seconds()} seconds")
     board = {"num_flights": F.count("*"), "dep_delay": F.avg("dep_delay"), "arr_delay": F.avg("arr_delay")}
     windows = windowed(movements, "moved_at", interval_seconds, interval_seconds / 2, ["airport"], **board)
     return revise_stream(windows, table, options)

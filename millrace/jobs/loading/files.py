@@ -1,4 +1,4 @@
-"""Loading delimited text and CSV files into tables."""
+"""From delimited text and CSV files into tables, and from queries into Parquet files."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.sources.catalog import append_table, replace_table
-from millrace.sources.files import infer_csv_schema, read_csv, read_delimited
+from millrace.sources.files import export, infer_csv_schema, read_csv, read_delimited
 
 
 def load_delimited(
@@ -25,10 +25,23 @@ def load_csv(
     schema: str | None = None,
     null_markers: Sequence[str] = (),
     infer_schema: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Create or replace a table from quoted CSV files with headers, conformed to a DDL `schema` or an inferred one."""
+    """Create or replace a table from quoted CSV files with headers, conformed to a DDL `schema` or an inferred one.
+
+    Turn `multiline` off for very large files without line breaks inside quotes, so that tasks can share them.
+    """
     if infer_schema == (schema is not None):
         raise ValueError("Either declare a schema or ask for it to be inferred")
     target = infer_csv_schema(spark, input_files, null_markers) if infer_schema else schema
-    records = read_csv(spark, input_files, target, header=True, null_markers=null_markers, multiline=True)
+    records = read_csv(spark, input_files, target, header=True, null_markers=null_markers, multiline=multiline)
     return replace_table(records, table)
+
+
+def export_query(spark: SparkSession, query: str, output_folder: str, **tables: DataFrame) -> DataFrame:
+    """Write a SQL query's result as Parquet, and return it as the files describe themselves.
+
+    Besides catalog tables, the query can read the given `tables` by their names in braces.
+    """
+    export(spark.sql(query, **tables), output_folder, "parquet")
+    return spark.read.parquet(output_folder)

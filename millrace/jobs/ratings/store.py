@@ -1,6 +1,8 @@
 """The current rating of each user and movie."""
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from millrace.workspace import Workspace
 
 RATING_KEY = ["user_id", "movie_id"]
 RATING_VERSION = ["rated_at", "rating", "genres"]
+BATCH_STARTS = (date(2023, 7, 1), date(2023, 10, 1))
 
 
 def current_ratings(log: DataFrame) -> DataFrame:
@@ -21,14 +24,15 @@ def current_ratings(log: DataFrame) -> DataFrame:
 
 
 def ratings_upsert(
-    spark: SparkSession, data_dir: str, out: Workspace | None = None, first_load_before: date = date(2023, 7, 1)
+    spark: SparkSession, data_dir: str, out: Workspace | None = None, batch_starts: Sequence[date] = BATCH_STARTS
 ) -> DataFrame:
-    """Load the earlier ratings into a keyed table, upsert the later ones, and tell what happened to each key."""
+    """Load the earliest ratings into a keyed table, upsert each later batch, and tell what happened to each key."""
     table = (out or Workspace.fresh(spark)).table("current_ratings")
-    log = load_table(spark, data_dir, "ratings")
-    is_early = F.col("rated_at") < F.lit(first_load_before).cast("timestamp")
-    upsert(log.where(is_early), table, RATING_KEY, RATING_VERSION)
-    store = upsert(log.where(~is_early), table, RATING_KEY, RATING_VERSION)
+    log, rated_at = load_table(spark, data_dir, "ratings"), F.col("rated_at")
+    is_early = rated_at < batch_starts[0]
+    between = [(rated_at >= start) & (rated_at < end) for start, end in pairwise(batch_starts)]
+    for in_batch in (is_early, *between, rated_at >= batch_starts[-1]):
+        store = upsert(log.where(in_batch), table, RATING_KEY, RATING_VERSION)
     first_load = log.where(is_early).select(*RATING_KEY, F.lit(True).alias("was_loaded")).distinct()
     change = F.when(is_early, "kept").when(F.col("was_loaded"), "replaced").otherwise("inserted")
     return store.join(first_load, RATING_KEY, "left").select(*store.columns, change.alias("change_kind"))

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.jobs.roads.readings import parse_readings
 from millrace.operators.joins import lookup
+from millrace.streaming.history import History
 from millrace.streaming.options import StreamOptions
 from millrace.streaming.sinks import BATCH_ID, for_each_batch, read_sink, write_batch
 from millrace.streaming.sources import drop_redeliveries, stream_table
-from millrace.streaming.windows import near_in_time
 from millrace.workspace import Workspace
 
 JUDGED_TOGETHER = ["location_key", "window_start"]
@@ -29,15 +29,14 @@ def raise_slowdown_alerts(
 
     Windows slide by half their length. Readings are kept in `<table>_readings`, and the means in `<table>_means`.
     """
+    history = History(f"{table}_readings", "reading_time")
 
     def in_windows(readings: DataFrame) -> DataFrame:
         window = F.window("reading_time", f"{interval_seconds} seconds", f"{interval_seconds / 2} seconds")
         return readings.withColumn("window_start", window["start"]).drop(BATCH_ID)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        added = write_batch(batch, f"{table}_readings", batch_id)
-        stored = read_sink(batch.sparkSession, f"{table}_readings")
-        nearby = near_in_time(stored, "reading_time", added, interval_seconds)
+        nearby = history.around(history.add(batch, batch_id), "reading_time", interval_seconds, interval_seconds)
         readings = in_windows(nearby.withColumn("is_new", F.col(BATCH_ID) == batch_id))
         totals = readings.groupBy(*JUDGED_TOGETHER).agg(
             F.sum("exact_speed").alias("total_speed"),

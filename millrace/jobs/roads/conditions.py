@@ -58,7 +58,8 @@ def average_speeds(
     if lateness is None:
         readings = parse_readings(drop_redeliveries(messages, "message_id", options.retention))
     else:
-        readings = drop_redeliveries(parse_readings(messages), "message_id", lateness, clock="reading_time")
+        recent = parse_readings(messages).withWatermark("reading_time", f"{lateness.total_seconds()} seconds")
+        readings = recent.dropDuplicates(["message_id", "reading_time"])
     if query:
         return revise_stream(sql_step(query, readings=readings), table, options)
     speeds = {"readings": F.count("*"), "avg_speed": F.avg("speed"), "max_speed": F.max("speed")}

@@ -14,6 +14,7 @@ from millrace.operators.joins import as_of_join, with_totals
 from millrace.plans.lineage import checkpoint
 from millrace.sources.catalog import require_table
 from millrace.sources.datasets import load_table
+from millrace.streaming.history import History
 from millrace.streaming.options import StreamOptions
 from millrace.streaming.sinks import (
     create_batch_table,
@@ -68,10 +69,12 @@ def publish_traffic(
     Each trip is reduced once, into its 15-second pane in `<table>_panes`, and not once for each of its 20 windows.
     """
     sliding = replace(LAST_FIVE_MINUTES, aggregate=aggregate, name=name)
+    panes = History(f"{table}_panes", "pane_start")
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        added = write_batch(sliding.panes(rows, "publish_time"), f"{table}_panes", batch_id)
-        write_batch(sliding.revised_windows(read_sink(rows.sparkSession, f"{table}_panes"), added), table, batch_id)
+        added = panes.add(sliding.panes(rows, "publish_time"), batch_id)
+        windows = sliding.windows(panes.around(added, "pane_start", sliding.seconds, sliding.seconds))
+        write_batch(sliding.outdated(windows, added), table, batch_id)
 
     require_table(trips.sparkSession, table)
     return for_each_batch(drop_redeliveries(trips, "trip_id", options.retention), store, options)

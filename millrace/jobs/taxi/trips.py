@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.hashing import hash_sample, hash_split
+from millrace.jobs.loading.files import export_query
 from millrace.operators.aggregates import latency_stats
 from millrace.operators.cleaning import Bounds, quality_filter
-from millrace.operators.custom import sql_step
 from millrace.plans.lineage import checkpoint
 from millrace.sources.datasets import load_table
 from millrace.sources.files import export
@@ -61,13 +61,10 @@ def taxi_hash_sample_split(
     return sample
 
 
-def typed_parquet_export(
-    spark: SparkSession, data_dir: str, out: Workspace | None = None, query: str = EXPORT_QUERY
-) -> DataFrame:
-    """Export the result of a SQL query over `{trips}` as Parquet, and return it as the files describe themselves."""
+def typed_parquet_export(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
+    """Export the trips as Parquet with date, decimal and boolean columns, and return the files as read back."""
     folder = (out or Workspace.fresh(spark)).folder("trip_export")
-    export(sql_step(query, trips=load_table(spark, data_dir, "taxi_trips")), folder, "parquet")
-    return spark.read.parquet(folder)
+    return export_query(spark, EXPORT_QUERY, folder, trips=load_table(spark, data_dir, "taxi_trips"))
 
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,15 +78,19 @@ def count_views_with_dead_letters(
     return for_each_batch(parse_logs(delivered, "payload").drop("log"), store, options)
 
 
-def track_sequence_order(messages: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
+def track_sequence_order(
+    messages: DataFrame, table: str, options: StreamOptions, carry_every: int = 100
+) -> StreamingQuery:
     """Count each user's messages, and those numbered below one that arrived earlier. See `sequence_totals`.
 
     The table of increments is also the state: it holds the greatest number of every earlier batch. Unlike per-key
-    stream state, this lets many tasks share the messages of one very busy user.
+    stream state, this lets many tasks share the messages of one very busy user. Every `carry_every` batches, all users'
+    greatest numbers are written again, so that no batch has to read further back than that.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_sink(batch.sparkSession, table).where(F.col(BATCH_ID) < batch_id)
+        last_carry = (batch_id - 1) // carry_every * carry_every
+        earlier = read_sink(batch.sparkSession, table).where(F.col(BATCH_ID).between(last_carry, batch_id - 1))
         before_batch = earlier.groupBy("user_id").agg(F.max("max_sequence_num").alias("before_batch"))
         with cached(batch):
             arrived = scan(batch, ["user_id"], ["publish_time", "message_id"], in_batch=Scan("max", "sequence_num"))
@@ -96,6 +100,8 @@ def track_sequence_order(messages: DataFrame, table: str, options: StreamOptions
             F.expr("count_if(sequence_num < greatest(before_batch, in_batch)) AS out_of_order"),
             F.max("sequence_num").alias("max_sequence_num"),
         )
+        if batch_id % carry_every == 0:
+            increments = increments.union(before_batch.selectExpr("user_id", "0", "0", "before_batch"))
         write_batch(checkpoint(increments), table, batch_id)
 
     create_batch_table(messages.sparkSession, table, SEQUENCE_COLUMNS)

@@ -21,9 +21,11 @@ def require_table(spark: SparkSession, table: str) -> None:
 
 
 def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Create the table or replace its rows, and return it."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return df.sparkSession.table(table)
+    """Create the table or replace its rows, and return it. A table that has been moved stays where it is."""
+    spark = df.sparkSession
+    folder = _own_location(spark, table) if spark.catalog.tableExists(table) else None
+    df.write.saveAsTable(table, "parquet", "overwrite", **{"path": folder} if folder else {})
+    return spark.table(table)
 
 
 def append_table(df: DataFrame, table: str, create: bool = False) -> DataFrame:
@@ -39,13 +41,17 @@ def create_table(spark: SparkSession, table: str, columns: str, partitioned_by:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({partitioned_by})")
 
 
-def replace_partition(df: DataFrame, table: str, column: str, value: str | int) -> None:
-    """Make `df` the content of one partition and leave the others alone. The table is created if it is missing."""
-    spark = df.sparkSession
-    partition_type = "bigint" if isinstance(value, int) else "string"
-    create_table(spark, table, df.schema.toNullable().toDDL(), f"{column} {partition_type}")
-    partition = f"{column} = {sql_literal(value)}".replace("{", "{{").replace("}", "}}")
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition}) BY NAME SELECT * FROM {{rows}}", rows=df)
+def replace_partition(df: DataFrame, table: str, column: str, value: str | int, then_by: Sequence[str] = ()) -> None:
+    """Make `df` the content of one partition and leave the others alone.
+
+    A missing table is created, partitioned by `column` and within that by the columns `then_by` of `df`.
+    """
+    spark, types = df.sparkSession, dict(df.dtypes) | {column: "bigint" if isinstance(value, int) else "string"}
+    partitioning = ", ".join(f"{name} {types[name]}" for name in (column, *then_by))
+    create_table(spark, table, df.drop(*then_by).schema.toNullable().toDDL(), partitioning)
+    partition = ", ".join([f"{column} = {sql_literal(value)}", *then_by]).replace("{", "{{").replace("}", "}}")
+    columns = ", ".join(f"`{name}`" for name in spark.table(table).drop(column).columns)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition}) SELECT {columns} FROM {{rows}}", rows=df)
 
 
 def replace_partitioned(df: DataFrame, table: str, by: str, cluster_by: Sequence[str] = ()) -> DataFrame:
@@ -140,3 +146,14 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
         raise MissingTableError(f"Database {database} has no tables")
     report = reduce(DataFrame.unionByName, map(describe, names))
     return top_k(report, [F.desc("row_count"), "table_name"], len(names), rank="row_rank")
+
+
+def default_location(spark: SparkSession, table: str) -> str:
+    """The folder in which its database would keep an existing table."""
+    entry = spark.catalog.getTable(table)
+    return f"{spark.catalog.getDatabase(entry.database).locationUri}/{entry.name}"
+
+
+def _own_location(spark: SparkSession, table: str) -> str | None:
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return None if details.get("Location") == default_location(spark, table) else details.get("Location")

@@ -11,7 +11,7 @@ from millrace.functions.text import split_literal
 from millrace.functions.times import EXACT_TIME_FORMATS
 from millrace.operators.cleaning import conform
 from millrace.plans.lineage import cached
-from millrace.session import use_utc
+from millrace.session import TYPED_TIMESTAMPS, fallback_settings, use_utc
 
 # Quotes are doubled inside quoted fields, and white space belongs to its field.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -114,7 +114,8 @@ def export(
     writer = (df.repartition(shards) if shards else df).write.mode("overwrite").format(file_format)
     if by:
         writer = writer.partitionBy(*by)
-    writer.options(**FORMAT_OPTIONS.get(file_format, {}) | options).save(folder)
+    with fallback_settings(df.sparkSession, TYPED_TIMESTAMPS):
+        writer.options(**FORMAT_OPTIONS.get(file_format, {}) | options).save(folder)
 
 
 def fan_out(df: DataFrame, *sinks: Callable[[DataFrame], object]) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import sql_literal
 from millrace.operators.ranking import greatest_per_key
-from millrace.sources.catalog import partition_columns, replace_table, require_table
+from millrace.sources.catalog import default_location, partition_columns, replace_table, require_table
 
 
 def swap_in(rows: DataFrame, table: str) -> DataFrame:
@@ -21,8 +21,7 @@ def swap_in(rows: DataFrame, table: str) -> DataFrame:
     spark = rows.sparkSession
     if partition_columns(spark, table):
         raise ValueError(f"Table {table} is partitioned; replace its partitions instead")
-    entry = spark.catalog.getTable(table)
-    folder = f"{spark.catalog.getDatabase(entry.database).locationUri}/{entry.name}.versions/{uuid.uuid4().hex}"
+    folder = f"{default_location(spark, table)}.versions/{uuid.uuid4().hex}"
     rows.select(spark.table(table).columns).write.parquet(folder)
     spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(folder)}")
     spark.catalog.refreshTable(table)

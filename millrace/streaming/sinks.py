@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.session import fallback_settings
+from millrace.session import ADAPTIVE_EXECUTION, TYPED_TIMESTAMPS, changed_settings, fallback_settings
 from millrace.sources.catalog import create_table, define_view, replace_partition
 from millrace.streaming.options import StreamOptions
 
@@ -24,7 +24,7 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TYPED_TIMESTAMPS,
 }
 
 
@@ -37,7 +37,17 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:
     """Call `handle(rows, batch_id)` for each micro-batch. It must be safe to call twice with one id."""
-    return _start(stream, options, lambda writer: writer.outputMode(output_mode).foreachBatch(handle).start())
+    adaptive = stream.sparkSession.conf.get(ADAPTIVE_EXECUTION)
+
+    def handle_adaptively(rows: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off in its session, but the handler's joins need it against skew.
+        with changed_settings(rows.sparkSession, {ADAPTIVE_EXECUTION: adaptive}):
+            handle(rows, batch_id)
+
+    def start(writer: DataStreamWriter) -> StreamingQuery:
+        return writer.outputMode(output_mode).foreachBatch(handle_adaptively).start()
+
+    return _start(stream, options, start)
 
 
 def revise_stream(aggregate: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
@@ -51,12 +61,19 @@ def create_batch_table(spark: SparkSession, table: str, columns: str) -> None:
     create_table(spark, table, columns, f"{BATCH_ID} bigint")
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Store one micro-batch's output in a batch table, creating the table if it is missing, and return it as stored."""
-    if batch_id == 0:
-        _claim(rows, table)
-    replace_partition(rows, table, BATCH_ID, batch_id)
-    return rows.sparkSession.table(table).where(f"{BATCH_ID} = {batch_id}").drop(BATCH_ID)
+def write_batch(rows: DataFrame, table: str, batch_id: int, then_by: Sequence[str] = ()) -> DataFrame:
+    """Store one micro-batch's output in a batch table, creating the table if it is missing, and return it as stored.
+
+    The first batch ties the table to its stream: one with a new checkpoint would count from 0 again and overwrite it.
+    """
+    spark = rows.sparkSession
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if batch_id == 0 and _owner(spark, table) not in (None, stream_id):
+        raise ValueError(f"Table {table} holds the batches of another stream; resume from that stream's checkpoint")
+    replace_partition(rows, table, BATCH_ID, batch_id, then_by)
+    if batch_id == 0 and stream_id:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = '{stream_id}')")
+    return spark.table(table).where(f"{BATCH_ID} = {batch_id}").drop(BATCH_ID)
 
 
 def read_sink(spark: SparkSession, table: str) -> DataFrame:
@@ -78,14 +95,10 @@ def latest_revisions(spark: SparkSession, table: str, keys: Sequence[str]) -> Da
     return define_view(spark, f"{table}_current", query, f"The latest revision of each row of {table}")
 
 
-def _claim(rows: DataFrame, table: str) -> None:
-    """Tie a batch table to the running stream. One with a new checkpoint counts from 0 again and would overwrite it."""
-    spark = rows.sparkSession
-    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-    create_batch_table(spark, table, rows.schema.toNullable().toDDL())
-    if dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(OWNER_PROPERTY, stream_id) != stream_id:
-        raise ValueError(f"Table {table} holds the batches of another stream; resume from that stream's checkpoint")
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = '{stream_id}')")
+def _owner(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(OWNER_PROPERTY)
 
 
 def _start(

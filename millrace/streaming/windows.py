@@ -34,24 +34,12 @@ def counts_with_lateness(df: DataFrame, key: str, time: str, seconds: int, laten
     return windows.agg(F.count("*").alias(name)).drop(WATERMARK)
 
 
-def near_in_time(stored: DataFrame, time: str, news: DataFrame, seconds: int) -> DataFrame:
-    """The `stored` rows within `seconds` of the period that the column `time` of `news` spans.
-
-    The bounds are literals, so that Parquet statistics skip the rest of a long history.
-    """
-    first, last = news.agg(F.unix_seconds(F.min(time)), F.unix_seconds(F.max(time))).first()
-    if first is None:
-        return stored.where(F.lit(False))
-    start, end = (F.timestamp_seconds(F.lit(bound)) for bound in (first - seconds, last + seconds + 1))
-    return stored.where(F.col(time).between(start, end))
-
-
 @dataclass(frozen=True)
 class SlidingPanes:
     """A mergeable aggregate, reported as `name`, over windows of `seconds` that start every `slide` seconds.
 
-    Rows are reduced once, into panes one slide long, however many windows cover them. Panes can be stored, so a stream
-    can revise any window for a row of any lateness without keeping state.
+    Rows are reduced once, into panes one slide long, however many windows cover them. A stream that keeps its panes
+    in a `History` can revise any window for a row of any lateness without holding state.
     """
 
     seconds: int
@@ -77,18 +65,8 @@ class SlidingPanes:
 
     def outdated(self, rows: DataFrame, added: DataFrame) -> DataFrame:
         """Those of `rows` whose key and `window_end` name a window that covers one of the `added` panes."""
-        nearby = near_in_time(rows, "window_end", added.selectExpr("pane_start AS window_end"), self.seconds)
         touched = self._covered(added).select(*self.keys, "window_end").distinct()
-        return lookup(nearby, touched, touched.columns, how="left_semi")
-
-    def revised_windows(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        """The new value of every window that covers one of the `added` panes, which are already among the `stored`."""
-        return self.outdated(self.windows(near_in_time(stored, "pane_start", added, self.seconds)), added)
-
-    def panes_for(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Narrow `stored` panes to the period that is needed for the `window_end`s of `wanted`."""
-        middles = wanted.select(plus_seconds("window_end", -self.seconds // 2).alias("pane_start"))
-        return near_in_time(stored, "pane_start", middles, self.seconds // 2 + 1)
+        return lookup(rows, touched, touched.columns, how="left_semi")
 
     def _covered(self, panes: DataFrame) -> DataFrame:
         first, last = plus_seconds("pane_start", self.slide), plus_seconds("pane_start", self.seconds)

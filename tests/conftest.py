@@ -1,7 +1,9 @@
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
+from millrace.session import changed_settings
 from millrace.sources.datasets import literal_table
 from millrace.workspace import Workspace
 from tests.support import Feed, InputTables, data_folder, start_spark
@@ -55,16 +57,8 @@ def feed(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """Changes session settings until the end of the test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

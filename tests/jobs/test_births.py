@@ -48,7 +48,8 @@ def test_the_forest_beats_the_training_mean_on_the_held_out_months(spark, sample
     train = [weight for _, year, month, weight, *_ in usable if split_of(year, month) == "train"]
     scored = births.birth_weight_forest_model(spark, sample_dir).toPandas()
     assert len(scored) == len(usable) - len(train)
-    assert rmse(scored.weight_pounds, scored.predicted_weight) <= 0.8 * rmse(scored.weight_pounds, sum(train) / len(train))
+    baseline = rmse(scored.weight_pounds, sum(train) / len(train))
+    assert rmse(scored.weight_pounds, scored.predicted_weight) <= 0.8 * baseline
 
 
 def test_resent_records_are_scored_once(spark, feed, out):

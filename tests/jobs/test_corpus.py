@@ -48,5 +48,6 @@ def test_entities_are_counted_by_mention_and_by_document(frame):
 def test_form_offsets_count_code_points(frame):
     span = "struct<start: int, end: int>"
     fields = [((0, 2), (2, 7)), ((8, 8), (8, 9))]
-    forms = frame(f"doc_id int, text string, fields array<struct<name: {span}, value: {span}>>", (1, "😀a \tbé\r\n ", fields))
+    schema = f"doc_id int, text string, fields array<struct<name: {span}, value: {span}>>"
+    forms = frame(schema, (1, "😀a \tbé\r\n ", fields))
     assert_rows(annotations.resolve_form_fields(forms), [(1, 0, 0, 2, 7, "😀a", "bé"), (1, 1, 8, 8, 9, "", "")])

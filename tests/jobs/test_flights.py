@@ -1,5 +1,5 @@
 import math
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np

@@ -32,7 +32,8 @@ def test_a_csv_schema_is_inferred_only_on_request(spark, tmp_path, out):
 
 
 def test_there_is_no_report_when_the_purge_empties_the_table(spark, frame, out):
-    orders = frame("o_orderstatus string, o_orderpriority string, o_totalprice double", ("F", "1", 5.0), (None, "2", None))
+    schema = "o_orderstatus string, o_orderpriority string, o_totalprice double"
+    orders = frame(schema, ("F", "1", 5.0), (None, "2", None))
     replace_table(orders, out.table("orders"))
     assert_rows(purge_and_report(spark, out.table("orders"), "o_orderstatus = 'F'"), [(None, "2", 1, None)])
     with pytest.raises(UnhealthyDataError, match=r"count\(\*\) is 0"):
@@ -44,7 +45,8 @@ def test_the_segment_summary_is_written_back_and_replaced(frame, out):
     customers = [(1, 7, "A"), (2, 7, "A "), (3, 7, None), (4, None, "A")]
     database.overwrite(frame("c_custkey bigint, c_nationkey int, c_mktsegment string", *customers), "customer")
     database.overwrite(frame("n_nationkey int, n_name string", (7, "N")), "nation")
-    orders = frame("o_custkey bigint, o_totalprice double", (1, 2.0), (1, None), (2, 4.0), (3, None), (4, 1.0), (9, 1.0))
+    prices = [(1, 2.0), (1, None), (2, 4.0), (3, None), (4, 1.0), (9, 1.0)]
+    orders = frame("o_custkey bigint, o_totalprice double", *prices)
     for _ in range(2):
         summary = summarize_segments(orders, database)
         assert_rows(summary, [("N", "A", 1, 2, 2.0), ("N", "A ", 1, 1, 4.0), ("N", None, 1, 1, None)])

@@ -34,7 +34,8 @@ def test_runs_end_at_gaps_and_zeros_form_runs(spark, tables):
 
 def test_cells_that_only_touch_a_region_do_not_count(spark, tables, frame):
     lines = density_lines(spark, tables(raster_rows=[line("density", "people", 0, [1, 2, 4, 8])]))
-    edges = frame("id int, s double, n double, w double, e double", (1, 0.0, 9.0, -1.5, -0.75), (2, 1.0, 2.0, -2.0, 0.0))
+    crossing, touching = (1, 0.0, 9.0, -1.5, -0.75), (2, 1.0, 2.0, -2.0, 0.0)
+    edges = frame("id int, s double, n double, w double, e double", crossing, touching)
     overlay = overlay_on_regions(lines, edges.select("id", box(*"snwe").alias("region")), "id")
     assert_rows(overlay.drop("area_sqkm"), [(1, 2, 3.0)])
 
@@ -53,12 +54,17 @@ def test_patches_of_other_sizes_match_plain_array_slices(spark, tables):
     draw = np.random.default_rng(10)
     rad, ltg, later = draw.integers(0, 99, (13, 11)), draw.random((13, 11)) < 0.1, draw.random((13, 11)) < 0.1
     bands = [("rad", rad, 1), ("ltg", ltg, 1), ("ltg", later, 2)]
-    lines = [line("storm", b, i, row.astype(float).tolist(), scene) for b, grid, scene in bands for i, row in enumerate(grid)]
+    lines = [
+        line("storm", band, row_no, pixels, scene)
+        for band, grid, scene in bands
+        for row_no, pixels in enumerate(grid.astype(float).tolist())
+    ]
     expected = []
     for cy in range(3, 10, 3):
         for cx in range(3, 8, 3):
             small, big = (np.s_[cy - r : cy + r + 1, cx - r : cx + r + 1] for r in (1, 2))
-            sums = [rad[small].mean(), rad[small].max(), rad[big].mean(), rad[big].max(), ltg[small].sum(), ltg[big].sum()]
+            clouds = [rad[small].mean(), rad[small].max(), rad[big].mean(), rad[big].max()]
+            sums = [*clouds, ltg[small].sum(), ltg[big].sum()]
             if ltg[big].any():
                 expected.append((1, cy, cx, *map(float, sums), bool(later[small].any())))
     patches = imagery.lightning_patch_features(spark, tables(raster_rows=lines), big_radius=2, stride=3)

@@ -8,7 +8,8 @@ from millrace.streaming.sinks import latest_revisions, read_sink
 from tests.support import assert_rows, forget_last_commit, plan, utc
 
 SPEED_QUERY = """
-    SELECT sensor_id, window.start AS window_start, count(*) AS readings, avg(speed) AS avg_speed, max(speed) AS max_speed
+    SELECT sensor_id, window.start AS window_start,
+           count(*) AS readings, avg(speed) AS avg_speed, max(speed) AS max_speed
     FROM {readings} GROUP BY sensor_id, window(reading_time, '60 minutes', '30 minutes')
 """
 

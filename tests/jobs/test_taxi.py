@@ -51,7 +51,7 @@ def test_early_counts_are_not_repeated_after_a_crash(spark, feed, out, mode, cou
 
 
 def test_both_kinds_of_early_counts_reach_the_minutes_total(spark, dirty_dir):
-    totals = "SELECT date_trunc('minute', publish_time), count(DISTINCT trip_id) AS n, n AS m FROM taxi_trips GROUP BY 1"
+    totals = "SELECT date_trunc('minute', publish_time), count(DISTINCT trip_id) n, n AS m FROM taxi_trips GROUP BY 1"
     assert_rows(taxi.stream_early_results(spark, dirty_dir).drop("firings"), sql_rows(dirty_dir, totals))
 
 
@@ -60,7 +60,8 @@ def test_live_traffic_needs_its_table_and_takes_a_callers_aggregate(spark, feed,
     dearest = PandasAggregate(["fare_amount"], lambda trips: trips.fare_amount.max(), max, float, "double")
 
     def publish(*delivery):
-        traffic.publish_traffic(topic.deliver(list(delivery)), table, out.stream("s"), dearest, "fare").awaitTermination()
+        trips = topic.deliver(list(delivery))
+        traffic.publish_traffic(trips, table, out.stream("s"), dearest, "fare").awaitTermination()
 
     with pytest.raises(MissingTableError):
         publish()

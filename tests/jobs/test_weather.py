@@ -53,7 +53,7 @@ def test_records_are_in_fahrenheit(frame):
 
 
 def test_exported_records_skip_flagged_readings_and_second_reports(spark, tmp_path, out):
-    lines = ["a,2021-01-01,PRCP,10,,,", "a,2021-01-01,PRCP,30,,,", "a,2021-01-01,TMAX,999,X,,", "b,2021-01-01,WT01,1,,,"]
+    lines = [f"a,2021-01-01,{rest},," for rest in ("PRCP,10,", "PRCP,30,", "TMAX,999,X")] + ["b,2021-01-01,WT01,1,,,"]
     (tmp_path / "readings.csv").write_text("\n".join(lines))
     export_weather_records(spark, str(tmp_path), out.folder("records"))
     written = [json.loads(row.value) for row in spark.read.text(out.folder("records")).collect()]

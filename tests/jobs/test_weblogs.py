@@ -25,7 +25,8 @@ def message(message_id, payload, published=0, number=None) -> dict:
 
 
 # The last three lines are corrupted on purpose, made up for the tests.
-LINES = [log(), log(), log(None, 60, None, None, None), log(size=2**40, second=59), "", "{", log().replace("-05-", "-13-")]
+LINES = [log(), log(), log(None, 60, None, None, None), log(size=2**40, second=59)]
+LINES += ["", "{", log().replace("-05-", "-13-")]
 
 
 @pytest.fixture
@@ -62,7 +63,8 @@ def test_a_second_rollup_adds_no_cells_and_drops_are_seen_across_gaps(spark, fra
     times = [utc(1970, 1, 1, 0, 59)] * 3 + [utc(1970, 1, 1, 2)]
     cells = [(f"action#{i}", "q", at, "v") for i, at in enumerate(times)] + [("other#9", "q", times[0], "v")]
     table = out.table("cells")
-    replace_family(frame("row_key string, qualifier string, cell_time timestamp, cell_value string", *cells), table, "f")
+    schema = "row_key string, qualifier string, cell_time timestamp, cell_value string"
+    replace_family(frame(schema, *cells), table, "f")
     rollup.roll_up_minutes(spark, table, "action")
     drops = rollup.volume_drops(rollup.roll_up_minutes(spark, table, "action"))
     assert_rows(drops.drop("minute_start"), [("hourly#0", 3, None, False), ("hourly#7200000", 1, 3, True)])
@@ -84,7 +86,8 @@ def test_late_messages_revise_a_minute_and_dead_letters_stay_unchanged(spark, fe
     topic, table, folder = feed("web_logs"), out.table("views"), out.folder("dead")
     first = [message(1, log()), message(2, " cut\noff "), message(3, None)]
     for delivery in (first, [*first, message(4, log(), 119), message(5, log(), 120)]):
-        streams.count_views_with_dead_letters(topic.deliver(delivery), table, folder, out.stream("s")).awaitTermination()
+        messages = topic.deliver(delivery)
+        streams.count_views_with_dead_letters(messages, table, folder, out.stream("s")).awaitTermination()
     assert_rows(read_sink(spark, table).groupBy("window_start").sum("page_views", "too_late"), [(NINE, 2, 1)])
     assert_rows(spark.read.parquet(folder).select("payload"), [(" cut\noff ",), (None,)])
 
@@ -92,7 +95,8 @@ def test_late_messages_revise_a_minute_and_dead_letters_stay_unchanged(spark, fe
 def test_the_greatest_sequence_number_survives_a_crash(spark, feed, out):
     topic, table, options = feed("web_logs"), out.table("order"), out.stream("order")
     first = [message(1, log(), 0, 1), message(2, log(), 0, 5), message(3, log(None), 1, 9), message(4, log(), 1, None)]
-    for delivery in (first, [first[0], message(5, log(), 2, 4), message(6, log(), 3, 5), message(7, log(None), 4, 8)]):
-        streams.track_sequence_order(topic.deliver(delivery), table, options).awaitTermination()
+    second = [first[0], message(5, log(), 2, 4), message(6, log(), 3, 5)]
+    for delivery in (first, second, [message(7, log(None), 4, 8)]):
+        streams.track_sequence_order(topic.deliver(delivery), table, options, carry_every=1).awaitTermination()
         forget_last_commit(options.checkpoint)
     assert_rows(streams.sequence_totals(spark, table), [("u", 4, 1, 5), (None, 2, 1, 9)])

@@ -37,7 +37,8 @@ def test_top_matches_are_exact_however_the_items_are_cut(frame, monkeypatch, blo
 
 
 def test_factorisation_accepts_any_ids_and_fits_a_low_rank_matrix(frame):
-    entries = frame("u string, i bigint, v double", *[(f"u{u}", 2**40 + i, 1.0 * u * i) for u in (1, 2, 3) for i in (1, 2)])
+    products = [(f"u{u}", 2**40 + i, 1.0 * u * i) for u in (1, 2, 3) for i in (1, 2)]
+    entries = frame("u string, i bigint, v double", *products)
     factors = factorize(entries, "u", "i", "v", rank=2, iterations=6, penalty=1e-4)
     assert all(row.guess == pytest.approx(row.v, abs=0.05) for row in factors.predict(entries, "guess").collect())
 

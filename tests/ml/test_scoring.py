@@ -11,7 +11,8 @@ def test_roc_area_counts_ties_half(frame, many_tasks):
     draw = random.Random(7)
     examples = [(label, float(draw.randrange(8) + 3 * label)) for label in draw.choices([0, 1], k=200)]
     duels = [(a > b) + (a == b) / 2 for x, a in examples if x for y, b in examples if not y]
-    assert_rows(metrics.roc_area(frame("y int, p double", *examples), "y", "p").drop("grade"), [(sum(duels) / len(duels),)])
+    area = metrics.roc_area(frame("y int, p double", *examples), "y", "p")
+    assert_rows(area.drop("grade"), [(sum(duels) / len(duels),)])
 
 
 def test_one_class_has_no_roc_area(frame):
@@ -36,7 +37,8 @@ def test_unusable_vectors_get_no_class_and_ties_go_to_the_least(frame):
 
 def test_explanations_name_the_first_of_equal_causes(frame):
     cases = frame("a double, b double", (1.0, 1.0), (0.5, 2.0), (0.3, 0.0))
-    explained = explain.explain_by_baseline(cases, scoring.LinearScorer(0, {"a": 1, "b": 1}), {"a": 0, "b": 0}, 0.3, "p")
+    model = scoring.LinearScorer(0, {"a": 1, "b": 1})
+    explained = explain.explain_by_baseline(cases, model, {"a": 0, "b": 0}, 0.3, "p")
     assert_rows(explained, [(1.0, 1.0, 2.0, 1.0, "a"), (0.5, 2.0, 2.5, 2.0, "b"), (0.3, 0.0, 0.3, 0.3, "typical")])
 
 
@@ -53,6 +55,7 @@ def test_training_needs_rows(frame):
 
 
 def test_empty_text_is_a_category_like_any_other(spark, frame):
-    examples = frame("x double, c string, y double", *[(float(x), c, x + 5.0 * len(c)) for x in range(99) for c in ("", "=")])
+    points = [(float(x), c, x + 5.0 * len(c)) for x in range(99) for c in ("", "=")]
+    examples = frame("x double, c string, y double", *points)
     weights = training.linear_weights(spark, training.fit_linear(examples, "y", ["x"], ["c"])).categories
     assert_rows(weights.selectExpr("feature", "category", "weight > 0"), [("c", "", False), ("c", "=", True)])

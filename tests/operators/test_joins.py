@@ -44,7 +44,8 @@ def test_as_of_join_against_a_search_of_all_pairs(frame, many_tasks):
     def latest(key, t):
         return max(((at, v) for k, at, v in history if k == key and at <= t), default=(None, None))[1]
 
-    joined = as_of_join(frame("k string, t int", *probes, ("a", None)), frame("k string, t int, v int", *history), "t", ["k"])
+    known = frame("k string, t int, v int", *history)
+    joined = as_of_join(frame("k string, t int", *probes, ("a", None)), known, "t", ["k"])
     assert_rows(joined, [(key, t, latest(key, t)) for key, t in probes] + [("a", None, None)])
 
 
@@ -70,7 +71,8 @@ def test_box_join_finds_each_meeting_pair_once(frame):
         return [(i, y, y + draw.randrange(12), x, x + draw.randrange(12)) for i, (y, x) in enumerate(corners)]
 
     def as_frame(edges, name):
-        return frame(f"{name}_id int, s int, n int, w int, e int", *edges).select(f"{name}_id", box(*"snwe").alias(name))
+        flat = frame(f"{name}_id int, s int, n int, w int, e int", *edges)
+        return flat.select(f"{name}_id", box(*"snwe").alias(name))
 
     left, right = boxes(), boxes()
     pairs = box_join(as_frame(left, "a"), "a", as_frame(right, "b"), "b", 5.0)

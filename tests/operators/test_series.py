@@ -49,7 +49,8 @@ def test_decomposition_recovers_a_planted_season(series, pattern):
 
 
 def test_dickey_fuller_on_degenerate_series(series):
-    tested = ts.dickey_fuller(series(flat=[5] * 10, line=range(10), halving=[0.5**i for i in range(10)], few=[1, 2]), 10)
+    degenerate = series(flat=[5] * 10, line=range(10), halving=[0.5**i for i in range(10)], few=[1, 2])
+    tested = ts.dickey_fuller(degenerate, 10)
     assert_rows(tested, [("flat", 9, None, None), ("line", 9, 0.0, None), ("halving", 9, -0.5, None)])
 
 

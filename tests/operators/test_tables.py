@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.operators import aggregates, cleaning, features, profiling, reshape
 from millrace.operators.cleaning import Bounds
@@ -78,7 +77,8 @@ def test_profile_of_sparse_columns(frame):
 
 
 def test_validation_reports_new_nulls_and_unseen_values(frame):
-    schema = profiling.infer_schema(frame("n int, a string, b string", (1, "x", "x"), (2, None, "y")), ["n"], ["a", "b"])
+    train = frame("n int, a string, b string", (1, "x", "x"), (2, None, "y"))
+    schema = profiling.infer_schema(train, ["n"], ["a", "b"])
     later = frame("n int, a string, b string", (None, "x", "x"), (1, "X", "z"), (1, None, "y"))
     expected = [
         ("n", True, 1, None, None, None, True),
@@ -90,7 +90,8 @@ def test_validation_reports_new_nulls_and_unseen_values(frame):
 
 def test_scaling_uses_only_the_fitted_moments(frame):
     moments = features.fit_moments(frame("a double, b double", (1.0, 5.0), (3.0, 5.0)), ["a", "b"])
-    scaled = features.standardize(frame("a double, b double", (5.0, 9.0), (None, None)), moments, {"a": "za", "b": "zb"})
+    later = frame("a double, b double", (5.0, 9.0), (None, None))
+    scaled = features.standardize(later, moments, {"a": "za", "b": "zb"})
     assert_rows(scaled.select("za", "zb"), [(3.0, 0.0), (None, None)])
 
 

@@ -53,6 +53,7 @@ def test_delete_keeps_null_conditions_and_can_be_repeated(spark, frame, out):
     catalog.replace_table(frame("status string", ("F",), ("O",), (None,)), out.table("t"))
     for _ in range(2):
         assert_rows(mutations.delete_where(spark, out.table("t"), "status = 'F'"), [("O",), (None,)])
+    assert_rows(catalog.replace_table(frame("status string", ("P",)), out.table("t")), [("P",)])
 
 
 def test_upserts_commute_and_a_failed_one_changes_nothing(spark, frame, out):
@@ -70,7 +71,8 @@ def test_upserts_commute_and_a_failed_one_changes_nothing(spark, frame, out):
 
 
 def test_cells_sort_newest_first_and_prefix_scans_reach_the_files(spark, frame, out):
-    readings = frame("road string, at timestamp, v string", *[("a", utc(2024, 1, d), str(d)) for d in (1, 2)], ("b", utc(2024, 1, 3), ""))
+    sent = [("a", utc(2024, 1, 1), "1"), ("a", utc(2024, 1, 2), "2"), ("b", utc(2024, 1, 3), "")]
+    readings = frame("road string, at timestamp, v string", *sent)
     key = cells.row_key("road", cells.newest_first("at"))
     cells.replace_family(cells.to_cells(readings, key, "f", "at", {"v": "v"}), out.table("t"), "f")
     scanned = cells.scan_prefix(spark, out.table("t"), "a#")

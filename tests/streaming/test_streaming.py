@@ -6,10 +6,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.operators.custom import COUNT, SqlAggregate
+from millrace.streaming.history import History
 from millrace.streaming.sinks import append_stream, for_each_batch, read_sink, write_batch
 from millrace.streaming.sources import drop_redeliveries, replay
 from millrace.streaming.windows import SlidingPanes, windowed
-from tests.support import assert_rows, rows, utc
+from tests.support import assert_rows, plan, rows, utc
 
 
 def test_panes_give_the_same_windows_as_spark(frame):
@@ -42,7 +43,7 @@ def test_without_retention_an_archive_may_arrive_in_any_order(spark, feed, out):
     old, new = ({"message_id": year, "publish_time": utc(year, 1, 1)} for year in (2001, 2024))
     for delivery in ([new], [new], [old, new, old]):
         stream = drop_redeliveries(messages.deliver(delivery), "message_id", retention=None)
-        for_each_batch(stream, lambda batch, i: write_batch(batch, out.table("t"), i), out.stream("t")).awaitTermination()
+        append_stream(stream, out.table("t"), out.stream("t")).awaitTermination()
     assert_rows(read_sink(spark, out.table("t")).select("message_id"), [(2001,), (2024,)])
 
 
@@ -64,3 +65,25 @@ def test_a_zero_timestamp_is_not_late_in_the_first_batch(spark, feed, out):
     delivered = drop_redeliveries(stream, "message_id", timedelta(days=1))
     append_stream(delivered, out.table("t"), out.stream("t")).awaitTermination()
     assert read_sink(spark, out.table("t")).count() == 1
+
+
+def test_handlers_of_stateful_streams_run_adaptively(feed, out):
+    stream = drop_redeliveries(feed("web_logs").deliver([{"message_id": 1}]), "message_id", retention=None)
+    plans = []
+
+    def handle(batch, _batch_id):
+        batch.count()
+        plans.append(plan(batch.groupBy("payload").count()))
+
+    for_each_batch(stream, handle, out.stream("t")).awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
+def test_a_history_reads_only_the_days_around_new_rows(frame, out):
+    history = History(out.table("t"), "at")
+    history.add(frame("at timestamp", (utc(2024, 1, 1),), (utc(2024, 1, 4, 23, 59),), (utc(2024, 1, 4, 23, 58),)), 0)
+    history.add(frame("at timestamp", (utc(2024, 1, 5, 0, 0, 30),), (utc(2024, 1, 6),)), 1)
+    repeated_batch = history.add(frame("at timestamp", (utc(2024, 1, 5),)), 1)
+    nearby = history.around(repeated_batch, "at", before=60, after=10**6)
+    assert_rows(nearby.selectExpr("minute(at)", "batch_id"), [(59, 0), (0, 1)])
+    assert "PartitionFilters: [isnotnull(event_day" in plan(nearby)
