@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import plain_words, sentence_tokens, words
-from millrace.ml.factorization import factorize
+from millrace.ml.spectral import leading_vectors
 from millrace.operators.features import fit_vocabulary
 from millrace.operators.text import count_neighbours, count_tokens, encode_sequences
 from millrace.plans.lineage import checkpoint
@@ -20,21 +20,21 @@ def load_texts(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spread(load_table(spark, data_dir, table).where("text IS NOT NULL"))
 
 
-def learn_word_vectors(texts: DataFrame, size: int, reach: int, iterations: int = 3) -> DataFrame:
+def learn_word_vectors(texts: DataFrame, size: int, reach: int, iterations: int = 2) -> DataFrame:
     """The `occurrences` and an `embedding` of every `word`, so that words with like neighbours lie together.
 
-    The vectors factorise the table of how often two words stand within `reach` of each other. That table and the
-    vectors are both spread over the cluster, whereas MLlib's Word2Vec would hold the whole vocabulary on every
-    machine. A word that never has a neighbour keeps a small vector derived from its spelling.
+    The vectors summarise the log counts of how often two words stand within `reach` of each other. Counts and vectors
+    are both spread over the cluster, whereas MLlib's Word2Vec would hold the whole vocabulary on every machine. A word
+    that never has a neighbour keeps a small vector derived from its spelling.
     """
-    pairs = count_neighbours(texts, plain_words("text"), reach)
-    contexts = checkpoint(pairs.selectExpr("token AS word", "neighbour", "float(log1p(together)) AS confidence"))
-    factors = factorize(contexts, *contexts.columns, rank=size, iterations=iterations, penalty=0.01, implicit=True)
-    untrained = F.expr(f"transform(sequence(1, {size}), i -> (pmod(xxhash64(word, i), 2000) - 999.5D) / 1e6)")
-    learned = F.exists("vector", lambda weight: weight != 0)
-    counted = count_tokens(texts, plain_words("text"), "word").join(factors.rows, "word", "left")
-    embedding = F.when(learned, F.col("vector")).otherwise(untrained)
-    return counted.select("word", "occurrences", embedding.alias("embedding"))
+    pairs = count_neighbours(texts, F.transform(plain_words("text"), lambda word: F.xxhash64(word)), reach)
+    contexts = checkpoint(pairs.selectExpr("token", "neighbour", "log1p(together) AS weight"))
+    vectors = leading_vectors(contexts, "token", "neighbour", "weight", size, iterations)
+    counted = count_tokens(texts, plain_words("text"), "word").withColumn("token", F.xxhash64("word"))
+    untrained = f"transform(sequence(1, {size}), i -> (pmod(xxhash64(word, i), 2000) - 999.5D) / 1e6)"
+    return counted.join(vectors, "token", "left").selectExpr(
+        "word", "occurrences", f"IF(exists(vector, x -> abs(x) > 1e-9), vector, {untrained}) AS embedding"
+    )
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

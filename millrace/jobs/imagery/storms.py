@@ -11,6 +11,7 @@ from millrace.functions.times import floor_time
 from millrace.operators.ordered import with_neighbour
 from millrace.operators.rasters import GEOMETRY, distinct_lines, patch_strips, pixels_near
 from millrace.plans.lineage import checkpoint
+from millrace.plans.shaping import before_expansion
 from millrace.sources.datasets import load_table
 from millrace.sources.files import export
 from millrace.workspace import Workspace
@@ -52,7 +53,7 @@ def lightning_patch_features(
                      'ltg_next', next_scene, 'ltg', {small_radius}) AS (patch, source_scene, band, reach)""",
     )
     lines = distinct_lines(rows, "storm").selectExpr("scene_id AS source_scene", "band", "row_no", "pixels")
-    strips = patch_strips(lines.join(patch_kinds, ["source_scene", "band"]), big_radius + 1, stride)
+    strips = patch_strips(before_expansion(lines).join(patch_kinds, ["source_scene", "band"]), big_radius + 1, stride)
 
     def over(patch: str, aggregate: str) -> str:
         return f"{aggregate} FILTER (WHERE patch = '{patch}')"

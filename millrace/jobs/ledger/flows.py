@@ -2,7 +2,7 @@
 
 An edge pairs a paying address of a transaction with one of its outputs. The search steps from addresses to
 transactions to addresses, so a transaction with m inputs and n outputs costs m + n. Edges are spelled out only for the
-addresses that were reached.
+addresses that were reached. During a search the transactions stay cached and partitioned by id, so no step moves them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millrace.operators.graph import least_labels
 from millrace.operators.joins import lookup
 from millrace.operators.ranking import top_k
-from millrace.plans.lineage import checkpoint
+from millrace.plans.lineage import cached
 from millrace.sources.datasets import literal_table, load_table
 
 EDGE = ["block_millis", "input_key", "output_key", "satoshis"]
@@ -41,7 +41,7 @@ class PaymentGraph:
             "array_distinct(array_compact(inputs.input_pubkey_base58)) AS payers",
             f"array_distinct({payments}) AS payments",
         )
-        return cls(checkpoint(transactions.where("size(payers) > 0 AND size(payments) > 0").distinct()))
+        return cls(transactions.where("size(payers) > 0 AND size(payments) > 0").dropDuplicates(["transaction_id"]))
 
     @property
     def spends(self) -> DataFrame:
@@ -65,7 +65,7 @@ class PaymentGraph:
     def paid_by(self, spends: DataFrame) -> DataFrame:
         """The addresses that labelled `spends` pay, each with its transaction's least label."""
         labelled = spends.groupBy("transaction_id").agg(F.min("label").alias("label"))
-        paid = self.transactions.join(labelled, "transaction_id")
+        paid = self.transactions.join(labelled.hint("shuffle_hash"), "transaction_id")
         return paid.select(F.explode("payments.output_key").alias("node"), "label")
 
     def edges(self, spends: DataFrame) -> DataFrame:
@@ -83,7 +83,8 @@ def trace_coin_flows(
     def one_hop_on(frontier: DataFrame) -> DataFrame:
         return graph.paid_by(graph.spends.join(frontier, "node")).selectExpr("node", "label + 1 AS label")
 
-    distances = least_labels(graph.starts(addresses, 0), one_hop_on, depth - 1).where(F.col("label") < depth)
+    with cached(graph.transactions):
+        distances = least_labels(graph.starts(addresses, 0), one_hop_on, depth - 1).where(F.col("label") < depth)
     edges = graph.edges(lookup(graph.spends, distances, ["node"], how="inner"))
     return edges.selectExpr(*EDGE, "int(label + 1) AS hop")
 
@@ -105,7 +106,8 @@ def temporal_coin_flows(
         return graph.paid_by(later_spends.withColumn("label", F.col("block_millis")))
 
     start_millis = round(start.replace(tzinfo=start.tzinfo or UTC).timestamp() * 1000)
-    arrivals = least_labels(graph.starts(addresses, start_millis), pay_on)
+    with cached(graph.transactions):
+        arrivals = least_labels(graph.starts(addresses, start_millis), pay_on)
     followed = graph.edges(lookup(graph.spends, arrivals, ["node"], how="inner").where("block_millis >= label"))
     return followed.groupBy("input_key", "output_key").agg(
         F.count("*").alias("num_edges"),

@@ -6,6 +6,7 @@ import pytest
 from millrace.ml import matching
 from millrace.ml.content import recommend_by_content
 from millrace.ml.factorization import factorize
+from millrace.ml.spectral import leading_vectors
 from tests.support import assert_rows, rows
 
 
@@ -43,6 +44,14 @@ def test_factorisation_accepts_any_ids_and_fits_a_low_rank_matrix(frame):
     assert all(row.guess == pytest.approx(row.v, abs=0.05) for row in factors.predict(entries, "guess").collect())
 
 
+def test_leading_vectors_span_the_strongest_eigenvectors(frame):
+    directions = np.linalg.qr(np.random.default_rng(12).normal(size=(12, 12)))[0]
+    matrix = directions * [100, -50, *[0.1] * 10] @ directions.T
+    entries = frame("a int, b int, v double", *[(*pair, value) for pair, value in np.ndenumerate(matrix)])
+    found = np.array([vector for _, vector in sorted(rows(leading_vectors(entries, "a", "b", "v", 2, 2)))])
+    assert found @ found.T / 12 == pytest.approx(directions[:, :2] @ directions[:, :2].T, abs=1e-6)
+
+
 def test_content_scores_of_a_hand_worked_profile(frame):
     genres = ["abe", "ab", "cd", "acd", "e", "ae"]
     items = frame("item int, features array<string>", *[(i, list(it)) for i, it in enumerate(genres, 1)])
