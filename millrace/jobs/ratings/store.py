@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.ranking import greatest_per_key
+from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
 from millrace.sources.mutations import upsert
 from millrace.workspace import Workspace
@@ -31,7 +32,8 @@ def ratings_upsert(
     log, rated_at = load_table(spark, data_dir, "ratings"), F.col("rated_at")
     is_early = rated_at < batch_starts[0]
     between = [(rated_at >= start) & (rated_at < end) for start, end in pairwise(batch_starts)]
-    for in_batch in (is_early, *between, rated_at >= batch_starts[-1]):
+    replace_table(greatest_per_key(log.where(is_early), RATING_KEY, RATING_VERSION), table)
+    for in_batch in (*between, rated_at >= batch_starts[-1]):
         store = upsert(log.where(in_batch), table, RATING_KEY, RATING_VERSION)
     first_load = log.where(is_early).select(*RATING_KEY, F.lit(True).alias("was_loaded")).distinct()
     change = F.when(is_early, "kept").when(F.col("was_loaded"), "replaced").otherwise("inserted")

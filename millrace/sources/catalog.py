@@ -1,8 +1,9 @@
 """Named tables and views in the session's catalog."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +21,32 @@ def require_table(spark: SparkSession, table: str) -> None:
         raise MissingTableError(f"Table {table} does not exist")
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
+def default_location(spark: SparkSession, table: str) -> str:
+    """The folder in which its database keeps a table."""
+    database, _, name = table.rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name.lower()}"
+
+
+def creating[T](spark: SparkSession, table: str, create: Callable[[dict[str, str]], T]) -> T:
+    """Call `create({})`, or `create({"path": folder})` if the table's folder is left from an earlier session.
+
+    A session without a persistent catalog forgets its tables but not their files, and Spark refuses to reuse the folder
+    unless it is named. Naming it lets jobs be rerun, and streams be resumed, from any session.
+    """
+    try:
+        return create({})
+    except SparkRuntimeException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        return create({"path": default_location(spark, table)})
+
+
+def replace_table(df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
     """Create the table or replace its rows, and return it. A table that has been moved stays where it is."""
     spark = df.sparkSession
-    folder = _own_location(spark, table) if spark.catalog.tableExists(table) else None
-    df.write.saveAsTable(table, "parquet", "overwrite", **{"path": folder} if folder else {})
+    moved = _own_folder(spark, table) if spark.catalog.tableExists(table) else {}
+    writer = df.write.format("parquet").mode("overwrite").options(**moved)
+    creating(spark, table, lambda path: writer.saveAsTable(table, partitionBy=partition_by, **path))
     return spark.table(table)
 
 
@@ -37,8 +59,16 @@ def append_table(df: DataFrame, table: str, create: bool = False) -> DataFrame:
 
 
 def create_table(spark: SparkSession, table: str, columns: str, partitioned_by: str) -> None:
-    """Create an empty partitioned table unless it exists. Both column lists are DDL text."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({partitioned_by})")
+    """Create a partitioned table unless it exists. Both column lists are DDL text."""
+
+    def create(path: dict[str, str]) -> None:
+        location = f"LOCATION {sql_literal(path['path'])}" if path else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({partitioned_by}) {location}")
+        if path:
+            spark.catalog.recoverPartitions(table)
+
+    if not spark.catalog.tableExists(table):
+        creating(spark, table, create)
 
 
 def replace_partition(df: DataFrame, table: str, column: str, value: str | int, then_by: Sequence[str] = ()) -> None:
@@ -64,8 +94,7 @@ def replace_partitioned(df: DataFrame, table: str, by: str, cluster_by: Sequence
         laid_out = df.repartitionByRange(by, *cluster_by).sortWithinPartitions(by, *cluster_by)
     else:
         laid_out = df.hint("rebalance", by)
-    laid_out.write.mode("overwrite").format("parquet").partitionBy(by).saveAsTable(table)
-    return df.sparkSession.table(table)
+    return replace_table(laid_out, table, partition_by=by)
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
@@ -148,12 +177,7 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     return top_k(report, [F.desc("row_count"), "table_name"], len(names), rank="row_rank")
 
 
-def default_location(spark: SparkSession, table: str) -> str:
-    """The folder in which its database would keep an existing table."""
-    entry = spark.catalog.getTable(table)
-    return f"{spark.catalog.getDatabase(entry.database).locationUri}/{entry.name}"
-
-
-def _own_location(spark: SparkSession, table: str) -> str | None:
+def _own_folder(spark: SparkSession, table: str) -> dict[str, str]:
+    """The `path` option of a table that is not in its default location."""
     details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    return None if details.get("Location") == default_location(spark, table) else details.get("Location")
+    return {} if details.get("Location") in (None, default_location(spark, table)) else {"path": details["Location"]}

@@ -2,7 +2,8 @@
 
 Parquet files cannot be edited, so a change writes the table's new rows to a new folder and then points the catalog at
 it. Readers see the old rows or the new ones, and a run that stops midway leaves the table as it was. Superseded
-folders stay for running readers; expiring them is up to the storage's retention rules. One writer at a time.
+folders stay for running readers; expiring them is up to the storage's retention rules. Only the catalog knows the
+current folder, so it has to be a persistent one, and a table may have only one writer at a time.
 """
 
 import uuid
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import sql_literal
 from millrace.operators.ranking import greatest_per_key
-from millrace.sources.catalog import default_location, partition_columns, replace_table, require_table
+from millrace.sources.catalog import append_table, default_location, partition_columns, require_table
 
 
 def swap_in(rows: DataFrame, table: str) -> DataFrame:
@@ -42,5 +43,5 @@ def upsert(rows: DataFrame, table: str, keys: Sequence[str], version: Sequence[s
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
-        return replace_table(greatest_per_key(rows, keys, version), table)
+        return append_table(greatest_per_key(rows, keys, version), table, create=True)
     return swap_in(greatest_per_key(spark.table(table).unionByName(rows), keys, version), table)

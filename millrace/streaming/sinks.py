@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.session import ADAPTIVE_EXECUTION, TYPED_TIMESTAMPS, changed_settings, fallback_settings
-from millrace.sources.catalog import create_table, define_view, replace_partition
+from millrace.sources.catalog import create_table, creating, define_view, replace_partition
 from millrace.streaming.options import StreamOptions
 
 BATCH_ID = "batch_id"
@@ -30,7 +30,11 @@ STREAM_SETTINGS = {
 
 def append_stream(stream: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
     """Append every row of `stream` to `table` exactly once, creating the table if it is missing."""
-    return _start(stream, options, lambda writer: writer.format("parquet").toTable(table))
+
+    def start(writer: DataStreamWriter) -> StreamingQuery:
+        return creating(stream.sparkSession, table, lambda path: writer.toTable(table, "parquet", **path))
+
+    return _start(stream, options, start)
 
 
 def for_each_batch(

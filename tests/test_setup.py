@@ -1,5 +1,6 @@
 """The shared folder, session settings and the command line."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,8 @@ from millrace import cli
 from millrace.plans.lineage import checkpoint, shared_folder
 from millrace.plans.shaping import broadcast_if_small, spread
 from millrace.session import fallback_settings
+from millrace.sources.catalog import replace_table
+from millrace.streaming.sinks import append_stream, read_sink, revise_stream
 from tests.support import assert_rows
 
 
@@ -47,3 +50,15 @@ def test_the_command_line_passes_typed_options_and_a_workspace(spark, tables, ou
     cli.run(spark, cli.build_parser().parse_args(["popular_packages", *options, "--result", out.folder("result")]))
     assert_rows(spark.read.parquet(out.folder("result")), [("a", 2, 1)])
     assert_rows(spark.read.text(out.folder("popular_packages")), [("1\ta\t2",)])
+
+
+def test_a_workspace_is_reused_after_the_catalog_has_forgotten_its_tables(spark, feed, out):
+    topic = feed("web_logs")
+    for session_no in (1, 2):
+        # Another database over the same folder stands in for a new session's empty catalog.
+        here = replace(out, database=f"{out.database}_{session_no}")
+        stream = topic.deliver([{"message_id": session_no}])
+        replace_table(spark.range(session_no), here.table("replaced"))
+        append_stream(stream, here.table("appended"), here.stream("appended")).awaitTermination()
+        revise_stream(stream.groupBy("message_id").count(), here.table("revised"), here.stream("r")).awaitTermination()
+    assert [read_sink(spark, here.table(name)).count() for name in ("replaced", "appended", "revised")] == [2, 2, 2]
