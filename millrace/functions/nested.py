@@ -62,9 +62,9 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.coalesce(array_total(F.zip_with(left, right, lambda a, b: a * b)), F.lit(0.0))
 
 
-def positions(values: ColumnOrName) -> Column:
-    """The positions of an array's entries, from 0."""
-    return F.transform(values, lambda _, position: position)
+def only_fields(records: str, *fields: str) -> Column:
+    """An array of structs narrowed to `fields`. Spark then reads just those, as it would not under a lambda."""
+    return F.arrays_zip(*[F.col(records)[field].alias(field) for field in fields])
 
 
 def sorted_percentile(ascending: ColumnOrName, length: int, percent: int) -> Column:

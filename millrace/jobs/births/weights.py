@@ -37,7 +37,7 @@ def score_births(births: DataFrame, model: Scorer, table: str, options: StreamOp
     Records carry no time of their own, so `options.retention` is measured by when they are received.
     """
     received = births.withColumn("scored_at", F.current_timestamp())
-    scored = model(drop_redeliveries(received, "source_id", options.retention, "scored_at"), "estimated_weight")
+    scored = model(drop_redeliveries(received, "source_id", options, "scored_at"), "estimated_weight")
     return append_stream(scored.select("source_id", "weight_pounds", "estimated_weight", "scored_at"), table, options)
 
 

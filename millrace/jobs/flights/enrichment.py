@@ -43,7 +43,8 @@ def enrich_takeoffs(
         replace_table(_with_past_hour(_takeoffs(timed), PAST_HOUR.panes(timed, "arr_time")), table)
         return None
 
-    takeoffs, arrivals = History(f"{table}_takeoffs", "window_end"), History(f"{table}_arrivals", "pane_start")
+    takeoffs = History(f"{table}_takeoffs", "window_end", "week")
+    arrivals = History(f"{table}_arrivals", "pane_start", "week")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

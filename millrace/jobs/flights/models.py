@@ -1,6 +1,6 @@
 """Training sets and models of arrival delay. Everything fitted sees training days only."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
@@ -31,6 +31,7 @@ from millrace.ml.training import (
     linear_weights,
     one_hot,
     save_model,
+    side_by_side,
     training_history,
 )
 from millrace.operators.joins import lookup
@@ -143,7 +144,8 @@ def ontime_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "random_forest": RandomForestClassifier(labelCol="ontime", numTrees=20, seed=SEED),
         "boosted_trees": GBTClassifier(labelCol="ontime", maxIter=6, maxDepth=3, stepSize=0.5, seed=SEED),
     }
-    return _compare({name: fit_on_expressions(train, TAKEOFF_INPUTS, it) for name, it in learners.items()}, held_out)
+    models = side_by_side(train, partial(fit_on_expressions, train, TAKEOFF_INPUTS), learners.values())
+    return _compare(dict(zip(learners, models)), held_out)
 
 
 def ontime_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +155,8 @@ def ontime_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     everything = [*TAKEOFF_INPUTS, *DAY_PART_INDICATORS]
     variants = {"all_inputs": everything, "without_day_part": TAKEOFF_INPUTS}
     variants |= {f"without_{name}": [other for other in everything if other != name] for name in TAKEOFF_INPUTS}
-    return _compare({name: fit_logistic(train, "ontime", features) for name, features in variants.items()}, held_out)
+    models = side_by_side(train, partial(fit_logistic, train, "ontime"), variants.values())
+    return _compare(dict(zip(variants, models)), held_out)
 
 
 def _compare(models: dict[str, PipelineModel], held_out: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class PaymentGraph:
 
     @classmethod
     def of(cls, ledger: DataFrame, least_satoshis: int = 0) -> PaymentGraph:
-        """Leave out unknown addresses and payments below `least_satoshis`."""
+        """The graph of a scan of the ledger, without unknown addresses and payments below `least_satoshis`."""
         payments = f"""transform(
             filter(outputs, o -> o.output_pubkey_base58 IS NOT NULL AND o.output_satoshis >= {least_satoshis}),
             o -> named_struct('output_key', o.output_pubkey_base58, 'satoshis', o.output_satoshis))"""
@@ -41,7 +41,8 @@ class PaymentGraph:
             "array_distinct(array_compact(inputs.input_pubkey_base58)) AS payers",
             f"array_distinct({payments}) AS payments",
         )
-        return cls(transactions.where("size(payers) > 0 AND size(payments) > 0").dropDuplicates(["transaction_id"]))
+        distinct = transactions.where("size(payers) > 0 AND size(payments) > 0").dropDuplicates(["transaction_id"])
+        return cls(distinct.repartition(max(ledger.rdd.getNumPartitions(), 2), "transaction_id"))
 
     @property
     def spends(self) -> DataFrame:
@@ -83,7 +84,7 @@ def trace_coin_flows(
     def one_hop_on(frontier: DataFrame) -> DataFrame:
         return graph.paid_by(graph.spends.join(frontier, "node")).selectExpr("node", "label + 1 AS label")
 
-    with cached(graph.transactions):
+    with cached(graph.transactions, keep_partitioning=True):
         distances = least_labels(graph.starts(addresses, 0), one_hop_on, depth - 1).where(F.col("label") < depth)
     edges = graph.edges(lookup(graph.spends, distances, ["node"], how="inner"))
     return edges.selectExpr(*EDGE, "int(label + 1) AS hop")
@@ -106,7 +107,7 @@ def temporal_coin_flows(
         return graph.paid_by(later_spends.withColumn("label", F.col("block_millis")))
 
     start_millis = round(start.replace(tzinfo=start.tzinfo or UTC).timestamp() * 1000)
-    with cached(graph.transactions):
+    with cached(graph.transactions, keep_partitioning=True):
         arrivals = least_labels(graph.starts(addresses, start_millis), pay_on)
     followed = graph.edges(lookup(graph.spends, arrivals, ["node"], how="inner").where("block_millis >= label"))
     return followed.groupBy("input_key", "output_key").agg(

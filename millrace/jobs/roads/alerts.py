@@ -49,7 +49,7 @@ def raise_slowdown_alerts(
         alerts = lookup(readings, means, JUDGED_TOGETHER, how="inner").where(slow)
         write_batch(alerts.select(ALERT_COLUMNS), table, batch_id)
 
-    readings = parse_readings(drop_redeliveries(messages, "message_id", options.retention))
+    readings = parse_readings(drop_redeliveries(messages, "message_id", options))
     exact_speed = F.col("sent.speed").try_cast("decimal(24,9)").alias("exact_speed")
     kept = readings.select("message_id", "location_key", "reading_time", "lane", "speed", exact_speed)
     return for_each_batch(kept, judge, options)

@@ -30,7 +30,7 @@ CELL_KEY, CELL_VERSION = ["row_key", "qualifier"], ["publish_time", "message_id"
 
 def store_readings(messages: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
     """Append every valid reading to `table` once."""
-    readings = parse_readings(drop_redeliveries(messages, "message_id", options.retention))
+    readings = parse_readings(drop_redeliveries(messages, "message_id", options))
     return append_stream(readings.select("message_id", *READING_COLUMNS), table, options)
 
 
@@ -56,7 +56,7 @@ def average_speeds(
     late it comes, so every window stays in the state store; with `lateness`, older readings and windows are let go.
     """
     if lateness is None:
-        readings = parse_readings(drop_redeliveries(messages, "message_id", options.retention))
+        readings = parse_readings(drop_redeliveries(messages, "message_id", options))
     else:
         recent = parse_readings(messages).withWatermark("reading_time", f"{lateness.total_seconds()} seconds")
         readings = recent.dropDuplicates(["message_id", "reading_time"])

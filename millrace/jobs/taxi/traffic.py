@@ -57,7 +57,7 @@ def publish_early_counts(
         totals = counts_with_lateness(trips, "trip_id", "publish_time", 60, options.retention, "rides")
         return revise_stream(totals, table, options)
     if mode == "discarding":
-        return for_each_batch(drop_redeliveries(trips, "trip_id", options.retention), write_increments, options)
+        return for_each_batch(drop_redeliveries(trips, "trip_id", options), write_increments, options)
     raise ValueError(f"The mode must be 'accumulating' or 'discarding', not {mode!r}")
 
 
@@ -77,7 +77,7 @@ def publish_traffic(
         write_batch(sliding.outdated(windows, added), table, batch_id)
 
     require_table(trips.sparkSession, table)
-    return for_each_batch(drop_redeliveries(trips, "trip_id", options.retention), store, options)
+    return for_each_batch(drop_redeliveries(trips, "trip_id", options), store, options)
 
 
 def stream_pickups_late_data(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import record
-from millrace.functions.nested import indexed_value
+from millrace.functions.nested import indexed_value, only_fields
 from millrace.ml.factorization import factorize
 from millrace.ml.matching import top_matches
 from millrace.plans.lineage import checkpoint
@@ -23,7 +23,7 @@ CONFIDENCE = "5 * ln(2 + sum(time_on_page) / 1000)"
 def dwell_times(visits: DataFrame) -> DataFrame:
     """The milliseconds from each article page to the visit's next page. Each visit is handled within its own row."""
     hits = F.transform(
-        "hits",
+        only_fields("hits", "hit_number", "hit_time", "hit_type", "custom_dimensions"),
         lambda hit, position: record(
             time=F.when(hit["hit_type"] == "PAGE", hit["hit_time"]),
             position=position,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.nested import indexed_value
+from millrace.functions.nested import indexed_value, only_fields
 from millrace.functions.text import first_match
 from millrace.functions.times import compact_date
 from millrace.operators.aggregates import first_values, rank_rows
@@ -39,7 +39,7 @@ def visitors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_popularity(spark: SparkSession, data_dir: str, path_like: str = "/%") -> DataFrame:
     """The views per country of every page whose path matches a LIKE pattern, and its rank there."""
-    hits = unnest(load_table(spark, data_dir, "web_sessions"), hit="hits")
+    hits = unnest(load_table(spark, data_dir, "web_sessions"), hit=only_fields("hits", "hit_type", "page_path"))
     pages = hits.where(F.expr("hit.hit_type = 'PAGE'") & F.col("hit.page_path").like(path_like))
     views = pages.groupBy("country", "hit.page_path").agg(F.count("*").alias("views"))
     return rank_rows(views, ["country"], "views", "country_rank")
@@ -47,7 +47,8 @@ def page_popularity(spark: SparkSession, data_dir: str, path_like: str = "/%") -
 
 def transaction_products(spark: SparkSession, data_dir: str, shown: int = 10) -> DataFrame:
     """One row per purchase, with its number of distinct products and the names of the first `shown`."""
-    lines = unnest(load_table(spark, data_dir, "web_sessions"), hit="hits", product="hit.products")
+    hits = only_fields("hits", "transaction_id", "products")
+    lines = unnest(load_table(spark, data_dir, "web_sessions"), hit=hits, product="hit.products")
     bought = lines.select("hit.transaction_id", "product.product_name").dropna()
     return first_values(bought, ["transaction_id"], "product_name", shown).toDF(
         "transaction_id", "num_products", "product_names"

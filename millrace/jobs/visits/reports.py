@@ -21,7 +21,8 @@ LARGE_TRANSACTIONS = """
         SELECT DISTINCT full_visitor_id, visit_id, visit_date, totals.total_transaction_revenue / 1e6 AS revenue,
                product.product_name AS name
         FROM {visits}
-        LATERAL VIEW OUTER explode(filter(hits, hit -> hit.transaction_id IS NOT NULL)) AS purchase
+        LATERAL VIEW OUTER explode(
+            filter(arrays_zip(hits.transaction_id, hits.products), hit -> hit.transaction_id IS NOT NULL)) AS purchase
         LATERAL VIEW OUTER explode(purchase.products) AS product
         WHERE currency_code = 'USD' AND totals.total_transaction_revenue > {least_millionths}),
     parts AS (

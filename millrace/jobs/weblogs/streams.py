@@ -46,7 +46,7 @@ def ingest_logs(messages: DataFrame, raw_table: str, minute_table: str, options:
             write_batch(logs.withColumn("processing_timestamp", F.current_timestamp()), raw_table, batch_id)
             write_batch(windowed(logs, "publish_time", 60, page_views=F.count("*")), minute_table, batch_id)
 
-    delivered = drop_redeliveries(messages, "message_id", options.retention)
+    delivered = drop_redeliveries(messages, "message_id", options)
     return for_each_batch(valid_logs(delivered, "payload"), store, options)
 
 
@@ -74,7 +74,7 @@ def count_views_with_dead_letters(
             export(unreadable, f"{dead_letter_folder}/{BATCH_ID}={batch_id}", "parquet")
             write_batch(windowed(batch, "event_time", window_seconds, **counts), table, batch_id)
 
-    delivered = drop_redeliveries(messages, "message_id", options.retention)
+    delivered = drop_redeliveries(messages, "message_id", options)
     return for_each_batch(parse_logs(delivered, "payload").drop("log"), store, options)
 
 
@@ -105,7 +105,7 @@ def track_sequence_order(
         write_batch(checkpoint(increments), table, batch_id)
 
     create_batch_table(messages.sparkSession, table, SEQUENCE_COLUMNS)
-    numbered = drop_redeliveries(messages.where("sequence_num IS NOT NULL"), "message_id", options.retention)
+    numbered = drop_redeliveries(messages.where("sequence_num IS NOT NULL"), "message_id", options)
     logs = valid_logs(numbered, "payload").select("user_id", "publish_time", "message_id", "sequence_num")
     return for_each_batch(logs, store, options)
 
@@ -155,6 +155,6 @@ def stream_words_per_window(spark: SparkSession, data_dir: str, out: Workspace |
     """Run SQL on the message stream: the messages and words that arrived in each two minutes, every 30 seconds."""
     out = out or Workspace.fresh(spark)
     table, options = out.table("words_per_window"), out.stream("words_per_window")
-    messages = drop_redeliveries(stream_table(spark, data_dir, "web_logs"), "message_id", options.retention)
+    messages = drop_redeliveries(stream_table(spark, data_dir, "web_logs"), "message_id", options)
     revise_stream(sql_step(WORDS_PER_WINDOW, WORD_FUNCTIONS, messages=messages), table, options).awaitTermination()
     return latest_revisions(spark, table, ["window_start"])

@@ -3,10 +3,11 @@
 Regressors add the column `prediction`. Use `pipeline_scorer` to get a classifier's probability as a plain number.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import (
@@ -28,6 +29,7 @@ from millrace.plans.lineage import cached, shared_folder
 from millrace.sources.datasets import literal_table
 
 SEED = 20
+PARALLEL_FITS = 6
 
 # A category is pulled towards the average as if it had this many further, average examples.
 CATEGORY_PRIOR = 20
@@ -128,13 +130,17 @@ def save_model(model: PipelineModel, folder: str) -> None:
     model.write().overwrite().save(folder)
 
 
+def side_by_side(train: DataFrame, fit: Callable, variants: Iterable) -> list:
+    """`fit(variant)` for each variant, several at a time, because one fit's small steps leave a cluster mostly idle."""
+    with cached(train), ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        if not train.count():
+            raise ValueError("There are no training rows")
+        fits = [pool.submit(inheritable_thread_target(train.sparkSession)(fit), variant) for variant in variants]
+        return [future.result() for future in fits]
+
+
 def tune(
-    train: DataFrame,
-    validation: DataFrame,
-    label: str,
-    build: Callable[..., Pipeline],
-    grid: Sequence[Mapping],
-    parallel_trials: int = 6,
+    train: DataFrame, validation: DataFrame, label: str, build: Callable[..., Pipeline], grid: Sequence[Mapping]
 ) -> list[Trial]:
     """Fit `build(**parameters)` for each entry of `grid`. The trials come best first, ties in the grid's order."""
 
@@ -142,10 +148,10 @@ def tune(
         model = build(**parameters).fit(train)
         return Trial(parameters, model, model.transform(validation).agg(rmse(label, "prediction")).first()[0])
 
-    with cached(train), cached(validation), ThreadPoolExecutor(parallel_trials) as pool:
-        if not train.count() or not validation.count():
-            raise ValueError("Tuning needs both training and validation rows")
-        return sorted(pool.map(attempt, grid), key=lambda trial: trial.rmse)
+    with cached(validation):
+        if not validation.count():
+            raise ValueError("There are no validation rows")
+        return sorted(side_by_side(train, attempt, grid), key=lambda trial: trial.rmse)
 
 
 def _fit(train: DataFrame, stages: list) -> PipelineModel:

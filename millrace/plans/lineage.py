@@ -6,7 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import fallback_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,9 +36,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors for the block. Its lineage stays, so lost partitions are recomputed."""
-    df.persist()
+def cached(df: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the block. Its lineage stays, so lost partitions are recomputed.
+
+    The cache's partitions are sized adaptively, unless later joins are to rely on how `df` is partitioned.
+    """
+    if df.is_cached:
+        yield df
+        return
+    with fallback_settings(df.sparkSession, {ADAPTIVE_CACHE_SETTING: str(not keep_partitioning)}):
+        df.persist()
     try:
         yield df
     finally:

@@ -91,7 +91,9 @@ def replace_partitioned(df: DataFrame, table: str, by: str, cluster_by: Sequence
     several tasks.
     """
     if cluster_by:
-        laid_out = df.repartitionByRange(by, *cluster_by).sortWithinPartitions(by, *cluster_by)
+        # The source task breaks ties, so that even rows that agree in all these columns can be shared out.
+        ranges = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(by, *cluster_by, "_source")
+        laid_out = ranges.drop("_source").sortWithinPartitions(by, *cluster_by)
     else:
         laid_out = df.hint("rebalance", by)
     return replace_table(laid_out, table, partition_by=by)

@@ -1,37 +1,42 @@
 """A stream's own past, kept in a table, for results that a row of any lateness may revise.
 
-Stream state would have to hold every row for ever. A history is partitioned by day instead, and a micro-batch reads
+Stream state would have to hold every row for ever. A history is partitioned by date instead, and a micro-batch reads
 back only the period that its own rows fall into, so its work does not grow with the age of the stream.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import ColumnOrName
 from millrace.streaming.sinks import read_sink, write_batch
 
-DAY = "event_day"
+PERIOD = "period_start"
 
 
 @dataclass(frozen=True)
 class History:
-    """A batch table whose rows are also partitioned by the day of their column `time`."""
+    """A batch table whose rows are also partitioned by the `period`, "day" or "week", of their column `time`."""
 
     table: str
     time: str
+    period: str = "day"
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one micro-batch's rows, and return them as stored."""
-        by_day = rows.withColumn(DAY, F.to_date(self.time)).hint("rebalance", DAY)
-        return write_batch(by_day, self.table, batch_id, then_by=[DAY]).drop(DAY)
+        by_period = rows.withColumn(PERIOD, self._period_of(self.time)).hint("rebalance", PERIOD)
+        return write_batch(by_period, self.table, batch_id, then_by=[PERIOD]).drop(PERIOD)
 
     def around(self, rows: DataFrame, time: str, before: int, after: int) -> DataFrame:
-        """The stored rows, with their `batch_id`, in the period that `time` spans in `rows`, widened by seconds."""
+        """The stored rows, with their `batch_id`, in the span that `time` has in `rows`, widened by some seconds."""
         stored = read_sink(rows.sparkSession, self.table)
         first, last = rows.agg(F.unix_seconds(F.min(time)), F.unix_seconds(F.max(time))).first()
         if first is None:
-            return stored.where(F.lit(False)).drop(DAY)
-        start, end = (F.timestamp_seconds(F.lit(bound)) for bound in (first - before, last + after + 1))
-        in_period = F.col(DAY).between(F.to_date(start), F.to_date(end)) & F.col(self.time).between(start, end)
-        return stored.where(in_period).drop(DAY)
+            return stored.where(F.lit(False)).drop(PERIOD)
+        span = [F.timestamp_seconds(F.lit(bound)) for bound in (first - before, last + after + 1)]
+        partitions = stored.where(F.col(PERIOD).between(*map(self._period_of, span)))
+        return partitions.where(F.col(self.time).between(*span)).drop(PERIOD)
+
+    def _period_of(self, instant: ColumnOrName) -> Column:
+        return F.date_trunc(self.period, instant).cast("date")

@@ -12,6 +12,7 @@ from millrace.functions.columns import ColumnOrName, Schema
 from millrace.plans.shaping import is_narrow
 from millrace.session import use_utc
 from millrace.sources.datasets import load_table, table_pattern
+from millrace.streaming.options import StreamOptions
 
 WATERMARK = "_watermark"
 
@@ -45,13 +46,17 @@ def with_watermark(df: DataFrame, time: ColumnOrName, delay: timedelta) -> DataF
     return stamped.withWatermark(WATERMARK, f"{delay.total_seconds()} seconds")
 
 
-def drop_redeliveries(
-    messages: DataFrame, key: str, retention: timedelta | None, clock: ColumnOrName = "publish_time"
-) -> DataFrame:
-    """Keep one message per `key`. A stream remembers keys until its `clock` has moved on by `retention`."""
-    if retention is None or not messages.isStreaming:
-        return messages.dropDuplicates([key])
-    return with_watermark(messages, clock, retention).dropDuplicatesWithinWatermark([key]).drop(WATERMARK)
+def drop_redeliveries(messages: DataFrame, key: str, options: StreamOptions, clock: str = "publish_time") -> DataFrame:
+    """Keep one message per `key`, remembering keys until `clock` has moved on by the retention of `options`."""
+
+    def first_per(stream: DataFrame, *columns: str) -> DataFrame:
+        drop = stream.dropDuplicates if options.retention is None else stream.dropDuplicatesWithinWatermark
+        return drop(list(columns))
+
+    stream = messages if options.retention is None else with_watermark(messages, clock, options.retention)
+    if options.expect_floods:
+        stream = first_per(stream.withColumn("_salt", F.spark_partition_id()), key, "_salt")
+    return first_per(stream, key).select(messages.columns)
 
 
 def replay(

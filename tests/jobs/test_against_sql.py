@@ -3,13 +3,37 @@
 import importlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.cli import data_folder_jobs
 from millrace.jobs import flights, sales, visits
+from millrace.jobs.ledger.flows import PaymentGraph
+from millrace.plans.lineage import cached
+from millrace.sources.datasets import load_table
 from tests.support import assert_matches_sql, assert_scalable_plan, plan
 
 JOBS = data_folder_jobs()
 
+# What jobs write beside the result they return: folder, format, and whether it has a row for each of the result's.
+WRITTEN = {
+    "article_dwell_time": [("article_dwell_times", "csv", True)],
+    "cancel_decision_table": [("cancel_decisions", "csv", True)],
+    "customer_value_features": [("tables/daily_sales", "parquet", False)],
+    "delays_at_top_airports": [("top_airport_delays", "csv", True)],
+    "density_raster_cells": [("density_cells/*.gz", "json", True)],
+    "encode_token_sequences": [("tables/token_vocabulary", "parquet", False)],
+    "flight_train_days": [("train_days", "csv", True)],
+    "flight_training_set": [("flight_examples/data_split=*", "csv", True), ("usual_delays", "csv", False)],
+    "grep_import_lines": [("matching_lines", "text", True)],
+    "lightning_patch_features": [("lightning_examples", "csv", True)],
+    "monthly_vegetation_index": [("vegetation_index", "parquet", True), ("clearest_scenes", "csv", False)],
+    "ontime_sliced_metrics": [("ontime_sliced_metrics", "json", True)],
+    "packages_needing_help": [("packages_needing_help/part-00000*", "csv", True)],
+    "radar_anomalies": [("radar_anomalies", "csv", True)],
+    "running_totals_to_daily": [("tables/gauge_latest", "parquet", False)],
+    "taxi_hash_sample_split": [("taxi_sample/phase=*", "csv", True)],
+}
+
 
 def sql_of(name: str) -> str | None:
     subject = JOBS[name].__module__.rpartition(".")[0]
@@ -17,10 +41,14 @@ def sql_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, dirty_dir, name):
-    result = JOBS[name](spark, dirty_dir)
-    assert assert_matches_sql(result, dirty_dir, sql_of(name)) > 0
+def test_job_matches_its_sql_and_writes_its_outputs(spark, dirty_dir, out, name):
+    result = JOBS[name](spark, dirty_dir, out) if name in WRITTEN else JOBS[name](spark, dirty_dir)
+    size = assert_matches_sql(result, dirty_dir, sql_of(name))
+    assert size > 0
     assert_scalable_plan(result)
+    for folder, file_format, is_the_result in WRITTEN.get(name, []):
+        written = spark.read.load(out.folder(folder), file_format, header=True).count()
+        assert written == size if is_the_result else written > 0
 
 
 @pytest.mark.parametrize(
@@ -31,7 +59,16 @@ def test_job_matches_its_sql(spark, dirty_dir, name):
         (sales.yearly_sales_decline, "GreaterThanOrEqual(o_orderdate,1999-01-01"),
         (flights.ontime_posterior, "ReadSchema: struct<dep_delay:double,arr_delay:double>"),
         (visits.return_visit_labels, "totals:struct<new_visits:bigint,transactions:bigint>"),
+        (visits.transaction_products, "hits:array<struct<transaction_id:string,products:"),
     ],
 )
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, job, fragment):
     assert fragment in plan(job(spark, sample_dir))
+
+
+def test_a_step_of_the_ledger_search_does_not_shuffle_the_transactions(spark, sample_dir, frame):
+    graph = PaymentGraph.of(load_table(spark, sample_dir, "coin_transactions"))
+    frontier = F.broadcast(frame("node string, label bigint", ("a", 0)))
+    with cached(graph.transactions, keep_partitioning=True):
+        text = plan(graph.paid_by(graph.spends.join(frontier, "node")))
+        assert text.count("hashpartitioning(") == plan(graph.transactions).count("hashpartitioning(")

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -42,7 +43,7 @@ def test_without_retention_an_archive_may_arrive_in_any_order(spark, feed, out):
     messages = feed("web_logs")
     old, new = ({"message_id": year, "publish_time": utc(year, 1, 1)} for year in (2001, 2024))
     for delivery in ([new], [new], [old, new, old]):
-        stream = drop_redeliveries(messages.deliver(delivery), "message_id", retention=None)
+        stream = drop_redeliveries(messages.deliver(delivery), "message_id", replace(out.stream("t"), retention=None))
         append_stream(stream, out.table("t"), out.stream("t")).awaitTermination()
     assert_rows(read_sink(spark, out.table("t")).select("message_id"), [(2001,), (2024,)])
 
@@ -62,13 +63,13 @@ def test_a_new_checkpoint_may_not_overwrite_another_streams_batches(spark, feed,
 
 def test_a_zero_timestamp_is_not_late_in_the_first_batch(spark, feed, out):
     stream = feed("web_logs").deliver([{"message_id": 1, "publish_time": utc(1970, 1, 1)}])
-    delivered = drop_redeliveries(stream, "message_id", timedelta(days=1))
+    delivered = drop_redeliveries(stream, "message_id", out.stream("t"))
     append_stream(delivered, out.table("t"), out.stream("t")).awaitTermination()
     assert read_sink(spark, out.table("t")).count() == 1
 
 
 def test_handlers_of_stateful_streams_run_adaptively(feed, out):
-    stream = drop_redeliveries(feed("web_logs").deliver([{"message_id": 1}]), "message_id", retention=None)
+    stream = drop_redeliveries(feed("web_logs").deliver([{"message_id": 1}]), "message_id", out.stream("t"))
     plans = []
 
     def handle(batch, _batch_id):
@@ -86,4 +87,13 @@ def test_a_history_reads_only_the_days_around_new_rows(frame, out):
     repeated_batch = history.add(frame("at timestamp", (utc(2024, 1, 5),)), 1)
     nearby = history.around(repeated_batch, "at", before=60, after=10**6)
     assert_rows(nearby.selectExpr("minute(at)", "batch_id"), [(59, 0), (0, 1)])
-    assert "PartitionFilters: [isnotnull(event_day" in plan(nearby)
+    assert "PartitionFilters: [isnotnull(period_start" in plan(nearby)
+
+
+def test_a_flood_of_one_message_is_thinned_in_two_steps(spark, feed, out):
+    topic, options = feed("web_logs"), replace(out.stream("t"), expect_floods=True)
+    for other in (2, 3):
+        for _ in range(3):
+            stream = topic.deliver([{"message_id": it, "publish_time": utc(2024, 1, 1)} for it in [other] + [1] * 99])
+        append_stream(drop_redeliveries(stream, "message_id", options), out.table("t"), options).awaitTermination()
+    assert_rows(read_sink(spark, out.table("t")).select("message_id"), [(1,), (2,), (3,)])
