@@ -39,7 +39,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def cached(df: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the block. Its lineage stays, so lost partitions are recomputed.
 
-    The cache's partitions are sized adaptively, unless later joins are to rely on how `df` is partitioned.
+    The cache's partitions are sized adaptively, unless later joins are to rely on how `df` is partitioned. It is
+    then filled at once, because Spark only knows a cache's partitioning after that.
     """
     if df.is_cached:
         yield df
@@ -47,6 +48,8 @@ def cached(df: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame
     with fallback_settings(df.sparkSession, {ADAPTIVE_CACHE_SETTING: str(not keep_partitioning)}):
         df.persist()
     try:
+        if keep_partitioning:
+            df.count()
         yield df
     finally:
         df.unpersist()

@@ -113,7 +113,7 @@ def export(
     """
     writer = (df.repartition(shards) if shards else df).write.mode("overwrite").format(file_format)
     if by:
-        writer = writer.partitionBy(*by)
+        writer = writer.partitionBy(*by).option("partitionOverwriteMode", "static")
     with fallback_settings(df.sparkSession, TYPED_TIMESTAMPS):
         writer.options(**FORMAT_OPTIONS.get(file_format, {}) | options).save(folder)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.session import ADAPTIVE_EXECUTION, TYPED_TIMESTAMPS, changed_settings, fallback_settings
-from millrace.sources.catalog import create_table, creating, define_view, replace_partition
+from millrace.sources.catalog import create_table, creating, replace_partition
 from millrace.streaming.options import StreamOptions
 
 BATCH_ID = "batch_id"
@@ -92,11 +92,10 @@ def summed_increments(spark: SparkSession, table: str, keys: Sequence[str], coun
 
 
 def latest_revisions(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a batch table of revisions, also offered as the view `<table>_current`."""
-    values = [name for name in read_sink(spark, table).columns if name not in (*keys, BATCH_ID)]
-    columns = ", ".join([*keys, *(f"max_by({name}, {BATCH_ID}) AS {name}" for name in values)])
-    query = f"SELECT {columns} FROM {table} GROUP BY {', '.join(keys)}"
-    return define_view(spark, f"{table}_current", query, f"The latest revision of each row of {table}")
+    """The current rows of a batch table of revisions."""
+    revisions = read_sink(spark, table)
+    values = revisions.drop(*keys, BATCH_ID).columns
+    return revisions.groupBy(*keys).agg(*[F.max_by(name, BATCH_ID).alias(name) for name in values])
 
 
 def _owner(spark: SparkSession, table: str) -> str | None:

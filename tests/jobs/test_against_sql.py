@@ -1,6 +1,7 @@
 """Every job whose result SQL can state is compared with DuckDB, and its plan is checked for what cannot scale."""
 
 import importlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.cli import data_folder_jobs
 from millrace.jobs import flights, sales, visits
 from millrace.jobs.ledger.flows import PaymentGraph
+from millrace.jobs.sales.sql import STAR_COUNT_SQL
 from millrace.plans.lineage import cached
 from millrace.sources.datasets import load_table
 from tests.support import assert_matches_sql, assert_scalable_plan, plan
@@ -69,6 +71,15 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, job, fragment):
 def test_a_step_of_the_ledger_search_does_not_shuffle_the_transactions(spark, sample_dir, frame):
     graph = PaymentGraph.of(load_table(spark, sample_dir, "coin_transactions"))
     frontier = F.broadcast(frame("node string, label bigint", ("a", 0)))
+
+    def shuffles(df):
+        return set(re.findall(r"hashpartitioning\(.*plan_id=(\d+)", plan(df)))
+
     with cached(graph.transactions, keep_partitioning=True):
-        text = plan(graph.paid_by(graph.spends.join(frontier, "node")))
-        assert text.count("hashpartitioning(") == plan(graph.transactions).count("hashpartitioning(")
+        assert shuffles(graph.paid_by(graph.spends.join(frontier, "node"))) == shuffles(graph.transactions) != set()
+
+
+@pytest.mark.parametrize("wrong", ["line_count + 1 AS line_count", "line_count::INT AS line_count", "line_count AS n"])
+def test_the_comparison_notices_a_wrong_value_type_or_name(spark, sample_dir, wrong):
+    with pytest.raises(AssertionError):
+        assert_matches_sql(sales.star_count(spark, sample_dir), sample_dir, f"SELECT {wrong} FROM ({STAR_COUNT_SQL})")

@@ -26,6 +26,8 @@ def start_spark(scratch: Path) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        # Tests generate much code and run each piece briefly, which the quick compiler alone serves best.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
     }
     spark = build_session("millrace-tests", "local[*]", settings)
@@ -103,8 +105,7 @@ def assert_scalable_plan(df: DataFrame) -> None:
 @cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in `data_dir`."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
+    connection = _connect()
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
@@ -146,10 +147,23 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> int:
     """The same column names, column types and rows as the DuckDB query gives. Returns the number of rows."""
     actual, expected = df.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
-    assert_rows(_tuples(actual), _tuples(expected))
+    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+    assert_rows(_tuples(_without(actual, expected)), _tuples(_without(expected, actual)))
     return actual.num_rows
 
 
+def _connect() -> duckdb.DuckDBPyConnection:
+    return duckdb.connect().execute("SET TimeZone = 'UTC'")
+
+
+def _without(table: pa.Table, other: pa.Table) -> pa.Table:
+    """The rows of `table` that have no exact partner in `other`, and so need the slower, tolerant comparison."""
+    connection = _connect()
+    connection.register("these", table)
+    connection.register("those", other)
+    return connection.sql("FROM these EXCEPT ALL FROM those").to_arrow_table()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(dtype: pa.DataType) -> str:
         if pa.types.is_list(dtype):
