@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.nested import dot
+from millrace.ml.least_squares import alternate
 from millrace.ml.training import SEED
 from millrace.operators.joins import lookup
 from millrace.plans.lineage import checkpoint
@@ -42,18 +43,27 @@ def factorize(
     iterations: int,
     penalty: float,
     implicit: bool = False,
+    most_entries: int = MOST_BLOCK_ENTRIES,
 ) -> Factors:
     """Factorise a sparse matrix with one entry per `row` and `column` id.
 
     With `implicit`, values are degrees of confidence in a preference and absent entries count as weak refusals.
-    `entries` is read several times, so pass a stored or checkpointed table.
+    `entries` is read several times, so pass a stored or checkpointed table. MLlib does the work unless some id has
+    more than `most_entries`.
     """
     row_ids, column_ids = _integer_ids(entries, row, "user"), _integer_ids(entries, column, "item")
-    coded = lookup(lookup(entries, row_ids, [row]), column_ids, [column]).select("user", "item", value)
-    size, cores = entries.count(), entries.sparkSession.sparkContext.defaultParallelism
+    sizes = row_ids.select("entries").union(column_ids.select("entries"))
+    size, hottest = sizes.selectExpr("coalesce(sum(entries) DIV 2, 0)", "max(entries)").first()
     if size == 0:
         no_vector = F.lit(None).cast("array<double>").alias("vector")
         return Factors(entries.select(row, no_vector), entries.select(column, no_vector))
+    if hottest > most_entries:
+        triples = entries.select(row, column, value)
+        return Factors(*alternate(triples, rank, iterations, penalty, implicit, most_entries))
+
+    row_ids, column_ids = row_ids.drop("entries"), column_ids.drop("entries")
+    coded = lookup(lookup(entries, row_ids, [row]), column_ids, [column]).select("user", "item", value)
+    cores = entries.sparkSession.sparkContext.defaultParallelism
     blocks = max(min(cores, math.ceil(size / LEAST_BLOCK_ENTRIES)), math.ceil(size / MOST_BLOCK_ENTRIES))
     learner = ALS(rank=rank, maxIter=iterations, regParam=penalty, implicitPrefs=implicit, ratingCol=value, seed=SEED)
     model = learner.setNumBlocks(blocks).setCheckpointInterval(5).fit(coded)
@@ -67,7 +77,8 @@ def factorize(
 
 
 def _integer_ids(entries: DataFrame, key: str, name: str) -> DataFrame:
-    """A distinct 32-bit id for each key. Every hash bucket numbers its own keys, and the buckets interleave."""
+    """Each key's `entries` and a distinct 32-bit id. Hash buckets number their own keys, and then interleave."""
     bucket = F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS))
     position = F.row_number().over(Window.partitionBy(bucket).orderBy(key)) - 1
-    return checkpoint(entries.select(key).distinct().withColumn(name, (position * ID_BUCKETS + bucket).cast("int")))
+    sized = entries.groupBy(key).agg(F.count("*").alias("entries"))
+    return checkpoint(sized.withColumn(name, (position * ID_BUCKETS + bucket).cast("int")))

@@ -1,0 +1,74 @@
+"""Alternating least squares for matrices in which some id has more entries than one task should handle.
+
+An id's normal equations are a sum over its entries. Here a hot id's entries are salted over many tasks, each task sums
+its share, and only those sums meet. The equations are the same as those of MLlib's ALS, which is faster but always
+solves an id in a single task.
+"""
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.custom import map_values
+from millrace.operators.joins import lookup
+from millrace.plans.lineage import checkpoint
+
+
+def alternate(
+    entries: DataFrame, rank: int, iterations: int, penalty: float, implicit: bool, most_entries: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `(id, vector)` tables of both sides of `entries`, whose columns are a row id, a column id and a value."""
+    row, column, value = entries.columns
+    weight, target = (value, f"1 + {value}") if implicit else ("1", value)
+    salted = entries.selectExpr(row, column, f"double({weight}) AS weight", f"double({target}) AS target")
+    for key, other in ((row, column), (column, row)):
+        parts = entries.groupBy(key).agg(F.ceil(F.count("*") / most_entries).alias("parts"))
+        salted = lookup(salted, parts, [key]).withColumn(f"{key}_salt", F.pmod(F.hash(other), "parts")).drop("parts")
+    salted = checkpoint(salted)
+
+    def best_fit(key: str, fixed: DataFrame) -> DataFrame:
+        background = _gram_matrix(fixed, rank) if implicit else 0
+
+        def solve(sums: pd.Series, counts: pd.Series) -> pd.Series:
+            system = np.stack(sums.to_numpy()).reshape(-1, rank, rank + 1)
+            ridge = penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
+            return pd.Series(list(np.linalg.solve(system[..., :rank] + background + ridge, system[..., rank:])[..., 0]))
+
+        shares = lookup(salted, fixed, [fixed.columns[0]]).repartition(key, f"{key}_salt").sortWithinPartitions(key)
+        vector = map_values(solve, "array<double>", "sums", "entries").alias("vector")
+        return checkpoint(_normal_equations(shares, key, rank).select(key, vector))
+
+    random_start = f"transform(sequence(1, {rank}), i -> pmod(hash({row}, i), 1000) / 1000) AS vector"
+    rows = entries.select(row).distinct().selectExpr(row, random_start)
+    for _ in range(iterations):
+        columns = best_fit(column, rows)
+        rows = best_fit(row, columns)
+    return rows, columns
+
+
+def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    together = vectors.selectExpr("0 AS everyone", "vector", "1D AS weight", "0D AS target")
+    return np.reshape(_normal_equations(together, "everyone", rank).first().sums, (rank, rank + 1))[:, :rank]
+
+
+def _normal_equations(terms: DataFrame, key: str, rank: int) -> DataFrame:
+    """Per key: its `entries`, and as `sums` the total of the matrices [weight * v v^T | target * v] of its vectors."""
+
+    def partial_sums(batches):
+        for batch in batches:
+            vectors = batch["vector"].flatten().to_numpy().reshape(-1, rank)
+            factors = np.column_stack([vectors * batch["weight"].to_numpy()[:, None], batch["target"]])
+            keys = batch[key].dictionary_encode()
+            sums = np.zeros((len(keys.dictionary), rank, rank + 1))
+            np.add.at(sums, keys.indices.to_numpy(), vectors[:, :, None] * factors[:, None, :])
+            flat = list(sums.reshape(len(sums), -1))
+            yield pa.record_batch({key: keys.dictionary, "entries": np.bincount(keys.indices), "sums": flat})
+
+    schema = f"{terms.select(key).schema.toNullable().toDDL()}, entries bigint, sums array<double>"
+    partials = terms.select(key, "vector", "weight", "target").mapInArrow(partial_sums, schema)
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+    return partials.groupBy(key).agg(F.sum("entries").alias("entries"), total.alias("sums"))

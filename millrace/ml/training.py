@@ -72,7 +72,7 @@ def fit_network(
     numbers: Sequence[str],
     categories: Sequence[str],
     hidden: Sequence[int],
-    iterations: int = 30,
+    iterations: int = 20,
 ) -> PipelineModel:
     """Fit a feed-forward classifier for a 0/1 `label`.
 

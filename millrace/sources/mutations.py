@@ -1,9 +1,9 @@
-"""Deletes and upserts on unpartitioned Parquet tables.
+"""Deletes and upserts on Parquet tables.
 
-Parquet files cannot be edited, so a change writes the table's new rows to a new folder and then points the catalog at
-it. Readers see the old rows or the new ones, and a run that stops midway leaves the table as it was. Superseded
-folders stay for running readers; expiring them is up to the storage's retention rules. Only the catalog knows the
-current folder, so it has to be a persistent one, and a table may have only one writer at a time.
+Parquet files cannot be edited, so a change writes the new rows of a table or partition to a new folder and then points
+the catalog at it. Readers see the old rows or the new ones, and a run that stops midway can simply be repeated.
+Superseded folders stay for running readers; expiring them is up to the storage's retention rules. Only the catalog
+knows the current folder, so it has to be a persistent one, and a table may have only one writer at a time.
 """
 
 import uuid
@@ -12,36 +12,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import sql_literal
+from millrace.functions.columns import all_of, sql_literal
+from millrace.operators.joins import lookup
 from millrace.operators.ranking import greatest_per_key
 from millrace.sources.catalog import append_table, default_location, partition_columns, require_table
 
 
-def swap_in(rows: DataFrame, table: str) -> DataFrame:
-    """Make `rows`, which may be computed from the table itself, the table's content, and return the table."""
-    spark = rows.sparkSession
-    if partition_columns(spark, table):
-        raise ValueError(f"Table {table} is partitioned; replace its partitions instead")
-    folder = f"{default_location(spark, table)}.versions/{uuid.uuid4().hex}"
-    rows.select(spark.table(table).columns).write.parquet(folder)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(folder)}")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
 def delete_where(spark: SparkSession, table: str, condition: Column | str) -> DataFrame:
-    """Delete the rows for which `condition` is true, keeping those for which it is null, and return the table."""
+    """Delete the rows for which `condition` is true, keeping those for which it is null, and return the table.
+
+    Of a partitioned table, only the partitions that hold such rows are rewritten.
+    """
     require_table(spark, table)
-    condition = F.expr(condition) if isinstance(condition, str) else condition
-    return swap_in(spark.table(table).where(~condition.eqNullSafe(True)), table)
+    rows, columns = spark.table(table), partition_columns(spark, table)
+    doomed = (F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
+    for partition in rows.where(doomed).select([F.col(name).cast("string") for name in columns]).distinct().collect():
+        values = partition.asDict()
+        inside = all_of(F.col(name).eqNullSafe(value) for name, value in values.items())
+        _swap_in(spark.table(table).where(inside & ~doomed).drop(*columns), table, values)
+    return spark.table(table)
 
 
 def upsert(rows: DataFrame, table: str, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Keep one row per key, the one with the greatest `version`, and return the table.
+    """Keep one row per key in an unpartitioned table, the one with the greatest `version`, and return the table.
 
-    Because the version decides and not the arrival, batches may be repeated or come in any order.
+    Because the version decides and not the arrival, batches may be repeated or come in any order. Stored rows whose
+    key is not among a small batch's are copied without being shuffled.
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
         return append_table(greatest_per_key(rows, keys, version), table, create=True)
-    return swap_in(greatest_per_key(spark.table(table).unionByName(rows), keys, version), table)
+    if partition_columns(spark, table):
+        raise ValueError(f"Table {table} is partitioned; replace its partitions instead")
+    stored, incoming = spark.table(table), rows.select(*keys).distinct()
+    winners = greatest_per_key(lookup(stored, incoming, keys, how="left_semi").unionByName(rows), keys, version)
+    _swap_in(lookup(stored, incoming, keys, how="left_anti").unionByName(winners), table, {})
+    return spark.table(table)
+
+
+def _swap_in(rows: DataFrame, table: str, partition: dict[str, str | None]) -> None:
+    spark = rows.sparkSession
+    folder = f"{default_location(spark, table)}.versions/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    values = [f"{name} = {'NULL' if value is None else sql_literal(value)}" for name, value in partition.items()]
+    target = f"{table} PARTITION ({', '.join(values)})" if values else table
+    spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_literal(folder)}")
+    spark.catalog.refreshTable(table)

@@ -15,10 +15,10 @@ class StreamOptions:
         retention: How long the topic keeps a message, and so the longest a delivery can lag behind newer ones.
             Message ids are remembered this long. None remembers them for ever, for archives read in any order.
         expect_floods: Whether one message may be redelivered so often that a single task could not drop its copies.
-            They are then thinned out per source partition first, at the price of a second shuffle and twice the state.
+            Turning this off saves a shuffle and half the state.
     """
 
     checkpoint: str
     interval: str | None = None
     retention: timedelta | None = timedelta(days=7)
-    expect_floods: bool = False
+    expect_floods: bool = True

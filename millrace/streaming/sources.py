@@ -15,6 +15,7 @@ from millrace.sources.datasets import load_table, table_pattern
 from millrace.streaming.options import StreamOptions
 
 WATERMARK = "_watermark"
+SALTS = 4096
 
 
 def watch_files(
@@ -48,15 +49,23 @@ def with_watermark(df: DataFrame, time: ColumnOrName, delay: timedelta) -> DataF
 
 def drop_redeliveries(messages: DataFrame, key: str, options: StreamOptions, clock: str = "publish_time") -> DataFrame:
     """Keep one message per `key`, remembering keys until `clock` has moved on by the retention of `options`."""
+    stream = messages if options.retention is None else with_watermark(messages, clock, options.retention)
+    return first_per_key(stream, key, options.expect_floods).drop(WATERMARK)
 
-    def first_per(stream: DataFrame, *columns: str) -> DataFrame:
-        drop = stream.dropDuplicates if options.retention is None else stream.dropDuplicatesWithinWatermark
-        return drop(list(columns))
 
-    stream = messages if options.retention is None else with_watermark(messages, clock, options.retention)
-    if options.expect_floods:
-        stream = first_per(stream.withColumn("_salt", F.spark_partition_id()), key, "_salt")
-    return first_per(stream, key).select(messages.columns)
+def first_per_key(stream: DataFrame, key: str, salted: bool) -> DataFrame:
+    """Keep the first row of each `key`: for ever, or within the delay of a stream from `with_watermark`.
+
+    Spark sends all rows of a key to one task without reducing them first. If `salted`, many tasks share that work and
+    pass on at most `SALTS` rows per key.
+    """
+
+    def drop(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.dropDuplicatesWithinWatermark(keys) if WATERMARK in rows.columns else rows.dropDuplicates(keys)
+
+    if salted:
+        stream = drop(stream.withColumn("_salt", F.floor(F.rand(0) * SALTS)), [key, "_salt"]).drop("_salt")
+    return drop(stream, [key])
 
 
 def replay(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import floor_time, plus_seconds
 from millrace.operators.custom import Mergeable
 from millrace.operators.joins import lookup
-from millrace.streaming.sources import WATERMARK, with_watermark
+from millrace.streaming.sources import WATERMARK, first_per_key, with_watermark
 
 
 def windowed(
@@ -30,7 +30,7 @@ def counts_with_lateness(df: DataFrame, key: str, time: str, seconds: int, laten
     """
     stamped = df.select(key, floor_time(time, seconds).alias("window_start"))
     open_windows = with_watermark(stamped, "window_start", timedelta(seconds=seconds) + lateness)
-    windows = open_windows.dropDuplicates([key, WATERMARK]).groupBy("window_start", WATERMARK)
+    windows = first_per_key(open_windows, key, salted=True).groupBy("window_start", WATERMARK)
     return windows.agg(F.count("*").alias(name)).drop(WATERMARK)
 
 

@@ -44,6 +44,28 @@ def test_factorisation_accepts_any_ids_and_fits_a_low_rank_matrix(frame):
     assert all(row.guess == pytest.approx(row.v, abs=0.05) for row in factors.predict(entries, "guess").collect())
 
 
+@pytest.mark.parametrize("implicit, truth", [(False, 2.5), (True, 1.0)])
+def test_a_hot_item_is_learned_when_its_entries_are_shared_out(frame, implicit, truth):
+    pairs = [(u, item, 2.0 + u % 2) for u in range(90) for item in ("hot", f"a{u % 6}", f"b{u % 10}")]
+    entries = frame("u int, i string, v double", *pairs)
+    factors = factorize(entries, "u", "i", "v", rank=2, iterations=8, penalty=0.01, implicit=implicit, most_entries=30)
+    guesses = factors.predict(entries.where("i = 'hot'"), "guess").toPandas().guess
+    assert len(guesses) == 90 and guesses.mean() == pytest.approx(truth, rel=0.05)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_salted_sums_solve_the_normal_equations_exactly(frame, many_tasks, implicit):
+    values = np.random.default_rng(13).integers(0, 4, (3, 20)).astype(float)
+    values[0] = 2
+    entries = frame("a int, b int, v double", *[(*pair, value) for pair, value in np.ndenumerate(values) if value])
+    factors = factorize(entries, "a", "b", "v", rank=2, iterations=1, penalty=0.1, implicit=implicit, most_entries=4)
+    solved, fixed = (np.array([vector for _, vector in sorted(rows(side))]) for side in factors)
+    for vector, given in zip(solved, values):
+        weights, wanted = (1 + given, given > 0) if implicit else (given > 0, given)
+        system = fixed.T * weights @ fixed + 0.1 * (given > 0).sum() * np.eye(2)
+        assert vector == pytest.approx(np.linalg.solve(system, fixed.T @ (weights * wanted)))
+
+
 def test_leading_vectors_span_the_strongest_eigenvectors(frame):
     directions = np.linalg.qr(np.random.default_rng(12).normal(size=(12, 12)))[0]
     matrix = directions * [100, -50, *[0.1] * 10] @ directions.T

@@ -56,6 +56,15 @@ def test_delete_keeps_null_conditions_and_can_be_repeated(spark, frame, out):
     assert_rows(catalog.replace_table(frame("status string", ("P",)), out.table("t")), [("P",)])
 
 
+def test_delete_rewrites_only_the_partitions_it_touches(spark, frame, out):
+    stored = frame("v int, day int", (1, 1), (2, 1), (1, 2), (3, 3), (1, None), (4, None))
+    before = catalog.replace_partitioned(stored, out.table("t"), "day")
+    untouched = [path for path in before.inputFiles() if "day=3" in path]
+    remaining = mutations.delete_where(spark, out.table("t"), "v = 1")
+    assert_rows(remaining, [(2, 1), (3, 3), (4, None)])
+    assert [path for path in remaining.inputFiles() if ".versions" not in path] == untouched
+
+
 def test_upserts_commute_and_a_failed_one_changes_nothing(spark, frame, out):
     def upsert(batch):
         return mutations.upsert(batch, out.table("t"), ["k"], ["version"])

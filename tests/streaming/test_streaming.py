@@ -90,10 +90,10 @@ def test_a_history_reads_only_the_days_around_new_rows(frame, out):
     assert "PartitionFilters: [isnotnull(period_start" in plan(nearby)
 
 
-def test_a_flood_of_one_message_is_thinned_in_two_steps(spark, feed, out):
-    topic, options = feed("web_logs"), replace(out.stream("t"), expect_floods=True)
+@pytest.mark.parametrize("expect_floods", [True, False])
+def test_a_flood_of_one_message_leaves_one_row(spark, feed, out, expect_floods):
+    topic, options = feed("web_logs"), replace(out.stream("t"), expect_floods=expect_floods)
     for other in (2, 3):
-        for _ in range(3):
-            stream = topic.deliver([{"message_id": it, "publish_time": utc(2024, 1, 1)} for it in [other] + [1] * 99])
+        stream = topic.deliver([{"message_id": it, "publish_time": utc(2024, 1, 1)} for it in [other] + [1] * 999])
         append_stream(drop_redeliveries(stream, "message_id", options), out.table("t"), options).awaitTermination()
     assert_rows(read_sink(spark, out.table("t")).select("message_id"), [(1,), (2,), (3,)])
