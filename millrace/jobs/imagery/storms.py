@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.geo import box_around
@@ -23,28 +23,17 @@ LIGHTNING_ABOVE = 0.5
 SUN_DISTANCE_FACTOR, SOLAR_IRRADIANCE = 0.3, 663.274497
 
 TRACK_POINT = ["track_site", "track_time", "track_lat", "track_lon"]
+PIXEL = ["scene_id", "row_no", "col_no"]
 
 
-def lightning_patch_features(
-    spark: SparkSession,
-    data_dir: str,
-    out: Workspace | None = None,
-    small_radius: int = 1,
-    big_radius: int = 32,
-    stride: int = 2,
-) -> DataFrame:
-    """Export cloud and lightning statistics around centres near lightning, labelled by lightning in the next scene."""
-    out = out or Workspace.fresh(spark)
-    rows = load_table(spark, data_dir, "raster_rows").where("product = 'storm'")
-    scenes = rows.groupBy("scene_id").agg(
-        F.min("site").alias("site"),
-        F.min("acquired_at").alias("acquired_at"),
-        F.expr("max(row_no) FILTER (WHERE band = 'rad') + 1 AS height"),
-        F.expr("max(array_size(pixels)) FILTER (WHERE band = 'rad') AS width"),
-    )
-    scenes = with_neighbour(scenes, ["site"], ["acquired_at", "scene_id"], "scene_id", "next_scene", following=True)
-    patch_kinds = scenes.selectExpr(
-        "scene_id AS example_scene",
+def lightning_examples(rows: DataFrame, small_radius: int, big_radius: int, stride: int) -> DataFrame:
+    """Statistics of a small and a big patch around each centre near lightning, labelled by the next scene's lightning.
+
+    An example draws on five patches: both sizes in both bands of its scene, and the small one in the next scene's
+    lightning band. Every line is paired with the patches it feeds, so a single aggregation builds the examples.
+    """
+    patch_kinds = _storm_scenes(rows).selectExpr(
+        "scene_id",
         "height",
         "width",
         "next_scene IS NOT NULL AS has_next",
@@ -55,40 +44,68 @@ def lightning_patch_features(
     lines = distinct_lines(rows, "storm").selectExpr("scene_id AS source_scene", "band", "row_no", "pixels")
     strips = patch_strips(before_expansion(lines).join(patch_kinds, ["source_scene", "band"]), big_radius + 1, stride)
 
-    def over(patch: str, aggregate: str) -> str:
-        return f"{aggregate} FILTER (WHERE patch = '{patch}')"
+    def of(patch: str, measure: str) -> Column:
+        return F.when(F.col("patch") == patch, F.col(measure))
 
-    features = {}
+    def strikes(patch: str) -> Column:
+        return F.zeroifnull(F.sum(of(patch, "total")))
+
+    features = []
     for patch in ("rad_small", "rad_big"):
-        features[f"mean_{patch}"] = f"try_divide({over(patch, 'sum(total)')}, {over(patch, 'sum(count)')})"
-        features[f"max_{patch}"] = over(patch, "max(peak)")
-    features |= {patch: f"coalesce({over(patch, 'sum(total)')}, 0)" for patch in ("ltg_small", "ltg_big")}
-    features["has_ltg"] = f"IF(has_next, coalesce({over('ltg_next', 'sum(total)')}, 0) > {LIGHTNING_ABOVE}, NULL)"
-    centres = strips.groupBy(F.col("example_scene").alias("scene_id"), "cy", "cx", "has_next")
-    patches = centres.agg(*[F.expr(feature).alias(name) for name, feature in features.items()]).drop("has_next")
-    examples = checkpoint(patches.where(F.col("ltg_big") > LIGHTNING_ABOVE))
-    export(examples, out.folder("lightning_examples"), "csv")
-    return examples
+        mean = F.try_divide(F.sum(of(patch, "total")), F.sum(of(patch, "count")))
+        features += [mean.alias(f"mean_{patch}"), F.max(of(patch, "peak")).alias(f"max_{patch}")]
+    features += [strikes(patch).alias(patch) for patch in ("ltg_small", "ltg_big")]
+    label = F.when(F.bool_or("has_next"), strikes("ltg_next") > LIGHTNING_ABOVE).alias("has_ltg")
+    return strips.groupBy("scene_id", "cy", "cx").agg(*features, label).where(F.col("ltg_big") > LIGHTNING_ABOVE)
 
 
-def storm_track_crops(
-    spark: SparkSession, data_dir: str, out: Workspace | None = None, reach: float = 10.0
-) -> DataFrame:
-    """Export the brightness of the pixels within `reach` degrees of each track point, from the scenes of its hour."""
-    folder = (out or Workspace.fresh(spark)).folder("storm_crops")
-    rows = load_table(spark, data_dir, "raster_rows").where("product = 'storm'")
-    points = rows.select("site", "acquired_at", "track_lat", "track_lon").toDF(*TRACK_POINT).dropna().distinct()
-    points = points.withColumns(
-        {"hour": floor_time("track_time", 3600), "crop": box_around("track_lat", "track_lon", reach)}
-    )
+def track_crops(rows: DataFrame, reach: float) -> DataFrame:
+    """The `brightness` of the pixels within `reach` degrees of each track point, from all scenes of its hour."""
+    points = rows.where("product = 'storm'").select("site", "acquired_at", "track_lat", "track_lon").toDF(*TRACK_POINT)
+    crop = box_around("track_lat", "track_lon", reach)
+    points = points.dropna().distinct().withColumns({"hour": floor_time("track_time", 3600), "crop": crop})
     lines = distinct_lines(rows.where("band = 'rad'"), "storm")
     lines = lines.select("scene_id", "row_no", "pixels", *GEOMETRY, floor_time("acquired_at", 3600).alias("hour"))
     pixels = pixels_near(lines, points, "crop", 2 * reach, ["hour"]).selectExpr(
         "*", "north_lat - (row_no + 0.5D) * cell_deg AS lat", "west_lon + (col_no + 0.5D) * cell_deg AS lon"
     )
     inside = pixels.where("lat >= crop.south AND lat < crop.north AND lon >= crop.west AND lon < crop.east")
-    reflectance = F.col("pixel") * math.pi * SUN_DISTANCE_FACTOR / SOLAR_IRRADIANCE
-    position = [*TRACK_POINT, "scene_id", "row_no", "col_no"]
-    crops = inside.where("pixel IS NOT NULL").select(*position, F.sqrt(clip(reflectance, 0.0, 1.0)).alias("brightness"))
-    export(crops.hint("rebalance", *TRACK_POINT).sortWithinPartitions(position), folder, "parquet")
+    reflectance = clip(F.col("pixel") * math.pi * SUN_DISTANCE_FACTOR / SOLAR_IRRADIANCE, 0.0, 1.0)
+    return inside.where("pixel IS NOT NULL").select(*TRACK_POINT, *PIXEL, F.sqrt(reflectance).alias("brightness"))
+
+
+def lightning_patch_features(
+    spark: SparkSession,
+    data_dir: str,
+    out: Workspace | None = None,
+    small_radius: int = 1,
+    big_radius: int = 32,
+    stride: int = 2,
+) -> DataFrame:
+    """Export cloud and lightning statistics around centres near lightning, labelled by lightning in the next scene."""
+    rows = load_table(spark, data_dir, "raster_rows")
+    examples = checkpoint(lightning_examples(rows, small_radius, big_radius, stride))
+    export(examples, (out or Workspace.fresh(spark)).folder("lightning_examples"), "csv")
+    return examples
+
+
+def storm_track_crops(
+    spark: SparkSession, data_dir: str, out: Workspace | None = None, reach: float = 10.0
+) -> DataFrame:
+    """Export a brightness image around each point of the storms' tracks, with each point's pixels kept together."""
+    folder = (out or Workspace.fresh(spark)).folder("storm_crops")
+    crops = track_crops(load_table(spark, data_dir, "raster_rows"), reach)
+    export(crops.hint("rebalance", *TRACK_POINT).sortWithinPartitions(*TRACK_POINT, *PIXEL), folder, "parquet")
     return spark.read.parquet(folder)
+
+
+def _storm_scenes(rows: DataFrame) -> DataFrame:
+    """Each scene's `height` and `width` in its radiance band, and its site's `next_scene`."""
+    lines = rows.where("product = 'storm'").groupBy("scene_id")
+    scenes = lines.agg(
+        F.min("site").alias("site"),
+        F.min("acquired_at").alias("acquired_at"),
+        F.expr("max(row_no) FILTER (WHERE band = 'rad') + 1 AS height"),
+        F.expr("max(array_size(pixels)) FILTER (WHERE band = 'rad') AS width"),
+    )
+    return with_neighbour(scenes, ["site"], ["acquired_at", "scene_id"], "scene_id", "next_scene", following=True)

@@ -120,8 +120,9 @@ def stream_trips_last_5min(spark: SparkSession, data_dir: str, out: Workspace |
 
 def taxi_latest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trip the five-minute traffic count at its pickup, for training, and the newest one, for scoring."""
-    trips = load_table(spark, data_dir, "taxi_trips").select("trip_id", "publish_time", "pickup_datetime")
-    now, trips = trips.agg(F.max("publish_time")).scalar(), trips.distinct()
+    deliveries = load_table(spark, data_dir, "taxi_trips")
+    trips = deliveries.select("trip_id", "publish_time", "pickup_datetime").distinct()
+    now = deliveries.agg(F.max("publish_time")).scalar()
     windows = checkpoint(LAST_FIVE_MINUTES.windows(LAST_FIVE_MINUTES.panes(trips, "publish_time")).drop("window_start"))
     newest = windows.where(F.col("window_end") <= now).agg(F.max_by(TRAFFIC, "window_end").alias(f"latest_{TRAFFIC}"))
     pickups = trips.select("trip_id", floor_time("pickup_datetime", LAST_FIVE_MINUTES.slide).alias("window_end"))

@@ -11,6 +11,7 @@ from millrace.functions.columns import ColumnOrName
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, rank: str | None = None) -> DataFrame:
     """The first `k` rows in `order`, numbered from 1 in the column `rank` if one is named."""
     top = df.orderBy(*order).limit(k)
+    # The window has no partitions, but it sees only those `k` rows.
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order))) if rank else top
 
 
@@ -29,7 +30,7 @@ def top_k_per_group(
 def top_ranks(df: DataFrame, score: str, k: int, rank: str, descending: bool = True) -> DataFrame:
     """All rows whose rank by a non-null `score` is at most `k`. Ties share a rank and leave gaps.
 
-    Only the `k` leading scores are ranked, so any number of tied rows stay where they are.
+    Only the `k` leading scores are ranked and broadcast, so any number of tied rows stay where they are.
     """
     order = F.desc(score) if descending else F.asc(score)
     leading = top_k(df.where(F.isnotnull(score)).groupBy(score).count(), [order], k)

@@ -10,7 +10,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def is_narrow(scan: DataFrame) -> bool:
     """Whether a scan of files is too small to be sure of keeping every core busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return 0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.rdd.getNumPartitions() <= cores and 0 < len(scan.inputFiles()) < cores
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import sql_literal
 from millrace.operators.ranking import top_k
 
+Result = TypeVar("Result")
+
 
 class MissingTableError(LookupError):
     """A job that must not create a table was pointed at one that does not exist."""
@@ -27,7 +30,7 @@ def default_location(spark: SparkSession, table: str) -> str:
     return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name.lower()}"
 
 
-def creating[T](spark: SparkSession, table: str, create: Callable[[dict[str, str]], T]) -> T:
+def creating(spark: SparkSession, table: str, create: Callable[[dict[str, str]], Result]) -> Result:
     """Call `create({})`, or `create({"path": folder})` if the table's folder is left from an earlier session.
 
     A session without a persistent catalog forgets its tables but not their files, and Spark refuses to reuse the folder

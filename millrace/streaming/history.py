@@ -25,7 +25,7 @@ class History:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one micro-batch's rows, and return them as stored."""
-        by_period = rows.withColumn(PERIOD, self._period_of(self.time)).hint("rebalance", PERIOD)
+        by_period = rows.withColumn(PERIOD, self._period_of(self.time))
         return write_batch(by_period, self.table, batch_id, then_by=[PERIOD]).drop(PERIOD)
 
     def around(self, rows: DataFrame, time: str, before: int, after: int) -> DataFrame:
