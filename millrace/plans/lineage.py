@@ -1,8 +1,10 @@
 """Reuse of intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,14 @@ from millrace.session import fallback_settings
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# A stored table never needs its shuffles again, and a hot join key is worth splitting even at the price of a shuffle.
+WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for checkpoints.
@@ -35,6 +45,34 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write `df` as Parquet to a new folder, by default inside the shared one, and continue from those files.
+
+    Unlike a checkpoint, the copy is compact, can be read column by column, and tells the planner its size.
+    """
+    spark = df.sparkSession
+    folder = folder or fresh_folder(spark, "table")
+    with fallback_settings(spark, WHILE_STORING):
+        df.write.parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A version of `stored` for working tables. They go to a folder made for the block and removed at its end."""
+    folder, numbers = fresh_folder(spark, "scratch"), count()
+    try:
+        yield lambda df: stored(df, f"{folder}/{next(numbers)}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 @contextmanager
 def cached(df: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the block. Its lineage stays, so lost partitions are recomputed.

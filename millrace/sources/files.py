@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -12,6 +13,7 @@ from millrace.functions.times import EXACT_TIME_FORMATS
 from millrace.operators.cleaning import conform
 from millrace.plans.lineage import cached
 from millrace.session import TYPED_TIMESTAMPS, fallback_settings, use_utc
+from millrace.sources.storage import Storage
 
 # Quotes are doubled inside quoted fields, and white space belongs to its field.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -85,16 +87,14 @@ def read_listed_files(listing: DataFrame, path_column: str, files_per_batch: int
 
     Tasks open their own files, so no folder is ever listed and no bytes pass through a join.
     """
+    storage = Storage.of(listing.sparkSession)
 
-    def fetch(batches):
-        import pyarrow as pa
-        from pyarrow import fs
-
-        def read(uri):
-            filesystem, path = fs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(path, compression=None) as stream:
-                return stream.readall()
+    def read(address):
+        filesystem, path = storage.locate(address)
+        with filesystem.open_input_stream(path, compression=None) as stream:
+            return stream.readall()
 
+    def fetch(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, files_per_batch):
                 part = batch.slice(start, files_per_batch)
