@@ -1,6 +1,6 @@
 """Parallelism, evaluation order and broadcast decisions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 500_000
@@ -18,10 +18,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_narrow(scan) else scan
 
 
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks for work that is heavy for its bytes, which adaptive execution would pack into too few."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def before_expansion(df: DataFrame) -> DataFrame:
-    """Deal out rows that are about to be exploded. Adaptive execution would size their tasks by today's few bytes."""
-    spark = df.sparkSession
-    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    """Deal out rows that are about to be exploded."""
+    return df.repartition(task_count(df.sparkSession))
 
 
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
