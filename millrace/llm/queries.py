@@ -3,15 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.decontamination import WORD, find_contamination
 from millrace.llm.documents import texts_of
+from millrace.llm.jaccard_join import count_shingles, find_near_duplicates
 from millrace.llm.language_id import fit_language_filters, identify_languages
+from millrace.llm.line_dedup import find_repeated_runs, without_lines
 from millrace.llm.line_frequency import judge_quality
 from millrace.llm.packing import cut_pieces, pack_pieces
+from millrace.llm.parity_sketches import Similarity
 from millrace.llm.sharding import assign_shards
+from millrace.llm.spans import covered
+from millrace.llm.substring_dedup import find_repeated_bytes
 from millrace.llm.token_files import read_token_files, write_token_files
+from millrace.llm.url_rules import RULES
+from millrace.llm.url_templates import judge_urls, label_by_content
 from millrace.plans.lineage import fresh_folder
 from millrace.plans.shaping import spread
-from millrace.sources.datasets import load_table
+from millrace.sources.datasets import literal_table, load_table
+
+CRAWL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +47,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(load_documents(spark, data_dir))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, with a checksum of what is left."""
+    return find_repeated_bytes(load_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        covered("spans").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its later copies of runs of lines, and how many lines and runs it lost."""
+    docs = load_documents(spark, data_dir)
+    spans = F.coalesce("spans", F.array())
+    return texts_of(docs).join(find_repeated_runs(docs), "doc_id", "left").select(
+        "doc_id",
+        F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n"))).cast("bigint").alias("n_lines"),
+        covered(spans).alias("n_removed"),
+        F.size(spans).cast("bigint").alias("n_runs"),
+        F.zeroifnull("longest_run").cast("bigint").alias("longest_run"),
+        without_lines(F.col("text"), spans).alias("text"),
+    )
+
+
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Every document's place among shards of equal row counts. Another shard count deals all rows anew."""
     docs = load_table(spark, data_dir, "documents")
@@ -39,6 +80,28 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 16) -> D
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and a checksum of those items."""
+    docs = load_documents(spark, data_dir)
+    sizes = texts_of(docs).select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n_words"))
+    item_ids = F.coalesce("item_ids", F.array())
+    return sizes.join(find_contamination(docs, load_table(spark, data_dir, "benchmark")), "doc_id", "left").select(
+        "doc_id",
+        "n_words",
+        F.zeroifnull("n_hit").alias("n_hit"),
+        F.size(item_ids).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
+        F.isnotnull("n_hit").alias("contaminated"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links between sets of three-word shingles that are 90% alike."""
+    docs, similarity = load_documents(spark, data_dir), Similarity(shingle_words=3, percent=90)
+    grouped = count_shingles(docs, similarity).join(find_near_duplicates(docs, similarity), "doc_id", "left")
+    return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = cut_pieces(load_documents(spark, data_dir))
@@ -51,3 +114,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     predictions = identify_languages(docs, fit_language_filters(docs.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by `CRAWL_RULES` or else by templates learned from the pages' content."""
+    pages = label_by_content(spread(load_table(spark, data_dir, "pages")))
+    return judge_urls(pages, literal_table(spark, CRAWL_RULES, RULES))
