@@ -28,15 +28,15 @@ def compact_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A\d{8}\z"), F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3").try_cast("date"))
 
 
-def floor_time(instant: ColumnOrName, seconds: int) -> Column:
+def floor_time(instant: ColumnOrName, seconds: float) -> Column:
     """The start of the epoch-aligned window of `seconds` that holds `instant`."""
-    epoch = F.unix_seconds(instant)
-    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(round(seconds * 1_000_000))))
 
 
-def plus_seconds(instant: ColumnOrName, seconds: int) -> Column:
+def plus_seconds(instant: ColumnOrName, seconds: float) -> Column:
     """`instant` moved by a fixed number of seconds."""
-    return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
+    return F.timestamp_micros(F.unix_micros(instant) + round(seconds * 1_000_000))
 
 
 def week_ending_sunday(day: ColumnOrName) -> Column:

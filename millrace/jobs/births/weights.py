@@ -11,9 +11,10 @@ from millrace.ml.metrics import regression_metrics
 from millrace.ml.scoring import LinearScorer, Scorer, pipeline_scorer
 from millrace.ml.training import SEED, fit_on_expressions, save_model
 from millrace.sources.catalog import replace_table
+from millrace.streaming.deliveries import by_id_range, for_each_new
 from millrace.streaming.options import StreamOptions
-from millrace.streaming.sinks import append_stream, read_sink
-from millrace.streaming.sources import drop_redeliveries, stream_table
+from millrace.streaming.sinks import BATCH_ID, read_sink, write_batch
+from millrace.streaming.sources import stream_table
 from millrace.workspace import Workspace
 
 FOREST_FEATURES = ["is_male", "mother_age", "plurality", "gestation_weeks"]
@@ -32,13 +33,13 @@ STANDARD_ESTIMATE = LinearScorer(
 
 
 def score_births(births: DataFrame, model: Scorer, table: str, options: StreamOptions) -> StreamingQuery:
-    """Append one estimate per `source_id` to `table`, with the time it was made.
+    """Append one estimate per `source_id` to `table`, with the time it was made, however late a record is resent."""
 
-    Records carry no time of their own, so `options.retention` is measured by when they are received.
-    """
-    received = births.withColumn("scored_at", F.current_timestamp())
-    scored = model(drop_redeliveries(received, "source_id", options, "scored_at"), "estimated_weight")
-    return append_stream(scored.select("source_id", "weight_pounds", "estimated_weight", "scored_at"), table, options)
+    def score(new: DataFrame, batch_id: int) -> None:
+        scored = model(new, "estimated_weight").withColumn("scored_at", F.current_timestamp())
+        write_batch(scored.select("source_id", "weight_pounds", "estimated_weight", "scored_at"), table, batch_id)
+
+    return for_each_new(births, "source_id", score, options, by_id_range("source_id"))
 
 
 def stream_birth_weight_scoring(
@@ -48,7 +49,7 @@ def stream_birth_weight_scoring(
     out = out or Workspace.fresh(spark)
     births, table = stream_table(spark, data_dir, "births"), out.table("weight_estimates")
     score_births(births, model, table, out.stream("weight_estimates")).awaitTermination()
-    return read_sink(spark, table).drop("scored_at")
+    return read_sink(spark, table).drop("scored_at", BATCH_ID)
 
 
 def birth_weight_forest_model(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:

@@ -246,6 +246,11 @@ windowed AS (
 SELECT airport, window_start, count(*) AS num_flights, avg(dep_delay) AS dep_delay, avg(arr_delay) AS arr_delay
 FROM windowed GROUP BY ALL"""
 
+STREAM_AIRPORT_BOARD_SQL = f"""
+WITH places AS (SELECT DISTINCT ON (airport) airport, latitude, longitude FROM airports ORDER BY airport_seq_id DESC)
+SELECT DISTINCT ON (airport) * FROM ({STREAM_AIRPORT_DELAYS_SQL}) LEFT JOIN places USING (airport)
+ORDER BY window_start DESC"""
+
 STREAM_FLIGHT_ENRICHMENT_SQL = f"""
 WITH {UTC_FLIGHTS}, streamed AS (SELECT * FROM utc WHERE {COMPLETED}),
 usual AS (SELECT origin, dep_hour, avg(dep_delay + taxi_out) AS delay FROM streamed WHERE {TRAIN_DAY} GROUP BY ALL),

@@ -1,7 +1,5 @@
 """Streaming jobs over incoming flight records."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,17 +10,42 @@ from millrace.jobs.flights.records import COMPLETED, FLIGHT_SCHEMA, ON_TIME
 from millrace.jobs.flights.timeline import to_utc
 from millrace.ml.scoring import Scorer
 from millrace.operators.aggregates import conditional_rate
+from millrace.operators.custom import SqlAggregate
+from millrace.operators.joins import lookup
+from millrace.operators.ranking import greatest_per_key
 from millrace.operators.reshape import stack
 from millrace.sources.catalog import define_view
 from millrace.sources.datasets import load_table, table_pattern
 from millrace.sources.files import export, read_csv
 from millrace.streaming.options import StreamOptions
-from millrace.streaming.sinks import append_stream, for_each_batch, latest_revisions, read_sink, revise_stream
+from millrace.streaming.sinks import (
+    append_stream,
+    for_each_batch,
+    latest_revisions,
+    live_rows_sql,
+    read_sink,
+    write_revisions,
+)
 from millrace.streaming.sources import stream_table, watch_files
-from millrace.streaming.windows import windowed
+from millrace.streaming.windows import SlidingPanes
 from millrace.workspace import Workspace
 
 LATE_SHARE_SCHEMA = "fl_date date, num_flights bigint, num_late bigint, late_ratio double"
+AIRPORT_WINDOW = ["airport", "window_start"]
+POSITION = ["latitude", "longitude"]
+
+DELAYS = SqlAggregate(
+    add="""struct(count(*) AS flights, sum(dep_delay) AS dep_minutes, count(dep_delay) AS departures,
+                  sum(arr_delay) AS arr_minutes, count(arr_delay) AS arrivals)""",
+    merge="""struct(sum(state.flights) AS num_flights,
+                    try_divide(sum(state.dep_minutes), sum(state.departures)) AS dep_delay,
+                    try_divide(sum(state.arr_minutes), sum(state.arrivals)) AS arr_delay)""",
+)
+LATEST_WINDOWS = """
+    SELECT airport, latest.* FROM (
+        SELECT airport, max_by(struct(* EXCEPT (airport, batch_id)), struct(window_start, batch_id)) AS latest
+        FROM {revisions} GROUP BY airport)
+"""
 
 
 def report_late_share(
@@ -43,33 +66,27 @@ def report_late_share(
 
 
 def publish_airport_delays(
-    flights: DataFrame,
-    airports: DataFrame,
-    table: str,
-    options: StreamOptions,
-    interval_seconds: int = 3600,
-    lateness: timedelta | None = None,
+    flights: DataFrame, airports: DataFrame, table: str, board: str, options: StreamOptions, interval_seconds: int = 3600
 ) -> StreamingQuery:
     """Write revisions of each airport's movements and mean delays over windows that slide by half their length.
 
-    The state holds one row per airport and window, whatever the traffic. With `lateness`, older windows are let go.
+    The view `board` shows each airport's latest window and its position. Sums per half window are kept in
+    `<table>_panes`, so a flight of any lateness counts and no window is held in memory.
     """
+    sliding = SlidingPanes(interval_seconds, interval_seconds / 2, DELAYS, "delays", ["airport"])
+    positions = greatest_per_key(airports, ["airport"], ["airport_seq_id"]).select("airport", *POSITION)
+
+    def revise(movements: DataFrame, batch_id: int) -> None:
+        windows = sliding.revise(movements, "moved_at", f"{table}_panes", batch_id, "week")
+        placed = lookup(windows.select(*AIRPORT_WINDOW, "delays.*"), positions, ["airport"])
+        write_revisions(placed, table, batch_id, AIRPORT_WINDOW)
+        latest = LATEST_WINDOWS.format(revisions=live_rows_sql(table, batch_id))
+        define_view(movements.sparkSession, board, latest, "The latest delays at each airport")
+
     timed = to_utc(flights, airports)
     departures = timed.selectExpr("origin AS airport", "dep_time AS moved_at", "dep_delay")
     arrivals = timed.selectExpr("dest AS airport", "arr_time AS moved_at", "arr_delay")
-    movements = departures.unionByName(arrivals, allowMissingColumns=True)
-    if lateness is not None:
-        movements = movements.withWatermark("moved_at", f"{lateness.total_seconds()} seconds")
-    board = {"num_flights": F.count("*"), "dep_delay": F.avg("dep_delay"), "arr_delay": F.avg("arr_delay")}
-    windows = windowed(movements, "moved_at", interval_seconds, interval_seconds / 2, ["airport"], **board)
-    return revise_stream(windows, table, options)
-
-
-def define_delay_board(spark: SparkSession, table: str, view: str) -> DataFrame:
-    """A view of each airport's latest window in the table of `publish_airport_delays`."""
-    latest = "max_by(struct(window_start, num_flights, dep_delay, arr_delay), struct(window_start, batch_id))"
-    query = f"SELECT airport, latest.* FROM (SELECT airport, {latest} AS latest FROM {table} GROUP BY airport)"
-    return define_view(spark, view, query, "The latest delays at each airport")
+    return for_each_batch(departures.unionByName(arrivals, allowMissingColumns=True), revise, options)
 
 
 def score_flight_events(flights: DataFrame, model: Scorer, table: str, options: StreamOptions) -> StreamingQuery:
@@ -100,9 +117,16 @@ def stream_airport_delays(spark: SparkSession, data_dir: str, out: Workspace | N
     out = out or Workspace.fresh(spark)
     flights = stream_table(spark, data_dir, "flights", spread=True)
     airports, table = load_table(spark, data_dir, "airports"), out.table("airport_delays")
-    publish_airport_delays(flights, airports, table, out.stream("airport_delays")).awaitTermination()
-    define_delay_board(spark, table, out.table("delay_board"))
-    return latest_revisions(spark, table, ["airport", "window_start"])
+    board, options = out.table("delay_board"), out.stream("airport_delays")
+    publish_airport_delays(flights, airports, table, board, options).awaitTermination()
+    return latest_revisions(spark, table, AIRPORT_WINDOW).drop(*POSITION)
+
+
+def stream_airport_board(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
+    """Stream the flights, and return the live board: each airport's latest window of delays, and its place on a map."""
+    out = out or Workspace.fresh(spark)
+    stream_airport_delays(spark, data_dir, out)
+    return spark.table(out.table("delay_board"))
 
 
 def stream_ontime_scoring(

@@ -4,23 +4,27 @@ A late reading moves its windows' means, and so can raise or withdraw alerts on
 readings in a table rather than in stream state, and judges again every location and window that a batch touches.
 """
 
-from decimal import Decimal
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.jobs.roads.readings import parse_readings
 from millrace.operators.joins import lookup
+from millrace.streaming.deliveries import for_each_new
 from millrace.streaming.history import History
 from millrace.streaming.options import StreamOptions
-from millrace.streaming.sinks import BATCH_ID, for_each_batch, read_sink, write_batch
-from millrace.streaming.sources import drop_redeliveries, stream_table
+from millrace.streaming.sinks import BATCH_ID, read_sink, write_batch
+from millrace.streaming.sources import stream_table
 from millrace.workspace import Workspace
 
 JUDGED_TOGETHER = ["location_key", "window_start"]
 ALERT_COLUMNS = ["window_start", "message_id", "location_key", "reading_time", "lane", "speed", "avg_speed"]
 
+# Speeds are compared exactly, with up to this many digits on either side of the point.
+DIGITS = 18
+
 
 def raise_slowdown_alerts(
     messages: DataFrame, table: str, options: StreamOptions, interval_seconds: int = 3600, ratio: float = 0.5
@@ -28,6 +32,7 @@ def raise_slowdown_alerts(
     """Write the readings below `ratio` times their location's mean speed in a window. See `current_alerts`.
 
     Windows slide by half their length. Readings are kept in `<table>_readings`, and the means in `<table>_means`.
+    A speed with more than `DIGITS` digits on one side of its point stops the job rather than being rounded.
     """
     history = History(f"{table}_readings", "reading_time")
 
@@ -36,23 +41,21 @@ def raise_slowdown_alerts(
         return readings.withColumn("window_start", window["start"]).drop(BATCH_ID)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        nearby = history.around(history.add(batch, batch_id), "reading_time", interval_seconds, interval_seconds)
+        new = parse_readings(batch).select("message_id", "location_key", "reading_time", "lane", "speed", *_exact_speed())
+        nearby = history.around(history.add(new, batch_id), "reading_time", interval_seconds, interval_seconds)
         readings = in_windows(nearby.withColumn("is_new", F.col(BATCH_ID) == batch_id))
         totals = readings.groupBy(*JUDGED_TOGETHER).agg(
-            F.sum("exact_speed").alias("total_speed"),
+            F.sum("whole").alias("total_whole"),
+            F.sum("fraction").alias("total_fraction"),
             F.count("*").alias("readings"),
             F.avg("speed").alias("avg_speed"),
             F.bool_or("is_new").alias("touched"),
         )
         means = write_batch(totals.where("touched").drop("touched"), f"{table}_means", batch_id)
-        slow = F.expr("exact_speed * CAST(readings AS decimal(13))") < F.col("total_speed") * Decimal(str(ratio))
-        alerts = lookup(readings, means, JUDGED_TOGETHER, how="inner").where(slow)
+        alerts = lookup(readings, means, JUDGED_TOGETHER, how="inner").where(_is_below(Fraction(str(ratio))))
         write_batch(alerts.select(ALERT_COLUMNS), table, batch_id)
 
-    readings = parse_readings(drop_redeliveries(messages, "message_id", options))
-    exact_speed = F.col("sent.speed").try_cast("decimal(24,9)").alias("exact_speed")
-    kept = readings.select("message_id", "location_key", "reading_time", "lane", "speed", exact_speed)
-    return for_each_batch(kept, judge, options)
+    return for_each_new(messages, "message_id", judge, options)
 
 
 def current_alerts(spark: SparkSession, table: str) -> DataFrame:
@@ -67,3 +70,22 @@ def stream_slowdown_alerts(spark: SparkSession, data_dir: str, out: Workspace |
     messages, table = stream_table(spark, data_dir, "lane_readings"), out.table("slowdown_alerts")
     raise_slowdown_alerts(messages, table, out.stream("slowdown_alerts")).awaitTermination()
     return current_alerts(spark, table)
+
+
+def _exact_speed() -> list[Column]:
+    """The sent speed as two integers, its `whole` part and the digits of its `fraction`, so that no sum is rounded."""
+    text = F.col("sent.speed")
+    fits = text.rlike(rf"\A[+-]?0*+\d{{0,{DIGITS}}}(\.\d{{0,{DIGITS}}}+0*)?\z")
+    refusal = F.raise_error(F.format_string("The speed %s has too many digits to be compared exactly", text))
+    exact = F.when(fits, text).otherwise(refusal).cast(f"decimal({2 * DIGITS},{DIGITS})")
+    whole = F.floor(exact)
+    fraction = (exact - whole).cast(f"decimal({DIGITS},{DIGITS})") * F.lit(10**DIGITS).cast(f"decimal({DIGITS + 1})")
+    return [whole.alias("whole"), fraction.cast(f"decimal({DIGITS})").alias("fraction")]
+
+
+def _is_below(ratio: Fraction) -> Column:
+    """Whether speed * readings < ratio * total, in integers. The fractions' excess is carried into the wholes'."""
+    whole, fraction = (
+        f"({part} * readings * {ratio.denominator} - total_{part} * {ratio.numerator})" for part in ("whole", "fraction")
+    )
+    return F.expr(f"{whole} + ({fraction} - pmod({fraction}, {10**DIGITS})) div {10**DIGITS} < 0")

@@ -1,5 +1,6 @@
 """Streaming jobs that keep the state of the roads: latest readings, sliding speeds and a wide-column store."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,38 +8,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.jobs.roads.readings import FIELDS, parse_readings
-from millrace.operators.custom import sql_step
+from millrace.operators.custom import SqlAggregate, sql_step
+from millrace.operators.joins import lookup
 from millrace.operators.ranking import greatest_per_key
 from millrace.sources.catalog import define_view
 from millrace.sources.cells import CELL_COLUMNS, in_key_order, newest_first, row_key, to_cells
+from millrace.streaming.deliveries import for_each_new
+from millrace.streaming.history import History
 from millrace.streaming.options import StreamOptions
 from millrace.streaming.sinks import (
-    append_stream,
+    BATCH_ID,
     for_each_batch,
     latest_revisions,
-    read_sink,
+    live_rows_sql,
     revise_stream,
     write_batch,
+    write_compacted,
+    write_revisions,
 )
-from millrace.streaming.sources import drop_redeliveries, stream_table
-from millrace.streaming.windows import windowed
+from millrace.streaming.sources import stream_table
+from millrace.streaming.windows import SlidingPanes, windowed
 from millrace.workspace import Workspace
 
 READING_COLUMNS = ["sensor_id", "reading_time", "latitude", "longitude", "highway", "direction", "lane", "speed"]
 CELL_KEY, CELL_VERSION = ["row_key", "qualifier"], ["publish_time", "message_id"]
+SENSOR_WINDOW = ("sensor_id", "window_start")
+
+SPEEDS = SqlAggregate(
+    add="struct(count(*) AS readings, sum(speed) AS total, max(speed) AS top)",
+    merge="""struct(sum(state.readings) AS readings, sum(state.total) / sum(state.readings) AS avg_speed,
+                    max(state.top) AS max_speed)""",
+)
 
 
 def store_readings(messages: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
     """Append every valid reading to `table` once."""
-    readings = parse_readings(drop_redeliveries(messages, "message_id", options))
-    return append_stream(readings.select("message_id", *READING_COLUMNS), table, options)
+
+    def store(new: DataFrame, batch_id: int) -> None:
+        write_batch(parse_readings(new).select("message_id", *READING_COLUMNS), table, batch_id)
+
+    return for_each_new(messages, "message_id", store, options)
 
 
 def define_latest_readings(spark: SparkSession, table: str, view: str) -> DataFrame:
     """A view of each sensor's newest readings in the table of `store_readings`. Readings of equal time all stay."""
     spark.catalog.refreshTable(table)
     newest = f"SELECT sensor_id, max(reading_time) FROM {table} GROUP BY sensor_id"
-    query = f"SELECT * FROM {table} WHERE (sensor_id, reading_time) IN ({newest})"
+    query = f"SELECT * EXCEPT ({BATCH_ID}) FROM {table} WHERE (sensor_id, reading_time) IN ({newest})"
     return define_view(spark, view, query, "The latest readings of each road sensor")
 
 
@@ -49,41 +65,64 @@ def average_speeds(
     interval_seconds: int = 3600,
     query: str | None = None,
     lateness: timedelta | None = None,
+    keys: Sequence[str] = SENSOR_WINDOW,
 ) -> StreamingQuery:
     """Write revisions of each sensor's mean and top speed over windows that slide by half their length.
 
-    `query` replaces that aggregate with the caller's own SQL over `{readings}`. By default a reading counts however
-    late it comes, so every window stays in the state store; with `lateness`, older readings and windows are let go.
+    A reading counts however late it comes, and no window is held in memory: sums per half window are kept in
+    `<table>_panes`. `query` replaces the aggregate with the caller's own SQL over `{readings}`, which gives one row per
+    `keys` for the same windows; the readings themselves are then kept, in `<table>_readings`. With `lateness`, nothing
+    is kept but the stream's state, and readings that lag by more than that are dropped.
     """
+    sliding = SlidingPanes(interval_seconds, interval_seconds / 2, SPEEDS, "speeds", ["sensor_id"])
+    history = History(f"{table}_readings", "reading_time")
+
+    def in_windows(readings: DataFrame, *groups: str) -> DataFrame:
+        speeds = {"readings": F.count("*"), "avg_speed": F.avg("speed"), "max_speed": F.max("speed")}
+        return windowed(readings, "reading_time", sliding.seconds, sliding.slide, groups, **speeds)
+
+    def revise(new: DataFrame, batch_id: int) -> None:
+        if query:
+            added = history.add(parse_readings(new), batch_id)
+            nearby = history.around(added, "reading_time", interval_seconds, interval_seconds)
+            touched = in_windows(added).select("window_start")
+            windows = lookup(sql_step(query, readings=nearby), touched, ["window_start"], how="left_semi")
+        else:
+            windows = sliding.revise(parse_readings(new), "reading_time", f"{table}_panes", batch_id)
+            windows = windows.select(*SENSOR_WINDOW, "speeds.*")
+        write_revisions(windows, table, batch_id, keys)
+
     if lateness is None:
-        readings = parse_readings(drop_redeliveries(messages, "message_id", options))
-    else:
-        recent = parse_readings(messages).withWatermark("reading_time", f"{lateness.total_seconds()} seconds")
-        readings = recent.dropDuplicates(["message_id", "reading_time"])
-    if query:
-        return revise_stream(sql_step(query, readings=readings), table, options)
-    speeds = {"readings": F.count("*"), "avg_speed": F.avg("speed"), "max_speed": F.max("speed")}
-    windows = windowed(readings, "reading_time", interval_seconds, interval_seconds / 2, ["sensor_id"], **speeds)
-    return revise_stream(windows, table, options)
+        return for_each_new(messages, "message_id", revise, options)
+    recent = parse_readings(messages).withWatermark("reading_time", f"{lateness.total_seconds()} seconds")
+    recent = recent.dropDuplicates(["message_id", "reading_time"])
+    aggregate = sql_step(query, readings=recent) if query else in_windows(recent, "sensor_id")
+    return revise_stream(aggregate, table, keys, options)
 
 
 def store_cells(messages: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
-    """Upsert readings as cells under the key `highway#direction#lane#reversed time`. See `current_cells`."""
+    """Upsert readings as cells under the key `highway#direction#lane#reversed time`; the last published one wins.
+
+    As in a wide-column store, writes go to key-ordered files, in `<table>_versions`, which are compacted as they pile
+    up. `table` is the view that merges them into one row per cell. A filter on `row_key` reaches the files.
+    """
+    versions = f"{table}_versions"
+    newest = f"max_by(struct(family, cell_time, cell_value), struct({', '.join(CELL_VERSION)})) AS cell"
+
+    def merged(cells: DataFrame) -> DataFrame:
+        return in_key_order(greatest_per_key(cells, CELL_KEY, CELL_VERSION))
 
     def store(readings: DataFrame, batch_id: int) -> None:
         key = row_key("highway", "direction", "sent.lane", newest_first("reading_time"))
         values = {field: f"sent.{field}" for field in FIELDS} | {"sensorId": "sensor_id"}
         cells = to_cells(readings, key, "lane", "reading_time", values, keep=CELL_VERSION)
-        write_batch(in_key_order(greatest_per_key(cells, CELL_KEY, CELL_VERSION)), table, batch_id)
+        write_compacted(merged(cells), versions, batch_id, merged)
+        per_cell = f"SELECT row_key, qualifier, {newest} FROM {live_rows_sql(versions, batch_id)} GROUP BY ALL"
+        define_view(readings.sparkSession, table, f"SELECT row_key, qualifier, cell.* FROM ({per_cell})", "Road cells")
 
     return for_each_batch(parse_readings(messages), store, options)
 
 
-def current_cells(spark: SparkSession, table: str) -> DataFrame:
-    """The last published version of each cell. A filter on `row_key` reaches the stored, key-ordered files."""
-    return greatest_per_key(read_sink(spark, table), CELL_KEY, CELL_VERSION).select(CELL_COLUMNS)
-
-
 def stream_current_conditions(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
     """Stream the sensor messages into a typed table, and return each sensor's latest readings."""
     out = out or Workspace.fresh(spark)
@@ -97,7 +136,7 @@ def stream_average_speeds(spark: SparkSession, data_dir: str, out: Workspace | N
     out = out or Workspace.fresh(spark)
     messages, table = stream_table(spark, data_dir, "lane_readings"), out.table("average_speeds")
     average_speeds(messages, table, out.stream("average_speeds")).awaitTermination()
-    return latest_revisions(spark, table, ["sensor_id", "window_start"])
+    return latest_revisions(spark, table, SENSOR_WINDOW)
 
 
 def stream_sensor_cells(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
@@ -105,4 +144,4 @@ def stream_sensor_cells(spark: SparkSession, data_dir: str, out: Workspace | Non
     out = out or Workspace.fresh(spark)
     messages, table = stream_table(spark, data_dir, "lane_readings", spread=True), out.table("sensor_cells")
     store_cells(messages, table, out.stream("sensor_cells")).awaitTermination()
-    return current_cells(spark, table)
+    return spark.table(table)

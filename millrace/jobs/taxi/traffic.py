@@ -14,22 +14,23 @@ from millrace.operators.joins import as_of_join, with_totals
 from millrace.plans.lineage import checkpoint
 from millrace.sources.catalog import require_table
 from millrace.sources.datasets import load_table
-from millrace.streaming.history import History
+from millrace.streaming.deliveries import for_each_new
 from millrace.streaming.options import StreamOptions
 from millrace.streaming.sinks import (
     create_batch_table,
-    for_each_batch,
     latest_revisions,
     read_sink,
     revise_stream,
     write_batch,
+    write_revisions,
 )
-from millrace.streaming.sources import drop_redeliveries, replay, stream_table
+from millrace.streaming.sources import replay, stream_table
 from millrace.streaming.windows import SlidingPanes, counts_with_lateness, windowed
 from millrace.workspace import Workspace
 
 TRAFFIC = "trips_last_5min"
 LAST_FIVE_MINUTES = SlidingPanes(seconds=300, slide=15, aggregate=COUNT, name=TRAFFIC)
+RIDES_PER_MINUTE = SlidingPanes(seconds=60, slide=60, aggregate=COUNT, name="rides")
 
 
 def count_pickups(
@@ -37,28 +38,28 @@ def count_pickups(
 ) -> StreamingQuery:
     """Write revisions of `taxi_rides` per pickup minute, until pickups have moved `lateness` past the minute's end."""
     counts = counts_with_lateness(trips, "trip_id", "pickup_datetime", 60, lateness, "taxi_rides")
-    return revise_stream(counts, table, options)
+    return revise_stream(counts, table, ["window_start"], options)
 
 
 def publish_early_counts(
-    trips: DataFrame, table: str, checkpoint_folder: str, mode: str, interval: str | None = "10 seconds"
+    trips: DataFrame, table: str, options: StreamOptions, mode: str, interval: str | None = "10 seconds"
 ) -> StreamingQuery:
     """Every `interval`, write the `rides` of each minute of arrival that has new trips.
 
     In the mode "accumulating" a count covers the whole minute so far, and in "discarding" only the trips since the
     minute's previous count. Without an interval, the job counts what is waiting and stops.
     """
-    options = StreamOptions(checkpoint_folder, interval)
+    if mode not in ("accumulating", "discarding"):
+        raise ValueError(f"The mode must be 'accumulating' or 'discarding', not {mode!r}")
 
-    def write_increments(new_trips: DataFrame, batch_id: int) -> None:
-        write_batch(windowed(new_trips, "publish_time", 60, rides=F.count("*")), table, batch_id)
+    def publish(new: DataFrame, batch_id: int) -> None:
+        if mode == "accumulating":
+            counts = RIDES_PER_MINUTE.revise(new, "publish_time", f"{table}_panes", batch_id).drop("window_end")
+        else:
+            counts = windowed(new, "publish_time", RIDES_PER_MINUTE.seconds, rides=F.count("*"))
+        write_batch(counts, table, batch_id)
 
-    if mode == "accumulating":
-        totals = counts_with_lateness(trips, "trip_id", "publish_time", 60, options.retention, "rides")
-        return revise_stream(totals, table, options)
-    if mode == "discarding":
-        return for_each_batch(drop_redeliveries(trips, "trip_id", options), write_increments, options)
-    raise ValueError(f"The mode must be 'accumulating' or 'discarding', not {mode!r}")
+    return for_each_new(trips, "trip_id", publish, replace(options, interval=interval))
 
 
 def publish_traffic(
@@ -69,15 +70,13 @@ def publish_traffic(
     Each trip is reduced once, into its 15-second pane in `<table>_panes`, and not once for each of its 20 windows.
     """
     sliding = replace(LAST_FIVE_MINUTES, aggregate=aggregate, name=name)
-    panes = History(f"{table}_panes", "pane_start")
 
-    def store(rows: DataFrame, batch_id: int) -> None:
-        added = panes.add(sliding.panes(rows, "publish_time"), batch_id)
-        windows = sliding.windows(panes.around(added, "pane_start", sliding.seconds, sliding.seconds))
-        write_batch(sliding.outdated(windows, added), table, batch_id)
+    def store(new: DataFrame, batch_id: int) -> None:
+        windows = sliding.revise(new, "publish_time", f"{table}_panes", batch_id)
+        write_revisions(windows, table, batch_id, ["window_start"])
 
     require_table(trips.sparkSession, table)
-    return for_each_batch(drop_redeliveries(trips, "trip_id", options), store, options)
+    return for_each_new(trips, "trip_id", store, options)
 
 
 def stream_pickups_late_data(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
@@ -97,7 +96,7 @@ def stream_early_results(spark: SparkSession, data_dir: str, out: Workspace | No
 
     def publish(mode: str, trips: DataFrame) -> StreamingQuery:
         name = f"{mode}_rides"
-        return publish_early_counts(trips, out.table(name), out.stream(name).checkpoint, mode, interval=None)
+        return publish_early_counts(trips, out.table(name), out.stream(name), mode, interval=None)
 
     jobs = partial(publish, "accumulating"), partial(publish, "discarding")
     replay(archive, "publish_time", out.folder("inbox/early_rides"), *jobs)

@@ -1,5 +1,7 @@
 """Streaming jobs over a topic of log messages: `message_id`, `publish_time`, `sequence_num` and `payload`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,18 +14,10 @@ from millrace.operators.ordered import Scan, scan
 from millrace.plans.lineage import cached, checkpoint
 from millrace.sources.datasets import load_table
 from millrace.sources.files import export
+from millrace.streaming.deliveries import for_each_new
 from millrace.streaming.options import StreamOptions
-from millrace.streaming.sinks import (
-    BATCH_ID,
-    create_batch_table,
-    for_each_batch,
-    latest_revisions,
-    read_sink,
-    revise_stream,
-    summed_increments,
-    write_batch,
-)
-from millrace.streaming.sources import drop_redeliveries, replay, stream_table
+from millrace.streaming.sinks import BATCH_ID, create_batch_table, read_sink, summed_increments, write_batch
+from millrace.streaming.sources import replay, stream_table
 from millrace.streaming.windows import windowed
 from millrace.workspace import Workspace
 
@@ -41,13 +35,12 @@ WORDS_PER_WINDOW = """
 def ingest_logs(messages: DataFrame, raw_table: str, minute_table: str, options: StreamOptions) -> StreamingQuery:
     """Append valid messages to `raw_table`, and increments of the views per minute of arrival to `minute_table`."""
 
-    def store(logs: DataFrame, batch_id: int) -> None:
-        with cached(logs):
+    def store(new: DataFrame, batch_id: int) -> None:
+        with cached(valid_logs(new, "payload")) as logs:
             write_batch(logs.withColumn("processing_timestamp", F.current_timestamp()), raw_table, batch_id)
             write_batch(windowed(logs, "publish_time", 60, page_views=F.count("*")), minute_table, batch_id)
 
-    delivered = drop_redeliveries(messages, "message_id", options)
-    return for_each_batch(valid_logs(delivered, "payload"), store, options)
+    return for_each_new(messages, "message_id", store, options)
 
 
 def count_views_with_dead_letters(
@@ -64,18 +57,17 @@ def count_views_with_dead_letters(
     `too_late` otherwise. Judging by the topic's clock makes the counts independent of how batches are cut.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(new: DataFrame, batch_id: int) -> None:
         deadline = plus_seconds(floor_time("event_time", window_seconds), window_seconds + lateness_seconds)
         timely = F.col("publish_time") < deadline
         counts = {"page_views": F.count_if(timely), "too_late": F.count_if(~timely)}
         arrival_window = floor_time("publish_time", DEAD_LETTER_WINDOW_SECONDS).alias("window_start")
-        with cached(batch):
+        with cached(parse_logs(new, "payload").drop("log")) as batch:
             unreadable = batch.where("event_time IS NULL").select("message_id", arrival_window, "payload")
             export(unreadable, f"{dead_letter_folder}/{BATCH_ID}={batch_id}", "parquet")
             write_batch(windowed(batch, "event_time", window_seconds, **counts), table, batch_id)
 
-    delivered = drop_redeliveries(messages, "message_id", options)
-    return for_each_batch(parse_logs(delivered, "payload").drop("log"), store, options)
+    return for_each_new(messages, "message_id", store, options)
 
 
 def track_sequence_order(
@@ -88,7 +80,8 @@ def track_sequence_order(
     greatest numbers are written again, so that no batch has to read further back than that.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(new: DataFrame, batch_id: int) -> None:
+        batch = valid_logs(new, "payload").select("user_id", "publish_time", "message_id", "sequence_num")
         last_carry = (batch_id - 1) // carry_every * carry_every
         earlier = read_sink(batch.sparkSession, table).where(F.col(BATCH_ID).between(last_carry, batch_id - 1))
         before_batch = earlier.groupBy("user_id").agg(F.max("max_sequence_num").alias("before_batch"))
@@ -105,9 +98,18 @@ def track_sequence_order(
         write_batch(checkpoint(increments), table, batch_id)
 
     create_batch_table(messages.sparkSession, table, SEQUENCE_COLUMNS)
-    numbered = drop_redeliveries(messages.where("sequence_num IS NOT NULL"), "message_id", options)
-    logs = valid_logs(numbered, "payload").select("user_id", "publish_time", "message_id", "sequence_num")
-    return for_each_batch(logs, store, options)
+    return for_each_new(messages.where("sequence_num IS NOT NULL"), "message_id", store, options)
+
+
+def publish_sql_increments(
+    messages: DataFrame, query: str, table: str, options: StreamOptions, functions: Mapping[str, str] | None = None
+) -> StreamingQuery:
+    """Run a caller's SQL over each micro-batch's new `{messages}`. Its counts and sums are written as increments."""
+
+    def store(new: DataFrame, batch_id: int) -> None:
+        write_batch(sql_step(query, functions, messages=new), table, batch_id)
+
+    return for_each_new(messages, "message_id", store, options)
 
 
 def sequence_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -155,6 +157,6 @@ def stream_words_per_window(spark: SparkSession, data_dir: str, out: Workspace |
     """Run SQL on the message stream: the messages and words that arrived in each two minutes, every 30 seconds."""
     out = out or Workspace.fresh(spark)
     table, options = out.table("words_per_window"), out.stream("words_per_window")
-    messages = drop_redeliveries(stream_table(spark, data_dir, "web_logs"), "message_id", options)
-    revise_stream(sql_step(WORDS_PER_WINDOW, WORD_FUNCTIONS, messages=messages), table, options).awaitTermination()
-    return latest_revisions(spark, table, ["window_start"])
+    messages = stream_table(spark, data_dir, "web_logs")
+    publish_sql_increments(messages, WORDS_PER_WINDOW, table, options, WORD_FUNCTIONS).awaitTermination()
+    return summed_increments(spark, table, ["window_start"], "messages", "num_words")

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import fallback_settings
+from millrace.sources.storage import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -69,8 +70,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     try:
         yield lambda df: stored(df, f"{folder}/{next(numbers)}")
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Spark's file addresses, opened from Python tasks, which cannot use the JVM's file systems."""
+"""Spark's file addresses: opened through the JVM where there is one, and through Arrow in Python tasks."""
 
 from __future__ import annotations
 
@@ -21,6 +21,12 @@ S3_OPTIONS = {
 }
 
 
+def hadoop_path(spark: SparkSession, address: str) -> tuple:
+    """The Hadoop `FileSystem` and `Path` of an address, under the session's settings."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 @dataclass
 class Storage:
     """A session's storage settings, in a form that can be sent to its tasks."""

@@ -1,7 +1,7 @@
 """A stream's own past, kept in a table, for results that a row of any lateness may revise.
 
 Stream state would have to hold every row for ever. A history is partitioned by date instead, and a micro-batch reads
-back only the period that its own rows fall into, so its work does not grow with the age of the stream.
+back only the periods that its own rows fall into, so its work does not grow with the age of the stream.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName
+from millrace.functions.times import plus_seconds
+from millrace.sources.datasets import literal_table
 from millrace.streaming.sinks import read_sink, write_batch
 
 PERIOD = "period_start"
@@ -28,15 +30,21 @@ class History:
         by_period = rows.withColumn(PERIOD, self._period_of(self.time))
         return write_batch(by_period, self.table, batch_id, then_by=[PERIOD]).drop(PERIOD)
 
-    def around(self, rows: DataFrame, time: str, before: int, after: int) -> DataFrame:
-        """The stored rows, with their `batch_id`, in the span that `time` has in `rows`, widened by some seconds."""
+    def around(self, rows: DataFrame, time: str, before: float, after: float) -> DataFrame:
+        """The stored rows, with their `batch_id`, from `before` to `after` seconds around any `time` in `rows`.
+
+        Each period that is needed is read as one span, and periods in between are skipped.
+        """
         stored = read_sink(rows.sparkSession, self.table)
-        first, last = rows.agg(F.unix_seconds(F.min(time)), F.unix_seconds(F.max(time))).first()
-        if first is None:
-            return stored.where(F.lit(False)).drop(PERIOD)
-        span = [F.timestamp_seconds(F.lit(bound)) for bound in (first - before, last + after + 1)]
-        partitions = stored.where(F.col(PERIOD).between(*map(self._period_of, span)))
-        return partitions.where(F.col(self.time).between(*span)).drop(PERIOD)
+        wanted = rows.select(plus_seconds(time, -before).alias("first"), plus_seconds(time, after).alias("last"))
+        periods = F.sequence(self._period_of("first"), self._period_of("last"), F.expr(f"INTERVAL 1 {self.period}"))
+        wanted = wanted.withColumn(PERIOD, F.explode(periods)).groupBy(PERIOD)
+        # One row per period, so the calendar bounds what is collected and broadcast.
+        spans = wanted.agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last"))).collect()
+        bounds = F.broadcast(literal_table(rows.sparkSession, spans, f"{PERIOD} date, _first bigint, _last bigint"))
+        nearby = stored.where(F.col(PERIOD).isin([span[PERIOD] for span in spans])).join(bounds, PERIOD)
+        inside = F.unix_micros(self.time).between(F.col("_first"), F.col("_last"))
+        return nearby.where(inside).drop(PERIOD, "_first", "_last")
 
     def _period_of(self, instant: ColumnOrName) -> Column:
         return F.date_trunc(self.period, instant).cast("date")

@@ -1,24 +1,17 @@
 """How a streaming job is run."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """Run-time choices of a streaming job. They never change what it computes for a well-behaved topic.
+    """Run-time choices of a streaming job. They never change what it computes.
 
     Attributes:
         checkpoint: Shared folder with the job's progress and state. A job started on it again resumes where it
             stopped. It belongs to the job's output tables: replace both or neither.
         interval: Time between micro-batches, such as "30 seconds". None processes what is waiting and stops.
-        retention: How long the topic keeps a message, and so the longest a delivery can lag behind newer ones.
-            Message ids are remembered this long. None remembers them for ever, for archives read in any order.
-        expect_floods: Whether one message may be redelivered so often that a single task could not drop its copies.
-            Turning this off saves a shuffle and half the state.
     """
 
     checkpoint: str
     interval: str | None = None
-    retention: timedelta | None = timedelta(days=7)
-    expect_floods: bool = True

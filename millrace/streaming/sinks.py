@@ -3,20 +3,26 @@
 Spark runs an interrupted micro-batch a second time under the same id. A *batch table* therefore has one partition per
 `batch_id`, and the second run replaces the partition instead of adding to it. Its rows are either increments, which
 add up, or revisions, of which a key's latest is current.
+
+Revisions are compacted as they come: every `COMPACT_EVERY`-th batch takes in the batches since the last such one, every
+`COMPACT_EVERY`-th of those does the same with them, and so on. Readers need only the few *live* batches that remain.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.plans.lineage import checkpoint
 from millrace.session import ADAPTIVE_EXECUTION, TYPED_TIMESTAMPS, changed_settings, fallback_settings
 from millrace.sources.catalog import create_table, creating, replace_partition
 from millrace.streaming.options import StreamOptions
 
 BATCH_ID = "batch_id"
 OWNER_PROPERTY = "millrace.stream"
+COMPACT_EVERY = 16
 
 # Used where the session does not say otherwise. RocksDB keeps state on disk, so it need not fit in memory.
 STREAM_SETTINGS = {
@@ -55,10 +61,10 @@ def for_each_batch(
     return _start(stream, options, start)
 
 
-def revise_stream(aggregate: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
-    """Write each new value of a streaming aggregate's rows to a batch table as a revision."""
+def revise_stream(aggregate: DataFrame, table: str, keys: Sequence[str], options: StreamOptions) -> StreamingQuery:
+    """Write each new value of the rows of a streaming aggregate by `keys` to a batch table as a revision."""
     create_batch_table(aggregate.sparkSession, table, aggregate.schema.toNullable().toDDL())
-    return for_each_batch(aggregate, lambda rows, batch_id: write_batch(rows, table, batch_id), options, "update")
+    return for_each_batch(aggregate, lambda rows, batch: write_revisions(rows, table, batch, keys), options, "update")
 
 
 def create_batch_table(spark: SparkSession, table: str, columns: str) -> None:
@@ -81,20 +87,55 @@ def write_batch(rows: DataFrame, table: str, batch_id: int, then_by: Sequence[st
     return spark.table(table).where(f"{BATCH_ID} = {batch_id}").drop(BATCH_ID)
 
 
+def write_revisions(rows: DataFrame, table: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Store one micro-batch's new values, at most one for each of `keys`. See `latest_revisions`."""
+    write_compacted(rows, table, batch_id, partial(_latest, keys=keys))
+
+
+def write_compacted(rows: DataFrame, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Store one micro-batch's rows. When it is this batch's turn, first `merge` them with the batches it takes in."""
+    if absorbed := set(live_batches(batch_id - 1)) - set(live_batches(batch_id)):
+        earlier = read_sink(rows.sparkSession, table).where(F.col(BATCH_ID).isin(absorbed))
+        rows = checkpoint(merge(earlier.unionByName(rows.withColumn(BATCH_ID, F.lit(batch_id)))).drop(BATCH_ID))
+    write_batch(rows, table, batch_id)
+
+
+def live_batches(last: int) -> list[int]:
+    """The batches of a compacted table that together hold everything up to the batch `last`."""
+    live, remaining, covered = [], last + 1, 1
+    while remaining:
+        if remaining % (covered * COMPACT_EVERY):
+            live.append(remaining - 1)
+            remaining -= covered
+        else:
+            covered *= COMPACT_EVERY
+    return live
+
+
 def read_sink(spark: SparkSession, table: str) -> DataFrame:
     """Read a table with everything that streams have written to it so far."""
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
-def summed_increments(spark: SparkSession, table: str, keys: Sequence[str], count: str) -> DataFrame:
+def summed_increments(spark: SparkSession, table: str, keys: Sequence[str], *counts: str) -> DataFrame:
     """The totals of a batch table of increments."""
-    return read_sink(spark, table).groupBy(*keys).sum(count).toDF(*keys, count)
+    return read_sink(spark, table).groupBy(*keys).sum(*counts).toDF(*keys, *counts)
 
 
 def latest_revisions(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a batch table of revisions."""
-    revisions = read_sink(spark, table)
+    """The current rows of a table from `write_revisions`."""
+    batch_ids = spark.sql(f"SHOW PARTITIONS {table}").selectExpr("bigint(split_part(partition, '=', 2))").collect()
+    (last,) = max(batch_ids, default=[-1])
+    return _latest(read_sink(spark, table).where(F.col(BATCH_ID).isin(live_batches(last))), keys)
+
+
+def live_rows_sql(table: str, last: int) -> str:
+    """SQL for the live rows of a compacted table after the batch `last`, for a view that each batch defines anew."""
+    return f"(SELECT * FROM {table} WHERE {BATCH_ID} IN ({', '.join(map(str, live_batches(last)))}))"
+
+
+def _latest(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = revisions.drop(*keys, BATCH_ID).columns
     return revisions.groupBy(*keys).agg(*[F.max_by(name, BATCH_ID).alias(name) for name in values])
 

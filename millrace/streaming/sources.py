@@ -1,21 +1,16 @@
-"""Streams of files, and the removal of redelivered messages. Jobs accept any streaming DataFrame in their place."""
+"""Streams of files. Jobs accept any streaming DataFrame in their place."""
 
 from collections.abc import Callable
-from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.columns import ColumnOrName, Schema
+from millrace.functions.columns import Schema
 from millrace.plans.shaping import is_narrow
 from millrace.session import use_utc
 from millrace.sources.datasets import load_table, table_pattern
-from millrace.streaming.options import StreamOptions
-
-WATERMARK = "_watermark"
-SALTS = 4096
 
 
 def watch_files(
@@ -37,37 +32,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     return stream.repartition(spark.sparkContext.defaultParallelism) if spread and is_narrow(table) else stream
 
 
-def with_watermark(df: DataFrame, time: ColumnOrName, delay: timedelta) -> DataFrame:
-    """Add the column `WATERMARK`, which follows `time`. State keyed by it is let go once it lags by `delay`.
-
-    Spark's watermark starts at the epoch, so a row with a zero or earlier time would be dropped even from the first
-    batch. This column never goes that low.
-    """
-    stamped = df.withColumn(WATERMARK, F.greatest(time, F.timestamp_seconds(F.lit(1))))
-    return stamped.withWatermark(WATERMARK, f"{delay.total_seconds()} seconds")
-
-
-def drop_redeliveries(messages: DataFrame, key: str, options: StreamOptions, clock: str = "publish_time") -> DataFrame:
-    """Keep one message per `key`, remembering keys until `clock` has moved on by the retention of `options`."""
-    stream = messages if options.retention is None else with_watermark(messages, clock, options.retention)
-    return first_per_key(stream, key, options.expect_floods).drop(WATERMARK)
-
-
-def first_per_key(stream: DataFrame, key: str, salted: bool) -> DataFrame:
-    """Keep the first row of each `key`: for ever, or within the delay of a stream from `with_watermark`.
-
-    Spark sends all rows of a key to one task without reducing them first. If `salted`, many tasks share that work and
-    pass on at most `SALTS` rows per key.
-    """
-
-    def drop(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.dropDuplicatesWithinWatermark(keys) if WATERMARK in rows.columns else rows.dropDuplicates(keys)
-
-    if salted:
-        stream = drop(stream.withColumn("_salt", F.floor(F.rand(0) * SALTS)), [key, "_salt"]).drop("_salt")
-    return drop(stream, [key])
-
-
 def replay(
     archive: DataFrame, clock: str, inbox: str, *jobs: Callable[[DataFrame], StreamingQuery], steps: int = 3
 ) -> None:

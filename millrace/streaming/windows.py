@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from millrace.functions.times import floor_time, plus_seconds
 from millrace.operators.custom import Mergeable
 from millrace.operators.joins import lookup
-from millrace.streaming.sources import WATERMARK, first_per_key, with_watermark
+from millrace.streaming.history import History
+
+SALTS = 4096
 
 
 def windowed(
@@ -26,12 +28,14 @@ def counts_with_lateness(df: DataFrame, key: str, time: str, seconds: int, laten
     """Count distinct `key`s per tumbling window, and forget a window once event time is `lateness` past its end.
 
     The watermark runs on the window's start rather than on each row's own time, so that all rows of a window are
-    accepted for equally long, both when duplicates are dropped and when they are counted.
+    accepted for equally long, both when duplicates are dropped and when they are counted. It never goes as low as the
+    epoch, where Spark's own starts. Streams do not reduce rows before a shuffle, so copies go in two salted steps.
     """
-    stamped = df.select(key, floor_time(time, seconds).alias("window_start"))
-    open_windows = with_watermark(stamped, "window_start", timedelta(seconds=seconds) + lateness)
-    windows = first_per_key(open_windows, key, salted=True).groupBy("window_start", WATERMARK)
-    return windows.agg(F.count("*").alias(name)).drop(WATERMARK)
+    stamped = df.select(key, floor_time(time, seconds).alias("window_start"), F.floor(F.rand(0) * SALTS).alias("salt"))
+    stamped = stamped.withColumn("clock", F.greatest("window_start", F.timestamp_seconds(F.lit(1))))
+    open_windows = stamped.withWatermark("clock", f"{seconds + lateness.total_seconds()} seconds")
+    distinct = open_windows.dropDuplicatesWithinWatermark([key, "salt"]).dropDuplicatesWithinWatermark([key])
+    return distinct.groupBy("window_start", "clock").agg(F.count("*").alias(name)).drop("clock")
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class SlidingPanes:
     """
 
     seconds: int
-    slide: int
+    slide: float
     aggregate: Mergeable
     name: str
     keys: Sequence[str] = ()
@@ -63,6 +67,15 @@ class SlidingPanes:
         start = plus_seconds("window_end", -self.seconds).alias("window_start")
         return merged.select(*self.keys, start, "window_end", self.name)
 
+    def revise(self, rows: DataFrame, time: str, table: str, batch_id: int, period: str = "day") -> DataFrame:
+        """Add a micro-batch's panes to the history `table`, and return the new value of each window they fall into."""
+        history = History(table, "pane_start", period)
+        added = history.add(self.panes(rows, time), batch_id)
+        if batch_id == 0:
+            return self.windows(added)
+        reach = self.seconds - self.slide
+        return self.outdated(self.windows(history.around(added, "pane_start", reach, reach)), added)
+
     def outdated(self, rows: DataFrame, added: DataFrame) -> DataFrame:
         """Those of `rows` whose key and `window_end` name a window that covers one of the `added` panes."""
         touched = self._covered(added).select(*self.keys, "window_end").distinct()

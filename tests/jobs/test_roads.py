@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millrace.jobs.roads import alerts, conditions
 from millrace.jobs.roads.readings import parse_readings
@@ -62,11 +63,20 @@ def test_late_readings_raise_and_withdraw_alerts(spark, feed, out):
     assert_rows(alerted_after(reading(5, "06:45", 0.1), reading(6, "06:50", 0.1)), [])
 
 
+def test_speeds_are_compared_exactly_or_refused(spark, tables):
+    pairs = {"A": ("9.9999999999", 30), "B": ("10.000", 30), "C": (10**17, f"{3 * 10**17}.{1:018}"), "D": ("-.5", -1.6)}
+    lanes = [(direction, speed) for direction, speeds in pairs.items() for speed in speeds]
+    data = tables(lane_readings=[reading(i, "06:10", speed, direction=way) for i, (way, speed) in enumerate(lanes)])
+    assert_rows(alerts.stream_slowdown_alerts(spark, data).select("message_id"), [(0,), (4,), (7,)] * 2)
+    with pytest.raises(StreamingQueryException, match="too many digits"):
+        alerts.stream_slowdown_alerts(spark, tables(lane_readings=[reading(1, "06:10", f"9.{1:019}")]))
+
+
 def test_the_last_published_cell_wins_whenever_it_arrives(spark, feed, out):
     topic, table = feed("lane_readings"), out.table("cells")
     for delivery in ([reading(2, "06:00", "50.0", direction="")], [reading(1, "06:00", 40, direction="")]):
         conditions.store_cells(topic.deliver(delivery), table, out.stream("cells")).awaitTermination()
-    cells = conditions.current_cells(spark, table).where("startswith(row_key, '5##1#')")
+    cells = spark.sql(f"SELECT * FROM {table} WHERE startswith(row_key, '5##1#')")
     values = {cell.qualifier: cell.cell_value for cell in cells.collect()}
-    assert len(values) == 7 and values["speed"] == "50.0" and "direction" not in values
+    assert cells.count() == len(values) == 7 and values["speed"] == "50.0" and "direction" not in values
     assert "StringStartsWith(row_key" in plan(cells)

@@ -43,10 +43,10 @@ def test_replayed_pickups_count_every_timely_trip(spark, dirty_dir):
 
 @pytest.mark.parametrize("mode, counts", [("accumulating", [(2,), (3,)]), ("discarding", [(2,), (1,)])])
 def test_early_counts_are_not_repeated_after_a_crash(spark, feed, out, mode, counts):
-    topic, table, checkpoint = feed("taxi_trips"), out.table("rides"), out.folder("checkpoint")
+    topic, table, options = feed("taxi_trips"), out.table("rides"), out.stream("rides")
     for delivery in ([trip(1, 0), trip(2, 5)], [trip(2, 5), trip(3, 59)]):
-        traffic.publish_early_counts(topic.deliver(delivery), table, checkpoint, mode, None).awaitTermination()
-        forget_last_commit(checkpoint)
+        traffic.publish_early_counts(topic.deliver(delivery), table, options, mode, None).awaitTermination()
+        forget_last_commit(options.checkpoint)
     assert_rows(read_sink(spark, table).select("rides"), counts)
 
 

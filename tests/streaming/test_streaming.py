@@ -1,17 +1,31 @@
 import random
-from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.operators.custom import COUNT, SqlAggregate
+from millrace.streaming import sinks
+from millrace.streaming.deliveries import for_each_new
 from millrace.streaming.history import History
-from millrace.streaming.sinks import append_stream, for_each_batch, read_sink, write_batch
-from millrace.streaming.sources import drop_redeliveries, replay
+from millrace.streaming.sinks import for_each_batch, read_sink, write_batch
+from millrace.streaming.sources import replay
 from millrace.streaming.windows import SlidingPanes, windowed
-from tests.support import assert_rows, plan, rows, utc
+from tests.support import assert_rows, forget_last_commit, plan, rows, utc
+
+
+def store_new(stream, out) -> list[int]:
+    """Run a de-duplicating stream to its end, and return all ids that it has stored so far."""
+    table, options = out.table("t"), out.stream("t")
+    for_each_new(stream, "message_id", lambda new, i: write_batch(new, table, i), options).awaitTermination()
+    return sorted(row.message_id for row in read_sink(out.spark, table).collect())
+
+
+def spoil(files) -> None:
+    """Make files unreadable on purpose, to show that nothing reads them."""
+    assert [path.write_bytes(b"spoiled for the test") for path in files]
 
 
 def test_panes_give_the_same_windows_as_spark(frame):
@@ -39,13 +53,15 @@ def test_replay_delivers_everything_once_and_in_order(spark, frame, out):
     assert len(batches) == 12 and batches == sorted(batches) and set(batches) == {0, 1, 2}
 
 
-def test_without_retention_an_archive_may_arrive_in_any_order(spark, feed, out):
+def test_an_archive_may_arrive_in_any_order_and_only_its_own_days_ids_are_read(feed, out):
     messages = feed("web_logs")
     old, new = ({"message_id": year, "publish_time": utc(year, 1, 1)} for year in (2001, 2024))
     for delivery in ([new], [new], [old, new, old]):
-        stream = drop_redeliveries(messages.deliver(delivery), "message_id", replace(out.stream("t"), retention=None))
-        append_stream(stream, out.table("t"), out.stream("t")).awaitTermination()
-    assert_rows(read_sink(spark, out.table("t")).select("message_id"), [(2001,), (2024,)])
+        store_new(messages.deliver(delivery), out)
+    forget_last_commit(out.stream("t").checkpoint)
+    assert store_new(messages.stream(), out) == [2001, 2024]
+    spoil(Path(out.stream("t").checkpoint).glob("seen_ids/id_zone=19723/*/*.parquet"))
+    assert store_new(messages.deliver([old, old | {"message_id": 1}]), out) == [1, 2001, 2024]
 
 
 def test_a_new_checkpoint_may_not_overwrite_another_streams_batches(spark, feed, out):
@@ -61,15 +77,12 @@ def test_a_new_checkpoint_may_not_overwrite_another_streams_batches(spark, feed,
     assert read_sink(spark, out.table("t")).count() == 1
 
 
-def test_a_zero_timestamp_is_not_late_in_the_first_batch(spark, feed, out):
-    stream = feed("web_logs").deliver([{"message_id": 1, "publish_time": utc(1970, 1, 1)}])
-    delivered = drop_redeliveries(stream, "message_id", out.stream("t"))
-    append_stream(delivered, out.table("t"), out.stream("t")).awaitTermination()
-    assert read_sink(spark, out.table("t")).count() == 1
+def test_a_zero_timestamp_is_not_late_in_the_first_batch(feed, out):
+    assert store_new(feed("web_logs").deliver([{"message_id": 1, "publish_time": utc(1970, 1, 1)}]), out) == [1]
 
 
 def test_handlers_of_stateful_streams_run_adaptively(feed, out):
-    stream = drop_redeliveries(feed("web_logs").deliver([{"message_id": 1}]), "message_id", out.stream("t"))
+    stream = feed("web_logs").deliver([{"message_id": 1}]).dropDuplicates(["message_id"])
     plans = []
 
     def handle(batch, _batch_id):
@@ -87,13 +100,31 @@ def test_a_history_reads_only_the_days_around_new_rows(frame, out):
     repeated_batch = history.add(frame("at timestamp", (utc(2024, 1, 5),)), 1)
     nearby = history.around(repeated_batch, "at", before=60, after=10**6)
     assert_rows(nearby.selectExpr("minute(at)", "batch_id"), [(59, 0), (0, 1)])
-    assert "PartitionFilters: [isnotnull(period_start" in plan(nearby)
+    spoil(Path(out.root).glob("tables/t/*/period_start=2024-01-01/*.parquet"))
+    assert nearby.count() == 2
+
+
+def test_a_history_skips_the_days_between_an_old_and_a_new_row(frame, out):
+    history = History(out.table("t"), "at")
+    history.add(frame("at timestamp", *[(utc(2024, 1, day, 12),) for day in (1, 15, 30)]), 0)
+    spoil(Path(out.root).glob("tables/t/*/period_start=2024-01-15/*.parquet"))
+    batch = frame("at timestamp", (utc(2024, 1, 1, 12, 1),), (utc(2024, 1, 30, 11, 59),))
+    assert_rows(history.around(batch, "at", 60, 60).selectExpr("day(at)"), [(1,), (30,)])
 
 
-@pytest.mark.parametrize("expect_floods", [True, False])
-def test_a_flood_of_one_message_leaves_one_row(spark, feed, out, expect_floods):
-    topic, options = feed("web_logs"), replace(out.stream("t"), expect_floods=expect_floods)
+def test_a_flood_of_one_message_leaves_one_row(feed, out):
+    topic = feed("web_logs")
     for other in (2, 3):
-        stream = topic.deliver([{"message_id": it, "publish_time": utc(2024, 1, 1)} for it in [other] + [1] * 999])
-        append_stream(drop_redeliveries(stream, "message_id", options), out.table("t"), options).awaitTermination()
-    assert_rows(read_sink(spark, out.table("t")).select("message_id"), [(1,), (2,), (3,)])
+        flood = [{"message_id": it, "publish_time": utc(2024, 1, 1)} for it in [other] + [1] * 999]
+        stored = store_new(topic.deliver(flood), out)
+    assert stored == [1, 2, 3]
+
+
+def test_revisions_are_compacted_so_that_readers_skip_old_batches(spark, frame, out, monkeypatch):
+    assert len(sinks.live_batches(10**6)) < 30
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        revisions = frame("k int, v int", (-1, batch_id), (batch_id, None))
+        sinks.write_revisions(revisions, out.table("t"), batch_id, ["k"])
+    spoil(Path(out.root).glob("tables/t/batch_id=[012]/*.parquet"))
+    assert_rows(sinks.latest_revisions(spark, out.table("t"), ["k"]), [(-1, 4), *[(k, None) for k in range(5)]])

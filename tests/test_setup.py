@@ -60,5 +60,6 @@ def test_a_workspace_is_reused_after_the_catalog_has_forgotten_its_tables(spark,
         stream = topic.deliver([{"message_id": session_no}])
         replace_table(spark.range(session_no), here.table("replaced"))
         append_stream(stream, here.table("appended"), here.stream("appended")).awaitTermination()
-        revise_stream(stream.groupBy("message_id").count(), here.table("revised"), here.stream("r")).awaitTermination()
+        counts = stream.groupBy("message_id").count()
+        revise_stream(counts, here.table("revised"), ["message_id"], here.stream("r")).awaitTermination()
     assert [read_sink(spark, here.table(name)).count() for name in ("replaced", "appended", "revised")] == [2, 2, 2]
