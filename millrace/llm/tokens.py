@@ -3,19 +3,21 @@
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from millrace.llm.batches import binary_array, offsets_of, ranges, text_slices, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 64
-WORDS_PER_CALL = 4096
+REMEMBERED_BYTES = 12 << 20
+WORDS_PER_STRING = 256
+STRINGS_PER_CALL = 64
 
 
 class TokenBatch(NamedTuple):
@@ -41,43 +43,60 @@ def tokenize(batches: Iterable[pa.RecordBatch], tokenizer_path: str, end_id: int
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, but asks it about each distinct word only once.
+    """Gives exactly the tokenizer's ids, but asks it only about words that it has not met lately.
 
-    A byte-level tokenizer never joins white space to the visible character before it, so texts can be cut at such
-    places and the parts encoded apart. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer never joins white space to the visible character before it, nor a comma or full stop to the
+    letter before it, so texts can be cut and joined at such places. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._by_word = _splits_before_white_space(tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._token_bytes = _token_sizes(tokenizer) if _is_byte_level(tokenizer) else None
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
+        if self._token_bytes is None:
+            return self._ask(texts)
         data, borders = utf8_bytes(texts)
-        cuts = _word_borders(data, borders) if self._by_word else np.unique(borders)
+        is_cut = _can_cut(data)
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        table, places = utf8_bytes(pa.array(self._look_up(words.dictionary), pa.large_binary()))
-        places, choices = places // ID_TYPE.itemsize, words.indices.to_numpy()
-        lengths = np.diff(places)[choices]
-        return table.view(ID_TYPE)[ranges(places[choices], lengths)], offsets_of(lengths)[cuts.searchsorted(borders)]
-
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            asked = [word.decode(errors="replace") for word in words[places]]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = found[place]
-        return found
+        places = self._remember(words.dictionary).take(words.indices)
+        lengths = np.diff(self._offsets).take(places)
+        return self._ids.take(ranges(self._offsets.take(places), lengths)), offsets_of(lengths)[cuts.searchsorted(borders)]
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among the remembered ones. New words are encoded in long strings, which is much quicker."""
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        matches = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[matches] = np.arange(len(matches))
+        is_new = places[:-1] < 0
+        new = words.filter(is_new)
+        places[:-1][is_new] = np.arange(len(new)) + len(self._words)
+
+        data, borders = utf8_bytes(new)
+        ends_string = ~_can_cut(data)[borders]
+        ends_string[::WORDS_PER_STRING] = ends_string[-1] = True
+        ids, _ = self._ask(binary_array(data, borders[ends_string]).cast(pa.string()))
+        ends = offsets_of(self._token_bytes.take(ids)).searchsorted(borders[1:]) + len(self._ids)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, ends)
+        return places
+
+    def _ask(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls = (strings[at : at + STRINGS_PER_CALL].to_pylist() for at in range(0, len(strings), STRINGS_PER_CALL))
+        answers = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        ids = [np.array(encoding.ids, ID_TYPE) for encoding in chain.from_iterable(answers)]
+        return np.concatenate([np.zeros(0, ID_TYPE), *ids]), offsets_of([len(part) for part in ids])
 
 
 @lru_cache(maxsize=1)
@@ -87,22 +106,36 @@ def _encoder(path: str) -> Encoder:
     return Encoder(Tokenizer.from_file(path))
 
 
-def _splits_before_white_space(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether tokens spell out a text's bytes exactly, and none reaches across a place that `_can_cut` allows."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and not any(it.lstrip or it.rstrip or _can_cut(np.frombuffer(it.content.encode(), np.uint8)).any() for it in added)
     )
 
 
-def _word_borders(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """The texts' `borders`, and each space or line feed after visible ASCII or a character from U+00C0 to U+07FF."""
-    after_visible = np.zeros(len(data) + 1, bool)
-    after_visible[1:] = (data > 0x20) & (data < 0x7F)
-    after_visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut = after_visible & np.append((data == 0x20) | (data == 0x0A), True)
-    is_cut[borders] = True
-    return np.flatnonzero(is_cut)
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. Only added tokens are not spelled with one character per byte."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _can_cut(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether tokens surely part there. Visible are U+0021 to U+007E and U+00C0 to U+07FF."""
+    before, after = data[:-1], data[1:]
+    visible = (before > 0x20) & (before < 0x7F)
+    visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    letter = (before >= ord("a")) & (before <= ord("z"))
+    can_cut = np.zeros(len(data) + 1, bool)
+    can_cut[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
+    can_cut[1:-1] |= letter & ((after == ord(",")) | (after == ord(".")))
+    return can_cut

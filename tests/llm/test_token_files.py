@@ -17,10 +17,10 @@ from tests.support import assert_rows
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_words_gives_the_tokenizers_own_ids(vocabulary, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 25_000)
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
     draw, encoder = random.Random(1), tokens.Encoder(plain)
-    parts = [*"  \n\n\t\r\x1c\x85\xa0\u2028\u3000é語🙂'.7", "the", "'s", "'ll", "<|endoftext|>"]
+    parts = [*"  \n\n\t\r\x1c\x85\xa0\u2028\u3000é語🙂'.,7", "the", "'s", "'ll", "<|endoftext|>"]
     for _ in range(4):
         texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(800)]
         ids, offsets = encoder.encode(pa.array(texts))
