@@ -45,8 +45,8 @@ def find_near_duplicates(
         expected_keys = (digests.agg(F.sum("n_bytes")).first()[0] or 0) // TEXT_BYTES_PER_KEY
         originals = texts.join(copies, "doc_id", "left_anti")
         keys = repeated_keys(originals, similarity.block_keys, ["band", "spare"], expected_keys)
-        members = _circles(keys, store).join(digests.selectExpr("doc_id", f"n_bytes + {MEMBER_BYTES} AS weight"), "doc_id")
-        members = store(members)
+        weights = digests.selectExpr("doc_id", f"n_bytes + {MEMBER_BYTES} AS weight")
+        members = store(_circles(keys, store).join(weights, "doc_id"))
         candidates = store(texts.join(store(members.select("doc_id").distinct()), "doc_id", "left_semi"))
 
         circles = members.groupBy("circle").agg(
@@ -75,7 +75,8 @@ def count_shingles(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     def count(batches):
         for batch in text_slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": [*map(len, similarity.sets(batch["text"]))]})
+            sizes = [len(members) for members in similarity.sets(batch["text"])]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes})
 
     return texts_of(docs).mapInArrow(count, "doc_id long, n_shingles long")
 
@@ -129,7 +130,8 @@ def _tiles_for_outsiders(
 def _search_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def search(tile: pa.Table) -> pa.Table:
         pairs = list(similarity.links(tile["text"].combine_chunks(), tile["component_id"].to_numpy()))
-        return pa.table({end: tile["doc_id"].to_numpy()[[pair[side] for pair in pairs]] for side, end in enumerate("ab")})
+        ids = tile["doc_id"].to_numpy()
+        return pa.table({"a": ids[[a for a, _ in pairs]], "b": ids[[b for _, b in pairs]]})
 
     filled = tiles.join(texts, "doc_id").repartition(task_count(tiles.sparkSession), "circle", "tile")
     return filled.groupBy("circle", "tile").applyInArrow(search, "a long, b long")

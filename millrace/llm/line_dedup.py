@@ -31,10 +31,12 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200
         members = store(_interval_members(suffixes, min_lines, store))
 
         ahead = Window.partitionBy("doc_id").orderBy("position").rowsBetween(0, min_lines - 1)
-        heads = lines.select("doc_id", "position", F.collect_list(F.struct("line_no", "chars")).over(ahead).alias("head"))
+        head = F.collect_list(F.struct("line_no", "chars")).over(ahead)
+        heads = lines.select("doc_id", "position", head.alias("head"))
         chars = F.aggregate(F.slice("head.chars", 1, "lines"), F.lit(0), lambda total, more: total + more)
         runs = members.join(heads, ["doc_id", "position"]).where((F.col("lines") == min_lines) | (chars >= min_chars))
-        runs = store(runs.selectExpr("*", "head[0].line_no AS start", "head[lines - 1].line_no + 1 AS stop").drop("head"))
+        span = ["head[0].line_no AS start", "head[lines - 1].line_no + 1 AS stop"]
+        runs = store(runs.selectExpr("* EXCEPT (head)", *span))
 
         place = F.struct("doc_id", "position")
         firsts = runs.groupBy("lines", "interval").agg(F.min(place).alias("first"))

@@ -28,7 +28,8 @@ def assign_shards(docs: DataFrame, shards: int, source: str = "source", seed: in
         sizes = store(members.groupBy("stratum").agg(F.count("*").alias("size")))
         total = sizes.agg(F.sum("size")).first()[0] or 1
         ranked = number_rows(members, ["draw", "doc_id"], "rank", keys=["stratum"], first=0)
-        fractions = store(ranked.join(sizes, "stratum").selectExpr("doc_id", "draw", "(rank + 0.5D) / size AS fraction"))
+        fraction = "(rank + 0.5D) / size AS fraction"
+        fractions = store(ranked.join(sizes, "stratum").selectExpr("doc_id", "draw", fraction))
         order = number_rows(fractions, ["fraction", "draw", "doc_id"], "position", first=0)
         cut = order.withColumn("shard", F.expr(f"int(position * {shards} div {total})"))
         first_position = f"(shard * {total}L + {shards - 1}) div {shards}"

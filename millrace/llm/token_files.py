@@ -25,6 +25,7 @@ from millrace.plans.shaping import before_expansion
 from millrace.sources.storage import Storage
 
 MAGIC = b"TOKDAC01"
+FILES = "file string, first_doc_id long, n_documents long, n_tokens long"
 TOKENS_PER_READ = 1 << 18
 POSITIONS_PER_ZONE = 1 << 22
 
@@ -70,7 +71,7 @@ def write_token_files(
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     with scratch_tables(docs.sparkSession) as store:
-        files = store(ordered.mapInArrow(write_files, "file string, first_doc_id long, n_documents long, n_tokens long"))
+        files = store(ordered.mapInArrow(write_files, FILES))
         placed = running(files, [], ["first_doc_id"], start="n_tokens")
         return stored(placed.withColumn("start", F.expr("start - n_tokens")), f"{folder}/manifest")
 

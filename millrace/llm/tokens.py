@@ -67,7 +67,8 @@ class Encoder:
         words = binary_array(data, cuts).dictionary_encode()
         places = self._remember(words.dictionary).take(words.indices)
         lengths = np.diff(self._offsets).take(places)
-        return self._ids.take(ranges(self._offsets.take(places), lengths)), offsets_of(lengths)[cuts.searchsorted(borders)]
+        ids = self._ids.take(ranges(self._offsets.take(places), lengths))
+        return ids, offsets_of(lengths)[cuts.searchsorted(borders)]
 
     def _forget(self) -> None:
         self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
@@ -118,7 +119,8 @@ def _is_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
         and None not in map(tokenizer.token_to_id, splitter.alphabet())
-        and not any(it.lstrip or it.rstrip or _can_cut(np.frombuffer(it.content.encode(), np.uint8)).any() for it in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(_can_cut(np.frombuffer(token.content.encode(), np.uint8)).any() for token in added)
     )
 
 

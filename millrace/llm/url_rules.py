@@ -12,13 +12,13 @@ HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 def split_urls(df: DataFrame) -> DataFrame:
-    """Replace `url` by its `host`, with A to Z lowered, and its `path`. Both are empty if it is null or has no `://`."""
+    """Replace `url` by its `host`, with A to Z lowered, and its `path`. Both are empty for null and without `://`."""
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, group) for group in (1, 2))
     return df.withColumns({"host": _lowered(host), "path": path}).drop("url")
 
 
 def with_rules(paths: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add to distinct rows of `host` and `path` the longest fitting `rule`, such as `example.com/en/`, and its `verdict`.
+    """Add to distinct rows of `host` and `path` the longest fitting `rule`, such as `net/es/`, and its `verdict`.
 
     `rules` has the columns of `RULES` and may be of any size. A rule fits its host and all subdomains where the path
     starts with the rule's. Among equally long rules, "block" wins. A null path fits all paths, and a rule without a

@@ -92,17 +92,20 @@ def near_duplicates(texts: Texts, size: int, percent: int) -> list[tuple]:
     return [(doc_id, it) for doc_id, it in label.items() if it != doc_id]
 
 
-def contamination(texts: Texts, items: list[tuple], window: int) -> list[tuple]:
-    def words(text):
-        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+def folded_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+
 
+def contamination(texts: Texts, items: list[tuple], window: int) -> list[tuple]:
     wanted, found = {}, []
     for item_id, text in items:
-        for run in windows_of(words(text), min(window, len(words(text)))) if words(text) else []:
+        words = folded_words(text)
+        for run in windows_of(words, min(window, len(words))) if words else []:
             wanted.setdefault(run, set()).add(item_id)
     sizes = set(map(len, wanted))
     for doc_id, text in texts.items():
-        hits = [(i, run) for size in sizes for i, run in enumerate(windows_of(words(text), size)) if run in wanted]
+        words = folded_words(text)
+        hits = [(i, run) for size in sizes for i, run in enumerate(windows_of(words, size)) if run in wanted]
         if places := {i + shift for i, run in hits for shift in range(len(run))}:
             item_ids = {str(item_id) for _, run in hits for item_id in wanted[run] if item_id is not None}
             found.append((doc_id, runs_of(places), len(places), sorted(item_ids)))

@@ -23,7 +23,8 @@ def test_hits_equal_a_search_for_every_window(spark, frame, settings, monkeypatc
         words = draw.choice(items[:14])[1].split()
         start = draw.choice([0, 0, draw.randrange(len(words))])
         quoted = draw.choice([" ", ",\n", "_"]).join(words[start : start + draw.choice([9, 10, 11, 25])])
-        texts[doc_id] = f"{prose(1000 + doc_id, doc_id % 7)} {quoted.replace('a', 'A')} {prose(2000 + doc_id, doc_id % 3)}"
+        before, after = prose(1000 + doc_id, doc_id % 7), prose(2000 + doc_id, doc_id % 3)
+        texts[doc_id] = f"{before} {quoted.replace('a', 'A')} {after}"
     found = decontamination.find_contamination(messy_table(spark, texts), frame(BENCHMARK, *items))
     assert_rows(found, contamination(texts, items, 10))
 

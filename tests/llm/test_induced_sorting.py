@@ -21,7 +21,8 @@ def fibonacci_word(length: int) -> bytes:
 
 def hard_texts() -> list[bytes]:
     rng = random.Random(1)
-    fixed = [b"", b"a", b"ba", b"mississippi", b"a" * 70, b"ab" * 60, b"\x00\xff" * 9 + b"\xff" * 9, fibonacci_word(400)]
+    fixed = [b"", b"a", b"ba", b"mississippi", b"a" * 70, b"ab" * 60, fibonacci_word(400)]
+    fixed += [b"\x00\xff" * 9 + b"\xff" * 9]
     slopes = [bytes(range(256)), bytes(reversed(range(256))), b"aaaabbbbccccbbbbaaaa" * 8]
     drawn = [bytes(rng.choices(letters, k=rng.randint(2, 200))) for letters in (b"ab", b"aaab", b"abcdefgh") * 6]
     return fixed + slopes + drawn + [text * 3 for text in drawn[:6]]

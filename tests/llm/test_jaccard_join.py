@@ -29,7 +29,8 @@ def families() -> dict[int, str | None]:
     texts = [edited(prose(size, size), draw.randrange(4), draw) for size in (8, 20, 45, 90, 130, 400) for _ in range(8)]
     texts += [edited(prose(0, 70), draw.randint(1, 3), draw) for _ in range(70)]
     texts += [" ".join(prose(1, 140).split()[start : start + 60]) for start in range(0, 80, 2)]
-    texts += ["a", "A", "a b", "a  B\n", "É", "é", "a a a a a a a", "a a a a a", texts[0], prose(2, 30_000), prose(2, 28_000)]
+    texts += ["a", "A", "a b", "a  B\n", "É", "é", "a a a a a a a", "a a a a a"]
+    texts += [texts[0], prose(2, 30_000), prose(2, 28_000)]
     draw.shuffle(texts)
     return dict(enumerate(texts)) | ODD_TEXTS
 
@@ -46,7 +47,8 @@ def test_groups_equal_those_of_all_pairs(spark, many_tasks, size, percent, chunk
 def test_linked_texts_share_more_keys_than_either_can_spare(percent):
     draw = random.Random(percent)
     texts = [" ".join(f"w{i}" for i in range(size) if draw.random() < 0.97) for size in [*range(1, 130), 1, 2, 2, 60]]
-    keys = pd.DataFrame(Similarity(1, percent).block_keys(pa.record_batch({"doc_id": range(len(texts)), "text": texts})))
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    keys = pd.DataFrame(Similarity(1, percent).block_keys(batch))
     keys = keys[keys.groupby(["doc_id", "band"]).key.rank() > keys.spare].groupby("doc_id").key.agg(set)
     sets = [set(text.split()) for text in texts]
     for a, b in combinations(keys.index, 2):

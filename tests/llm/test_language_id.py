@@ -26,10 +26,12 @@ def training(spark):
 
 def test_unseen_texts_are_recognised_from_their_whole_length(spark, training):
     texts = {doc_id: speech(LANGUAGES[doc_id % 10], 1000 + doc_id, 8).upper() for doc_id in range(50)}
-    texts |= {60: speech("l1", 1, 20_000) + " " + speech("l2", 2, 50_000), 61: None, 62: "", 63: "12 ?! \u0301", 64: "zzz"}
+    texts |= {60: speech("l1", 1, 20_000) + " " + speech("l2", 2, 50_000)}
+    texts |= {61: None, 62: "", 63: "12 ?! ́", 64: "zzz"}
     found = identify_languages(messy_table(spark, texts), fit_language_filters(training, "source"))
     expected = [(doc_id, LANGUAGES[doc_id % 10], True) for doc_id in range(50)] + [(60, "l2", True), (64, "l0", False)]
-    assert_rows(found.selectExpr("doc_id", "lang_pred", "score BETWEEN 0.5 AND 1"), expected + [(it, "und", False) for it in (61, 62, 63)])
+    expected += [(doc_id, "und", False) for doc_id in (61, 62, 63)]
+    assert_rows(found.selectExpr("doc_id", "lang_pred", "score BETWEEN 0.5 AND 1"), expected)
 
 
 def test_false_positives_of_crowded_filters_are_taken_out_of_the_score(spark, training):

@@ -16,7 +16,8 @@ def measures(text: str | None) -> tuple:
 
 def test_measures_equal_a_plain_count(spark):
     half_repeated = f"{prose(5, 15)} {prose(6, 30)} {prose(5, 15)}"
-    texts = dict(enumerate(["a b", "a b", "a a a a", "x\n \n \nx\nx\r", "<b>#é\x0bà\x1cz", half_repeated, prose(1, 49)]))
+    short = ["a b", "a b", "a a a a", "x\n \n \nx\nx\r", "<b>#é\x0bà\x1cz"]
+    texts = dict(enumerate([*short, half_repeated, prose(1, 49)]))
     texts |= ODD_TEXTS | {20: prose(2, 50), 21: prose(3, 120_000), 22: half_repeated.replace(" ", "", 16)}
     verdicts = judge_quality(messy_table(spark, texts))
     assert_rows(verdicts.select(verdicts.columns[:7]), [(doc_id, *measures(text)) for doc_id, text in texts.items()])
@@ -24,14 +25,16 @@ def test_measures_equal_a_plain_count(spark):
 
 def test_boilerplate_goes_per_host_and_depleted_documents_with_it(spark, many_tasks):
     notice, body = prose(100, 60), {doc_id: prose(doc_id, 80) for doc_id in range(40)}
-    texts = {doc_id: f"Updated  {doc_id} May\n\n{body[doc_id]}" for doc_id in range(4)} | {4: f" updated 7 MAY\r\n{body[4]}"}
+    texts = {doc_id: f"Updated  {doc_id} May\n\n{body[doc_id]}" for doc_id in range(4)}
+    texts |= {4: f" updated 7 MAY\r\n{body[4]}"}
     texts |= {doc_id: f"{notice}\n{prose(doc_id, 5)}" for doc_id in range(5, 10)}
     texts |= dict.fromkeys(range(10, 18), body[10]) | {18: f"twice\n{body[18]}" + "\ntwice" * 6, 19: None}
-    texts |= {20: f"Updated 1 May\n{body[20]}", 21: notice} | {doc_id: f"{body[doc_id]}\nmenu" for doc_id in range(30, 33)}
+    texts |= {20: f"Updated 1 May\n{body[20]}", 21: notice}
+    texts |= {doc_id: f"{body[doc_id]}\nmenu" for doc_id in range(30, 33)}
     sources = dict.fromkeys(range(20), "big") | dict.fromkeys([20, 21], "other")
     docs = messy_table(spark, texts, sources)
     cleaned = apply_quality_rules(docs, limits=LineLimits(max_documents=4, max_share=0.5))
-    expected = {doc_id: "\n" + body[doc_id] for doc_id in range(4)} | {doc_id: body[doc_id] for doc_id in (4, 30, 31, 32)}
+    expected = {doc_id: "\n" * (doc_id < 4) + body[doc_id] for doc_id in [*range(5), 30, 31, 32]}
     expected |= {doc_id: texts[doc_id] for doc_id in [*range(10, 19), 20, 21]}
     assert cleaned.dtypes == docs.dtypes
     assert_rows(cleaned.select("doc_id", "text", "kept"), [(*pair, "theirs") for pair in expected.items()])

@@ -36,7 +36,8 @@ def test_planning_takes_few_steps_for_any_number_of_pieces():
 
 def test_sequences_hold_every_token_once_without_gaps(spark, many_tasks):
     exact = {50: "a" + " a" * 62, 51: "a" + " a" * 63, 52: "a" + " a" * 126}
-    texts = {doc_id: prose(doc_id % 30, doc_id % 30) for doc_id in range(1, 50)} | exact | ODD_TEXTS | {60: prose(0, 9000)}
+    texts = {doc_id: prose(doc_id % 30, doc_id % 30) for doc_id in range(1, 50)}
+    texts |= exact | ODD_TEXTS | {60: prose(0, 9000)}
     packed = pack_pieces(cut_pieces(messy_table(spark, texts), 64), 64)
     pieces = packed.toPandas().sort_values(["doc_id", "piece"])
     assert set(pieces.doc_id) == set(texts)

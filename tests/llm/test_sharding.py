@@ -24,13 +24,15 @@ def test_every_shard_and_every_half_of_one_matches_the_mixture(spark, many_tasks
 
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     docs = messy_table(spark, dict.fromkeys(SOURCES, "same"), SOURCES)
-    assert rows(assign_shards(docs.repartition(5), 4)) == rows(assign_shards(docs, 4)) != rows(assign_shards(docs, 4, seed=1))
+    placed = rows(assign_shards(docs, 4))
+    assert rows(assign_shards(docs.repartition(5), 4)) == placed != rows(assign_shards(docs, 4, seed=1))
 
 
 def test_shard_files_hold_whole_rows_in_slot_order(spark, out, many_tasks):
     texts = {doc_id: "long " * 50_000 * (doc_id == 3) + str(doc_id) for doc_id in range(30)} | ODD_TEXTS
     write_shards(messy_table(spark, texts), out.folder("s"), 3)
-    shards = [pd.concat(pq.read_table(file).to_pandas() for file in sorted(folder.glob("part-*"))) for folder in Path(out.folder("s")).glob("shard=*")]
+    files = [sorted(folder.glob("part-*")) for folder in Path(out.folder("s")).glob("shard=*")]
+    shards = [pd.concat(pq.read_table(file).to_pandas() for file in own) for own in files]
     assert [list(shard.slot) for shard in shards] == [list(range(12))] * 3
     assert {row.doc_id: row.text for shard in shards for row in shard.itertuples()} == texts
 

@@ -12,10 +12,12 @@ def overlapping_texts() -> dict[int, str | None]:
     texts = {}
     for doc_id in range(1, 60):
         cuts = [draw.randrange(len(pool)) for _ in range(3)]
-        texts[doc_id] = prose(doc_id, 3).join(pool[cut : cut + draw.choice([30, 47, 48, 49, 50, 51, 90])] for cut in cuts)
+        quotes = [pool[cut : cut + draw.choice([30, 47, 48, 49, 50, 51, 90])] for cut in cuts]
+        texts[doc_id] = prose(doc_id, 3).join(quotes)
     inner, long = prose(70, 20), prose(71, 9000)
-    texts |= {70: inner * 3, 71: long, 72: "x" + long[:30_000] + "y" + long[30_001:], 73: texts[1], 74: "short", 75: "short"}
-    return texts | {76: "a" * 49, 77: "a" * 50, 78: "a" * 300, 79: "é" * 25 + "ß", 80: "é" * 26, 81: "a" * 49} | ODD_TEXTS
+    texts |= {70: inner * 3, 71: long, 72: "x" + long[:30_000] + "y" + long[30_001:], 73: texts[1]}
+    texts |= {74: "short", 75: "short", 76: "a" * 49, 77: "a" * 50, 78: "a" * 300}
+    return texts | {79: "é" * 25 + "ß", 80: "é" * 26, 81: "a" * 49} | ODD_TEXTS
 
 
 @pytest.mark.parametrize(

@@ -28,13 +28,16 @@ def test_remembering_words_gives_the_tokenizers_own_ids(vocabulary, monkeypatch)
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
-@pytest.mark.parametrize("values", [[], [0], [0] * 600, [2**32 - 1, 0, 5], np.random.default_rng(2).zipf(1.3, 3000) % 2**32])
+@pytest.mark.parametrize(
+    "values", [[], [0], [0] * 600, [2**32 - 1, 0, 5], np.random.default_rng(2).zipf(1.3, 3000) % 2**32]
+)
 def test_codes_give_back_every_value_and_range(values):
     values = np.array(values, np.uint32)
     data = b"head" + encode(values)
     code = AddressableCode(lambda size, offset: data[offset : offset + size], 4)
     assert [code[place] for place in range(len(values))] == values.tolist() == code.read(0, len(values)).tolist()
-    assert code.read(len(values) // 3, len(values) // 2).tolist() == values[len(values) // 3 : len(values) // 2].tolist()
+    start, stop = len(values) // 3, len(values) // 2
+    assert code.read(start, stop).tolist() == values[start:stop].tolist()
 
 
 def test_one_value_costs_a_few_bytes_and_small_values_few_bits():

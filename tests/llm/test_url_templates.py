@@ -33,7 +33,8 @@ def test_the_longest_rule_decides_and_odd_urls_get_a_result(frame):
 def test_alike_branches_merge_and_only_pure_templates_are_rejected(frame, many_tasks):
     pages = [(f"a.org/{section}/{n}", False) for section in ("news", "blog") for n in range(40)]
     pages += [(f"a.org/promo/offer-{n}.html", n > 0) for n in range(30)] + [("a.org/promo/offer-777.html", None)]
-    pages += [(f"a.org/unseen/{n:016x}", None) for n in range(250, 254)] + [("a.org/about", True), ("a.org/help/", None)]
+    pages += [(f"a.org/unseen/{n:016x}", None) for n in range(250, 254)]
+    pages += [("a.org/about", True), ("a.org/help/", None)]
     pages += [(f"b.org/{section}/{n}", True) for section in "wxyz" for n in range(3)] + [("c.org/promo/1", True)]
     table = frame(PAGES, *[(page_id, f"http://{url}", bad) for page_id, (url, bad) in enumerate(pages)])
     judged = judge_urls(table, frame(RULES, ("allow", "B.org", "/w/"), (None, "org", None)))
