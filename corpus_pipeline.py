@@ -20,7 +20,7 @@ from millrace.sources.datasets import load_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines. Short, repetitive and depleted documents go, as do null and empty texts."""
+    """Strip each source's boilerplate lines. Short, repetitive and depleted texts go, as do null and empty ones."""
     return apply_quality_rules(docs)
 
 
@@ -40,7 +40,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place. `join_sequences` makes the sequences of them."""
+    """Each piece of a document with its token ids and its place, for `join_sequences`. A null text is one end token."""
     return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
