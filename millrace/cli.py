@@ -50,6 +50,7 @@ OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
+    bool | None: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},

@@ -8,6 +8,7 @@ from millrace.functions.times import clock_to_utc, midnight_offset, next_day_if_
 from millrace.jobs.flights.records import AIRPORT_SCHEMA, FLIGHT_SCHEMA
 from millrace.operators.joins import lookup
 from millrace.operators.reshape import to_attribute_rows, to_stage_events
+from millrace.plans.lineage import stored
 from millrace.plans.shaping import spread
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
@@ -48,11 +49,11 @@ def to_utc(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def correct_flight_files(
-    spark: SparkSession, flight_files: str, airport_files: str, output_folder: str, multiline: bool = False
+    spark: SparkSession, flight_files: str, airport_files: str, output_folder: str, multiline: bool | None = None
 ) -> DataFrame:
     """Read raw flight and airport CSV files, and write the flights with UTC times and all other fields as CSV."""
     flights = read_csv(spark, flight_files, FLIGHT_SCHEMA, multiline=multiline)
-    corrected = to_utc(flights, read_csv(spark, airport_files, AIRPORT_SCHEMA, multiline=True))
+    corrected = stored(to_utc(flights, read_csv(spark, airport_files, AIRPORT_SCHEMA, multiline=True)))
     export(corrected, output_folder, "csv")
     return corrected
 
@@ -73,9 +74,9 @@ def flight_attribute_records(
     out = out or Workspace.fresh(spark)
     attributes = {name.upper(): F.col(name) for name in ("carrier", "origin", "dest", "cancelled")}
     attributes |= {name.upper(): label_ranges(name, DELAY_EDGES, DELAY_NAMES) for name in ("dep_delay", "arr_delay")}
-    flights = to_utc(load_table(spark, data_dir, "flights").repartition(files), load_table(spark, data_dir, "airports"))
+    flights = to_utc(spread(load_table(spark, data_dir, "flights")), load_table(spark, data_dir, "airports"))
     flights = flights.withColumnsRenamed({"flight_id": "group_id", "dep_time": "start_time"})
     records = to_attribute_rows(flights, ["group_id", "start_time"], attributes, "data_name", "data_value")
-    records = records.select("group_id", "data_name", "data_value", "start_time")
-    export(records, out.folder("flight_attributes"), "json")
+    records = stored(records.select("group_id", "data_name", "data_value", "start_time"))
+    export(records, out.folder("flight_attributes"), "json", shards=files)
     return records

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,19 @@ def load_csv(
     schema: str | None = None,
     null_markers: Sequence[str] = (),
     infer_schema: bool = False,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Create or replace a table from quoted CSV files with headers, conformed to a DDL `schema` or an inferred one.
 
-    Turn `multiline` off for very large files without line breaks inside quotes, so that tasks can share them.
+    Records with the wrong number of fields go to `<table>_rejects`. Saying if the files are `multiline` saves a pass.
     """
     if infer_schema == (schema is not None):
         raise ValueError("Either declare a schema or ask for it to be inferred")
     target = infer_csv_schema(spark, input_files, null_markers) if infer_schema else schema
-    records = read_csv(spark, input_files, target, header=True, null_markers=null_markers, multiline=multiline)
+    rejects = partial(replace_table, table=f"{table}_rejects")
+    records = read_csv(
+        spark, input_files, target, header=True, null_markers=null_markers, multiline=multiline, rejects=rejects
+    )
     return replace_table(records, table)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.ranking import greatest_per_key
-from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
 from millrace.sources.mutations import upsert
 from millrace.workspace import Workspace
@@ -25,14 +24,18 @@ def current_ratings(log: DataFrame) -> DataFrame:
 
 
 def ratings_upsert(
-    spark: SparkSession, data_dir: str, out: Workspace | None = None, batch_starts: Sequence[date] = BATCH_STARTS
+    spark: SparkSession,
+    data_dir: str,
+    out: Workspace | None = None,
+    batch_starts: Sequence[date] = BATCH_STARTS,
+    buckets: int = 16,
 ) -> DataFrame:
     """Load the earliest ratings into a keyed table, upsert each later batch, and tell what happened to each key."""
     table = (out or Workspace.fresh(spark)).table("current_ratings")
     log, rated_at = load_table(spark, data_dir, "ratings"), F.col("rated_at")
     is_early = rated_at < batch_starts[0]
     between = [(rated_at >= start) & (rated_at < end) for start, end in pairwise(batch_starts)]
-    replace_table(greatest_per_key(log.where(is_early), RATING_KEY, RATING_VERSION), table)
+    upsert(log.where(is_early), table, RATING_KEY, RATING_VERSION, buckets, replace=True)
     for in_batch in (*between, rated_at >= batch_starts[-1]):
         store = upsert(log.where(in_batch), table, RATING_KEY, RATING_VERSION)
     first_load = log.where(is_early).select(*RATING_KEY, F.lit(True).alias("was_loaded")).distinct()

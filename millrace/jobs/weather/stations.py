@@ -1,5 +1,7 @@
 """Station-level tables and reports. Readings are in tenths of a degree Celsius or of a millimetre."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +47,14 @@ def weather_records(days: DataFrame) -> DataFrame:
 
 
 def export_weather_records(
-    spark: SparkSession, reading_files: str, output_folder: str, multiline: bool = False
+    spark: SparkSession, reading_files: str, output_folder: str, multiline: bool | None = None
 ) -> DataFrame:
-    """Read header-less CSV readings, and write each station's records as one JSON object."""
-    readings = read_csv(spark, reading_files, READING_SCHEMA, multiline=multiline)
+    """Read header-less CSV readings, and write each station's records as one JSON object.
+
+    Readings with the wrong number of fields are set aside in the folder `<output_folder>_rejects`.
+    """
+    rejects = partial(export, folder=f"{output_folder.rstrip('/')}_rejects", file_format="text")
+    readings = read_csv(spark, reading_files, READING_SCHEMA, multiline=multiline, rejects=rejects)
     records = checkpoint(weather_records(station_days(readings)))
     export(records, output_folder, "json", ignoreNullFields=False)
     return records

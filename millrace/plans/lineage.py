@@ -8,7 +8,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import fallback_settings
+from millrace.session import TYPED_TIMESTAMPS, fallback_settings
 from millrace.sources.storage import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,6 +18,7 @@ ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartition
 WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **TYPED_TIMESTAMPS,
 }
 
 Store = Callable[[DataFrame], DataFrame]

@@ -18,6 +18,10 @@ from millrace.sources.storage import Storage
 # Quotes are doubled inside quoted fields, and white space belongs to its field.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 FORMAT_OPTIONS = {"csv": CSV_DIALECT | EXACT_TIME_FORMATS | {"header": True}, "json": EXACT_TIME_FORMATS}
+MALFORMED = "_malformed"
+
+# A line whose last field opens a quote and does not close it.
+OPEN_QUOTE = r'\A\uFEFF?(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
@@ -39,24 +43,30 @@ def read_csv(
     *,
     header: bool = False,
     null_markers: Sequence[str] = (),
-    multiline: bool = False,
+    multiline: bool | None = None,
+    rejects: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """Read quoted CSV into `schema`, matching fields by position and converting them with `conform`.
 
-    Records with the wrong number of fields are dropped, and so are records that repeat the column names, wherever
-    they stand. `header` also skips each file's first record, whatever it says. `multiline` allows line breaks inside
-    quotes, at the price that a file cannot be split among tasks.
+    Records with the wrong number of fields are left out, and handed to `rejects` as a table of their text, `record`.
+    Records that repeat the column names are dropped wherever they stand, and `header` also skips each file's first
+    record, whatever it says. `multiline` allows line breaks inside quotes, at the price that a file cannot be split
+    among tasks. If it is not given, a first pass finds out whether any line leaves a quote open.
     """
     use_utc(spark)
     schema = as_struct_type(schema)
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    if multiline is None:
+        multiline = not spark.read.text(path).where(F.col("value").rlike(OPEN_QUOTE)).isEmpty()
+    as_text = StructType([StructField(name, StringType()) for name in (*schema.names, MALFORMED)])
     # With a null marker other than the empty text, `""` is read as empty text and only an unquoted gap as null.
     fields = spark.read.options(**CSV_DIALECT).csv(
-        path, as_text, header=header, multiLine=multiline, mode="DROPMALFORMED", nullValue="\0"
+        path, as_text, header=header, multiLine=multiline, columnNameOfCorruptRecord=MALFORMED, nullValue="\0"
     )
     # The header test reads every field, so column pruning cannot switch off the parser's field count.
-    is_header = all_of(F.lower(fields[name]).eqNullSafe(name.lower()) for name in schema.names)
-    return conform(fields.where(~is_header), schema, null_markers)
+    records = fields.where(~all_of(F.lower(fields[name]).eqNullSafe(name.lower()) for name in schema.names))
+    if rejects:
+        rejects(records.where(F.isnotnull(MALFORMED)).select(F.col(MALFORMED).alias("record")))
+    return conform(records.where(F.isnull(MALFORMED)).drop(MALFORMED), schema, null_markers)
 
 
 def infer_csv_schema(spark: SparkSession, path: str, null_markers: Sequence[str] = ()) -> StructType:

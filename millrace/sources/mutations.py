@@ -1,21 +1,29 @@
 """Deletes and upserts on Parquet tables.
 
-Parquet files cannot be edited, so a change writes the new rows of a table or partition to a new folder and then points
-the catalog at it. Readers see the old rows or the new ones, and a run that stops midway can simply be repeated.
-Superseded folders stay for running readers; expiring them is up to the storage's retention rules. Only the catalog
-knows the current folder, so it has to be a persistent one, and a table may have only one writer at a time.
+Parquet files cannot be edited, so a change writes the new rows of the partitions it touches to a new folder in one job,
+and then points the catalog at them. Readers see a partition's old rows or its new ones, and a run that stops midway can
+simply be repeated. Superseded folders stay for running readers; expiring them is up to the storage's retention rules.
+A table may have only one writer at a time.
+
+A *keyed table*, which `upsert` makes, is partitioned by a hash of its key. It also records its current folders beside
+the data, so a session with an empty catalog picks it up where it was left.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import all_of, sql_literal
+from millrace.functions.columns import sql_literal
 from millrace.operators.joins import lookup
 from millrace.operators.ranking import greatest_per_key
-from millrace.sources.catalog import append_table, default_location, partition_columns, require_table
+from millrace.plans.lineage import cached
+from millrace.sources.catalog import create_table, default_location, partition_columns, require_table
+from millrace.sources.storage import hadoop_path
+
+BUCKET = "key_bucket"
 
 
 def delete_where(spark: SparkSession, table: str, condition: Column | str) -> DataFrame:
@@ -26,35 +34,100 @@ def delete_where(spark: SparkSession, table: str, condition: Column | str) -> Da
     require_table(spark, table)
     rows, columns = spark.table(table), partition_columns(spark, table)
     doomed = (F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
-    for partition in rows.where(doomed).select([F.col(name).cast("string") for name in columns]).distinct().collect():
-        values = partition.asDict()
-        inside = all_of(F.col(name).eqNullSafe(value) for name, value in values.items())
-        _swap_in(spark.table(table).where(inside & ~doomed).drop(*columns), table, values)
+    if touched := _partitions_of(rows.where(doomed), columns):
+        moved = _rewrite(rows.where(_partition_name(columns).isin(*touched) & ~doomed), table, columns, touched)
+        if columns == [BUCKET]:
+            record = _last_record(spark, table)
+            _add_record(spark, table, record | {"folders": record["folders"] | moved})
+        _point_at(spark, table, moved)
     return spark.table(table)
 
 
-def upsert(rows: DataFrame, table: str, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Keep one row per key in an unpartitioned table, the one with the greatest `version`, and return the table.
+def upsert(
+    rows: DataFrame, table: str, keys: Sequence[str], version: Sequence[str], buckets: int = 16, replace: bool = False
+) -> DataFrame:
+    """Keep one row per key in a keyed table, the one with the greatest `version`, and return the table's rows.
 
-    Because the version decides and not the arrival, batches may be repeated or come in any order. Stored rows whose
-    key is not among a small batch's are copied without being shuffled.
+    Because the version decides and not the arrival, batches may be repeated or come in any order. Only the buckets
+    that hold an incoming key are rewritten, and their other rows are not shuffled for a small batch. `buckets` counts
+    when the table is first made; with `replace`, the rows take the place of all that it held.
     """
     spark = rows.sparkSession
+    record = _last_record(spark, table) or {"number": 0, "buckets": buckets, "folders": {}}
     if not spark.catalog.tableExists(table):
-        return append_table(greatest_per_key(rows, keys, version), table, create=True)
-    if partition_columns(spark, table):
-        raise ValueError(f"Table {table} is partitioned; replace its partitions instead")
-    stored, incoming = spark.table(table), rows.select(*keys).distinct()
-    winners = greatest_per_key(lookup(stored, incoming, keys, how="left_semi").unionByName(rows), keys, version)
-    _swap_in(lookup(stored, incoming, keys, how="left_anti").unionByName(winners), table, {})
-    return spark.table(table)
+        create_table(spark, table, rows.schema.toNullable().toDDL(), f"{BUCKET} int")
+    if partition_columns(spark, table) != [BUCKET]:
+        raise ValueError(f"Table {table} is not a keyed table")
+    everything = {f"{BUCKET} = '{bucket}'": None for bucket in range(record["buckets"])} | record["folders"]
+    listed = (f"PARTITION ({spec})" + (f" LOCATION {sql_literal(at)}" if at else "") for spec, at in everything.items())
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(listed)}")
+
+    stored = spark.table(table)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(record["buckets"])).cast("int")
+    with cached(rows.to(stored.drop(BUCKET).schema).withColumn(BUCKET, bucket)) as incoming:
+        touched = _partitions_of(spark.range(record["buckets"]).toDF(BUCKET) if replace else incoming, [BUCKET])
+        stored = stored.where(_partition_name([BUCKET]).isin([] if replace else list(touched)))
+        named = incoming.select(*keys).distinct()
+        winners = greatest_per_key(lookup(stored, named, keys, how="left_semi").unionByName(incoming), keys, version)
+        merged = lookup(stored, named, keys, how="left_anti").unionByName(winners.hint("rebalance", BUCKET))
+        moved = _rewrite(merged, table, [BUCKET], touched)
+    _add_record(spark, table, record | {"folders": record["folders"] | moved})
+    _point_at(spark, table, moved)
+    return spark.table(table).drop(BUCKET)
+
+
+def _partition_name(columns: Sequence[str]) -> Column:
+    """A name for a row's partition that is safe in a path. Filters on it prune partitions."""
+    return F.md5(F.to_json(F.array(*[F.col(name).cast("string") for name in columns], F.lit(""))))
+
+
+def _partitions_of(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """The name and the SQL spec of each partition that has some of `rows`; no more than the catalog lists anyway."""
+    values = rows.select([F.col(name).cast("string") for name in columns]).distinct()
+    return {
+        name: ", ".join(f"{column} = {'NULL' if it is None else sql_literal(it)}" for column, it in zip(columns, own))
+        for name, *own in values.select(_partition_name(columns), *columns).collect()
+    }
 
 
-def _swap_in(rows: DataFrame, table: str, partition: dict[str, str | None]) -> None:
+def _rewrite(rows: DataFrame, table: str, columns: Sequence[str], partitions: dict[str, str]) -> dict[str, str]:
+    """Write the new rows of `partitions`, and return each one's new folder by its spec."""
     spark = rows.sparkSession
-    folder = f"{default_location(spark, table)}.versions/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    values = [f"{name} = {'NULL' if value is None else sql_literal(value)}" for name, value in partition.items()]
-    target = f"{table} PARTITION ({', '.join(values)})" if values else table
-    spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_literal(folder)}")
+    root = f"{_versions(spark, table)}/{uuid.uuid4().hex}"
+    if not columns:
+        rows.write.parquet(root)
+        return {"": root}
+    rows.withColumn("_part", _partition_name(columns)).drop(*columns).write.partitionBy("_part").parquet(root)
+    folders = {spec: f"{root}/_part={name}" for name, spec in partitions.items()}
+    for filesystem, path in (hadoop_path(spark, folder) for folder in folders.values()):
+        filesystem.mkdirs(path)
+    return folders
+
+
+def _point_at(spark: SparkSession, table: str, folders: dict[str, str]) -> None:
+    for spec, folder in folders.items():
+        target = f"{table} PARTITION ({spec})" if spec else table
+        spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_literal(folder)}")
     spark.catalog.refreshTable(table)
+
+
+def _versions(spark: SparkSession, table: str) -> str:
+    return f"{default_location(spark, table)}.versions"
+
+
+def _last_record(spark: SparkSession, table: str) -> dict | None:
+    filesystem, pattern = hadoop_path(spark, f"{_versions(spark, table)}/record-*.json")
+    names = [status.getPath().toString() for status in filesystem.globStatus(pattern) or []]
+    return json.loads(spark.read.text(max(names)).first().value) if names else None
+
+
+def _add_record(spark: SparkSession, table: str, record: dict) -> None:
+    """Commit a keyed table's next state. The record gets its name only once it is complete."""
+    record = record | {"number": record["number"] + 1}
+    filesystem, unfinished = hadoop_path(spark, f"{_versions(spark, table)}/unfinished-{uuid.uuid4().hex}")
+    stream = filesystem.create(unfinished)
+    stream.write(json.dumps(record).encode())
+    stream.close()
+    _, finished = hadoop_path(spark, f"{_versions(spark, table)}/record-{record['number']:012d}.json")
+    if not filesystem.rename(unfinished, finished):
+        raise OSError(f"Could not record the new state of {table}")

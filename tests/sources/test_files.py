@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from millrace.sources import files
+from millrace.sources.storage import Storage
 from tests.support import assert_rows, utc
 
 AWKWARD_SCHEMA = "id int, note string, at timestamp"
@@ -39,6 +40,27 @@ def test_csv_drops_headers_and_wrong_field_counts_even_when_columns_are_pruned(s
     assert records.count() == 2
 
 
+def test_csv_hands_over_its_rejects_and_is_split_unless_a_quote_spans_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "200"})
+    rejected, path = [], tmp_path / "a.csv"
+    path.write_text('1,"a, ""b"""\n2,5" nail\n' * 40 + "3\n4,c,extra\n")
+    records = files.read_csv(spark, str(path), "id int, name string", rejects=rejected.append)
+    assert records.count() == 80 and records.rdd.getNumPartitions() > 1
+    assert_rows(rejected[0], [("3",), ("4,c,extra",)])
+    path.write_text('1,a\n2,"two ""\nlines"\n')
+    assert_rows(files.read_csv(spark, str(path), "id int, name string"), [(1, "a"), (2, 'two "\nlines')])
+
+
+def test_tasks_accept_sparks_addresses_and_settings(spark, settings):
+    # The keys are made up for the test.
+    given = {"access.key": "made-up", "secret.key": "made-up", "bucket.pictures.endpoint.region": "eu-north-1"}
+    settings({f"fs.s3a.{name}": value for name, value in given.items()})
+    storage = Storage.of(spark)
+    filesystem, path = storage.locate("s3a://pictures/a b.png")
+    assert (filesystem.type_name, filesystem.region, path) == ("s3", "eu-north-1", "pictures/a b.png")
+    assert {storage.locate(address)[1] for address in ("/data/x", "file:/data/x", "file:///data/x")} == {"/data/x"}
+
+
 def test_inferred_types_ignore_markers(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x,day,at,word,none\n1,1,2020-01-02,2020-01-02 03:04:05,a,\n?,2.5,,,1,\n")
     inferred = files.infer_csv_schema(spark, str(tmp_path), ["?"])

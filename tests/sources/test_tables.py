@@ -1,3 +1,6 @@
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -63,6 +66,20 @@ def test_delete_rewrites_only_the_partitions_it_touches(spark, frame, out):
     remaining = mutations.delete_where(spark, out.table("t"), "v = 1")
     assert_rows(remaining, [(2, 1), (3, 3), (4, None)])
     assert [path for path in remaining.inputFiles() if ".versions" not in path] == untouched
+    assert len(list(Path(out.folder("tables/t.versions")).iterdir())) == 1
+
+
+def test_an_upsert_leaves_other_buckets_in_place_and_resumes_with_an_empty_catalog(spark, frame, out):
+    def upsert(batch, here):
+        return mutations.upsert(batch, here.table("t"), ["k"], ["version"], buckets=4)
+
+    before = set(upsert(spark.range(40).selectExpr("id AS k", "1 AS version"), out).inputFiles())
+    after = set(upsert(frame("k int, version int", (7, 2)), out).inputFiles())
+    assert len(before) == 4 and len(before & after) == 3
+    mutations.delete_where(spark, out.table("t"), "k > 8")
+    # Another database over the same folder stands in for a new session's empty catalog.
+    resumed = upsert(frame("k bigint, version int", (8, 3)), replace(out, database=f"{out.database}_later"))
+    assert_rows(resumed, [*[(k, 1) for k in range(7)], (7, 2), (8, 3)])
 
 
 def test_upserts_commute_and_a_failed_one_changes_nothing(spark, frame, out):
