@@ -1,22 +1,28 @@
-"""Matrix factorisation by alternating least squares, for ids of any type."""
+"""Matrix factorisation by alternating least squares, for ids of any type and of any popularity.
+
+Each side's entries are dealt once into blocks, and stay there. A half step sends every vector of the other side only
+to the blocks that need it, where each id's normal equations are summed and solved. A hot id's entries are cut into
+shares in different blocks, and the shares' sums are added before solving, so cutting changes nothing but rounding.
+"""
 
 import math
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.nested import dot
-from millrace.ml.least_squares import alternate
 from millrace.ml.training import SEED
 from millrace.operators.joins import lookup
-from millrace.plans.lineage import checkpoint
-
-ID_BUCKETS = 4096
+from millrace.plans.lineage import cached, checkpoint, stored
 
 # Entries per block: fewer do not repay a task's overhead, more would crowd its memory.
-LEAST_BLOCK_ENTRIES, MOST_BLOCK_ENTRIES = 25_000, 5_000_000
+LEAST_BLOCK_ENTRIES, MOST_BLOCK_ENTRIES = 20_000, 1_000_000
+SOLVED_AT_ONCE = 4096
+STEPS_PER_CUT = 8
 
 
 class Factors(NamedTuple):
@@ -43,42 +49,110 @@ def factorize(
     iterations: int,
     penalty: float,
     implicit: bool = False,
-    most_entries: int = MOST_BLOCK_ENTRIES,
+    most_entries: int = MOST_BLOCK_ENTRIES // 10,
 ) -> Factors:
-    """Factorise a sparse matrix with one entry per `row` and `column` id.
+    """Factorise a sparse matrix with one entry per `row` and `column` id. An id's penalty grows with its entries.
 
     With `implicit`, values are degrees of confidence in a preference and absent entries count as weak refusals.
-    `entries` is read several times, so pass a stored or checkpointed table. MLlib does the work unless some id has
-    more than `most_entries`.
+    `entries` is read several times, so pass a stored or checkpointed table. Ids are cut into shares of about
+    `most_entries` at most.
     """
-    row_ids, column_ids = _integer_ids(entries, row, "user"), _integer_ids(entries, column, "item")
-    sizes = row_ids.select("entries").union(column_ids.select("entries"))
-    size, hottest = sizes.selectExpr("coalesce(sum(entries) DIV 2, 0)", "max(entries)").first()
+    size, cores = entries.count(), entries.sparkSession.sparkContext.defaultParallelism
     if size == 0:
         no_vector = F.lit(None).cast("array<double>").alias("vector")
         return Factors(entries.select(row, no_vector), entries.select(column, no_vector))
-    if hottest > most_entries:
-        triples = entries.select(row, column, value)
-        return Factors(*alternate(triples, rank, iterations, penalty, implicit, most_entries))
-
-    row_ids, column_ids = row_ids.drop("entries"), column_ids.drop("entries")
-    coded = lookup(lookup(entries, row_ids, [row]), column_ids, [column]).select("user", "item", value)
-    cores = entries.sparkSession.sparkContext.defaultParallelism
     blocks = max(min(cores, math.ceil(size / LEAST_BLOCK_ENTRIES)), math.ceil(size / MOST_BLOCK_ENTRIES))
-    learner = ALS(rank=rank, maxIter=iterations, regParam=penalty, implicitPrefs=implicit, ratingCol=value, seed=SEED)
-    model = learner.setNumBlocks(blocks).setCheckpointInterval(5).fit(coded)
-
-    def named(factors: DataFrame, ids: DataFrame) -> DataFrame:
-        original, integer = ids.columns
-        vectors = factors.selectExpr(f"id AS {integer}", "CAST(features AS array<double>) AS vector")
-        return checkpoint(vectors.join(ids, integer).select(original, "vector"))
-
-    return Factors(named(model.userFactors, row_ids), named(model.itemFactors, column_ids))
-
-
-def _integer_ids(entries: DataFrame, key: str, name: str) -> DataFrame:
-    """Each key's `entries` and a distinct 32-bit id. Hash buckets number their own keys, and then interleave."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS))
-    position = F.row_number().over(Window.partitionBy(bucket).orderBy(key)) - 1
-    sized = entries.groupBy(key).agg(F.count("*").alias("entries"))
-    return checkpoint(sized.withColumn(name, (position * ID_BUCKETS + bucket).cast("int")))
+    with cached(_dealt(entries.select(row, column, value).toDF("a", "b", "value"), blocks, most_entries)) as dealt:
+        any_cut = not dealt.where("a_shares > 1 OR b_shares > 1").isEmpty()
+        sides = [checkpoint(_shares(dealt, own, other, blocks)) for own, other in ("ab", "ba")]
+
+    start = f"transform(sequence(1, {rank}), i -> pmod(xxhash64(id, i, {SEED}), 1000) / 1000 / sqrt({rank})) AS vector"
+    found = [sides[0].where("share = 0").selectExpr("id", "needed_by", start), None]
+    for step in range(1, 2 * iterations + 1):
+        fixed = found[1 - step % 2]
+        solver = _Solver(rank, penalty, _gram_matrix(fixed, rank) if implicit else None)
+        solved = _half_step(sides[step % 2], fixed, solver, blocks, any_cut)
+        is_read_twice = implicit or step >= 2 * iterations - 1
+        found[step % 2] = stored(solved) if is_read_twice or step % STEPS_PER_CUT == 0 else solved
+    return Factors(*[side.select("id", "vector").toDF(name, "vector") for side, name in zip(found, (row, column))])
+
+
+def _dealt(entries: DataFrame, blocks: int, most_entries: int) -> DataFrame:
+    """Add, for the ids `a` and `b` of each entry, their number of shares, and the entry's share and its block."""
+    dealt = entries
+    for own, other in ("ab", "ba"):
+        shares = entries.groupBy(own).agg(F.ceil(F.count("*") / most_entries).alias(f"{own}_shares"))
+        dealt = lookup(dealt, shares.where(f"{own}_shares > 1"), [own], {f"{own}_shares": 1}).selectExpr(
+            "*",
+            f"pmod(xxhash64({other}), {own}_shares) AS {own}_share",
+            f"pmod(hash({own}) + {own}_share, {blocks}) AS {own}_block",
+        )
+    return dealt
+
+
+def _shares(dealt: DataFrame, own: str, other: str, blocks: int) -> DataFrame:
+    """One row per share of an `id`, in its `block`, with its `entries` and the other side's blocks that need the id."""
+    routes = dealt.groupBy(F.col(own).alias("id")).agg(F.collect_set(f"{other}_block").alias("needed_by"))
+    place = [F.col(f"{own}_{name}").alias(name) for name in ("share", "shares", "block")]
+    entries = F.expr(f"sort_array(collect_list(struct({other} AS other, double(value) AS value))) AS entries")
+    shares = dealt.groupBy(F.col(own).alias("id"), *place).agg(entries)
+    return shares.join(routes.withColumn("share", F.lit(0)), ["id", "share"], "left").repartition(blocks, "block")
+
+
+class _Solver(NamedTuple):
+    """Per id, the sum of [weight * v v^T | target * v] over its entries' vectors v, and the vector that solves it."""
+
+    rank: int
+    penalty: float
+    background: np.ndarray | None
+
+    def solve_block(self, shares: pa.Table, fixed: pa.Table) -> pa.Table:
+        """The `vector` of each whole id. A share of a cut id gives its flattened sums in that place."""
+        known, solved = fixed["vector"].combine_chunks().flatten().to_numpy().reshape(-1, self.rank), []
+        entries = shares["entries"].combine_chunks()
+        others, values = entries.flatten().flatten()
+        places, values = pc.index_in(others, fixed["other"]).to_numpy(), values.to_numpy()
+        weights, targets = (np.ones(len(values)), values) if self.background is None else (values, 1 + values)
+        ends, whole = np.append(0, entries.value_lengths().to_numpy().cumsum()), shares["shares"].to_numpy() == 1
+        for first in range(0, len(whole), SOLVED_AT_ONCE):
+            borders, is_whole = ends[first : first + SOLVED_AT_ONCE + 1], whole[first : first + SOLVED_AT_ONCE]
+            span, cuts = slice(borders[0], borders[-1]), (borders - borders[0]).tolist()
+            vectors = known[places[span]]
+            terms = np.column_stack([vectors * weights[span, None], targets[span]])
+            sums = np.array([vectors[start:stop].T.dot(terms[start:stop]) for start, stop in zip(cuts, cuts[1:])])
+            sums[:, range(self.rank), range(self.rank)] += self.penalty * np.diff(borders)[:, None]
+            answers = iter(self._solutions(sums[is_whole]))
+            solved += [next(answers) if done else own.flatten() for own, done in zip(sums, is_whole)]
+        routes = shares["needed_by"].cast(pa.list_(pa.int64()))
+        return pa.table({"id": shares["id"], "needed_by": routes, "vector": pa.array(solved, pa.list_(pa.float64()))})
+
+    def solve_cut(self, rows: pa.Table) -> pa.Table:
+        """Pass on the solved ids, and solve the others from the sums of all their shares."""
+        is_solved = pc.equal(pc.list_value_length(rows["vector"]), self.rank)
+        parts, tables = rows.filter(pc.invert(is_solved)), [rows.filter(is_solved)]
+        for cut_id in parts["id"].unique():
+            own = parts.filter(pc.equal(parts["id"], cut_id))
+            sums = np.sum(own["vector"].to_numpy(), axis=0).reshape(1, self.rank, self.rank + 1)
+            vector = pa.array(list(self._solutions(sums)), rows["vector"].type)
+            tables.append(own.drop_null().set_column(2, rows.field("vector"), vector))
+        return pa.concat_tables(tables)
+
+    def _solutions(self, sums: np.ndarray) -> np.ndarray:
+        systems = sums[..., : self.rank] + (0 if self.background is None else self.background)
+        return np.linalg.solve(systems, sums[..., self.rank :])[..., 0]
+
+
+def _half_step(shares: DataFrame, fixed: DataFrame, solver: _Solver, blocks: int, any_cut: bool) -> DataFrame:
+    schema = shares.selectExpr("id", "needed_by", "CAST(NULL AS array<double>) AS vector").schema.toNullable()
+    sent = fixed.selectExpr("id AS other", "vector", "explode(needed_by) AS block").repartition(blocks, "block")
+    together = shares.groupBy("block").cogroup(sent.groupBy("block"))
+    solved = together.applyInArrow(lambda own, received: solver.solve_block(own, received), schema)
+    if any_cut:
+        return solved.groupBy(F.pmod(F.hash("id"), F.lit(blocks))).applyInArrow(lambda it: solver.solve_cut(it), schema)
+    return solved
+
+
+def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    per_axis = vectors.select("vector", F.posexplode("vector")).groupBy("pos")
+    sums = per_axis.agg(*[F.expr(f"sum(col * vector[{axis}])") for axis in range(rank)]).collect()
+    return np.array([row[1:] for row in sorted(sums)])

@@ -1,28 +1,38 @@
 """Exact search for each query vector's greatest dot products among many item vectors.
 
-Items are cut into blocks of bounded size, longest vectors first. A task multiplies one block with a bounded share of
-the queries and emits only each query's best. No dot product exceeds the product of the two lengths, so a query stops
-as soon as the remaining items are too short to beat what it has. Pairs are never written out or shuffled.
+Items are cut into blocks of bounded size: first the longest vectors, then the others by direction and length. A task
+multiplies one block with a bounded share of the queries and emits only each query's best. A block lies inside a cone,
+which bounds its products with any query, and a query is sent only to the blocks that could beat what it already has.
+Pairs are never written out or shuffled.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StructField, StructType
 
 from millrace.functions.nested import dot
-from millrace.operators.joins import lookup
+from millrace.operators.custom import map_values
+from millrace.operators.joins import lookup, with_totals
 from millrace.operators.ordered import number_rows
 from millrace.operators.ranking import top_k_per_group
-from millrace.plans.lineage import checkpoint
+from millrace.plans.lineage import checkpoint, stored
+from millrace.sources.datasets import literal_table
 
 QUERIES_PER_TILE = 10_000
 MOST_TASKS = 100_000
 
-# Each pass searches this many times as far into the blocks as the one before.
-GROWTH = 4
+# Each pass searches this many times as far into the blocks as the one before, but no more than so many blocks.
+GROWTH, MOST_BLOCKS_PER_PASS = 4, 65_536
 
-# Room for rounding when a length bound is compared with a computed score.
-BOUND_SLACK = 1 + 1e-9
+# Directions are learned from a sample of this many items. They decide only how much is skipped, never the result.
+MOST_DIRECTIONS, DIRECTION_SAMPLE = 64, 16_384
+
+# The most that a query can score in a `cone`, with room for rounding in the angles and in the scores.
+BOUND = "length * cone.longest * (greatest(cos(greatest(angles[cone.direction] - cone.spread, 0)), 0) + 1e-6)"
 
 
 def top_matches(
@@ -36,71 +46,94 @@ def top_matches(
     query, item = queries.columns[0], items.columns[0]
     queries, items = _with_length(queries), _with_length(items)
     size = items.count()
-    if size > block_size:
-        numbered = number_rows(items, [F.desc("length"), item], "block", first=0)
-        items = checkpoint(numbered.withColumn("block", F.expr(f"int(block DIV {block_size})")))
-    else:
-        items = items.withColumn("block", F.lit(0))
-
-    def search(searching: DataFrame, first: int, end: int, found: DataFrame | None = None) -> DataFrame:
-        blocks = items.where(F.col("block").between(first, end - 1))
-        last = min(end - 1, max(size - 1, 0) // block_size)
-        candidates = _best_per_block(searching, blocks, range(first, last + 1), excluded, k)
+
+    def search(requests: DataFrame, blocks: DataFrame, found: DataFrame | None = None) -> DataFrame:
+        candidates = _best_per_block(requests.select(query, "vector", "block"), blocks, excluded, k)
         candidates = candidates if found is None else candidates.unionByName(found.drop("rank"))
         return top_k_per_group(candidates, [query], [F.desc("score"), item], k)
 
-    best, searched = search(queries, 0, 1), 1
-    while searched * block_size < size:
-        best = checkpoint(best)
-        longest = items.where(F.col("block") == searched).agg(F.max("length")).first()[0]
-        settled = best.where(F.col("rank") == k).join(queries, query)
-        settled = settled.where(F.col("score") > F.col("length") * longest * BOUND_SLACK).select(query)
-        queries = checkpoint(queries.join(settled, query, "left_anti"))
-        if queries.isEmpty():
-            break
-        best, searched = search(queries, searched, searched * GROWTH, best), searched * GROWTH
+    leading = items if size <= block_size else checkpoint(items.orderBy(F.desc("length"), item).limit(block_size))
+    best = search(queries.withColumn("block", F.lit(0)), leading.withColumn("block", F.lit(0)))
+    if size <= block_size:
+        return best
+
+    others = items.join(leading, item, "left_anti")
+    angles = _angles_to_directions(others, min(size // block_size // 2 + 1, MOST_DIRECTIONS))
+    others, cones = _in_cones(others.withColumn("angles", angles), block_size)
+    queries, first, blocks = stored(queries.withColumn("angles", angles)), 1, cones.count()
+    while first <= blocks:
+        end = min(first * GROWTH, first + MOST_BLOCKS_PER_PASS)
+        in_pass, best = F.col("block").between(first, end - 1), stored(best)
+        to_beat = lookup(queries, best.where(F.col("rank") == k).select(query, "score"), [query])
+        promising = F.explode(F.expr(f"filter(cones, cone -> score IS NULL OR {BOUND} >= score).block"))
+        requests = with_totals(to_beat, cones.where(in_pass).selectExpr("collect_list(struct(*)) AS cones"))
+        best, first = search(requests.withColumn("block", promising), others.where(in_pass), best), end
     return best
 
 
+def _angles_to_directions(items: DataFrame, count: int, steps: int = 10) -> Column:
+    """A vector's angles to `count` typical directions of `items`, by spherical k-means. Maps get one, of zero."""
+    if isinstance(items.schema["vector"].dataType, MapType):
+        return F.array(F.lit(0.0))
+
+    def unit(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
+
+    sample = items.orderBy(F.xxhash64(items.columns[0])).select("vector").take(DIRECTION_SAMPLE)
+    sample = unit(np.array([row.vector for row in sample]))
+    directions = sample[:count]
+    for _ in range(steps):
+        directions = unit(np.eye(len(directions))[:, (sample @ directions.T).argmax(axis=1)] @ sample)
+
+    def measure(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(np.arccos((unit(np.stack(vectors.to_numpy())) @ directions.T).clip(-1, 1))))
+
+    return map_values(measure, "array<double>", "vector")
+
+
+def _in_cones(items: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The items with a `block`, and per block, longest first from 1, its `direction`, `spread` and `longest` length."""
+    item, cone = items.columns[0], ["direction", "part"]
+    nearest = ["array_min(angles) AS angle", "int(array_position(angles, array_min(angles))) - 1 AS direction"]
+    aimed = stored(items.selectExpr("* EXCEPT (angles)", *nearest))
+    parts = number_rows(aimed, [F.desc("length"), item], "part", ["direction"], first=0)
+    parts = stored(parts.withColumn("part", F.expr(f"part div {block_size}")))
+    cones = parts.groupBy(*cone).agg(F.max("angle").alias("spread"), F.max("length").alias("longest"))
+    cones = stored(number_rows(cones, [F.desc("longest"), *cone], "block"))
+    return stored(parts.join(cones, cone).select(item, "vector", "block")), cones
+
+
 def _with_length(vectors: DataFrame) -> DataFrame:
     weights = F.map_values("vector") if isinstance(vectors.schema["vector"].dataType, MapType) else F.col("vector")
     return vectors.withColumn("length", F.sqrt(dot(weights, weights)))
 
 
-def _best_per_block(
-    queries: DataFrame, items: DataFrame, blocks: range, excluded: DataFrame | None, k: int
-) -> DataFrame:
-    """The `k` best items of each of `blocks` for each query."""
-    query, item = queries.columns[0], items.columns[0]
-    shards = queries.count() // QUERIES_PER_TILE + 1
-    requests = queries.selectExpr(
-        query,
-        "vector",
-        f"int(pmod(xxhash64({query}), {shards})) AS shard",
-        f"explode(sequence({blocks[0]}, {blocks[-1]})) AS block",
-    )
+def _best_per_block(requests: DataFrame, items: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
+    """The `k` best items of the `block` that each request names."""
+    query, item = requests.columns[0], items.columns[0]
+    tiles, layout = 0, []
+    for block, asked in requests.groupBy("block").count().collect():
+        layout.append((block, tiles, asked // QUERIES_PER_TILE + 1))
+        tiles += layout[-1][-1]
+    layout = F.broadcast(literal_table(items.sparkSession, layout, "block bigint, first_tile int, shards int"))
     if excluded is not None:
         barred = lookup(excluded.select(query, item), items.select(item, "block"), [item], how="inner")
         # A list never outgrows its block, however many items a query excludes.
         lists = barred.groupBy(query, "block").agg(F.collect_set(item).alias("barred"))
         requests = lookup(requests, lists, [query, "block"])
-    offers = items.selectExpr(item, "vector AS item_vector", "block", f"explode(sequence(0, {shards - 1})) AS shard")
-    # A tile costs far more than its bytes suggest, so each gets a task of its own instead of being coalesced.
-    tiles = min(shards * len(blocks), MOST_TASKS)
-    left, right = (
-        side.withColumn("tile", F.expr(f"block * {shards} + shard")).repartitionById(tiles, "tile").groupBy("tile")
-        for side in (requests, offers)
+    requests = requests.join(layout, "block").withColumn("tile", F.expr(f"first_tile + pmod(hash({query}), shards)"))
+    offers = items.join(layout, "block").selectExpr(
+        item, "vector AS item_vector", "explode(sequence(first_tile, first_tile + shards - 1)) AS tile"
     )
-    schema = StructType([queries.schema[query], items.schema[item], StructField("score", DoubleType())])
+    # A tile costs far more than its bytes suggest, so each gets a task of its own instead of being coalesced.
+    tasks = min(max(tiles, 1), MOST_TASKS)
+    left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (requests, offers))
+    schema = StructType([requests.schema[query], items.schema[item], StructField("score", DoubleType())])
     return left.cogroup(right).applyInArrow(_tile_search(query, item, k), schema.toNullable())
 
 
 def _tile_search(query: str, item: str, k: int, rows_at_once: int = 1024):
     def search(requests, offers):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         def entries(column):
             """The row number and the value of every entry of a list or map column."""
             lists = column.combine_chunks()

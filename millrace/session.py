@@ -1,7 +1,9 @@
 """Spark session settings that the jobs are written for."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +31,17 @@ def build_session(
 ) -> SparkSession:
     """Start a session with `SETTINGS`. Without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    share_library(spark)
+    return spark
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let the Python tasks of a single-machine session import this library from where this process found it."""
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    searched = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.startswith("local") and root not in searched:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*searched, root]))
 
 
 def use_utc(spark: SparkSession) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.session import use_utc
+from millrace.session import share_library, use_utc
 
 
 def table_pattern(data_dir: str, name: str) -> str:
@@ -16,8 +16,9 @@ def table_pattern(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table."""
+    """Read an input table, in any session."""
     use_utc(spark)
+    share_library(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

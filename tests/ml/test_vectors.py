@@ -37,6 +37,23 @@ def test_top_matches_are_exact_however_the_items_are_cut(frame, monkeypatch, blo
     assert_rows(found, best_of(scores, 3))
 
 
+def test_queries_are_sent_only_to_blocks_in_their_direction(frame, monkeypatch):
+    turns, asked, search = np.linspace(0, 2 * np.pi, 240, endpoint=False), [], matching._best_per_block
+    monkeypatch.setattr(matching, "_best_per_block", lambda *given: asked.append(given[0].count()) or search(*given))
+    circle = np.column_stack([np.cos(turns), np.sin(turns)])[np.random.default_rng(7).permutation(240)].tolist()
+    queries, items = (frame(f"{name} int, vector array<double>", *enumerate(circle)) for name in "qi")
+    assert_rows(matching.top_matches(queries, items, 1, block_size=24), [(i, i, 1.0, 1) for i in range(240)])
+    assert sum(asked) < 0.5 * 240 * 10
+
+
+def test_the_model_is_the_same_however_a_hot_id_is_cut(frame):
+    draw = random.Random(9)
+    given = [(u, item, float(draw.randint(1, 5))) for u in range(40) for item in (0, *draw.sample(range(1, 12), 3))]
+    entries, choices = frame("u int, i int, v double", *given), {"rank": 3, "iterations": 3, "penalty": 0.1}
+    whole, cut = (factorize(entries, "u", "i", "v", most_entries=most, **choices) for most in (1000, 7))
+    assert_rows(matching.top_matches(*cut, 5), matching.top_matches(*whole, 5))
+
+
 def test_factorisation_accepts_any_ids_and_fits_a_low_rank_matrix(frame):
     products = [(f"u{u}", 2**40 + i, 1.0 * u * i) for u in (1, 2, 3) for i in (1, 2)]
     entries = frame("u string, i bigint, v double", *products)
