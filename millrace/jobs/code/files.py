@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import record
 from millrace.functions.text import count_lines
 from millrace.operators.ranking import top_k
+from millrace.plans.lineage import stored
 from millrace.plans.shaping import computed_once
 from millrace.sources.datasets import load_table
 from millrace.sources.files import export
@@ -32,7 +33,7 @@ def grep_lines(files: DataFrame, term: str, output_folder: str) -> DataFrame:
         lambda line, i: F.when(line.startswith(term), record(line_no=i + 1, line_text=line)),
     )
     lines = per_file(files, lines=F.array_compact(numbered)).select(*FILE_KEY, F.inline("lines"))
-    lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    lines = stored(lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", "")))
     export(lines.select("line_text"), output_folder, "text")
     return lines
 

@@ -13,9 +13,8 @@ from millrace.workspace import Workspace
 UNFINISHED_WORK = ".*?(?:TODO|FIXME)"
 
 
-def most_used_packages(sources: DataFrame, k: int) -> DataFrame:
-    """The `k` packages named by the most import lines. An import counts for each of its dotted prefixes."""
-    files = per_file(sources, imports=_after_keyword("import"))
+def most_used_packages(files: DataFrame, k: int) -> DataFrame:
+    """The `k` packages named most in the `imports` of files. An import counts for each of its dotted prefixes."""
     uses = _package_totals(files.select(F.explode("imports").alias("statement"), F.lit(1).alias("uses")), "uses")
     return top_k(uses, [F.desc("uses"), "package"], k, "use_rank")
 
@@ -23,7 +22,8 @@ def most_used_packages(sources: DataFrame, k: int) -> DataFrame:
 def popular_packages(spark: SparkSession, data_dir: str, out: Workspace | None = None, k: int = 5) -> DataFrame:
     """Write the most imported packages to a text file."""
     out = out or Workspace.fresh(spark)
-    popular = checkpoint(most_used_packages(java_files(spark, data_dir), k))
+    files = per_file(java_files(spark, data_dir), imports=_after_keyword("import"))
+    popular = checkpoint(most_used_packages(files, k))
     export(popular.select(F.concat_ws("\t", "use_rank", "package", "uses")), out.folder("popular_packages"), "text")
     return popular
 
@@ -34,8 +34,8 @@ def packages_needing_help(spark: SparkSession, data_dir: str, out: Workspace | N
     sources = java_files(spark, data_dir)
     own_package = F.try_element_at(_after_keyword("package"), F.lit(-1))
     notes = count_lines("file_content", UNFINISHED_WORK)
-    files = per_file(sources, statement=own_package, help_lines=notes).where("help_lines > 0")
-    needy = most_used_packages(sources, k).join(_package_totals(files, "help_lines"), "package")
+    files = checkpoint(per_file(sources, imports=_after_keyword("import"), statement=own_package, help_lines=notes))
+    needy = most_used_packages(files, k).join(_package_totals(files.where("help_lines > 0"), "help_lines"), "package")
     scores = checkpoint(
         needy.where("uses > 1 AND help_lines > 1").selectExpr(
             "package", "uses", "help_lines", "ln(uses) * ln(help_lines) AS score"

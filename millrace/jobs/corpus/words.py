@@ -20,7 +20,7 @@ def load_texts(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spread(load_table(spark, data_dir, table).where("text IS NOT NULL"))
 
 
-def learn_word_vectors(texts: DataFrame, size: int, reach: int, iterations: int = 2) -> DataFrame:
+def learn_word_vectors(texts: DataFrame, size: int, reach: int, iterations: int = 4) -> DataFrame:
     """The `occurrences` and an `embedding` of every `word`, so that words with like neighbours lie together.
 
     The vectors summarise the log counts of how often two words stand within `reach` of each other. Counts and vectors
@@ -43,11 +43,16 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_embeddings(
-    spark: SparkSession, data_dir: str, out: Workspace | None = None, size: int = 10, reach: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out: Workspace | None = None,
+    size: int = 10,
+    reach: int = 2,
+    iterations: int = 4,
 ) -> DataFrame:
     """Learn and export a small vector for every word of the documents."""
     folder = (out or Workspace.fresh(spark)).folder("word_embeddings")
-    export(learn_word_vectors(load_texts(spark, data_dir), size, reach), folder, "parquet")
+    export(learn_word_vectors(load_texts(spark, data_dir), size, reach, iterations), folder, "parquet")
     return spark.read.parquet(folder)
 
 

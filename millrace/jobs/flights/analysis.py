@@ -18,7 +18,7 @@ from millrace.operators.aggregates import (
     equal_frequency_counts,
     exact_quantiles,
 )
-from millrace.operators.custom import grouped_apply
+from millrace.operators.custom import Mergeable, combine, grouped_apply
 from millrace.operators.joins import with_totals
 from millrace.operators.ranking import least_per_key, top_k_per_group
 from millrace.plans.lineage import checkpoint
@@ -61,16 +61,20 @@ def delays_at_top_airports(
     out: Workspace | None = None,
     per_group: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
     per_group_schema: str | None = None,
+    aggregate: Mergeable | None = None,
 ) -> DataFrame:
     """Export, per day and carrier, the mean delays at its ten busiest airports.
 
-    With `per_group`, that function summarises each day's flights of a carrier instead, into `per_group_schema`.
+    With `per_group`, that function summarises each day's flights of a carrier instead, into `per_group_schema`. It
+    needs a whole group in one task. For larger groups pass a mergeable `aggregate`, whose result becomes `summary`.
     """
     out = out or Workspace.fresh(spark)
     flights = load_table(spark, data_dir, "flights")
     summary = top_airport_delays(flights)
     if per_group:
         summary = grouped_apply(flights, CARRIER_DAY, per_group, per_group_schema or summary.schema.toNullable())
+    elif aggregate:
+        summary = combine(flights, CARRIER_DAY, aggregate, "summary")
     summary = checkpoint(summary)
     export(summary, out.folder("top_airport_delays"), "csv")
     return summary

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.flights.records import CANCEL_BELOW, DECISIONS, TAKEOFF_INPUTS, labelled_flights
 from millrace.ml.explain import explain_by_baseline, response_curves
-from millrace.ml.metrics import by_slices, calibration_curve, decision_metrics
+from millrace.ml.metrics import by_slices, calibration_curve, classification_report, decision_metrics, r_squared
 from millrace.ml.scoring import LinearScorer, Scorer
 from millrace.plans.lineage import checkpoint
 from millrace.sources.datasets import load_table
 from millrace.sources.files import export
 from millrace.workspace import Workspace
 
-# The model, typical flight and sweeps that are used when the caller brings none.
+# The models, typical flight and sweeps that are used when the caller brings none.
 STANDARD_MODEL = LinearScorer(6.0, {"dep_delay": -0.19, "taxi_out": -0.2, "distance": 0.0006}, log_odds=True)
+STANDARD_DELAY_MODEL = LinearScorer(-20.0, {"dep_delay": 1.0, "taxi_out": 1.0})
 TYPICAL_FLIGHT = {"dep_delay": 13.3, "taxi_out": 16.0, "distance": 500.0}
 SWEEPS = {"dep_delay": range(-20, 60), "distance": range(10, 2000, 10)}
 
@@ -61,3 +62,16 @@ def ontime_roc_calibration(spark: SparkSession, data_dir: str, model: Scorer = S
     scored = model(labelled_flights(load_table(spark, data_dir, "flights")), "probability")
     curve = calibration_curve(scored, "ontime", "probability", mistake_means=["dep_delay"])
     return curve.withColumnsRenamed({"positives": "num_ontime", "negatives": "num_late"})
+
+
+def ontime_model_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    model: Scorer = STANDARD_MODEL,
+    delay_model: Scorer = STANDARD_DELAY_MODEL,
+    threshold: float = CANCEL_BELOW,
+) -> DataFrame:
+    """The confusion matrix, precision, recall, F1, accuracy and log loss of `model`, and the R² of `delay_model`."""
+    scored = delay_model(model(labelled_flights(load_table(spark, data_dir, "flights")), "chance"), "predicted_delay")
+    delay_r2 = r_squared("arr_delay", "predicted_delay")
+    return classification_report(scored, "ontime", "chance", threshold, ["late", "ontime"], delay_r2=delay_r2)

@@ -20,10 +20,12 @@ from millrace.jobs.flights.records import (
     is_train_day,
     labelled_flights,
 )
-from millrace.ml.metrics import decision_metrics
+from millrace.ml.metrics import decision_metrics, roc_area
 from millrace.ml.scoring import pipeline_scorer
 from millrace.ml.training import (
+    CATEGORY_PRIOR,
     SEED,
+    fit_categorical_logistic,
     fit_linear,
     fit_logistic,
     fit_network,
@@ -34,8 +36,8 @@ from millrace.ml.training import (
     side_by_side,
     training_history,
 )
-from millrace.operators.joins import lookup
-from millrace.plans.lineage import checkpoint
+from millrace.operators.joins import lookup, with_totals
+from millrace.plans.lineage import checkpoint, stored
 from millrace.plans.shaping import spread
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
@@ -45,6 +47,7 @@ from millrace.workspace import Workspace
 # The hours at which the part of the day changes, and the parts before, between and after them.
 DAY_PART_EDGES, DAY_PARTS = [6, 10, 17, 21], ["night", "morning", "midday", "evening", "night"]
 DAY_PART_INDICATORS = one_hot("day_part", ["night", "morning", "midday", "evening"])
+AIRPORTS = ["origin", "dest"]
 
 
 def day_part() -> Column:
@@ -53,8 +56,8 @@ def day_part() -> Column:
 
 
 def split_by_day(flights: DataFrame, *columns: ColumnOrName) -> tuple[DataFrame, DataFrame]:
-    """The given columns of a scan of flights, computed once, as the training days and the other days."""
-    examples = checkpoint(spread(flights).select(*columns, is_train_day().alias("is_train")))
+    """The given columns of a scan of flights, as the training days and the other days."""
+    examples = spread(flights).select(*columns, is_train_day().alias("is_train"))
     return examples.where("is_train").drop("is_train"), examples.where("NOT is_train").drop("is_train")
 
 
@@ -109,25 +112,52 @@ def ontime_logistic_model(spark: SparkSession, data_dir: str, out: Workspace | N
     return scored.select("flight_id", "day_part", "ontime", "probability", cancel)
 
 
-def ontime_neural_model(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
+def ontime_airport_model(
+    spark: SparkSession, data_dir: str, out: Workspace | None = None, penalty: float = 10.0
+) -> DataFrame:
+    """Train and save a logistic model with a weight per airport, and measure on the held-out days what those add."""
+    out = out or Workspace.fresh(spark)
+    flights = labelled_flights(load_table(spark, data_dir, "flights"))
+    train, held_out = split_by_day(flights, "flight_id", "ontime", *TAKEOFF_INPUTS, *AIRPORTS)
+    fits = {
+        "with_airports": partial(fit_categorical_logistic, train, "ontime", TAKEOFF_INPUTS, AIRPORTS, penalty),
+        "without_airports": partial(fit_logistic, train, "ontime", TAKEOFF_INPUTS),
+    }
+    models = dict(zip(fits, side_by_side(train, lambda fit: fit(), fits.values())))
+    save_model(models["with_airports"], out.folder("models/ontime_airports"))
+    scored = stored(reduce(lambda rows, name: pipeline_scorer(models[name])(rows, name), models, held_out))
+
+    def report(name: str) -> DataFrame:
+        decisions = scored.agg(F.lit(name).alias("model"), *decision_metrics("ontime", name, CANCEL_BELOW, DECISIONS))
+        return with_totals(decisions, roc_area(scored, "ontime", name))
+
+    replace_table(reduce(DataFrame.union, map(report, models)), out.table("ontime_airport_metrics"))
+    probability = F.col("with_airports").alias("probability")
+    return scored.select("flight_id", "ontime", probability, (probability < CANCEL_BELOW).alias("cancel"))
+
+
+def ontime_neural_model(
+    spark: SparkSession, data_dir: str, out: Workspace | None = None, iterations: int = 30
+) -> DataFrame:
     """Train and save a network for on-time arrival from take-off inputs and airports, and score the held-out days."""
     out = out or Workspace.fresh(spark)
-    airports = ["origin", "dest"]
     flights = labelled_flights(load_table(spark, data_dir, "flights"))
-    train, held_out = split_by_day(flights, "flight_id", "ontime", *TAKEOFF_INPUTS, *airports)
-    model = fit_network(train, "ontime", TAKEOFF_INPUTS, airports, hidden=[64, 8])
+    train, held_out = split_by_day(flights, "flight_id", "ontime", *TAKEOFF_INPUTS, *AIRPORTS)
+    model = fit_network(train, "ontime", TAKEOFF_INPUTS, AIRPORTS, hidden=[64, 8], iterations=iterations)
     save_model(model, out.folder("models/ontime_network"))
     scored = pipeline_scorer(model)(held_out, "probability")
     return scored.select("flight_id", "ontime", "probability")
 
 
-def arrival_delay_linear_model(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
+def arrival_delay_linear_model(
+    spark: SparkSession, data_dir: str, out: Workspace | None = None, penalty: float = CATEGORY_PRIOR
+) -> DataFrame:
     """Train and save a linear model of arrival delay, publish its weights as tables, and score the held-out days."""
     out = out or Workspace.fresh(spark)
     categories = ["carrier", "origin", "dest"]
     flights = load_table(spark, data_dir, "flights").dropna(subset=[*TAKEOFF_INPUTS, "arr_delay"])
     train, held_out = split_by_day(flights, "flight_id", "arr_delay", *TAKEOFF_INPUTS, *categories)
-    model = fit_linear(train, "arr_delay", TAKEOFF_INPUTS, categories)
+    model = fit_linear(train, "arr_delay", TAKEOFF_INPUTS, categories, penalty)
     save_model(model, out.folder("models/arrival_delay"))
     weights = linear_weights(spark, model)
     replace_table(weights.numeric, out.table("delay_numeric_weights"))
@@ -136,13 +166,13 @@ def arrival_delay_linear_model(spark: SparkSession, data_dir: str, out: Workspac
     return scored.select("flight_id", "arr_delay", "predicted_delay")
 
 
-def ontime_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def ontime_tree_models(spark: SparkSession, data_dir: str, trees: int = 20, boosting_steps: int = 20) -> DataFrame:
     """Compare a decision tree, a random forest and boosted trees as predictors of on-time arrival on held-out days."""
     train, held_out = split_by_day(labelled_flights(load_table(spark, data_dir, "flights")), "ontime", *TAKEOFF_INPUTS)
     learners = {
         "decision_tree": DecisionTreeClassifier(labelCol="ontime", seed=SEED),
-        "random_forest": RandomForestClassifier(labelCol="ontime", numTrees=20, seed=SEED),
-        "boosted_trees": GBTClassifier(labelCol="ontime", maxIter=6, maxDepth=3, stepSize=0.5, seed=SEED),
+        "random_forest": RandomForestClassifier(labelCol="ontime", numTrees=trees, seed=SEED),
+        "boosted_trees": GBTClassifier(labelCol="ontime", maxIter=boosting_steps, maxDepth=3, stepSize=0.5, seed=SEED),
     }
     models = side_by_side(train, partial(fit_on_expressions, train, TAKEOFF_INPUTS), learners.values())
     return _compare(dict(zip(learners, models)), held_out)

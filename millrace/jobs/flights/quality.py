@@ -1,9 +1,9 @@
 """Checks of the columns that the flight models depend on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.jobs.flights.records import TAKEOFF_INPUTS, is_train_day
-from millrace.operators.aggregates import cogroup
 from millrace.operators.profiling import InferredSchema, infer_schema, profile_columns, validate_against
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
@@ -34,13 +34,11 @@ def flight_schema_anomalies(spark: SparkSession, data_dir: str, out: Workspace |
     return validate_against(flights.where(~is_train_day()), stored, LEAST_DOMAIN_SHARE)
 
 
-def airport_coverage(spark: SparkSession, data_dir: str, shown: int = 10) -> DataFrame:
-    """Per airport code, the version ids that the airport list has and those that flights use; either may be none.
-
-    All ids are counted, and the least `shown` of each side are spelled out.
-    """
-    listed = load_table(spark, data_dir, "airports")
+def airport_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airport code and version, with how often it is listed and used. A zero marks an unlisted or unused one."""
+    listed = load_table(spark, data_dir, "airports").selectExpr("airport", "airport_seq_id", "true AS is_listing")
     used = load_table(spark, data_dir, "flights").selectExpr(
-        "stack(2, origin, origin_airport_seq_id, dest, dest_airport_seq_id) AS (airport, airport_seq_id)"
+        "stack(2, origin, origin_airport_seq_id, false, dest, dest_airport_seq_id, false)"
     )
-    return cogroup(["airport"], "airport_seq_id", shown, listed_ids=listed, used_ids=used)
+    versions = listed.union(used).groupBy("airport", "airport_seq_id")
+    return versions.agg(F.expr("count_if(is_listing) AS num_listings"), F.expr("count_if(NOT is_listing) AS num_uses"))

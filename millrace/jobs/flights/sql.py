@@ -275,10 +275,16 @@ SELECT dep_delay, num_flights, decile::INT AS decile, delays[greatest((decile *
 FROM sorted"""
 
 AIRPORT_COVERAGE_SQL = """
-WITH listed AS (SELECT airport, list(airport_seq_id ORDER BY airport_seq_id) AS ids FROM airports GROUP BY airport),
-visits (airport, id) AS (
-    SELECT origin, origin_airport_seq_id FROM flights UNION SELECT dest, dest_airport_seq_id FROM flights),
-used AS (SELECT airport, list(id ORDER BY id) AS ids FROM visits GROUP BY airport)
-SELECT airport, coalesce(len(listed.ids), 0) AS num_listed_ids, coalesce(len(used.ids), 0) AS num_used_ids,
-       coalesce(listed.ids[1:10], []) AS listed_ids, coalesce(used.ids[1:10], []) AS used_ids
-FROM listed FULL JOIN used USING (airport)"""
+WITH visits (airport, airport_seq_id) AS (
+    SELECT origin, origin_airport_seq_id FROM flights UNION ALL SELECT dest, dest_airport_seq_id FROM flights),
+used AS (SELECT *, count(*) AS n FROM visits GROUP BY ALL)
+SELECT airport, airport_seq_id, (airports.airport IS NOT NULL)::BIGINT AS num_listings, coalesce(n, 0) AS num_uses
+FROM airports FULL JOIN used USING (airport, airport_seq_id)"""
+
+CARRIER_DELAY_COVARIANCES_SQL = f"""
+WITH measures AS (
+    UNPIVOT (SELECT * FROM flights WHERE {HAS_INPUTS} AND arr_delay IS NOT NULL)
+    ON arr_delay, dep_delay, distance, taxi_out)
+SELECT a.carrier, a.name AS column_a, b.name AS column_b, count(*) AS num_flights, avg(a.value) AS mean_a,
+       avg(b.value) AS mean_b, covar_samp(a.value, b.value) AS covariance
+FROM measures a JOIN measures b ON a.flight_id = b.flight_id AND a.name <= b.name GROUP BY ALL"""

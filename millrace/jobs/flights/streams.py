@@ -66,7 +66,12 @@ def report_late_share(
 
 
 def publish_airport_delays(
-    flights: DataFrame, airports: DataFrame, table: str, board: str, options: StreamOptions, interval_seconds: int = 3600
+    flights: DataFrame,
+    airports: DataFrame,
+    table: str,
+    board: str,
+    options: StreamOptions,
+    interval_seconds: int = 3600,
 ) -> StreamingQuery:
     """Write revisions of each airport's movements and mean delays over windows that slide by half their length.
 

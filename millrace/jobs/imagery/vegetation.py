@@ -52,4 +52,4 @@ def monthly_vegetation_index(
     ndvi = vegetation_index(F.col("red"), F.get("nir", "col_no")).alias("ndvi")
     index = pixels.select("scene_id", "row_no", "col_no", "scene_month", "site", ndvi)
     export(index, out.folder("vegetation_index"), "parquet", by=["scene_month"])
-    return index
+    return spark.read.schema(index.schema).parquet(out.folder("vegetation_index")).select(index.columns)

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from millrace.operators.graph import least_labels
 from millrace.operators.joins import lookup
 from millrace.operators.ranking import top_k
-from millrace.plans.lineage import cached
+from millrace.plans.lineage import cached, stored
+from millrace.plans.shaping import before_expansion
 from millrace.sources.datasets import literal_table, load_table
 
 EDGE = ["block_millis", "input_key", "output_key", "satoshis"]
+TILE_SIDE = 256
 
 
 @dataclass(frozen=True)
@@ -49,11 +51,6 @@ class PaymentGraph:
         """One row per transaction and paying address, the `node`."""
         return self.transactions.select("transaction_id", "block_millis", F.explode("payers").alias("node"))
 
-    @property
-    def payments(self) -> DataFrame:
-        """One row per transaction and distinct output."""
-        return self.transactions.select("transaction_id", F.inline("payments"))
-
     def starts(self, addresses: Sequence[str] | None, label: int) -> DataFrame:
         """The given addresses as labelled nodes; without any, the payer of the largest payment."""
         if addresses is None:
@@ -70,9 +67,15 @@ class PaymentGraph:
         return paid.select(F.explode("payments.output_key").alias("node"), "label")
 
     def edges(self, spends: DataFrame) -> DataFrame:
-        """The distinct edges of labelled `spends`."""
-        paired = spends.withColumnRenamed("node", "input_key").join(self.payments, "transaction_id")
-        return paired.select(*EDGE, "label").distinct()
+        """The distinct edges of labelled `spends`. A wide transaction is cut into tiles, which many tasks spell out."""
+        reached = spends.groupBy("transaction_id").agg(F.expr("sort_array(collect_list((node, label))) AS reached"))
+        tiles = self.transactions.join(reached.hint("shuffle_hash"), "transaction_id")
+        for side in ("reached", "payments"):
+            slices = f"transform(sequence(1, size({side}), {TILE_SIDE}), first -> slice({side}, first, {TILE_SIDE}))"
+            tiles = tiles.withColumn(side, F.explode(F.expr(slices)))
+        tiles = before_expansion(stored(tiles.select("block_millis", "reached", "payments")))
+        paired = tiles.select("*", F.inline("reached")).select("*", F.inline("payments"))
+        return paired.withColumnRenamed("node", "input_key").select(*EDGE, "label").distinct()
 
 
 def trace_coin_flows(
@@ -86,7 +89,7 @@ def trace_coin_flows(
 
     with cached(graph.transactions, keep_partitioning=True):
         distances = least_labels(graph.starts(addresses, 0), one_hop_on, depth - 1).where(F.col("label") < depth)
-    edges = graph.edges(lookup(graph.spends, distances, ["node"], how="inner"))
+        edges = graph.edges(lookup(graph.spends, distances, ["node"], how="inner"))
     return edges.selectExpr(*EDGE, "int(label + 1) AS hop")
 
 
@@ -109,7 +112,7 @@ def temporal_coin_flows(
     start_millis = round(start.replace(tzinfo=start.tzinfo or UTC).timestamp() * 1000)
     with cached(graph.transactions, keep_partitioning=True):
         arrivals = least_labels(graph.starts(addresses, start_millis), pay_on)
-    followed = graph.edges(lookup(graph.spends, arrivals, ["node"], how="inner").where("block_millis >= label"))
+        followed = graph.edges(lookup(graph.spends, arrivals, ["node"], how="inner").where("block_millis >= label"))
     return followed.groupBy("input_key", "output_key").agg(
         F.count("*").alias("num_edges"),
         F.sum("satoshis").alias("total_satoshis"),

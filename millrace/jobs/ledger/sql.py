@@ -41,3 +41,16 @@ largest AS (
     FROM paid WHERE s IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY block_id ORDER BY s DESC, transaction_id, place) = 1)
 SELECT * FROM blocks LEFT JOIN largest USING (block_id)"""
+
+ADDRESS_STATEMENTS_SQL = """
+WITH ledger AS (SELECT DISTINCT * FROM coin_transactions),
+spends AS (
+    SELECT entry.input_pubkey_base58 AS address, list(transaction_id ORDER BY block_millis, transaction_id) AS ids
+    FROM (SELECT *, unnest(inputs) AS entry FROM ledger) GROUP BY address),
+receipts AS (
+    SELECT entry.output_pubkey_base58 AS address, list(transaction_id ORDER BY block_millis, transaction_id) AS ids,
+           list(entry.output_satoshis ORDER BY block_millis, transaction_id, place) AS amounts
+    FROM (SELECT *, unnest(outputs) AS entry, generate_subscripts(outputs, 1) AS place FROM ledger) GROUP BY address)
+SELECT address, coalesce(spends.ids, []) AS spent_in, coalesce(receipts.ids, []) AS received_in,
+       coalesce(amounts, []) AS received_satoshis
+FROM spends FULL JOIN receipts USING (address) WHERE address IS NOT NULL"""

@@ -1,5 +1,9 @@
 """Movie recommendations from other users' ratings, and from genres."""
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +17,43 @@ from millrace.operators.joins import lookup, with_totals
 from millrace.plans.lineage import checkpoint
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
+from millrace.sources.files import export
 from millrace.workspace import Workspace
 
 
+class RatingModel(NamedTuple):
+    """A saved factorisation: the vectors of `users` and `movies`, and as `fit` one row with its `fit_rmse`."""
+
+    users: DataFrame
+    movies: DataFrame
+    fit: DataFrame
+
+    @classmethod
+    def learn(cls, ratings: DataFrame, out: Workspace, rank: int = 20, iterations: int = 20) -> RatingModel:
+        """Factorise `current_ratings`, and save the model in place of the workspace's earlier one."""
+        factors = factorize(ratings, "user_id", "movie_id", "rating", rank=rank, iterations=iterations, penalty=0.1)
+        fit = factors.predict(ratings, "prediction").agg(rmse("rating", "prediction").alias("fit_rmse"))
+        for name, table in cls(*factors, fit)._asdict().items():
+            export(table, out.folder(f"models/ratings/{name}"), "parquet")
+        return cls.load(out)
+
+    @classmethod
+    def load(cls, out: Workspace) -> RatingModel:
+        """The model that was last learned in a workspace."""
+        return cls(*(out.spark.read.parquet(out.folder(f"models/ratings/{name}")) for name in cls._fields))
+
+    def recommendations(self, ratings: DataFrame, k: int) -> DataFrame:
+        """Each user's `k` best-predicted movies among those without one of their `ratings`."""
+        best = top_matches(self.users, self.movies, k, excluded=ratings)
+        return with_totals(best.selectExpr("user_id", "rank AS rec_rank", "movie_id", "score AS prediction"), self.fit)
+
+    def audiences(self, k: int) -> DataFrame:
+        """Each movie's `k` best-predicted users, whether or not they have rated it."""
+        best = top_matches(self.movies, self.users, k)
+        named = best.selectExpr("movie_id", "rank AS audience_rank", "user_id", "score AS prediction")
+        return with_totals(named, self.fit)
+
+
 def movie_genres(log: DataFrame) -> DataFrame:
     """Every movie of the rating log, with all the genres ever listed for it as the sorted array `features`."""
     listings = log.select("movie_id", "genres").distinct()
@@ -35,13 +73,34 @@ def rating_recommendations(spark: SparkSession, data_dir: str, out: Workspace |
     """Factorise the ratings, and store each user's best unrated movies and each movie's best-predicted users."""
     out = out or Workspace.fresh(spark)
     ratings = checkpoint(current_ratings(load_table(spark, data_dir, "ratings")))
-    factors = factorize(ratings, "user_id", "movie_id", "rating", rank=20, iterations=20, penalty=0.1)
-    audiences = top_matches(factors.columns, factors.rows, k)
-    replace_table(audiences.withColumnRenamed("score", "prediction"), out.table("movie_audiences"))
-    best = top_matches(factors.rows, factors.columns, k, excluded=ratings)
-    fit = factors.predict(ratings, "prediction").agg(rmse("rating", "prediction").alias("fit_rmse"))
-    recommendations = best.selectExpr("user_id", "rank AS rec_rank", "movie_id", "score AS prediction")
-    return replace_table(with_totals(recommendations, fit), out.table("movie_recommendations"))
+    model = RatingModel.learn(ratings, out)
+    replace_table(model.audiences(k), out.table("movie_audiences"))
+    return replace_table(model.recommendations(ratings, k), out.table("movie_recommendations"))
+
+
+def movie_audiences(spark: SparkSession, data_dir: str, out: Workspace | None = None, k: int = 5) -> DataFrame:
+    """Factorise the ratings, and store for each movie the users who are predicted to rate it highest."""
+    out = out or Workspace.fresh(spark)
+    model = RatingModel.learn(checkpoint(current_ratings(load_table(spark, data_dir, "ratings"))), out)
+    return replace_table(model.audiences(k), out.table("movie_audiences"))
+
+
+def genre_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    out: Workspace | None = None,
+    genre: str = "Comedy",
+    k: int = 5,
+    refit: bool = True,
+) -> DataFrame:
+    """Each user's best unrated movies of one genre. Without `refit`, the model saved in the workspace serves them."""
+    out = out or Workspace.fresh(spark)
+    log = load_table(spark, data_dir, "ratings")
+    ratings = checkpoint(current_ratings(log))
+    model = RatingModel.learn(ratings, out) if refit else RatingModel.load(out)
+    of_genre = movie_genres(log).where(F.array_contains("features", genre))
+    candidates = checkpoint(model.movies.join(of_genre, "movie_id", "left_semi"))
+    return model._replace(movies=candidates).recommendations(ratings, k)
 
 
 def content_recommendations(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:

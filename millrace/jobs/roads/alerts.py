@@ -20,7 +20,8 @@ from millrace.streaming.sources import stream_table
 from millrace.workspace import Workspace
 
 JUDGED_TOGETHER = ["location_key", "window_start"]
-ALERT_COLUMNS = ["window_start", "message_id", "location_key", "reading_time", "lane", "speed", "avg_speed"]
+READING_COLUMNS = ["message_id", "location_key", "reading_time", "lane", "speed"]
+ALERT_COLUMNS = ["window_start", *READING_COLUMNS, "avg_speed"]
 
 # Speeds are compared exactly, with up to this many digits on either side of the point.
 DIGITS = 18
@@ -41,7 +42,7 @@ def raise_slowdown_alerts(
         return readings.withColumn("window_start", window["start"]).drop(BATCH_ID)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        new = parse_readings(batch).select("message_id", "location_key", "reading_time", "lane", "speed", *_exact_speed())
+        new = parse_readings(batch).select(*READING_COLUMNS, *_exact_speed())
         nearby = history.around(history.add(new, batch_id), "reading_time", interval_seconds, interval_seconds)
         readings = in_windows(nearby.withColumn("is_new", F.col(BATCH_ID) == batch_id))
         totals = readings.groupBy(*JUDGED_TOGETHER).agg(
@@ -86,6 +87,7 @@ def _exact_speed() -> list[Column]:
 def _is_below(ratio: Fraction) -> Column:
     """Whether speed * readings < ratio * total, in integers. The fractions' excess is carried into the wholes'."""
     whole, fraction = (
-        f"({part} * readings * {ratio.denominator} - total_{part} * {ratio.numerator})" for part in ("whole", "fraction")
+        f"({part} * readings * {ratio.denominator} - total_{part} * {ratio.numerator})"
+        for part in ("whole", "fraction")
     )
     return F.expr(f"{whole} + ({fraction} - pmod({fraction}, {10**DIGITS})) div {10**DIGITS} < 0")

@@ -12,7 +12,7 @@ from millrace.operators.custom import SqlAggregate, sql_step
 from millrace.operators.joins import lookup
 from millrace.operators.ranking import greatest_per_key
 from millrace.sources.catalog import define_view
-from millrace.sources.cells import CELL_COLUMNS, in_key_order, newest_first, row_key, to_cells
+from millrace.sources.cells import in_key_order, newest_first, row_key, to_cells
 from millrace.streaming.deliveries import for_each_new
 from millrace.streaming.history import History
 from millrace.streaming.options import StreamOptions

@@ -7,6 +7,7 @@ with the business: adaptive execution broadcasts those that turn out small and s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import many_to_many
 from millrace.operators.ranking import top_k, top_ranks
 from millrace.plans.lineage import checkpoint
 from millrace.sources.datasets import load_table
@@ -84,5 +85,5 @@ def best_worst_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
         named = top_ranks(items, "revenue", k, "item_rank", descending).join(parts, F.expr("l_partkey = p_partkey"))
         return named.selectExpr("item_rank", f"p_partkey AS {side}_partkey", f"p_name AS {side}_name")
 
-    pairs = ranked("best", descending=True).join(ranked("worst", descending=False), "item_rank")
+    pairs = many_to_many(ranked("best", descending=True), ranked("worst", descending=False), "item_rank")
     return pairs.select("item_rank", "best_partkey", "worst_partkey", "best_name", "worst_name")

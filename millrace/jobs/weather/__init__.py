@@ -1,5 +1,6 @@
 """Daily station readings: tables, records and time-series analysis."""
 
+from millrace.jobs.weather.sequences import station_sequence_anomalies, station_smoothing_forecast
 from millrace.jobs.weather.stations import nearest_stations, running_totals_to_daily
 from millrace.jobs.weather.temperatures import (
     autoregressive_forecast,
@@ -20,5 +21,7 @@ __all__ = [
     "seasonal_decomposition",
     "series_autocorrelation",
     "series_stationarity",
+    "station_sequence_anomalies",
+    "station_smoothing_forecast",
     "temperature_forecast_model",
 ]

@@ -13,6 +13,9 @@ from millrace.operators.reshape import stack
 GRADES = {"good": 0.9, "fair": 0.8, "not great": 0.7}
 LOWEST_GRADE = "poor"
 
+# The log loss takes no outcome as less likely than this, so that one sure mistake does not make it infinite.
+LEAST_CHANCE = 1e-15
+
 
 def rmse(label: ColumnOrName, prediction: ColumnOrName) -> Column:
     """The aggregate root mean squared error."""
@@ -35,6 +38,42 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
     )
 
 
+def r_squared(label: ColumnOrName, prediction: ColumnOrName) -> Column:
+    """The aggregate share of the label's variance that the predictions explain; null if it has none."""
+    return 1 - F.try_divide(F.avg((as_column(label) - as_column(prediction)) ** 2), F.var_pop(label))
+
+
+def classification_report(
+    df: DataFrame, label: str, probability: str, threshold: float, classes: Sequence[str], **overall: Column
+) -> DataFrame:
+    """A row for each of two `classes`, those of the labels 0 and 1. The second is predicted from `threshold` on.
+
+    A row has its class's line of the confusion matrix, and precision, recall and F1 with that class as the positive
+    one, where a zero divisor gives 0. Accuracy, log loss and the `overall` aggregates cover all rows, in the same pass.
+    """
+    actual, predicted = F.col(label), (F.col(probability) >= threshold).cast("int")
+    chance = F.when(actual == 1, F.col(probability)).otherwise(1 - F.col(probability))
+
+    def class_row(own: int) -> Column:
+        right = F.count_if((actual == own) & (predicted == own))
+        members, claimed = F.count_if(actual == own), F.count_if(predicted == own)
+        ratios = {"precision": (right, claimed), "recall": (right, members), "f1": (2 * right, members + claimed)}
+        return F.struct(
+            F.lit(classes[own]).alias("class_label"),
+            *[F.count_if((actual == own) & (predicted == it)).alias(f"predicted_{classes[it]}") for it in (1, 0)],
+            *[F.zeroifnull(F.try_divide(*parts)).alias(f"{name}_score") for name, parts in ratios.items()],
+        )
+
+    overall = {
+        "accuracy": F.avg((actual == predicted).cast("int")),
+        "log_loss": F.avg(-F.ln(F.greatest(chance, F.lit(LEAST_CHANCE)))),
+        **overall,
+    }
+    rows = F.array(class_row(0), class_row(1)).alias("_rows")
+    report = df.agg(rows, *[value.alias(name) for name, value in overall.items()])
+    return report.select(F.inline("_rows"), *overall)
+
+
 def decision_metrics(label: str, probability: str, threshold: float, decisions: Sequence[str]) -> list[Column]:
     """Aggregates for how often each of two decisions is taken and how often it is right, and the `rmse`.
 

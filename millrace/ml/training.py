@@ -72,7 +72,7 @@ def fit_network(
     numbers: Sequence[str],
     categories: Sequence[str],
     hidden: Sequence[int],
-    iterations: int = 20,
+    iterations: int = 30,
 ) -> PipelineModel:
     """Fit a feed-forward classifier for a 0/1 `label`.
 
@@ -90,24 +90,40 @@ def fit_network(
     return _fit(train, [naming, indexer, encoder, _assemble([*numbers, *shares], "_unscaled"), scaler, network])
 
 
-def fit_linear(train: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str]) -> PipelineModel:
-    """Fit a linear regression with one weight per number and per category value. An unseen value adds nothing."""
-    naming, indexer = _index(categories)
-    indicators = [f"_{name}_indicators" for name in categories]
-    encoder = OneHotEncoder(inputCols=indexer.getOutputCols(), outputCols=indicators, dropLast=True)
-    examples, label_deviation = train.agg(F.count("*"), F.stddev_pop(label)).first()
-    # MLlib divides its penalty by the label's deviation and weighs it against the mean error, not the total.
-    penalty = CATEGORY_PRIOR * (label_deviation or 1.0) / max(examples, 1)
+def fit_categorical_logistic(
+    train: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], penalty: float = CATEGORY_PRIOR
+) -> PipelineModel:
+    """Fit a logistic regression with one weight per number and per category value. An unseen value adds nothing.
+
+    `penalty` weighs half the squared weights against the total log loss, so it reins in rare values and little else.
+    """
+    scaled = penalty / max(train.count(), 1)
+    learner = LogisticRegression(labelCol=label, family="binomial", regParam=scaled, standardization=False)
+    return _fit(train, [*_with_indicators(numbers, categories), learner])
+
+
+def fit_linear(
+    train: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], penalty: float = CATEGORY_PRIOR
+) -> PipelineModel:
+    """Fit a linear regression with one weight per number and per category value. An unseen value adds nothing.
+
+    `penalty` weighs the squared weights against the total squared error. With 0, the fit is plain least squares.
+    """
+    if penalty:
+        examples, label_deviation = train.agg(F.count("*"), F.stddev_pop(label)).first()
+        # MLlib divides its penalty by the label's deviation and weighs it against the mean error, not the total.
+        penalty *= (label_deviation or 1.0) / max(examples, 1)
     learner = LinearRegression(labelCol=label, regParam=penalty, standardization=False)
-    return _fit(train, [naming, indexer, encoder, _assemble([*numbers, *indicators]), learner])
+    return _fit(train, [*_with_indicators(numbers, categories), learner])
 
 
 def linear_weights(spark: SparkSession, model: PipelineModel) -> WeightTables:
     """The weights of a model from `fit_linear`, as tables that score rows without the model."""
-    _, indexer, _, assembler, regression = model.stages
-    weights = iter(regression.coefficients.toArray().tolist())
-    numeric = [(name, next(weights), 0.0, 1.0) for name in assembler.getInputCols()[: -len(indexer.labelsArray)]]
-    per_value = [(*level.split("=", 1), next(weights)) for levels in indexer.labelsArray for level in levels]
+    *encoding, assembler, regression = model.stages
+    known = encoding[1].labelsArray if encoding else []
+    inputs, weights = assembler.getInputCols(), iter(regression.coefficients.toArray().tolist())
+    numeric = [(name, next(weights), 0.0, 1.0) for name in inputs[: len(inputs) - len(known)]]
+    per_value = [(*level.split("=", 1), next(weights)) for levels in known for level in levels]
     return WeightTables(
         literal_table(
             spark,
@@ -166,6 +182,16 @@ def _assemble(columns: Sequence[str], name: str = "features") -> VectorAssembler
     return VectorAssembler(inputCols=columns, outputCol=name)
 
 
+def _with_indicators(numbers: Sequence[str], categories: Sequence[str]) -> list:
+    """Stages that make the features: the numbers, and an indicator for each category value seen in training."""
+    if not categories:
+        return [_assemble(numbers)]
+    naming, indexer = _index(categories)
+    indicators = [f"_{name}_indicators" for name in categories]
+    encoder = OneHotEncoder(inputCols=indexer.getOutputCols(), outputCols=indicators, dropLast=True)
+    return [naming, indexer, encoder, _assemble([*numbers, *indicators])]
+
+
 def _index(categories: Sequence[str]) -> tuple[SQLTransformer, StringIndexer]:
     """Stages that number each category's values, written as `column=value` because MLlib refuses an empty one."""
     levels = {f"_{name}_level": f"concat('{name}=', {name})" for name in categories}

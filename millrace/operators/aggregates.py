@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.hashing import row_digest
 from millrace.functions.numeric import bucketize, rounded_ratio
 from millrace.operators.joins import lookup, with_totals
-from millrace.operators.ordered import Scan, scan
+from millrace.operators.ordered import Scan, number_rows, scan
 from millrace.operators.ranking import top_k_per_group
 from millrace.operators.reshape import stack
 from millrace.sources.datasets import literal_table
@@ -47,14 +47,22 @@ def first_values(df: DataFrame, keys: Sequence[str], column: str, k: int) -> Dat
     return lookup(values.groupBy(*keys).agg(F.count("*").alias("num_values")), lists, keys)
 
 
-def cogroup(keys: Sequence[str], column: str, k: int, **sides: DataFrame) -> DataFrame:
-    """For each key of any side, that side's `first_values` under its name and their number as `num_<name>`."""
-    summaries = [
-        first_values(side, keys, column, k).toDF(*keys, f"num_{name}", name) for name, side in sides.items()
-    ]
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries).groupBy(*keys)
-    counts = [F.zeroifnull(F.max(f"num_{name}")).alias(f"num_{name}") for name in sides]
-    return merged.agg(*counts, *[F.coalesce(F.max(name), F.array()).alias(name) for name in sides])
+def cogroup(keys: Sequence[str], sides: Mapping[str, DataFrame], page_size: int = 0) -> DataFrame:
+    """For each key of any side, all of each side's rows under its name: a sorted, possibly empty array of structs.
+
+    A key's rows then make one row. With a `page_size`, they go on over rows numbered by `page` from 0, so that a key
+    may have any number. Rows that are equal in every column may then fall on either side of a page's end.
+    """
+
+    def listed(name: str, side: DataFrame) -> DataFrame:
+        rows = side.select(*keys, F.struct(*side.drop(*keys).columns).alias(name))
+        if not page_size:
+            return rows
+        return number_rows(rows, [name], "page", keys, first=0).withColumn("page", F.expr(f"page div {page_size}"))
+
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(listed, sides, sides.values()))
+    groups = merged.groupBy(*keys, "page") if page_size else merged.groupBy(*keys)
+    return groups.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in sides])
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str, parts: int) -> DataFrame:

@@ -8,7 +8,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any, Protocol
+from typing import Any, Protocol, Self
 
 import pandas as pd
 import pyarrow as pa
@@ -48,16 +48,17 @@ def grouped_apply(
     keys: Sequence[str],
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: Schema,
-    max_group_rows: int = 5_000_000,
+    max_group_rows: int | None = 5_000_000,
 ) -> DataFrame:
     """Call `function` with each group as one pandas frame.
 
-    A group must fit in one task, so sizes are checked first and a larger group is refused. Logic that has to cope
-    with groups of any size belongs in a `PandasAggregate`.
+    A group must fit in one task, so sizes are checked first and a larger group is refused; pass None for groups that
+    are bounded by their nature. Logic that has to cope with groups of any size belongs in a `PandasAggregate`.
     """
-    largest = df.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
-    if largest > max_group_rows:
-        raise ValueError(f"A group of {largest} rows exceeds the {max_group_rows} that one task may hold")
+    if max_group_rows is not None:
+        largest = df.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
+        if largest > max_group_rows:
+            raise ValueError(f"A group of {largest} rows exceeds the {max_group_rows} that one task may hold")
     return df.groupBy(*keys).applyInPandas(lambda group: function(group), schema)
 
 
@@ -103,6 +104,13 @@ class PandasAggregate:
     dtype: str
     max_open_keys: int = 100_000
 
+    @classmethod
+    def accumulating(
+        cls, columns: Sequence[str], create: Callable, add: Callable, merge: Callable, extract: Callable, dtype: str
+    ) -> Self:
+        """The same from four functions, of which `create()` makes an empty state and `add(state, rows)` grows one."""
+        return cls(columns, lambda rows: add(create(), rows), merge, extract, dtype)
+
     def partials(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         add, merge, max_open_keys = self.add, self.merge, self.max_open_keys
         schema = StructType([*df.select(*keys).schema, StructField("state", BinaryType())])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_of, record
 from millrace.operators.ordered import Scan, scan
+from millrace.plans.shaping import task_count
 
 
 def lookup(
@@ -34,6 +35,17 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return attached.select(*df.columns, "_totals.*")
 
 
+def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join that shares the pairs of each key among all tasks, for when both sides may have many rows of one.
+
+    Adaptive execution splits a key by its input bytes, and so misses a key whose few rows make very many pairs.
+    """
+    tasks = task_count(left.sparkSession)
+    dealt = left.withColumn("_share", F.pmod(F.hash(*left.columns), F.lit(tasks))).repartition(tasks, key, "_share")
+    copied = right.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return dealt.join(copied.hint("merge"), [key, "_share"]).drop("_share")
+
+
 def as_of_join(df: DataFrame, history: DataFrame, on: str, keys: Sequence[str] = ()) -> DataFrame:
     """Attach the row of `history` with the same keys and the greatest `on` at or before the row's own.
 

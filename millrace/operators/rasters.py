@@ -51,17 +51,21 @@ def to_runs(lines: DataFrame) -> DataFrame:
 def pixels_near(lines: DataFrame, areas: DataFrame, area: str, cell_size: float, keys: Sequence[str] = ()) -> DataFrame:
     """Pair each box `area` with the pixels that touch it, and a few around them for the caller's exact test.
 
-    Lines are matched on a grid of `cell_size` degrees, and only the part of a line near the box is expanded.
+    Lines are cut into parts about as wide as a grid cell of `cell_size` degrees, so that no cell gets a whole wide
+    line. Parts are matched on that grid, and only what lies near the box is expanded.
     """
-    extent = columns_box(F.lit(0), F.size("pixels"))
-    placed = lines.where("cell_deg > 0 AND size(pixels) > 0").withColumn("_line", extent)
-    matched = box_join(placed, "_line", areas, area, cell_size, keys).selectExpr(
-        "* EXCEPT (_line)",
-        f"int(greatest(floor(({area}.west - west_lon) / cell_deg) - 1, 0)) AS _first",
-        f"int(least(ceil(({area}.east - west_lon) / cell_deg) + 1, size(pixels))) AS _end",
+    width = f"int(least(ceil({cell_size} / cell_deg), size(pixels))) AS _width"
+    parts = lines.where("cell_deg > 0 AND size(pixels) > 0").selectExpr("*", width)
+    parts = parts.selectExpr("*", "explode(sequence(0, size(pixels) - 1, _width)) AS _from")
+    parts = parts.withColumn("pixels", F.expr("slice(pixels, _from + 1, _width)")).drop("_width")
+    placed = parts.withColumn("_part", columns_box("_from", F.col("_from") + F.size("pixels")))
+    matched = box_join(placed, "_part", areas, area, cell_size, keys).selectExpr(
+        "* EXCEPT (_part)",
+        f"int(greatest(floor(({area}.west - west_lon) / cell_deg) - 1 - _from, 0)) AS _first",
+        f"int(least(ceil(({area}.east - west_lon) / cell_deg) + 1 - _from, size(pixels))) AS _end",
     )
     cut = to_pixels(matched.withColumn("pixels", F.expr("slice(pixels, _first + 1, greatest(_end - _first, 0))")))
-    return cut.withColumn("col_no", F.expr("col_no + _first")).drop("_first", "_end")
+    return cut.withColumn("col_no", F.expr("col_no + _first + _from")).drop("_first", "_end", "_from")
 
 
 def patch_strips(lines: DataFrame, margin: int, stride: int) -> DataFrame:

@@ -2,11 +2,12 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from millrace.session import changed_settings
 from millrace.sources.datasets import literal_table
 from millrace.workspace import Workspace
-from tests.support import Feed, InputTables, data_folder, start_spark
+from tests.support import Feed, InputTables, assert_scalable_plan, data_folder, start_spark
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +66,20 @@ def settings(spark):
 def many_tasks(settings):
     """Keeps small shuffles in several partitions, as large ones would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def checked_writes(monkeypatch):
+    """Checks the plan of everything that a job writes or checkpoints, of which its result shows only a bare scan."""
+
+    def checking(method):
+        def checked(df, *arguments, **options):
+            if not df.isStreaming:
+                assert_scalable_plan(df)
+            return method(df, *arguments, **options)
+
+        return checked
+
+    monkeypatch.setattr(DataFrame, "write", property(checking(DataFrame.write.fget)))
+    for name in ("checkpoint", "createOrReplaceTempView"):
+        monkeypatch.setattr(DataFrame, name, checking(getattr(DataFrame, name)))

@@ -10,7 +10,7 @@ from millrace.cli import data_folder_jobs
 from millrace.jobs import flights, sales, visits
 from millrace.jobs.ledger.flows import PaymentGraph
 from millrace.jobs.sales.sql import STAR_COUNT_SQL
-from millrace.plans.lineage import cached
+from millrace.plans.lineage import cached, stored
 from millrace.sources.datasets import load_table
 from tests.support import assert_matches_sql, assert_scalable_plan, plan
 
@@ -43,7 +43,7 @@ def sql_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql_and_writes_its_outputs(spark, dirty_dir, out, name):
+def test_job_matches_its_sql_and_writes_its_outputs(spark, dirty_dir, out, checked_writes, name):
     result = JOBS[name](spark, dirty_dir, out) if name in WRITTEN else JOBS[name](spark, dirty_dir)
     size = assert_matches_sql(result, dirty_dir, sql_of(name))
     assert size > 0
@@ -83,3 +83,8 @@ def test_a_step_of_the_ledger_search_does_not_shuffle_the_transactions(spark, sa
 def test_the_comparison_notices_a_wrong_value_type_or_name(spark, sample_dir, wrong):
     with pytest.raises(AssertionError):
         assert_matches_sql(sales.star_count(spark, sample_dir), sample_dir, f"SELECT {wrong} FROM ({STAR_COUNT_SQL})")
+
+
+def test_the_plan_check_sees_what_is_written(spark, checked_writes):
+    with pytest.raises(AssertionError):
+        stored(spark.range(2).join(spark.range(2).toDF("other")))

@@ -12,6 +12,7 @@ from millrace.jobs.flights.models import usual_departure_delays
 from millrace.jobs.flights.records import TAKEOFF_INPUTS
 from millrace.jobs.flights.timeline import correct_flight_files
 from millrace.ml.scoring import WeightTables, score_from_weights
+from millrace.operators.custom import COUNT
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
 from millrace.sources.files import read_csv
@@ -46,7 +47,8 @@ def test_a_night_flight_to_an_unlisted_airport_lands_the_next_day(spark, tmp_pat
     assert_rows(spark.read.csv(out.folder("utc"), header=True).select("fl_num", "arr_tzoffset"), [("7", "-21600")])
 
 
-def test_attribute_records_fill_the_chosen_number_of_files(spark, small_dir, out):
+def test_attribute_records_fill_the_chosen_number_of_files(spark, small_dir, out, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     records = flights.flight_attribute_records(spark, small_dir, out, files=3)
     assert len(list(Path(out.folder("flight_attributes")).glob("part-*"))) == 3
     assert spark.read.json(out.folder("flight_attributes")).count() == records.count()
@@ -59,6 +61,7 @@ def test_a_callers_function_can_summarise_each_carrier_day(spark, small_dir):
     schema = "fl_date date, carrier string, size bigint"
     sizes = flights.delays_at_top_airports(spark, small_dir, per_group=size, per_group_schema=schema)
     assert_matches_sql(sizes, small_dir, "SELECT fl_date, carrier, count(*) AS size FROM flights GROUP BY ALL")
+    assert_rows(flights.delays_at_top_airports(spark, small_dir, aggregate=COUNT), sizes)
 
 
 def test_the_sample_is_repeatable_and_fair_to_every_group(spark, sample_dir):

@@ -63,4 +63,5 @@ def test_no_message_is_lost_or_repeated(out, tmp_path, name, table):
 
 def test_both_kinds_of_early_counts_take_in_month_old_trips_once(out, tmp_path):
     counts = after_all_deliveries(taxi.stream_early_results, "taxi_trips", out, tmp_path)
-    assert_rows(counts.selectExpr("month(window_start)", "accumulated_rides", "summed_increments"), [(4, 2, 2), (5, 2, 2)])
+    by_month = counts.selectExpr("month(window_start)", "accumulated_rides", "summed_increments")
+    assert_rows(by_month, [(4, 2, 2), (5, 2, 2)])

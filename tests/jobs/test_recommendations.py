@@ -1,8 +1,11 @@
 """Models learned from ratings and visits."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from millrace.jobs import ratings, visits
+from millrace.jobs.ratings.recommendations import RatingModel
 from millrace.jobs.ratings.sql import CURRENT_RATINGS
 from millrace.jobs.visits.sql import ARTICLE_DWELL_TIME_SQL, RETURN_VISIT_LABELS_SQL
 from tests.support import assert_rows, roc_area, sql_frame, sql_rows
@@ -19,6 +22,25 @@ def test_every_rater_gets_five_well_liked_unrated_movies(spark, sample_dir, out)
     assert spark.table(out.table("movie_audiences")).count() == 5 * kept.movie_id.nunique()
 
 
+def test_audiences_and_any_genre_come_from_one_saved_model(spark, sample_dir, out):
+    kept = sql_frame(sample_dir, f"WITH {CURRENT_RATINGS} SELECT * FROM kept")
+    audiences = ratings.movie_audiences(spark, sample_dir, out).toPandas().sort_values(["movie_id", "audience_rank"])
+    users, movies = (side.toPandas().set_index(side.columns[0]).vector for side in RatingModel.load(out)[:2])
+    predicted = pd.DataFrame(np.stack(users) @ np.stack(movies).T, users.index, movies.index).stack().rename("score")
+    predicted = predicted.reset_index().sort_values("score", ascending=False)
+    best_users = predicted.groupby("movie_id").head(5).sort_values("movie_id", kind="stable")
+    generosity = kept.groupby("user_id").rating.mean()
+    assert list(audiences.prediction) == pytest.approx(list(best_users.score))
+    assert audiences.user_id.map(generosity).mean() > generosity.mean()
+
+    dramas = "SELECT DISTINCT movie_id FROM ratings WHERE list_contains(string_split(genres, '|'), 'Drama')"
+    unrated = predicted.merge(sql_frame(sample_dir, dramas)).merge(kept, "left").query("rating.isna()")
+    advice = ratings.genre_recommendations(spark, sample_dir, out, "Drama", refit=False).toPandas()
+    assert sorted(advice.merge(unrated).prediction) == pytest.approx(sorted(unrated.groupby("user_id").head(5).score))
+    liking = kept.groupby("movie_id").rating.mean()
+    assert advice.movie_id.map(liking).mean() > unrated.movie_id.map(liking).mean()
+
+
 def test_article_advice_is_more_personal_than_the_most_read_list(spark, sample_dir, out):
     pairs = f"SELECT DISTINCT full_visitor_id, content_id FROM ({ARTICLE_DWELL_TIME_SQL}) WHERE time_on_page > 0"
     read = sql_frame(sample_dir, pairs)

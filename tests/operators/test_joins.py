@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from millrace.functions.geo import box
-from millrace.operators.joins import as_of_join, box_join, lookup, nearest_angle_join, with_totals
+from millrace.operators.joins import as_of_join, box_join, lookup, many_to_many, nearest_angle_join, with_totals
 from tests.support import assert_rows, plan
 
 
@@ -80,3 +80,9 @@ def test_box_join_finds_each_meeting_pair_once(frame):
         (a[0], b[0]) for a in left for b in right if a[1] <= b[2] and b[1] <= a[2] and a[3] <= b[4] and b[3] <= a[4]
     ]
     assert_rows(pairs.select("a_id", "b_id"), meeting)
+
+
+def test_the_pairs_of_one_key_are_made_by_several_tasks(spark):
+    left, right = (spark.range(60, numPartitions=1).selectExpr("id div 60 AS k", f"id AS {name}") for name in "ab")
+    pairs = many_to_many(left, right, "k").withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["a", "b"])) == 3600 and pairs.task.value_counts().max() < 1800

@@ -47,11 +47,13 @@ def test_stage_events_hide_what_comes_later(frame):
     assert_rows(events.select("id", "event", "at", "signer"), expected)
 
 
-def test_cogroup_counts_everything_and_lists_the_first(frame):
-    left = frame("k string, v int", ("a", 3), ("a", 1), ("a", 2), ("a", 1), (None, 5))
-    right = frame("k string, v int", ("b", 9), (None, 6))
-    expected = [("a", 3, 0, [1, 2], []), ("b", 0, 1, [], [9]), (None, 1, 1, [5], [6])]
-    assert_rows(aggregates.cogroup(["k"], "v", 2, left=left, right=right), expected)
+def test_cogroup_keeps_every_value_whole_or_in_pages(frame):
+    left = frame("k string, v int", *[("a", v) for v in (*range(12, 0, -1), 1, None)], (None, 5))
+    sides, many = {"left": left, "right": frame("k string, v int", ("b", 9), (None, 6))}, [None, 1, *range(1, 13)]
+    small = [("b", [], [9]), (None, [5], [6])]
+    assert_rows(aggregates.cogroup(["k"], sides).select("k", "left.v", "right.v"), [("a", many, []), *small])
+    pages = aggregates.cogroup(["k"], sides, page_size=8).select("page", "k", "left.v", "right.v")
+    assert_rows(pages, [(0, "a", many[:8], []), (1, "a", many[8:], []), *[(0, *row) for row in small]])
 
 
 def test_correlation_is_null_for_constant_or_missing_features(frame):
