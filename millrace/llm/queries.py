@@ -21,6 +21,19 @@ from millrace.plans.lineage import fresh_folder
 from millrace.plans.shaping import spread
 from millrace.sources.datasets import literal_table, load_table
 
+__all__ = [
+    "benchmark_overlap",
+    "language_predictions",
+    "near_duplicate_groups",
+    "quality_verdicts",
+    "repeated_line_runs",
+    "repeated_substrings",
+    "sequence_layout",
+    "shard_assignments",
+    "token_file_index",
+    "url_verdicts",
+]
+
 CRAWL_RULES = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
