@@ -66,11 +66,11 @@ def data_folder_jobs() -> dict[str, Job]:
     return {name: getattr(subject, name) for subject in subjects for name in getattr(subject, "__all__", [])}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+def build_parser(offered: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """One subcommand for each job that is `offered`; by default, for all in `millrace.jobs`."""
     parser = argparse.ArgumentParser(prog="millrace", description="Run one Millrace job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in [*data_folder_jobs().values(), *PATH_JOBS]:
+    for job in offered or [*data_folder_jobs().values(), *PATH_JOBS]:
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
@@ -93,9 +93,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Sequence[Job] = ()) -> None:
     """Parse the command line and run its job."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(offered).parse_args(argv)
     run(build_session(f"millrace {arguments.job.__name__}"), arguments)
 
 
