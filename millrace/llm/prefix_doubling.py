@@ -15,7 +15,10 @@ from millrace.operators.joins import lookup
 from millrace.plans.lineage import Store
 
 SEQUENCE = ["doc_id", "stop"]
-SUFFIX = ["doc_id", "position", "stop", "symbol_before", "rank", "agreed"]
+SUFFIX = ["doc_id", "position", "stop", "symbol_before", "rank", "peers", "agreed"]
+
+# A group of more suffixes than this is never ordered by one task.
+HOT_GROUP = 10_000
 
 
 def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
@@ -25,50 +28,65 @@ def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
     binary hashes. Returns `doc_id`, `position`, the suffix's `rank` from 0 without ties or gaps, and `common`, the
     number of symbols it shares with the suffix ranked just before it.
     """
-    slices = math.isqrt(symbols.count()) + 1
+    total = symbols.count()
+    slices = math.isqrt(total) + 1
     in_order = Window.partitionBy(*SEQUENCE).orderBy("position")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     length, depth, settled = F.col("stop") - F.col("position"), 1, []
 
-    unranked = symbols.withColumns({"rank": F.lit(0).cast("bigint"), "agreed": F.lit(0)})
-    ranked = _split_groups(unranked, F.substring("symbol", 1, 2), F.col("symbol"), F.lit(0), store)
+    unranked = symbols.selectExpr("*", "0L AS rank", f"{total}L AS peers", "0 AS agreed")
+    ranked = _split_groups(unranked, total, F.substring("symbol", 1, 2), F.col("symbol"), F.lit(0), store)
     ranked = ranked.withColumn("symbol_before", F.lag("symbol").over(in_order))
     while True:
-        state = ranked.select(*SUFFIX, (F.col("tied") & (length >= depth)).alias("tied"))
-        later = {"follower": F.lead("rank", depth, -1).over(in_order), "unsettled": F.max("tied").over(whole)}
-        state = store(state.withColumns(later))
+        tied = (F.col("peers") > 1) & (length >= depth)
+        later = {"follower": F.lead("rank", depth, -1).over(in_order), "unsettled": F.max(tied).over(whole)}
+        state = store(ranked.select(*SUFFIX).withColumns(later))
         settled.append(state.where("NOT unsettled").select(*SUFFIX))
-        if state.where("tied").isEmpty():
+        if not (largest := _largest_group(state.where(tied))):
             break
         by_slice = F.expr(f"follower div {slices}")
-        split = _split_groups(state.where("tied"), by_slice, F.col("follower"), F.lit(depth), store)
-        ranked, depth = split.unionByName(state.where("unsettled AND NOT tied")), 2 * depth
+        split = _split_groups(state.where(tied), largest, by_slice, F.col("follower"), F.lit(depth), store)
+        ranked, depth = split.unionByName(state.where(F.col("unsettled") & ~tied)), 2 * depth
 
     # Suffixes that are equal to their ends are ordered as if each sequence had an end mark of its own.
-    by_slice = F.pmod(F.xxhash64(*SEQUENCE), F.lit(slices))
-    suffixes = _split_groups(reduce(DataFrame.union, settled), by_slice, F.struct(*SEQUENCE), length, store)
-    return store(_with_common_prefixes(store(suffixes.select(*SUFFIX)), symbols, store))
+    suffixes, by_slice = store(reduce(DataFrame.union, settled)), F.pmod(F.xxhash64(*SEQUENCE), F.lit(slices))
+    suffixes = _split_groups(suffixes, _largest_group(suffixes), by_slice, F.struct(*SEQUENCE), length, store)
+    return store(_with_common_prefixes(store(suffixes), symbols, store))
+
 
+def _largest_group(suffixes: DataFrame) -> int:
+    return sum(row.peers for row in suffixes.select("peers").orderBy(F.desc("peers")).take(1))
 
-def _split_groups(suffixes: DataFrame, coarse: Column, fine: Column, agreed: Column, store: Store) -> DataFrame:
-    """Order each group of equal `rank` by `coarse` and then `fine`, and mark the suffixes that are still `tied`.
 
-    The suffixes before a subgroup are counted in two steps, over the slices that `coarse` makes and then within one,
-    so no task sees more than about the square root of a group. A suffix whose rank moves records `agreed`, the number
-    of symbols that it is now known to share with the rank before.
+def _split_groups(
+    suffixes: DataFrame, largest: int, coarse: Column, fine: Column, agreed: Column, store: Store
+) -> DataFrame:
+    """Order each group of equal `rank` by `coarse` and then `fine`, and count the `peers` that still share a rank.
+
+    A suffix whose rank moves records `agreed`, the number of symbols it is now known to share with the rank before.
     """
     keyed = suffixes.withColumns({"coarse": coarse, "fine": fine})
-    sizes = keyed.groupBy("rank", "coarse", "fine").agg(F.count("*").alias("size"))
-    sizes = store(sizes.withColumn("inside", F.expr("sum(size) OVER (PARTITION BY rank, coarse ORDER BY fine) - size")))
-    slices = sizes.groupBy("rank", "coarse").agg(F.sum("size").alias("size"))
-    slices = slices.selectExpr("rank", "coarse", "sum(size) OVER (PARTITION BY rank ORDER BY coarse) - size AS outside")
-    moves = sizes.join(slices, ["rank", "coarse"])
-    moves = moves.selectExpr("rank", "coarse", "fine", "outside + inside AS move", "size > 1 AS tied")
-    moved = lookup(keyed.drop("tied"), moves, ["rank", "coarse", "fine"], how="inner")
+    moved = keyed.where(F.col("peers") <= HOT_GROUP).selectExpr(
+        "* EXCEPT (peers)",
+        "rank() OVER (PARTITION BY rank ORDER BY coarse, fine) - 1L AS move",
+        "count(*) OVER (PARTITION BY rank ORDER BY coarse, fine) - move AS peers",
+    )
+    if largest > HOT_GROUP:
+        moved = moved.unionByName(_split_hot_groups(keyed.where(F.col("peers") > HOT_GROUP).drop("peers"), store))
     changes = {"rank": F.expr("rank + move"), "agreed": F.when(F.col("move") > 0, agreed).otherwise(F.col("agreed"))}
     return moved.withColumns(changes).drop("coarse", "fine", "move")
 
 
+def _split_hot_groups(keyed: DataFrame, store: Store) -> DataFrame:
+    """Subgroups are counted, and the counts summed in two steps: over the slices that `coarse` makes, and in each."""
+    sizes = keyed.groupBy("rank", "coarse", "fine").agg(F.count("*").alias("peers"))
+    sizes = store(sizes.selectExpr("*", "sum(peers) OVER (PARTITION BY rank, coarse ORDER BY fine) - peers AS inside"))
+    slices = sizes.groupBy("rank", "coarse").agg(F.sum("peers").alias("size"))
+    slices = slices.selectExpr("rank", "coarse", "sum(size) OVER (PARTITION BY rank ORDER BY coarse) - size AS outside")
+    moves = sizes.join(slices, ["rank", "coarse"]).selectExpr("* EXCEPT (outside, inside)", "outside + inside AS move")
+    return lookup(keyed, moves, ["rank", "coarse", "fine"], how="inner")
+
+
 def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame, store: Store) -> DataFrame:
     """Neighbours that were parted at depth h share from h to 2h - 1 symbols, and only that range is compared.
 

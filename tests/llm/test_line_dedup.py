@@ -1,8 +1,8 @@
 import os
 import random
 
+from millrace.llm import prefix_doubling
 from millrace.llm.line_dedup import find_repeated_runs, remove_repeated_runs
-from millrace.llm.prefix_doubling import suffix_array
 from millrace.plans.lineage import stored
 from tests.llm.corpora import ODD_TEXTS, messy_table, prose
 from tests.support import assert_rows
@@ -25,12 +25,13 @@ def without_later_copies(texts: dict, min_lines: int, min_chars: int) -> list[tu
     return cleaned
 
 
-def test_ranks_and_common_prefixes_equal_a_plain_sort(frame, many_tasks):
+def test_ranks_and_common_prefixes_equal_a_plain_sort(frame, monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "HOT_GROUP", 5)
     draw = random.Random(1)
     sequences = [bytes(draw.choices(b"ab", k=draw.randint(1, 15))) for _ in range(25)]
     sequences += [*sequences[:5], b"a" * 14, b"a" * 11 + b"b", b"cab" * 4 + b"c", b"cab" * 4 + b"d"]
     symbols = [(i, at, len(it), it[at : at + 1]) for i, it in enumerate(sequences) for at in range(len(it))]
-    found = suffix_array(frame("doc_id long, position int, stop int, symbol binary", *symbols), stored)
+    found = prefix_doubling.suffix_array(frame("doc_id long, position int, stop int, symbol binary", *symbols), stored)
     found = found.orderBy("rank").collect()
     suffixes = [sequences[row.doc_id][row.position :] for row in found]
     assert [row["rank"] for row in found] == list(range(len(symbols))) and suffixes == sorted(suffixes)
