@@ -74,6 +74,15 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys occur more than once, and the places of all but one occurrence of each."""
+    order = keys.argsort()
+    twins = np.flatnonzero(np.diff(keys[order]) == 0)
+    repeated = np.zeros(len(keys), bool)
+    repeated[order[twins]] = repeated[order[twins + 1]] = True
+    return repeated, order[twins + 1]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map integers one-to-one to 64-bit hashes in which every bit depends on all of theirs."""
     mixed = values.astype(np.uint64)

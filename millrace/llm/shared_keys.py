@@ -1,22 +1,28 @@
 """Drops the occurrences of keys that occur only once in the corpus, which is most of them, before they become rows.
 
 Fingerprints outnumber documents by hundreds to one. Here they cross the shuffle packed in arrays, a few bytes each,
-and only the repeated ones go on to joins and aggregates.
+and only the repeated ones go on to joins and aggregates. A task packs for at most `FAN_OUT` destinations at a time, so
+that the arrays stay long; a corpus with more buckets than that is dealt in several passes, as in a radix sort.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millrace.llm.batches import bundles, run_starts, scramble, text_slices
+from millrace.llm.batches import binary_array, bundles, repeats, run_starts, scramble, text_slices, utf8_bytes
 
-Occurrences = Mapping[str, np.ndarray]
+Occurrences = dict[str, np.ndarray]
 
 BUCKET_KEYS = 1 << 19
 BUNDLE_KEYS = 1 << 19
+FAN_OUT = 4096
+
+# A key that repeats within one bundle is already known to stay. One occurrence, the witness, goes to the key's bucket
+# to tell the others there. The surplus is scattered, so that no bucket fills up with a hot key.
+SINGLE, WITNESS, SURPLUS = range(3)
 
 
 def repeated_keys(
@@ -25,50 +31,53 @@ def repeated_keys(
     """The occurrences, found by `extract` in slices of `texts`, whose key occurs at least twice.
 
     `extract` gives the 64-bit arrays `key` and `doc_id` and the 32-bit `details`. `expected_keys` only sets the number
-    of buckets. A key that repeats within a task's bundle is already known to stay: one occurrence goes to its bucket
-    to tell the others there, and the rest are scattered, so that no bucket fills up with a hot key.
+    of buckets.
     """
     buckets = expected_keys // BUCKET_KEYS + texts.sparkSession.sparkContext.defaultParallelism
-    types = {"key": np.int64, "doc_id": np.int64, **dict.fromkeys(details, np.int32)}
+    types = {"key": np.int64, "doc_id": np.int64, **dict.fromkeys(details, np.int32), "role": np.int8}
+    packed_schema = ", ".join(["destination long", *(f"{name} binary" for name in types)])
 
-    def pack(batches) -> Iterator[pa.RecordBatch]:
-        for parts in bundles(map(extract, text_slices(batches, 1 << 18)), lambda part: len(part["key"]), BUNDLE_KEYS):
-            columns = {name: np.concatenate([part[name] for part in parts], dtype=types[name]) for name in types}
-            if len(columns["key"]):
-                yield _packed_by_bucket(columns, buckets)
+    def unpacked(rows: pa.RecordBatch) -> Occurrences:
+        return {name: utf8_bytes(rows[name])[0].view(dtype) for name, dtype in types.items()}
 
-    def keep_repeated(bucket: pa.Table) -> pa.Table:
-        def unpacked(name: str, dtype: type) -> np.ndarray:
-            return np.frombuffer(b"".join(bucket[name].to_pylist()), dtype)
+    def pack(batches, span: int) -> Iterator[pa.RecordBatch]:
+        for found in _bundled(map(extract, text_slices(batches, 1 << 18))):
+            repeated, surplus = repeats(found["key"])
+            found["role"] = np.where(repeated, WITNESS, SINGLE)
+            found["role"][surplus] = SURPLUS
+            yield _packed({name: found[name].astype(dtype) for name, dtype in types.items()}, buckets, span)
 
-        stays = unpacked("known", bool) | _repeats(unpacked("key", np.int64))[0]
-        return pa.table({name: unpacked(name, dtype)[stays] for name, dtype in types.items()})
+    def repack(batches, span: int) -> Iterator[pa.RecordBatch]:
+        return (_packed(found, buckets, span) for found in _bundled(map(unpacked, batches)))
 
-    packed_schema = ", ".join(["bucket long", *(f"{name} binary" for name in [*types, "known"])])
+    def keep_repeated(bucket: pa.Table) -> pa.Table:
+        found = unpacked(*bucket.combine_chunks().to_batches())
+        stays = (found.pop("role") != SINGLE) | repeats(found["key"])[0]
+        return pa.table({name: column[stays] for name, column in found.items()})
+
+    spans = [1]
+    while spans[0] * FAN_OUT < buckets:
+        spans.insert(0, spans[0] * FAN_OUT)
+    # A fixed order gives a repeated task the same bundles, and so every occurrence the same role again.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    packed = ordered.mapInArrow(partial(pack, span=spans[0]), packed_schema)
+    for span in spans[1:]:
+        gathered = packed.hint("rebalance", "destination").sortWithinPartitions("destination")
+        packed = gathered.mapInArrow(partial(repack, span=span), packed_schema)
     schema = ", ".join(["key long, doc_id long", *(f"{name} int" for name in details)])
-    # A fixed order gives a repeated task the same bundles, and so sends every occurrence to the same bucket again.
-    packed = texts.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(pack, packed_schema)
-    return packed.groupBy("bucket").applyInArrow(keep_repeated, schema)
-
-
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and the places of all but one occurrence of each."""
-    order = keys.argsort()
-    twins = np.flatnonzero(np.diff(keys[order]) == 0)
-    repeated = np.zeros(len(keys), bool)
-    repeated[order[twins]] = repeated[order[twins + 1]] = True
-    return repeated, order[twins + 1]
-
-
-def _packed_by_bucket(columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
-    known, surplus = _repeats(columns["key"])
-    addresses = columns["key"].copy()
-    addresses[surplus] = columns["doc_id"][surplus]
-    targets = (scramble(addresses) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = targets.argsort(kind="stable")
-    starts = run_starts(targets[order])
-    packed = {"bucket": targets[order[starts]].astype(np.int64)}
-    for name, column in (columns | {"known": known}).items():
-        ordered = column[order]
-        packed[name] = [ordered[start:stop].tobytes() for start, stop in pairwise([*starts, len(order)])]
-    return pa.record_batch(packed)
+    return packed.groupBy("destination").applyInArrow(keep_repeated, schema)
+
+
+def _bundled(parts: Iterable[Occurrences]) -> Iterator[Occurrences]:
+    for bundle in bundles(parts, lambda part: len(part["key"]), BUNDLE_KEYS):
+        yield {name: np.concatenate([part[name] for part in bundle]) for name in bundle[0]}
+
+
+def _packed(found: Occurrences, buckets: int, span: int) -> pa.RecordBatch:
+    """One row for each destination, which is `span` consecutive buckets."""
+    addresses = np.where(found["role"] == SURPLUS, found["doc_id"], found["key"])
+    destinations = (scramble(addresses) % np.uint64(buckets) // np.uint64(span)).astype(np.min_scalar_type(buckets))
+    order = destinations.argsort(kind="stable")
+    starts = run_starts(destinations[order])
+    arrays = {name: binary_array(column[order], np.append(starts, len(order))) for name, column in found.items()}
+    return pa.record_batch({"destination": destinations[order[starts]].astype(np.int64), **arrays})

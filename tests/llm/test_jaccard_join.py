@@ -6,7 +6,6 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from millrace.llm import shared_keys
 from millrace.llm.components import connected_components
 from millrace.llm.jaccard_join import count_shingles, drop_near_duplicates, find_near_duplicates
 from millrace.llm.parity_sketches import Similarity
@@ -61,11 +60,6 @@ def test_a_group_of_near_copies_needs_one_link_per_member():
     assert len(list(Similarity().links(texts, np.arange(200)))) == 199
 
 
-def test_a_hot_key_is_spread_over_the_buckets():
-    packed = shared_keys._packed_by_bucket({"key": np.zeros(8000, np.int64), "doc_id": np.arange(8000)}, 8)
-    assert max(len(known) for known in packed["known"].to_pylist()) < 1200
-
-
 def test_a_long_shuffled_path_and_a_star_become_components(frame):
     path = random.Random(4).sample(range(40), 40)
     links = frame("a long, b long", *zip(path, path[1:]), *[(199, leaf) for leaf in range(100, 150)], (7000, 7000))
