@@ -15,7 +15,7 @@ from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
 from millrace.streaming.history import History
 from millrace.streaming.options import StreamOptions
-from millrace.streaming.sinks import BATCH_ID, for_each_batch, latest_revisions, write_batch
+from millrace.streaming.sinks import BATCH_ID, for_each_batch, latest_revisions, write_revisions
 from millrace.streaming.sources import stream_table
 from millrace.streaming.windows import SlidingPanes
 from millrace.workspace import Workspace
@@ -53,7 +53,8 @@ def enrich_takeoffs(
         if batch_id > 0:
             earlier = takeoffs.around(arrived, "pane_start", 0, PAST_HOUR.seconds).where(F.col(BATCH_ID) < batch_id)
             due = due.unionByName(PAST_HOUR.outdated(earlier.drop(BATCH_ID), arrived))
-        write_batch(_with_past_hour(due, arrivals.around(due, "window_end", PAST_HOUR.seconds, 0)), table, batch_id)
+        enriched = _with_past_hour(due, arrivals.around(due, "window_end", PAST_HOUR.seconds, 0))
+        write_revisions(enriched, table, batch_id, ["flight_id"])
 
     return for_each_batch(timed, revise, options)
 

@@ -27,7 +27,7 @@ from millrace.streaming.sinks import (
     write_revisions,
 )
 from millrace.streaming.sources import stream_table
-from millrace.streaming.windows import SlidingPanes, windowed
+from millrace.streaming.windows import SlidingPanes, first_within_watermark, windowed
 from millrace.workspace import Workspace
 
 READING_COLUMNS = ["sensor_id", "reading_time", "latitude", "longitude", "highway", "direction", "lane", "speed"]
@@ -95,7 +95,7 @@ def average_speeds(
     if lateness is None:
         return for_each_new(messages, "message_id", revise, options)
     recent = parse_readings(messages).withWatermark("reading_time", f"{lateness.total_seconds()} seconds")
-    recent = recent.dropDuplicates(["message_id", "reading_time"])
+    recent = first_within_watermark(recent, "message_id")
     aggregate = sql_step(query, readings=recent) if query else in_windows(recent, "sensor_id")
     return revise_stream(aggregate, table, keys, options)
 

@@ -24,17 +24,23 @@ def windowed(
     return grouped.select(*keys, F.col("window.start").alias("window_start"), *aggregates)
 
 
+def first_within_watermark(stream: DataFrame, key: str) -> DataFrame:
+    """One row per `key` of a stream with a watermark. The salt keeps a flood of copies out of any one task."""
+    salted = stream.withColumn("_salt", F.floor(F.rand(0) * SALTS))
+    return salted.dropDuplicatesWithinWatermark([key, "_salt"]).dropDuplicatesWithinWatermark([key]).drop("_salt")
+
+
 def counts_with_lateness(df: DataFrame, key: str, time: str, seconds: int, lateness: timedelta, name: str) -> DataFrame:
     """Count distinct `key`s per tumbling window, and forget a window once event time is `lateness` past its end.
 
     The watermark runs on the window's start rather than on each row's own time, so that all rows of a window are
     accepted for equally long, both when duplicates are dropped and when they are counted. It never goes as low as the
-    epoch, where Spark's own starts. Streams do not reduce rows before a shuffle, so copies go in two salted steps.
+    epoch, where Spark's own starts.
     """
-    stamped = df.select(key, floor_time(time, seconds).alias("window_start"), F.floor(F.rand(0) * SALTS).alias("salt"))
+    stamped = df.select(key, floor_time(time, seconds).alias("window_start"))
     stamped = stamped.withColumn("clock", F.greatest("window_start", F.timestamp_seconds(F.lit(1))))
     open_windows = stamped.withWatermark("clock", f"{seconds + lateness.total_seconds()} seconds")
-    distinct = open_windows.dropDuplicatesWithinWatermark([key, "salt"]).dropDuplicatesWithinWatermark([key])
+    distinct = first_within_watermark(open_windows, key)
     return distinct.groupBy("window_start", "clock").agg(F.count("*").alias(name)).drop("clock")
 
 
