@@ -157,7 +157,8 @@ class PriorityQueue:
         if len(self._front):
             urgent = self._key(records) < self._key(self._front[-1:])
             if urgent.any():
-                self._front = self._in_order([self._front, records.compress(urgent, axis=0)])
+                front = np.concatenate([self._front, records.compress(urgent, axis=0)])
+                self._front = front.take(self._key(front).argsort(kind="stable"), axis=0)
                 records = records.compress(~urgent, axis=0)
         if len(records):
             self._arrivals.append(records)
@@ -181,16 +182,14 @@ class PriorityQueue:
     def _file_arrivals(self) -> None:
         if not self._arrivals:
             return
-        self._runs.append(_Run(Tape(self._store, [self._in_order(self._arrivals)]).forward(), self._key))
+        records = np.concatenate(self._arrivals)
+        ordered = Tape(self._store, [records.take(_stable_order(self._key(records)), axis=0)])
+        self._runs.append(_Run(ordered.forward(), self._key))
         self._arrivals, self._arrival_bytes = [], 0
         while len(self._runs) >= MERGE_WIDTH and self._runs[-MERGE_WIDTH].merges == self._runs[-1].merges:
             joined = Tape(self._store, _merged(self._runs[-MERGE_WIDTH:]))
             self._runs[-MERGE_WIDTH:] = [_Run(joined.forward(), self._key, self._runs[-1].merges + 1)]
 
-    def _in_order(self, blocks: list[np.ndarray]) -> np.ndarray:
-        records = np.concatenate(blocks)
-        return records.take(self._key(records).argsort(kind="stable"), axis=0)
-
 
 def external_sort(store: BlockStore, blocks: Blocks, key: SortKey) -> Iterator[np.ndarray]:
     """The records by ascending key, keeping the order of those with equal keys."""
@@ -207,4 +206,16 @@ def _merged(runs: list[_Run]) -> Iterator[np.ndarray]:
         horizon, owner = min((run.keys[-1], age) for age, run in enumerate(runs))
         due = [run.keys.searchsorted(horizon, "right" if age <= owner else "left") for age, run in enumerate(runs)]
         records, keys = zip(*(run.cut(rows) for run, rows in zip(runs, due) if rows))
-        yield np.concatenate(records).take(np.concatenate(keys).argsort(kind="stable"), axis=0)
+        yield np.concatenate(records).take(_stable_order(np.concatenate(keys)), axis=0)
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort. Where they fit, row numbers ride in the keys' low bits, for NumPy's much faster plain sort."""
+    row_bits, least = len(keys).bit_length(), keys.min()
+    bits = (int(keys.max()) - int(least)).bit_length() + row_bits
+    if bits > 63:
+        return keys.argsort(kind="stable")
+    tagged = (keys - least).astype(np.int32 if bits < 32 else np.int64) << row_bits
+    tagged |= np.arange(len(keys), dtype=tagged.dtype)
+    tagged.sort()
+    return tagged & (1 << row_bits) - 1

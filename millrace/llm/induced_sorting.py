@@ -23,6 +23,8 @@ from millrace.llm.external_memory import Blocks, BlockStore, PriorityQueue, Read
 
 REACH = 3
 BYTE_SYMBOLS = 257
+# The recursion ends once the memory allows this much for each name, about twice what ranking them there takes.
+BYTES_PER_HELD_NAME = 128
 
 # The fields of a suffix tuple. KEY is twice the first symbol, negated in a descending sweep, plus one if the sweep did
 # not induce the tuple but was given it. COMMON is the prefix shared with the tuple before, RUN the number of equal
@@ -93,7 +95,7 @@ def _sort_suffixes(text: Tape, alphabet: int, depth: int, dtype: type) -> Iterat
 
 
 def _typed(text: Tape, dtype: type) -> Iterator[np.ndarray]:
-    """Each symbol doubled, plus one if its suffix is small. That depends on what follows, so the scan runs backwards."""
+    """Each symbol doubled, plus one if its suffix is small. As that depends on what follows, the scan is backward."""
     typed, following = Tape(text.store), 1
     for symbols in text.backward():
         change = np.diff(symbols, prepend=following >> 1)
@@ -150,6 +152,8 @@ def _rank_cuts(pieces: Tape, alphabet: int, dtype: type) -> Iterator[np.ndarray]
     in_text_order = (block[:, 1] for block in external_sort(store, named.forward(), _first_field))
     if names == pieces.length:
         return in_text_order
+    if pieces.length * BYTES_PER_HELD_NAME <= store.memory_bytes:
+        return iter([_rank_in_memory(np.concatenate(list(in_text_order)))])
 
     last = pieces.length - 1
     ranked = Tape(store, [np.array([[last, -pieces.length]], dtype)])
@@ -159,6 +163,16 @@ def _rank_cuts(pieces: Tape, alphabet: int, dtype: type) -> Iterator[np.ndarray]
     return (block[:, 1] for block in external_sort(store, ranked.forward(), _first_field))
 
 
+def _rank_in_memory(names: np.ndarray) -> np.ndarray:
+    """The end of the recursion: the suffix ranks of a short text of names, by comparing ever longer prefixes."""
+    ranks, known = names.astype(np.int64), 1
+    while ranks.max() + 1 < len(ranks):
+        pairs = ranks * len(ranks)
+        pairs[:-known] += ranks[known:]
+        ranks, known = np.unique(pairs, return_inverse=True)[1], 2 * known
+    return ranks.astype(names.dtype)
+
+
 def _compare_seeds(seeds: Blocks, text_length: int, depth: int) -> Iterator[np.ndarray]:
     """Fill in COMMON and RUN of the sorted seeds from the bytes that they carry, and drop those bytes."""
     previous = None

@@ -6,24 +6,26 @@ Sharding by document would hide repeats that cross shards, so the corpus is shar
 1. Windows whose anchor no other document has cannot be repeats, and are left behind.
 2. Each other anchor gets a *home*, the place where it first occurs. Neighbouring windows with one home travel as one
    passage, so a long repeat is moved once and meets all its other occurrences.
-3. Homes are dealt into shards, whose suffix arrays show each window's first occurrence.
+3. Homes are dealt into shards. There, longer anchors trim off what met only by chance, and the shard's suffix array
+   shows each window's first occurrence.
 
-Whatever is frequent is thinned out by aggregation first: equal texts, then equal passages. The windows of an anchor
-that is still too frequent for one shard are spread by their own bytes instead, which settles them just as exactly.
+Whatever is frequent is thinned out first: equal texts, then equal passages. The windows of an anchor that is too
+frequent for one shard are spread by their own bytes instead, which settles them just as exactly.
 """
 
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain, groupby
+from operator import attrgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import GOLDEN, offsets_of, ranges, scramble, utf8_bytes
+from millrace.llm.batches import GOLDEN, bundles, offsets_of, ranges, repeats, scramble, utf8_bytes
 from millrace.llm.documents import rewrite_texts, text_digests, texts_of, with_first_holder
 from millrace.llm.external_memory import BlockStore, Reader, Tape
 from millrace.llm.induced_sorting import first_occurrences
@@ -36,6 +38,7 @@ from millrace.sources.storage import Storage
 
 HOME_BYTES = 2048
 PASSAGE_WINDOWS = 4096
+PASSAGES_AT_ONCE = 2048
 # No UTF-8 text has this byte, so no window of a passage can equal one that reaches across two.
 SEPARATOR = b"\xff"
 
@@ -64,17 +67,12 @@ def find_repeated_bytes(
         copies = store(copies.selectExpr("doc_id", "0 AS start", "n_bytes AS stop"))
         expected_anchors = 4 * (digests.agg(F.sum("n_bytes")).first()[0] or 0) // min_bytes
         originals = texts.join(copies, "doc_id", "left_anti")
-        anchors = repeated_keys(originals, partial(_anchors, length=min_bytes), ["start", "windows"], expected_anchors)
-        passages = store(_cut_passages(texts, _with_homes(store(anchors), frequent_anchor), min_bytes, store))
-
-        passages = store(with_first_holder(passages, "content"))
-        firsts = passages.where("doc_id = first_id")
-        repeats = [
-            passages.where("doc_id > first_id").selectExpr("doc_id", "start", "start + length(content) AS stop"),
-            _repeats_by_suffix_array(firsts.where("home IS NOT NULL"), min_bytes, shard_bytes, memory_bytes),
-            _repeats_by_window(firsts.where("home IS NULL"), min_bytes),
-        ]
-        spans = stored(merge_spans(copies.union(repeats[0]).union(store(repeats[1])).union(repeats[2])))
+        extract = partial(_anchors, length=min_bytes, gram=(min_bytes + 1) // 2)
+        anchors = store(repeated_keys(originals, extract, ["start", "windows"], expected_anchors))
+        passages = store(_cut_passages(texts, _with_homes(anchors, frequent_anchor), min_bytes, store))
+        homed = _repeats_by_suffix_array(passages.where("home IS NOT NULL"), min_bytes, shard_bytes, memory_bytes)
+        frequent = _repeats_by_window(passages.where("home IS NULL"), min_bytes, store)
+        spans = stored(merge_spans(copies.union(store(homed)).union(frequent)))
 
     data, found = F.col("text").cast("binary"), F.coalesce("spans", F.array())
     parts = F.transform(gaps(found, F.length(data)), lambda gap: data.substr(gap.start + 1, gap.stop - gap.start))
@@ -92,10 +90,10 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return rewrite_texts(docs, edits, lambda text: F.coalesce(F.make_valid_utf8(F.col("kept").cast("string")), text))
 
 
-def _anchors(batch: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
-    """The runs of consecutive windows that have one anchor, broken every `PASSAGE_WINDOWS` windows."""
+def _anchors(batch: pa.RecordBatch, length: int, gram: int) -> dict[str, np.ndarray]:
+    """The runs of consecutive windows that have one anchor of `gram` bytes, broken every `PASSAGE_WINDOWS` windows."""
     data, offsets = utf8_bytes(batch["text"])
-    gram, counts = (length + 1) // 2, (np.diff(offsets) - length + 1).clip(0)
+    counts = (np.diff(offsets) - length + 1).clip(0)
     hashes = scramble(np.arange(256)).take(np.append(data, np.zeros(length, np.uint8)))
     for step in _widening_steps(gram):
         hashes = hashes[:-step] * (GOLDEN + np.uint64(2 * step)) + hashes[step:]
@@ -128,7 +126,7 @@ def _widening_steps(width: int) -> Iterator[int]:
 
 def _with_homes(anchors: DataFrame, frequent_anchor: int) -> DataFrame:
     """The runs whose anchor several documents have, with its `home`, which is null for a frequent one."""
-    home = F.expr(f"xxhash64(min(struct(doc_id, start div {HOME_BYTES})))")
+    home = F.expr(f"xxhash64(min(doc_id * 1e6 + start div {HOME_BYTES}))")
     homes = anchors.groupBy("key").agg(
         F.when(F.count("*") <= frequent_anchor, home).alias("home"), (F.min("doc_id") < F.max("doc_id")).alias("shared")
     )
@@ -145,49 +143,70 @@ def _cut_passages(texts: DataFrame, runs: DataFrame, length: int, store: Store)
     per_document = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "home")).alias("passages"))
     joined = texts.join(store(per_document), "doc_id").selectExpr("doc_id", "binary(text) AS data", "passages")
     passages = joined.select("doc_id", "data", F.inline("passages"))
-    return passages.selectExpr("doc_id", "start", "home", "substring(data, start + 1, size) AS content")
+    return passages.selectExpr("doc_id", "start", "size", "home", "substring(data, start + 1, size) AS content")
 
 
-def _repeats_by_window(passages: DataFrame, length: int) -> DataFrame:
-    shifts = before_expansion(passages).withColumn("shift", F.expr(f"explode(sequence(0, length(content) - {length}))"))
-    windows = shifts.selectExpr("doc_id", "start + shift AS start", f"substring(content, shift + 1, {length}) AS window")
-    later = with_first_holder(windows, "window").where("doc_id > first_id")
-    return later.selectExpr("doc_id", "start", f"start + {length} AS stop")
+def _repeats_by_window(passages: DataFrame, length: int, store: Store) -> DataFrame:
+    passages = store(with_first_holder(passages, "content"))
+    firsts = before_expansion(passages.where("doc_id = first_id"))
+    windows = firsts.withColumn("shift", F.expr(f"explode(sequence(0, size - {length}))")).selectExpr(
+        "doc_id", "start + shift AS start", f"{length} AS size", f"substring(content, shift + 1, {length}) AS content"
+    )
+    judged = passages.drop("home").unionByName(with_first_holder(windows, "content"))
+    return judged.where("doc_id > first_id").selectExpr("doc_id", "start", "start + size AS stop")
 
 
 def _repeats_by_suffix_array(passages: DataFrame, length: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
     spark = passages.sparkSession
-    shards = (passages.agg(F.sum(F.length("content"))).first()[0] or 0) // shard_bytes + 1
+    shards = (passages.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
     storage, spill_folder = Storage.of(spark), fresh_folder(spark, "spill")
 
     def search_shards(batches):
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, shard in groupby(rows, itemgetter("shard")):
+        rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False))
+        for _, shard in groupby(rows, attrgetter("shard")):
             with closing(BlockStore(*storage.locate(spill_folder), memory_bytes)) as blocks:
                 yield from _search_shard(shard, length, blocks)
 
-    dealt = passages.select(F.pmod("home", F.lit(shards)).alias("shard"), "doc_id", "start", "content")
-    dealt = dealt.repartition(task_count(spark), "shard").sortWithinPartitions("shard", "doc_id", "start")
-    return dealt.mapInArrow(search_shards, "doc_id long, start int, stop int")
+    dealt = passages.withColumn("shard", F.pmod("home", F.lit(shards))).repartition(task_count(spark), "shard")
+    ordered = dealt.sortWithinPartitions("shard", "home", "doc_id", "start")
+    return ordered.mapInArrow(search_shards, "doc_id long, start int, stop int")
 
 
-def _search_shard(passages: Iterable[dict], length: int, blocks: BlockStore) -> Iterator[pa.RecordBatch]:
-    """The spans of repeated windows. Passages come by ascending `doc_id`, so earlier documents lie at lesser positions."""
+def _search_shard(passages: Iterable[tuple], length: int, blocks: BlockStore) -> Iterator[pa.RecordBatch]:
+    """The spans of repeated windows. Equal windows share a home, where earlier documents lie at lesser positions."""
     text, index = Tape(blocks), Tape(blocks)
-    for doc_id, own in groupby(passages, itemgetter("doc_id")):
-        document_position = text.length
-        for passage in own:
-            data = np.frombuffer(passage["content"] + SEPARATOR, np.uint8)
-            index.append(np.array([[doc_id, passage["start"], len(data), document_position]]))
-            text.append(data)
+    for homes in bundles((list(home) for _, home in groupby(passages, attrgetter("home"))), len, PASSAGES_AT_ONCE):
+        table = pd.DataFrame(chain.from_iterable(homes))
+        is_copy = table.doc_id > table.groupby("content", sort=False).doc_id.transform("min")
+        yield _spans(table.doc_id[is_copy], table.start[is_copy], table["size"][is_copy])
+        if len(table := _trimmed(table[~is_copy], length)):
+            sizes = table["size"] + len(SEPARATOR)
+            positions = (text.length + sizes.cumsum() - sizes).groupby([table.home, table.doc_id]).transform("min")
+            index.append(np.column_stack([table.doc_id, table.start, sizes, positions]))
+            text.append(np.frombuffer(SEPARATOR.join(table.content) + SEPARATOR, np.uint8))
+
     firsts = Reader(first_occurrences(text, length))
     for block in index.forward():
         for portion in np.array_split(block, -(-len(block) // 256)):
             doc_ids, starts, sizes, document_positions = portion.T
-            shifts, offsets = ranges(0, sizes), offsets_of(sizes)
+            shifts = ranges(0, sizes)
             repeated = firsts.read(len(shifts)) < document_positions.repeat(sizes)
             repeated &= shifts < (sizes - length).repeat(sizes)
             first, end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-            owners = offsets.searchsorted(first, "right") - 1
-            span = np.array([shifts[first], shifts[end] + length - 1]) + starts[owners]
-            yield pa.record_batch([doc_ids[owners], *span.astype(np.int32)], ["doc_id", "start", "stop"])
+            owners = offsets_of(sizes).searchsorted(first, "right") - 1
+            yield _spans(doc_ids[owners], starts[owners] + shifts[first], end - first + length - 1)
+
+
+def _trimmed(passages: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Cut the passages of whole homes down to the stretch in which they share anchors of most of a window's length."""
+    runs = _anchors(pa.record_batch({"doc_id": passages.index, "text": passages.content}), length, length - length // 8)
+    shared = pd.DataFrame(runs)[repeats(runs["key"])[0]].groupby("doc_id")
+    starts, last = shared.start.min(), shared.last()
+    kept, sizes = passages.loc[starts.index], last.start + last.windows + length - 1 - starts
+    contents = [content[start : start + size] for content, start, size in zip(kept.content, starts, sizes)]
+    return kept.assign(start=kept.start + starts, size=sizes, content=contents)
+
+
+def _spans(doc_ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    ends = {"start": starts.astype(np.int32), "stop": (starts + sizes).astype(np.int32)}
+    return pa.record_batch({"doc_id": doc_ids, **ends})
