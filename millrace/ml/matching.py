@@ -6,6 +6,8 @@ which bounds its products with any query, and a query is sent only to the blocks
 Pairs are never written out or shuffled.
 """
 
+from itertools import accumulate
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,7 +22,6 @@ from millrace.operators.joins import lookup, with_totals
 from millrace.operators.ordered import number_rows
 from millrace.operators.ranking import top_k_per_group
 from millrace.plans.lineage import checkpoint, stored
-from millrace.sources.datasets import literal_table
 
 QUERIES_PER_TILE = 10_000
 MOST_TASKS = 100_000
@@ -111,22 +112,21 @@ def _with_length(vectors: DataFrame) -> DataFrame:
 def _best_per_block(requests: DataFrame, items: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
     """The `k` best items of the `block` that each request names."""
     query, item = requests.columns[0], items.columns[0]
-    tiles, layout = 0, []
-    for block, asked in requests.groupBy("block").count().collect():
-        layout.append((block, tiles, asked // QUERIES_PER_TILE + 1))
-        tiles += layout[-1][-1]
-    layout = F.broadcast(literal_table(items.sparkSession, layout, "block bigint, first_tile int, shards int"))
+    asked = dict(requests.groupBy("block").count().collect())
+    blocks = range(min(asked, default=0), max(asked, default=0) + 1)
+    borders = [0, *accumulate(-(-asked.get(block, 0) // QUERIES_PER_TILE) for block in blocks)]
+    first, end = (f"get(array({', '.join(map(str, borders))}), int(block - {blocks[0] - it}))" for it in (0, 1))
     if excluded is not None:
         barred = lookup(excluded.select(query, item), items.select(item, "block"), [item], how="inner")
         # A list never outgrows its block, however many items a query excludes.
         lists = barred.groupBy(query, "block").agg(F.collect_set(item).alias("barred"))
         requests = lookup(requests, lists, [query, "block"])
-    requests = requests.join(layout, "block").withColumn("tile", F.expr(f"first_tile + pmod(hash({query}), shards)"))
-    offers = items.join(layout, "block").selectExpr(
-        item, "vector AS item_vector", "explode(sequence(first_tile, first_tile + shards - 1)) AS tile"
+    requests = requests.withColumn("tile", F.expr(f"{first} + pmod(hash({query}), {end} - {first})"))
+    offers = items.where(f"{first} < {end}").selectExpr(
+        item, "vector AS item_vector", f"explode(sequence({first}, {end} - 1)) AS tile"
     )
     # A tile costs far more than its bytes suggest, so each gets a task of its own instead of being coalesced.
-    tasks = min(max(tiles, 1), MOST_TASKS)
+    tasks = min(max(borders[-1], 1), MOST_TASKS)
     left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (requests, offers))
     schema = StructType([requests.schema[query], items.schema[item], StructField("score", DoubleType())])
     return left.cogroup(right).applyInArrow(_tile_search(query, item, k), schema.toNullable())
