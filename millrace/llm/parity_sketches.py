@@ -112,9 +112,9 @@ class Similarity:
 
 
 def _folded(sets: list[np.ndarray], words: int) -> np.ndarray:
-    """One row of 64-bit `words` per set, in which each member has flipped one bit."""
+    """One row of unsigned 64-bit `words` per set, in which each member has flipped one bit."""
     sketches = np.zeros(len(sets) * words, np.int64)
     bits = (scramble(np.concatenate(sets)) % np.uint64(64 * words)).astype(np.int64)
     rows = np.arange(len(sets)).repeat([len(members) for members in sets])
     np.bitwise_xor.at(sketches, rows * words + (bits >> 6), 1 << (bits & 63))
-    return sketches.reshape(-1, words)
+    return sketches.view(np.uint64).reshape(-1, words)

@@ -54,6 +54,12 @@ def test_linked_texts_share_more_keys_than_either_can_spare(percent):
         assert keys[a] & keys[b] or 100 * len(sets[a] & sets[b]) < percent * len(sets[a] | sets[b])
 
 
+def test_the_folded_sketches_lose_no_pair_at_the_threshold():
+    texts = [" ".join(f"{pair}.{i}" for i in range(size)) for pair in range(300) for size in (100, 80 - pair % 2)]
+    links = Similarity(1, 80).links(pa.array(texts), np.arange(600))
+    assert list(links) == [(row, row + 1) for row in range(0, 600, 4)]
+
+
 def test_a_group_of_near_copies_needs_one_link_per_member():
     draw = random.Random(3)
     texts = pa.array([edited(prose(0, 400), 1, draw) for _ in range(200)])
