@@ -86,6 +86,8 @@ def publish_airport_delays(
         placed = lookup(windows.select(*AIRPORT_WINDOW, "delays.*"), positions, ["airport"])
         write_revisions(placed, table, batch_id, AIRPORT_WINDOW)
         latest = LATEST_WINDOWS.format(revisions=live_rows_sql(table, batch_id))
+        # A stream runs in a copy of the caller's session, and the original may remember a repeated batch's old files.
+        flights.sparkSession.catalog.refreshTable(table)
         define_view(movements.sparkSession, board, latest, "The latest delays at each airport")
 
     timed = to_utc(flights, airports)

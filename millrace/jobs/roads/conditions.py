@@ -117,6 +117,8 @@ def store_cells(messages: DataFrame, table: str, options: StreamOptions) -> Stre
         values = {field: f"sent.{field}" for field in FIELDS} | {"sensorId": "sensor_id"}
         cells = to_cells(readings, key, "lane", "reading_time", values, keep=CELL_VERSION)
         write_compacted(merged(cells), versions, batch_id, merged)
+        # A stream runs in a copy of the caller's session, and the original may remember a repeated batch's old files.
+        messages.sparkSession.catalog.refreshTable(versions)
         per_cell = f"SELECT row_key, qualifier, {newest} FROM {live_rows_sql(versions, batch_id)} GROUP BY ALL"
         define_view(readings.sparkSession, table, f"SELECT row_key, qualifier, cell.* FROM ({per_cell})", "Road cells")
 

@@ -159,13 +159,14 @@ def test_flight_files_are_counted_once_whether_they_land_during_or_between_runs(
 
 def test_airport_delays_do_not_depend_on_batches(spark, small_dir, halves, feed, out):
     topic, airports, table = feed("flights"), load_table(spark, small_dir, "airports"), out.table("delays")
+    board = out.table("board")
     for half in halves:
-        streams.publish_airport_delays(topic.deliver(half), airports, table, out.stream("s")).awaitTermination()
+        streams.publish_airport_delays(topic.deliver(half), airports, table, board, out.stream("s")).awaitTermination()
         forget_last_commit(out.stream("s").checkpoint)
-    windows = sql.STREAM_AIRPORT_DELAYS_SQL
-    assert_matches_sql(latest_revisions(spark, table, ["airport", "window_start"]), small_dir, windows)
-    latest = f"SELECT * FROM ({windows}) QUALIFY window_start = max(window_start) OVER (PARTITION BY airport)"
-    assert_matches_sql(streams.define_delay_board(spark, table, out.table("board")), small_dir, latest)
+        assert spark.table(board).count() > 0
+    windows = latest_revisions(spark, table, ["airport", "window_start"]).drop("latitude", "longitude")
+    assert_matches_sql(windows, small_dir, sql.STREAM_AIRPORT_DELAYS_SQL)
+    assert_matches_sql(spark.table(board), small_dir, sql.STREAM_AIRPORT_BOARD_SQL)
 
 
 def test_enrichment_is_the_same_as_a_batch_and_as_a_stream_with_late_arrivals(spark, small_dir, halves, feed, out):

@@ -76,6 +76,8 @@ def test_the_last_published_cell_wins_whenever_it_arrives(spark, feed, out):
     topic, table = feed("lane_readings"), out.table("cells")
     for delivery in ([reading(2, "06:00", "50.0", direction="")], [reading(1, "06:00", 40, direction="")]):
         conditions.store_cells(topic.deliver(delivery), table, out.stream("cells")).awaitTermination()
+        forget_last_commit(out.stream("cells").checkpoint)
+        assert spark.table(table).count() == 7
     cells = spark.sql(f"SELECT * FROM {table} WHERE startswith(row_key, '5##1#')")
     values = {cell.qualifier: cell.cell_value for cell in cells.collect()}
     assert cells.count() == len(values) == 7 and values["speed"] == "50.0" and "direction" not in values
