@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import rewrite_texts, texts_of
 from millrace.llm.prefix_doubling import suffix_array
-from millrace.llm.spans import gaps, merge_spans
+from millrace.llm.spans import merge_spans, without_lines
 from millrace.operators.joins import lookup
 from millrace.plans.lineage import Store, scratch_tables, stored
 from millrace.plans.shaping import computed_once
@@ -52,17 +52,6 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     return rewrite_texts(docs, runs, lambda text: without_lines(text, F.col("spans")))
 
 
-def without_lines(text: Column, spans: Column) -> Column:
-    """The text without the lines in ordered `spans`. With no spans, or null, it is unchanged."""
-
-    def rest(lines: Column) -> Column:
-        kept = F.transform(gaps(spans, F.size(lines)), lambda gap: F.slice(lines, gap.start + 1, gap.stop - gap.start))
-        return F.array_join(F.flatten(kept), "\n")
-
-    # Passing the lines as a lambda's argument splits the text once instead of once per gap.
-    return F.when(F.size(spans) > 0, F.transform(F.array(F.split(text, "\n")), rest)[0]).otherwise(text)
-
-
 def _line_ids(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = computed_once(lines, "line", F.btrim("line", F.lit(WHITE_SPACE))).where("line != ''")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import rewrite_texts, texts_of
+from millrace.llm.spans import without_lines
 from millrace.llm.text_measures import measure_texts
 from millrace.plans.lineage import Store, scratch_tables, stored
 from millrace.plans.shaping import computed_once
@@ -61,13 +62,9 @@ def judge_quality(docs: DataFrame, host: str = "source", limits: LineLimits = Li
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
     """The documents that `judge_quality` keeps, with all their columns and without their boilerplate lines."""
-
-    def stripped(text: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda _, number: ~F.array_contains("removed_lines", number))
-        return F.when(F.size("removed_lines") > 0, F.array_join(lines, "\n")).otherwise(text)
-
+    spans = F.transform("removed_lines", lambda line_no: F.struct(line_no.alias("start"), (line_no + 1).alias("stop")))
     kept = judge_quality(docs, host, limits).where("kept").select("doc_id", "removed_lines")
-    return rewrite_texts(docs, kept, stripped, "inner")
+    return rewrite_texts(docs, kept, lambda text: without_lines(text, spans), "inner")
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:

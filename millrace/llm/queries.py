@@ -7,12 +7,12 @@ from millrace.llm.decontamination import WORD, find_contamination
 from millrace.llm.documents import texts_of
 from millrace.llm.jaccard_join import count_shingles, find_near_duplicates
 from millrace.llm.language_id import fit_language_filters, identify_languages
-from millrace.llm.line_dedup import find_repeated_runs, without_lines
+from millrace.llm.line_dedup import find_repeated_runs
 from millrace.llm.line_frequency import judge_quality
 from millrace.llm.packing import cut_pieces, pack_pieces
 from millrace.llm.parity_sketches import Similarity
 from millrace.llm.sharding import assign_shards
-from millrace.llm.spans import covered
+from millrace.llm.spans import covered, without_lines
 from millrace.llm.substring_dedup import find_repeated_bytes
 from millrace.llm.token_files import read_token_files, write_token_files
 from millrace.llm.url_rules import RULES

@@ -40,5 +40,12 @@ def test_boilerplate_goes_per_host_and_depleted_documents_with_it(spark, many_ta
     assert_rows(cleaned.select("doc_id", "text", "kept"), [(*pair, "theirs") for pair in expected.items()])
 
 
+def test_a_very_long_text_loses_very_many_lines(spark):
+    own = prose(1, 200_000).split()
+    texts = {0: "\n-\n".join(own), 1: "-\none", 2: "-\ntwo"}
+    texts[0] += "\n" + (rest := prose(2, 400_000))
+    assert_rows(apply_quality_rules(messy_table(spark, texts)).select("doc_id", "text"), [(0, "\n".join([*own, rest]))])
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert_rows(judge_quality(messy_table(spark, {})), [])
