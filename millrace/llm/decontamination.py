@@ -3,7 +3,10 @@
 A window of t words holds t - k + 1 runs of k words. Its fingerprint is the run with the least hash, the leftmost among
 equals (Schleimer, Wilkerson and Aiken, 2003). That choice depends on nothing outside the window, so a document and an
 item that share t words in a row both fingerprint the same run inside them, while neighbouring windows mostly agree and
-few fingerprints are kept. Matching fingerprints are then extended word by word, so the result is exact.
+few fingerprints are kept.
+
+A matching fingerprint is extended to the few windows around it, and these are looked up by their words. That makes the
+result exact, and a stock phrase that many items share costs a document no more than one that a single item has.
 """
 
 import string
@@ -22,7 +25,9 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Items shorter than the window are winnowed for the greatest of these lengths that they reach.
 SHORT_GUARANTEES = (1, 3, 6)
-BROADCAST_BYTES = 32 << 20
+BROADCAST_FINGERPRINTS = 1 << 20
+FILTER_BLOCKS = 1 << 21
+FILTER_PROBES = 3
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -33,7 +38,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     Null and empty texts have no words, on either side. Rows of one `item_id` are all searched for and listed once;
     an item without an id is searched for but not listed. Ids, other columns and empty tables follow the rules in
-    `documents`. The items' fingerprints are broadcast if they take under `BROADCAST_BYTES`, and otherwise shuffled.
+    `documents`. Up to `BROADCAST_FINGERPRINTS` of the items' fingerprints are broadcast; more are shuffled.
     """
     guarantees = [length for length in SHORT_GUARANTEES if length < window] + [window]
     needed = F.least(F.size("words"), F.lit(window))
@@ -43,13 +48,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     with scratch_tables(docs.sparkSession) as store:
         items = store(items.withColumns({"needed": needed, "guarantee": guarantee}))
         in_use = [row.guarantee for row in items.select("guarantee").distinct().collect()] or [window]
-        hits = []
+        extended = []
         for length in in_use:
             reach = window if length == window else guarantees[guarantees.index(length) + 1] - 1
-            wanted = store(_fingerprints(items.where(F.col("guarantee") == length), length, reach))
-            hits.append(_extend(_fingerprints(documents, length, reach), wanted))
-        hits = store(reduce(DataFrame.union, hits))
-        item_ids = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+            wanted = _fingerprints(items.where(F.col("guarantee") == length), length, reach)
+            # An item that is one window is found by its beginning.
+            wanted = store(wanted.where(f"window = 0 OR needed = {window}").select("fingerprint", "needed").distinct())
+            extended.append(_extend(_matching(_fingerprints(documents, length, reach), wanted)))
+        phrases = items.withColumn("skipped", F.expr("explode(sequence(0, size(words) - needed))"))
+        phrases = store(phrases.select("item_id", _phrase("words")).distinct())
+        known = store(phrases.select("phrase").distinct())
+        hits = store(reduce(DataFrame.union, extended).join(known, "phrase", "left_semi"))
+        quoted = hits.select("doc_id", "phrase").distinct().join(phrases, "phrase")
+        item_ids = quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         spans = merge_spans(hits.select("doc_id", "start", "stop").distinct())
         return stored(spans.withColumn("n_hit", covered("spans")).join(item_ids, "doc_id"))
 
@@ -66,9 +77,9 @@ def _with_words(texts: DataFrame) -> DataFrame:
 
 
 def _fingerprints(texts: DataFrame, guarantee: int, reach: int) -> DataFrame:
-    """The `fingerprint` of every window of `guarantee` words, each once, with its word `position`.
+    """The `fingerprint` of every window of `guarantee` words, each once, with the first `window` that chose it.
 
-    `onward` holds the `reach` words from that position, and `before` the words that a window could have before it.
+    It lies `shift` words into that window, and `ahead` holds those words and `reach` more.
     """
     gram = (guarantee + 1) // 2
     choices = guarantee - gram + 1
@@ -89,31 +100,33 @@ def _fingerprints(texts: DataFrame, guarantee: int, reach: int) -> DataFrame:
         windows = windows.where((F.col("window") == 0) | (gram_at(-1) <= overlap) | (gram_at(choices - 1) < overlap))
     chosen = windows.withColumn("fingerprint", reduce(F.least, map(gram_at, range(choices))))
     shift = F.coalesce(*[F.when(gram_at(shift) == F.col("fingerprint"), shift) for shift in range(choices)])
-    chosen = chosen.withColumn("position", F.col("window") + shift)
-    first = F.greatest(F.col("position") - (reach - gram), F.lit(0))
-    context = {
-        "before": F.array_join(F.reverse(F.slice("words", first + 1, F.col("position") - first)), " "),
-        "onward": F.array_join(F.slice("words", F.col("position") + 1, reach), " "),
-    }
-    return chosen.withColumns(context).drop("words", "hashes", "grams", "window")
-
-
-def _extend(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The spans of document words around matching fingerprints that equal enough words of the item."""
-    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "before", "onward")) + 64)).first()[0] or 0
-    wanted = wanted.selectExpr("fingerprint", "item_id", "needed", "before AS item_before", "onward AS item_onward")
-    matches = found.join(F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted, "fingerprint")
-
-    def agreeing(side: str) -> Column:
-        ours, theirs = (
-            F.split(F.translate(name, string.ascii_uppercase, string.ascii_lowercase), " ")
-            for name in (side, f"item_{side}")
-        )
-        same = F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b) & (a != ""))
-        return F.array_position(F.array_append(same, False), False).cast("int") - 1
-
-    span = F.struct(
-        (F.col("position") - agreeing("before")).alias("start"), (F.col("position") + agreeing("onward")).alias("stop")
+    chosen = chosen.withColumn("shift", shift)
+    ahead = F.slice("words", F.col("window") + 1, F.col("shift") + reach)
+    return chosen.withColumn("ahead", ahead).drop("words", "hashes", "grams")
+
+
+def _matching(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join by `fingerprint`. Before a shuffle, a Bloom filter of `FILTER_BLOCKS` words drops most that have no match."""
+    if wanted.count() <= BROADCAST_FINGERPRINTS:
+        return found.join(F.broadcast(wanted), "fingerprint")
+    # A fingerprint is a minimum, so only its low bits are evenly spread.
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(fingerprint >> {6 * probe} & 63))" for probe in range(FILTER_PROBES)))
+    block = F.pmod(F.shiftright("fingerprint", 6 * FILTER_PROBES), F.lit(FILTER_BLOCKS))
+    blocks = wanted.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("filled"))
+    may_match = (block == F.col("block")) & (F.col("filled").bitwiseAND(bits) == bits)
+    return found.join(F.broadcast(blocks), may_match, "left_semi").join(wanted, "fingerprint")
+
+
+def _extend(matches: DataFrame) -> DataFrame:
+    """Each stretch of the `needed` length whose first window may have chosen the matching fingerprint."""
+    stretches = matches.withColumn("skipped", F.expr("explode(sequence(0, shift))"))
+    start = F.col("window") + F.col("skipped")
+    return stretches.where("skipped + needed <= size(ahead)").select(
+        "doc_id", start.alias("start"), (start + F.col("needed")).alias("stop"), _phrase("ahead")
     )
-    spans = computed_once(matches, "span", span).where("span.stop - span.start >= needed")
-    return spans.select("doc_id", "item_id", "span.start", "span.stop")
+
+
+def _phrase(words: str) -> Column:
+    """The `needed` words after the `skipped` ones, as one string with A to Z lowered."""
+    joined = F.array_join(F.slice(words, F.col("skipped") + 1, F.col("needed")), " ")
+    return F.translate(joined, string.ascii_uppercase, string.ascii_lowercase).alias("phrase")

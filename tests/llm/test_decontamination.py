@@ -9,10 +9,10 @@ from tests.support import assert_rows
 BENCHMARK = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, decontamination.BROADCAST_BYTES])
-def test_hits_equal_a_search_for_every_window(spark, frame, settings, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_limit", [0, decontamination.BROADCAST_FINGERPRINTS])
+def test_hits_equal_a_search_for_every_window(spark, frame, settings, monkeypatch, broadcast_limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(decontamination, "BROADCAST_FINGERPRINTS", broadcast_limit)
     draw = random.Random(1)
     items = [(size, prose(size, size)) for size in [*range(1, 13), 30, 45]]
     items += [(100, "la " * 12), (101, " ".join(draw.choices("xy", k=25))), (30, items[-1][1]), (None, prose(99, 10))]
@@ -29,6 +29,14 @@ def test_hits_equal_a_search_for_every_window(spark, frame, settings, monkeypatc
     assert_rows(found, contamination(texts, items, 10))
 
 
+def test_a_stock_phrase_does_not_pair_all_its_documents_with_all_its_items(spark):
+    def quoting(key: str, first: int, stop: int):
+        return spark.range(first, stop).selectExpr(f"id AS {key}", f"concat('{prose(7, 9)} ', id) AS text")
+
+    found = decontamination.find_contamination(quoting("doc_id", 0, 40_000), quoting("item_id", 39_999, 80_000))
+    assert_rows(found, [(39_999, [{"start": 0, "stop": 10}], 10, ["39999"])])
+
+
 def test_only_contaminated_documents_go(spark, frame):
     docs = messy_table(spark, {1: prose(1, 10), 2: prose(1, 9), 3: None})
     kept = decontamination.decontaminate(docs, frame(BENCHMARK, (1, prose(1, 20))))
