@@ -5,6 +5,7 @@ readings in a table rather than in stream state, and judges again every location
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from millrace.operators.joins import lookup
 from millrace.streaming.deliveries import for_each_new
 from millrace.streaming.history import History
 from millrace.streaming.options import StreamOptions
-from millrace.streaming.sinks import BATCH_ID, read_sink, write_batch
+from millrace.streaming.sinks import BATCH_ID, latest_revisions, live_rows, read_sink, write_compacted, write_revisions
 from millrace.streaming.sources import stream_table
 from millrace.workspace import Workspace
 
@@ -23,6 +24,9 @@ JUDGED_TOGETHER = ["location_key", "window_start"]
 READING_COLUMNS = ["message_id", "location_key", "reading_time", "lane", "speed"]
 ALERT_COLUMNS = ["window_start", *READING_COLUMNS, "avg_speed"]
 
+# The batch that computed a mean or raised an alert. Compaction may have moved the row to a later one.
+JUDGED_IN = "judged_in"
+
 # Speeds are compared exactly, with up to this many digits on either side of the point.
 DIGITS = 18
 
@@ -52,17 +56,19 @@ def raise_slowdown_alerts(
             F.avg("speed").alias("avg_speed"),
             F.bool_or("is_new").alias("touched"),
         )
-        means = write_batch(totals.where("touched").drop("touched"), f"{table}_means", batch_id)
+        revised = totals.where("touched").drop("touched").withColumn(JUDGED_IN, F.lit(batch_id).cast("bigint"))
+        write_revisions(revised, f"{table}_means", batch_id, JUDGED_TOGETHER)
+        means = read_sink(batch.sparkSession, f"{table}_means")
+        means = means.where(f"{BATCH_ID} = {batch_id} AND {JUDGED_IN} = {batch_id}")
         alerts = lookup(readings, means, JUDGED_TOGETHER, how="inner").where(_is_below(Fraction(str(ratio))))
-        write_batch(alerts.select(ALERT_COLUMNS), table, batch_id)
+        write_compacted(alerts.select(*ALERT_COLUMNS, JUDGED_IN), table, batch_id, partial(_standing, table=table))
 
     return for_each_new(messages, "message_id", judge, options)
 
 
 def current_alerts(spark: SparkSession, table: str) -> DataFrame:
     """The alerts that stand: those raised when their location and window were last judged."""
-    last_judged = read_sink(spark, f"{table}_means").groupBy(*JUDGED_TOGETHER).agg(F.max(BATCH_ID).alias(BATCH_ID))
-    return read_sink(spark, table).join(last_judged, last_judged.columns, "left_semi").select(ALERT_COLUMNS)
+    return _standing(live_rows(spark, table), table).select(ALERT_COLUMNS)
 
 
 def stream_slowdown_alerts(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
@@ -73,6 +79,11 @@ def stream_slowdown_alerts(spark: SparkSession, data_dir: str, out: Workspace |
     return current_alerts(spark, table)
 
 
+def _standing(alerts: DataFrame, table: str) -> DataFrame:
+    means = latest_revisions(alerts.sparkSession, f"{table}_means", JUDGED_TOGETHER)
+    return alerts.join(means, [*JUDGED_TOGETHER, JUDGED_IN], "left_semi")
+
+
 def _exact_speed() -> list[Column]:
     """The sent speed as two integers, its `whole` part and the digits of its `fraction`, so that no sum is rounded."""
     text = F.col("sent.speed")

@@ -125,9 +125,14 @@ def summed_increments(spark: SparkSession, table: str, keys: Sequence[str], *cou
 
 def latest_revisions(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """The current rows of a table from `write_revisions`."""
+    return _latest(live_rows(spark, table), keys)
+
+
+def live_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a compacted table, without the batches that a later one has taken in."""
     batch_ids = spark.sql(f"SHOW PARTITIONS {table}").selectExpr("bigint(split_part(partition, '=', 2))").collect()
     (last,) = max(batch_ids, default=[-1])
-    return _latest(read_sink(spark, table).where(F.col(BATCH_ID).isin(live_batches(last))), keys)
+    return read_sink(spark, table).where(F.col(BATCH_ID).isin(live_batches(last)))
 
 
 def live_rows_sql(table: str, last: int) -> str:

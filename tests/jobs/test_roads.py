@@ -1,4 +1,5 @@
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from millrace.jobs.roads import alerts, conditions
 from millrace.jobs.roads.readings import parse_readings
 from millrace.streaming.sinks import latest_revisions, read_sink
-from tests.support import assert_rows, forget_last_commit, plan, utc
+from tests.support import assert_rows, forget_last_commit, plan, spoil, utc
 
 SPEED_QUERY = """
     SELECT sensor_id, window.start AS window_start,
@@ -63,6 +64,21 @@ def test_late_readings_raise_and_withdraw_alerts(spark, feed, out):
     assert_rows(alerted_after(reading(5, "06:45", 0.1), reading(6, "06:50", 0.1)), [])
 
 
+def test_compaction_keeps_only_the_alerts_that_stand(spark, feed, out, monkeypatch):
+    monkeypatch.setattr("millrace.streaming.sinks.COMPACT_EVERY", 2)
+    topic, table, options = feed("lane_readings"), out.table("alerts"), out.stream("alerts")
+    lanes = [("N", 10), ("N", 50), ("S", 10), ("S", 50)]
+    first = [reading(i, "06:10", speed, direction=way) for i, (way, speed) in enumerate(lanes)]
+    for delivery in (first, [reading(4, "06:10", 0, direction="S")]):
+        messages = topic.deliver(delivery)
+        alerts.raise_slowdown_alerts(messages, table, options).awaitTermination()
+    forget_last_commit(options.checkpoint)
+    alerts.raise_slowdown_alerts(messages, table, options).awaitTermination()
+    spoil(Path(out.root).glob("tables/alerts*/batch_id=0/*.parquet"))
+    for standing in (alerts.current_alerts(spark, table), read_sink(spark, table).where("batch_id = 1")):
+        assert_rows(standing.select("message_id"), [(0,), (4,)] * 2)
+
+
 def test_speeds_are_compared_exactly_or_refused(spark, tables):
     pairs = {"A": ("9.9999999999", 30), "B": ("10.000", 30), "C": (10**17, f"{3 * 10**17}.{1:018}"), "D": ("-.5", -1.6)}
     lanes = [(direction, speed) for direction, speeds in pairs.items() for speed in speeds]

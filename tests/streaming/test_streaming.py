@@ -13,7 +13,7 @@ from millrace.streaming.history import History
 from millrace.streaming.sinks import for_each_batch, read_sink, write_batch
 from millrace.streaming.sources import replay
 from millrace.streaming.windows import SlidingPanes, windowed
-from tests.support import assert_rows, forget_last_commit, plan, rows, utc
+from tests.support import assert_rows, forget_last_commit, plan, rows, spoil, utc
 
 
 def store_new(stream, out) -> list[int]:
@@ -23,11 +23,6 @@ def store_new(stream, out) -> list[int]:
     return sorted(row.message_id for row in read_sink(out.spark, table).collect())
 
 
-def spoil(files) -> None:
-    """Make files unreadable on purpose, to show that nothing reads them."""
-    assert [path.write_bytes(b"spoiled for the test") for path in files]
-
-
 def test_panes_give_the_same_windows_as_spark(frame):
     draw = random.Random(8)
     times = [utc(2024, 1, 1) + timedelta(seconds=draw.randrange(0, 900, 5)) for _ in range(60)]
