@@ -106,7 +106,7 @@ def _fingerprints(texts: DataFrame, guarantee: int, reach: int) -> DataFrame:
 
 
 def _matching(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join by `fingerprint`. Before a shuffle, a Bloom filter of `FILTER_BLOCKS` words drops most that have no match."""
+    """Join by `fingerprint`. Before a shuffle, a Bloom filter of `FILTER_BLOCKS` words drops most without a match."""
     if wanted.count() <= BROADCAST_FINGERPRINTS:
         return found.join(F.broadcast(wanted), "fingerprint")
     # A fingerprint is a minimum, so only its low bits are evenly spread.
