@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import rewrite_texts, texts_of
@@ -10,7 +10,6 @@ from millrace.llm.prefix_doubling import suffix_array
 from millrace.llm.spans import merge_spans, without_lines
 from millrace.operators.joins import lookup
 from millrace.plans.lineage import Store, scratch_tables, stored
-from millrace.plans.shaping import computed_once
 
 WHITE_SPACE = " \t\v\f\r"
 
@@ -53,10 +52,16 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
 
 
 def _line_ids(texts: DataFrame) -> DataFrame:
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = computed_once(lines, "line", F.btrim("line", F.lit(WHITE_SPACE))).where("line != ''")
-    lines = lines.select("doc_id", "line_no", F.unhex(F.md5("line")).alias("symbol"), F.length("line").alias("chars"))
-    return lines.withColumn("position", F.row_number().over(Window.partitionBy("doc_id").orderBy("line_no")))
+    """The lines that are not blank. Their `position` among those is counted inside the row, which needs no shuffle."""
+
+    def numbered(line: Column, number: Column) -> Column:
+        return F.struct(number.alias("line_no"), F.btrim(line, F.lit(WHITE_SPACE)).alias("content"))
+
+    filled = F.filter(F.transform(F.split("text", "\n"), numbered), lambda line: line.content != "")
+    lines = texts.select("doc_id", F.posexplode(filled).alias("position", "line"))
+    return lines.selectExpr(
+        "doc_id", "position", "line.line_no", "unhex(md5(line.content)) AS symbol", "length(line.content) AS chars"
+    )
 
 
 def _repeatable_lines(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
