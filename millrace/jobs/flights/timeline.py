@@ -68,15 +68,24 @@ def flight_lifecycle_events(spark: SparkSession, data_dir: str, out: Workspace |
 
 
 def flight_attribute_records(
-    spark: SparkSession, data_dir: str, out: Workspace | None = None, files: int = 10
+    spark: SparkSession, data_dir: str, out: Workspace | None = None, files: int = 10, compression: str = "gzip"
 ) -> DataFrame:
-    """Export one JSON record per flight and attribute, with delays as named ranges, in a chosen number of files."""
+    """Export one JSON record per flight and attribute, with delays as named ranges, in a chosen number of files.
+
+    Every line repeats the field names, so the files are compressed unless `compression` is "none". Flights are stored
+    and dealt to the files as one row each, and only then become records.
+    """
     out = out or Workspace.fresh(spark)
     attributes = {name.upper(): F.col(name) for name in ("carrier", "origin", "dest", "cancelled")}
     attributes |= {name.upper(): label_ranges(name, DELAY_EDGES, DELAY_NAMES) for name in ("dep_delay", "arr_delay")}
+
+    def records(flights: DataFrame) -> DataFrame:
+        columns = {name: name for name in attributes}
+        long = to_attribute_rows(flights, ["group_id", "start_time"], columns, "data_name", "data_value")
+        return long.select("group_id", "data_name", "data_value", "start_time")
+
     flights = to_utc(spread(load_table(spark, data_dir, "flights")), load_table(spark, data_dir, "airports"))
     flights = flights.withColumnsRenamed({"flight_id": "group_id", "dep_time": "start_time"})
-    records = to_attribute_rows(flights, ["group_id", "start_time"], attributes, "data_name", "data_value")
-    records = stored(records.select("group_id", "data_name", "data_value", "start_time"))
-    export(records, out.folder("flight_attributes"), "json", shards=files)
-    return records
+    flights = stored(flights.select("group_id", "start_time", *[it.alias(name) for name, it in attributes.items()]))
+    export(records(flights.repartition(files)), out.folder("flight_attributes"), "json", compression=compression)
+    return records(flights)

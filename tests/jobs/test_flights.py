@@ -1,3 +1,5 @@
+import gzip
+import json
 import math
 from datetime import datetime
 from pathlib import Path
@@ -54,6 +56,23 @@ def test_attribute_records_fill_the_chosen_number_of_files(spark, small_dir, out
     assert spark.read.json(out.folder("flight_attributes")).count() == records.count()
 
 
+def test_attribute_records_are_compressed_unless_plain_files_are_asked_for(spark, tables, out):
+    flight = {"fl_date": datetime(2023, 1, 5).date(), "carrier": "Z0", "origin": "A", "dest": "B", "cancelled": "0.00"}
+    flight |= {"origin_airport_seq_id": 1, "dest_airport_seq_id": 2, "dep_time": "0930", "dep_delay": 12.0}
+    data = tables(flights=[flight | {"flight_id": i} for i in range(200)], airports=[])
+    values = {"CARRIER": "Z0", "ORIGIN": "A", "DEST": "B", "CANCELLED": "0.00", "DEP_DELAY": "Delayed"}
+    expected = [(i, *pair, "2023-01-05T15:30:00.000000Z") for i in range(200) for pair in values.items()]
+
+    def exported(**options) -> list[bytes]:
+        flights.flight_attribute_records(spark, data, out, **options)
+        return [path.read_bytes() for path in Path(out.folder("flight_attributes")).glob("part-*")]
+
+    packed, plain = exported(), exported(compression="none")
+    assert len(packed) == len(plain) == 10 and 5 * sum(map(len, packed)) < sum(map(len, plain))
+    for contents in map(gzip.decompress, packed), plain:
+        assert_rows([tuple(json.loads(line).values()) for it in contents for line in it.splitlines()], expected)
+
+
 def test_a_callers_function_can_summarise_each_carrier_day(spark, small_dir):
     def size(group):
         return group.groupby(["fl_date", "carrier"], as_index=False).size()
