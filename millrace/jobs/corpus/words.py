@@ -7,7 +7,7 @@ from millrace.functions.text import plain_words, sentence_tokens, words
 from millrace.ml.spectral import leading_vectors
 from millrace.operators.features import fit_vocabulary
 from millrace.operators.text import count_neighbours, count_tokens, encode_sequences
-from millrace.plans.lineage import checkpoint
+from millrace.plans.lineage import checkpoint, scratch_tables, stored
 from millrace.plans.shaping import spread
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
@@ -27,10 +27,11 @@ def learn_word_vectors(texts: DataFrame, size: int, reach: int, iterations: int
     are both spread over the cluster, whereas MLlib's Word2Vec would hold the whole vocabulary on every machine. A word
     that never has a neighbour keeps a small vector derived from its spelling.
     """
-    pairs = count_neighbours(texts, F.transform(plain_words("text"), lambda word: F.xxhash64(word)), reach)
-    contexts = checkpoint(pairs.selectExpr("token", "neighbour", "log1p(together) AS weight"))
-    vectors = leading_vectors(contexts, "token", "neighbour", "weight", size, iterations)
-    counted = count_tokens(texts, plain_words("text"), "word").withColumn("token", F.xxhash64("word"))
+    counted = stored(count_tokens(texts, plain_words("text"), "word")).withColumn("token", F.xxhash64("word"))
+    pairs = count_neighbours(texts, F.transform(plain_words("text"), lambda word: F.xxhash64(word)), reach, counted)
+    with scratch_tables(texts.sparkSession) as store:
+        contexts = store(pairs.selectExpr("token", "neighbour", "log1p(together) AS weight"))
+        vectors = leading_vectors(contexts, "token", "neighbour", "weight", size, iterations)
     untrained = f"transform(sequence(1, {size}), i -> (pmod(xxhash64(word, i), 2000) - 999.5D) / 1e6)"
     return counted.join(vectors, "token", "left").selectExpr(
         "word", "occurrences", f"IF(exists(vector, x -> abs(x) > 1e-9), vector, {untrained}) AS embedding"

@@ -2,40 +2,68 @@
 
 This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011): multiply the matrix by a few random columns,
 make the product's columns orthonormal, and repeat. A product is a join and a sum, so even a row with an entry for every
-column is reduced by many tasks. Only a rank-by-rank matrix is ever handled in one place.
+column is reduced by many tasks. The matrix stays where it is and only vectors move: a bounded number of them, those of
+the fullest columns, by broadcast, and all others by shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.lineage import checkpoint
-from millrace.plans.shaping import broadcast_if_small
+from millrace.plans.lineage import cached, checkpoint
+from millrace.plans.shaping import BROADCAST_ROW_LIMIT
 
 # Directions that carry less than this share of the strongest one's variance are rounding noise.
 NEGLIGIBLE = 1e-12
 
+ENTRIES_PER_TASK = 2_000_000
+
 
 def leading_vectors(entries: DataFrame, row: str, column: str, value: str, rank: int, iterations: int) -> DataFrame:
     """Each `row` id with its `vector` of `rank` coordinates in the matrix's leading directions.
 
-    `entries` is read `iterations + 1` times, so pass a stored or checkpointed table.
+    `entries` is read for every product, so pass a stored table, best with a row's entries in one partition.
     """
     axes = [f"_axis_{i}" for i in range(rank)]
-
-    def multiplied(paired: DataFrame) -> tuple[DataFrame, int]:
-        sums = paired.groupBy(row).agg(*[F.expr(f"sum({value} * {axis}) AS {axis}") for axis in axes])
-        return _whitened(checkpoint(sums), axes)
-
+    sums = [F.expr(f"sum({value} * {axis}) AS {axis}") for axis in axes]
     noise = [f"hash({column}, {i}) / 2e9 AS {axis}" for i, axis in enumerate(axes)]
-    basis, size = multiplied(entries.selectExpr("*", *noise))
-    for _ in range(iterations):
-        basis, size = multiplied(entries.join(broadcast_if_small(basis.withColumnRenamed(row, column), size), column))
+    product = checkpoint(entries.selectExpr("*", *noise).groupBy(row).agg(*sums, F.count("*").alias("_entries")))
+    basis, size = _whitened(product.drop("_entries"), axes)
+    with _pairing(entries, column, product.select(F.col(row).alias(column), "_entries"), size) as paired_with:
+        for _ in range(iterations):
+            product = checkpoint(paired_with(basis.withColumnRenamed(row, column)).groupBy(row).agg(*sums))
+            basis, _ = _whitened(product, axes)
     return basis.select(row, F.array(*axes).alias("vector"))
 
 
+@contextmanager
+def _pairing(
+    entries: DataFrame, column: str, columns: DataFrame, size: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins every entry with its column's vector. `columns` has the `_entries` of all `size` columns.
+
+    The entries whose vectors do not fit the broadcast are partitioned by column once, and kept so for the block.
+    """
+    if size <= BROADCAST_ROW_LIMIT:
+        yield lambda vectors: entries.join(F.broadcast(vectors), column)
+        return
+    border = columns.agg(F.percentile_approx("_entries", 1 - BROADCAST_ROW_LIMIT / size)).first()[0]
+    fullest = F.broadcast(checkpoint(columns.where(F.col("_entries") > border).select(column)))
+    remaining = columns.where(F.col("_entries") <= border).agg(F.sum("_entries")).first()[0]
+    tasks = max(ceil(remaining / ENTRIES_PER_TASK), entries.sparkSession.sparkContext.defaultParallelism)
+    with cached(entries.join(fullest, column, "anti").repartition(tasks, column), keep_partitioning=True) as others:
+
+        def paired_with(vectors: DataFrame) -> DataFrame:
+            in_place = entries.join(F.broadcast(vectors.join(fullest, column, "semi")), column)
+            return in_place.unionByName(others.join(vectors.hint("merge"), column))
+
+        yield paired_with
+
+
 def _whitened(vectors: DataFrame, axes: Sequence[str]) -> tuple[DataFrame, int]:
     """Mix `axes` into orthogonal ones with a mean square of 1, strongest first. Also returns the number of rows."""
     per_axis = vectors.select(*axes, F.posexplode(F.array(*axes))).groupBy("pos")

@@ -1,7 +1,11 @@
-"""Corpus-wide text operations. The largest thing ever gathered in one place is one text."""
+"""Corpus-wide text operations. What is gathered in one place is one text, or of a bounded size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from math import ceil
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +13,52 @@ from millrace.functions.columns import ColumnOrName, as_column
 from millrace.functions.hashing import row_digest
 from millrace.operators.features import encode
 from millrace.operators.joins import lookup
+from millrace.sources.datasets import literal_table
 
 PADDING = 0
 
+# Occurrences of token pairs: those counted at once before the shuffle, and those summed by one task after it.
+PAIRS_PER_PORTION, PAIRS_PER_TASK = 8_000_000, 4_000_000
+
+# A token with more occurrences of pairs than this has its neighbours shared among tasks.
+PAIRS_PER_SHARE = 500_000
+
+# So many of the commonest tokens are shuffled as their rank, which takes two bytes.
+RANKED_TOKENS = 2**15
+
 
 def count_tokens(df: DataFrame, tokens: ColumnOrName, name: str) -> DataFrame:
     """The `occurrences` of each distinct entry of the arrays `tokens`."""
     return df.select(F.explode(tokens).alias(name)).groupBy(name).agg(F.count("*").alias("occurrences"))
 
 
-def count_neighbours(df: DataFrame, tokens: ColumnOrName, reach: int) -> DataFrame:
-    """How often each `neighbour` stands within `reach` positions of each `token` in one array, as `together`."""
-    gaps = df.select(as_column(tokens).alias("tokens")).selectExpr("tokens", f"explode(sequence(1, {reach})) AS gap")
-    pairs = gaps.select(F.inline(F.expr("arrays_zip(tokens, slice(tokens, gap + 1, size(tokens)))"))).toDF("a", "b")
-    unordered = pairs.dropna().groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
-    return unordered.selectExpr(
-        """inline(array_distinct(array(
-            named_struct('token', a, 'neighbour', b), named_struct('token', b, 'neighbour', a))))""",
-        "IF(a = b, 2, 1) * `count` AS together",
+def count_neighbours(df: DataFrame, tokens: ColumnOrName, reach: int, counted: DataFrame | None = None) -> DataFrame:
+    """How often each `neighbour` stands within `reach` positions of each `token` in one array, as `together`.
+
+    Pairs cross one shuffle, as a list of counted neighbours per token, and a token's rows end up in one partition
+    unless they are too many. The work is laid out by the `occurrences` of each `token`; passing those as `counted`
+    saves a read of `df`.
+    """
+    spark, texts = df.sparkSession, df.select(as_column(tokens).alias("tokens"))
+    kind = texts.schema["tokens"].dataType.elementType.simpleString()
+    counted = (count_tokens(texts, "tokens", "token") if counted is None else counted).dropna(subset="token")
+    loads = counted.select("token", (2 * reach * F.col("occurrences")).alias("pairs"))
+    total = loads.agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(ceil(total / PAIRS_PER_TASK), spark.sparkContext.defaultParallelism)
+    commonest = loads.orderBy(F.desc("pairs"), "token").take(RANKED_TOKENS)
+    shares = {token: pairs // PAIRS_PER_SHARE + 1 for token, pairs in commonest}
+    portion = PAIRS_PER_PORTION // (2 * reach)
+    lists = texts.mapInArrow(
+        lambda batches: (_neighbour_lists(arrays, reach, shares) for arrays in _portions(batches, portion)),
+        f"token {kind}, share int, ranks array<smallint>, unranked array<{kind}>, counts array<int>",
     )
+    aligned = "arrays_zip(ranks, concat(array_repeat(NULL, size(ranks)), unranked), counts)"
+    pairs = lists.repartition(tasks, "token", "share").selectExpr(
+        "token", "share", f"inline({aligned}) AS (rank, unranked, together)"
+    )
+    ranked = literal_table(spark, enumerate(shares), f"rank smallint, ranked {kind}")
+    named = pairs.join(F.broadcast(ranked), "rank", "left").withColumn("neighbour", F.coalesce("ranked", "unranked"))
+    return named.groupBy("token", "share", "neighbour").agg(F.sum("together").alias("together")).drop("share")
 
 
 def encode_sequences(df: DataFrame, tokens: str, vocabulary: DataFrame, name: str, least_length: int) -> DataFrame:
@@ -51,6 +82,68 @@ def span_text(text: ColumnOrName, span: ColumnOrName, blanks: Sequence[str] = "
     return F.btrim(F.substring(text, span["start"] + 1, span["end"] - span["start"]), F.lit("".join(blanks)))
 
 
+def _portions(batches: Iterable[pa.RecordBatch], size: int, step: int = 64) -> Iterator[pa.ListArray]:
+    """The arrays `tokens`, gathered `step` at a time until they hold `size` tokens."""
+    held, total = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            held.append(batch["tokens"].slice(start, step).drop_null())
+            total += len(held[-1]) + len(held[-1].flatten())
+            if total >= size:
+                yield pa.concat_arrays(held)
+                held, total = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
+def _neighbour_lists(arrays: pa.ListArray, reach: int, shares: dict) -> pa.RecordBatch:
+    """Per token and share, its neighbours and their `counts`: first those with `ranks`, then the `unranked`.
+
+    `shares` lists the ranked tokens in order, each with the number of shares that its neighbours are hashed into.
+    """
+    flat = arrays.flatten()
+    # Codes follow first appearance, so a ranked token's code is its rank.
+    coded = pa.concat_arrays([pa.array(list(shares), flat.type), flat]).dictionary_encode()
+    names, codes = coded.dictionary, coded.indices[len(shares) :].fill_null(-1).to_numpy()
+    hashes = pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False).astype(np.uint32)
+    widths = np.ones(len(names), np.uint32)
+    widths[: len(shares)] = list(shares.values())
+    first_list = np.cumsum(widths, dtype=np.int64) - widths
+    text = np.repeat(np.arange(len(arrays), dtype=np.int32), arrays.value_lengths().to_numpy())
+
+    keys, filled = np.empty(2 * reach * len(codes), np.int64), 0
+    for gap in range(1, reach + 1):
+        paired = (text[:-gap] == text[gap:]) & (codes[:-gap] >= 0) & (codes[gap:] >= 0)
+        left, right = codes[:-gap][paired], codes[gap:][paired]
+        for own, other in (left, right), (right, left):
+            keys[filled : filled + len(own)] = (first_list[own] + hashes[other] % widths[own]) << 32 | other
+            filled += len(own)
+    keys[:filled].sort()
+    keys, borders = _runs(keys[:filled])
+    counts, neighbours = np.diff(borders), keys.astype(np.int32)
+    lists, offsets = _runs(keys >> 32)
+
+    owners = np.searchsorted(first_list, lists, "right") - 1
+    is_ranked = neighbours < len(shares)
+    rank_offsets = np.append(np.int32(0), np.cumsum(is_ranked, dtype=np.int32))[offsets]
+    return pa.record_batch(
+        {
+            "token": names.take(owners),
+            "share": (lists - first_list[owners]).astype(np.int32),
+            "ranks": pa.ListArray.from_arrays(rank_offsets, neighbours[is_ranked].astype(np.int16)),
+            "unranked": pa.ListArray.from_arrays(offsets - rank_offsets, names.take(neighbours[~is_ranked])),
+            "counts": pa.ListArray.from_arrays(offsets, counts),
+        }
+    )
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and the offsets between their runs."""
+    is_border = np.ones(len(ordered) + 1, bool)
+    is_border[1:-1] = ordered[1:] != ordered[:-1]
+    return ordered[is_border[:-1]], np.flatnonzero(is_border).astype(np.int32)
+
+
 def _entries(df: DataFrame, array: str) -> DataFrame:
     """One row per position of each distinct array, so that copies of a text are translated once."""
     distinct = df.select(row_digest(array).alias("_sequence"), array).distinct()

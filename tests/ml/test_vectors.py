@@ -3,11 +3,12 @@ import random
 import numpy as np
 import pytest
 
-from millrace.ml import matching
+from millrace.ml import matching, spectral
 from millrace.ml.content import recommend_by_content
 from millrace.ml.factorization import factorize
 from millrace.ml.spectral import leading_vectors
-from tests.support import assert_rows, rows
+from millrace.plans.lineage import checkpoint
+from tests.support import assert_rows, plan, rows
 
 
 def best_of(scores: dict, k: int) -> list[tuple]:
@@ -91,6 +92,19 @@ def test_leading_vectors_span_the_strongest_eigenvectors(frame):
     assert found @ found.T / 12 == pytest.approx(directions[:, :2] @ directions[:, :2].T, abs=1e-6)
 
 
+def test_vectors_beyond_the_broadcast_limit_meet_entries_that_stay_in_place(frame, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cells = [(a, b, 1.0 + a * b % 7) for a in range(30) for b in range(30) if min(a, b) < 4 or abs(a - b) == 1]
+    entries = frame("a int, b int, v double", *cells)
+    expected = np.array([vector for _, vector in sorted(rows(leading_vectors(entries, "a", "b", "v", 2, 1)))])
+    plans = []
+    monkeypatch.setattr(spectral, "BROADCAST_ROW_LIMIT", 6, raising=False)
+    monkeypatch.setattr(spectral, "checkpoint", lambda df: plans.append(plan(df)) or checkpoint(df))
+    found = np.array([vector for _, vector in sorted(rows(leading_vectors(entries, "a", "b", "v", 2, 1)))])
+    assert found == pytest.approx(expected)
+    assert "BroadcastHashJoin Inner" in plans[-1] and "InMemoryTableScan" in plans[-1]
+
+
 def test_content_scores_of_a_hand_worked_profile(frame):
     genres = ["abe", "ab", "cd", "acd", "e", "ae"]
     items = frame("item int, features array<string>", *[(i, list(it)) for i, it in enumerate(genres, 1)])

@@ -1,5 +1,9 @@
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from millrace.operators import text
 from millrace.operators.features import fit_vocabulary
 from millrace.operators.text import count_neighbours, decode_sequences, encode_sequences
 from tests.support import assert_rows
@@ -11,6 +15,23 @@ def test_neighbours_stay_within_reach_and_within_their_text(frame):
     assert_rows(count_neighbours(texts, "tokens", 2), expected)
 
 
+def test_a_tokens_neighbours_share_a_partition_unless_they_are_too_many(frame, many_tasks, monkeypatch):
+    for name, value in {"PAIRS_PER_PORTION": 600, "PAIRS_PER_SHARE": 500, "RANKED_TOKENS": 8}.items():
+        monkeypatch.setattr(text, name, value, raising=False)
+    draw = random.Random(4)
+    arrays = [draw.choices([None, *[0] * 30, *range(1, 40)], k=draw.randrange(12)) for _ in range(300)]
+    counted = count_neighbours(frame("tokens array<bigint>", *zip([*arrays, None])).coalesce(2), "tokens", 3)
+    near = [(a, b) for it in arrays for i, a in enumerate(it) for j, b in enumerate(it) if 0 < abs(i - j) <= 3]
+    assert_rows(counted, [(*pair, together) for pair, together in Counter(near).items() if None not in pair])
+    partitions = counted.withColumn("partition", F.spark_partition_id()).toPandas().groupby("token").partition.nunique()
+    assert partitions[0] > 1 and partitions.drop(0).max() == 1
+
+
+def test_texts_without_pairs_have_no_neighbours(frame):
+    for arrays in [], [None, []], [["a"], [None, "b"]]:
+        assert_rows(count_neighbours(frame("tokens array<string>", *zip(arrays)), "tokens", 2), [])
+
+
 def test_sequences_are_padded_but_never_cut_and_decode_back(frame):
     vocabulary = fit_vocabulary(frame("tokens array<string>", (list("aab"),)), F.explode("tokens"), first=1)
     texts = frame("tokens array<string>", (list("ba"),), (list("ba"),), (list("abxa"),), ([],))
