@@ -34,6 +34,7 @@ from millrace.ml.training import (
     one_hot,
     save_model,
     side_by_side,
+    sized_for_fitting,
     training_history,
 )
 from millrace.operators.joins import lookup, with_totals
@@ -119,6 +120,7 @@ def ontime_airport_model(
     out = out or Workspace.fresh(spark)
     flights = labelled_flights(load_table(spark, data_dir, "flights"))
     train, held_out = split_by_day(flights, "flight_id", "ontime", *TAKEOFF_INPUTS, *AIRPORTS)
+    train = sized_for_fitting(train)
     fits = {
         "with_airports": partial(fit_categorical_logistic, train, "ontime", TAKEOFF_INPUTS, AIRPORTS, penalty),
         "without_airports": partial(fit_logistic, train, "ontime", TAKEOFF_INPUTS),
@@ -169,6 +171,7 @@ def arrival_delay_linear_model(
 def ontime_tree_models(spark: SparkSession, data_dir: str, trees: int = 20, boosting_steps: int = 20) -> DataFrame:
     """Compare a decision tree, a random forest and boosted trees as predictors of on-time arrival on held-out days."""
     train, held_out = split_by_day(labelled_flights(load_table(spark, data_dir, "flights")), "ontime", *TAKEOFF_INPUTS)
+    train = sized_for_fitting(train)
     learners = {
         "decision_tree": DecisionTreeClassifier(labelCol="ontime", seed=SEED),
         "random_forest": RandomForestClassifier(labelCol="ontime", numTrees=trees, seed=SEED),
@@ -182,6 +185,7 @@ def ontime_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the logistic model without each input in turn, to see on held-out days which inputs earn their place."""
     flights = labelled_flights(load_table(spark, data_dir, "flights")).where(is_clock("dep_time"))
     train, held_out = split_by_day(flights, day_part(), "ontime", *TAKEOFF_INPUTS)
+    train = sized_for_fitting(train)
     everything = [*TAKEOFF_INPUTS, *DAY_PART_INDICATORS]
     variants = {"all_inputs": everything, "without_day_part": TAKEOFF_INPUTS}
     variants |= {f"without_{name}": [other for other in everything if other != name] for name in TAKEOFF_INPUTS}

@@ -26,11 +26,15 @@ from millrace.functions.columns import sql_literal
 from millrace.ml.metrics import rmse
 from millrace.ml.scoring import INTERCEPT, WeightTables
 from millrace.plans.lineage import cached, shared_folder
+from millrace.plans.shaping import in_bounded_tasks
 from millrace.sources.datasets import literal_table
 
 SEED = 20
 PARALLEL_FITS = 6
 
+# MLlib holds a row as hundreds of bytes of objects, so a task that is sized by its bytes of Parquet gets far too many.
+ROWS_PER_TASK = 400_000
+
 # A category is pulled towards the average as if it had this many further, average examples.
 CATEGORY_PRIOR = 20
 
@@ -54,6 +58,11 @@ def one_hot(column: str, levels: Sequence[str]) -> list[str]:
     return [f"{column} = {sql_literal(level)}" for level in levels[:-1]]
 
 
+def sized_for_fitting(train: DataFrame) -> DataFrame:
+    """`train` in partitions that a learner can hold. Every fit sees to this; call it first for several to share it."""
+    return in_bounded_tasks(train, ROWS_PER_TASK)
+
+
 def fit_on_expressions(train: DataFrame, features: Sequence[str], learner: Estimator) -> PipelineModel:
     """Fit any MLlib `learner`, such as a forest or boosted trees, on numeric SQL expressions."""
     inputs = {f"_input_{i}": f"double({expression})" for i, expression in enumerate(features)}
@@ -159,6 +168,7 @@ def tune(
     train: DataFrame, validation: DataFrame, label: str, build: Callable[..., Pipeline], grid: Sequence[Mapping]
 ) -> list[Trial]:
     """Fit `build(**parameters)` for each entry of `grid`. The trials come best first, ties in the grid's order."""
+    train = sized_for_fitting(train)
 
     def attempt(parameters: Mapping) -> Trial:
         model = build(**parameters).fit(train)
@@ -175,7 +185,8 @@ def _fit(train: DataFrame, stages: list) -> PipelineModel:
     with cached(train):
         if train.isEmpty():
             raise ValueError("There are no training rows")
-        return Pipeline(stages=stages).fit(train)
+        with cached(sized_for_fitting(train)) as examples:
+            return Pipeline(stages=stages).fit(examples)
 
 
 def _assemble(columns: Sequence[str], name: str = "features") -> VectorAssembler:

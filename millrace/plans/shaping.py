@@ -1,5 +1,7 @@
 """Parallelism, evaluation order and broadcast decisions."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,17 @@ def before_expansion(df: DataFrame) -> DataFrame:
     return df.repartition(task_count(df.sparkSession))
 
 
+def in_bounded_tasks(df: DataFrame, limit: int) -> DataFrame:
+    """All rows of `df`, with at most `limit` in a partition. Reads `df` to count them.
+
+    If a partition is too full, the rows are dealt out anew, half of `limit` to each. Otherwise this is `df` itself.
+    """
+    rows, fullest = df.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    if not rows or fullest <= limit:
+        return df
+    return df.repartition(max(ceil(2 * rows / limit), df.sparkSession.sparkContext.defaultParallelism))
+
+
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters and projections read it instead of repeating its expression.
 
