stream_sensor_cells: shuffle readings, not their cells

Symptom: Storing 9 MB of lane readings and reading the cells back wrote 174 MB of shuffle and read 234 MB.
Evidence: Each reading became eight cells, each with its own key and version, before the merge and before the sort by key range: 1,602,626 and 1,530,994 shuffled rows for 555,719 messages.
Fix: Keep the last published reading per road, lane and time, deal those out by key range, and make and merge the cells inside the writing task. A batch now uses the session's full task count, so that no task sorts more cells than before; a small batch may write more files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 358 -> 235 s, shuffle 1.82 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 1471 -> 749 s, shuffle 10.92 -> 1.66 GB, spill 11.34 -> 1.44 GB, read 1.10 -> 0.86 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 2248 -> 805 MB; with hot keys, at 1 GB of input CPU 341 -> 261 s, shuffle 1.82 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -112,11 +112,16 @@ def store_cells(messages: DataFrame, table: str, options: StreamOptions) -> Stre
     def merged(cells: DataFrame) -> DataFrame:
         return in_key_order(greatest_per_key(cells, CELL_KEY, CELL_VERSION))
 
+    def as_cells(rows: DataFrame) -> DataFrame:
+        values = {field: field for field in FIELDS} | {"sensorId": "sensor_id"}
+        cells = to_cells(rows, F.col("row_key"), "lane", "reading_time", values, keep=CELL_VERSION)
+        # A `#` in a name can give two roads one key. Its rows are in one task already, so this needs no shuffle.
+        return greatest_per_key(cells, CELL_KEY, CELL_VERSION)
+
     def store(readings: DataFrame, batch_id: int) -> None:
-        key = row_key("highway", "direction", "sent.lane", newest_first("reading_time"))
-        values = {field: f"sent.{field}" for field in FIELDS} | {"sensorId": "sensor_id"}
-        cells = to_cells(readings, key, "lane", "reading_time", values, keep=CELL_VERSION)
-        write_compacted(merged(cells), versions, batch_id, merged)
+        key = row_key("highway", "direction", "lane", newest_first("reading_time"))
+        rows = _last_published(readings).withColumn("row_key", key)
+        write_compacted(in_key_order(rows, as_cells), versions, batch_id, merged)
         # A stream runs in a copy of the caller's session, and the original may remember a repeated batch's old files.
         messages.sparkSession.catalog.refreshTable(versions)
         per_cell = f"SELECT row_key, qualifier, {newest} FROM {live_rows_sql(versions, batch_id)} GROUP BY ALL"
@@ -147,3 +152,12 @@ def stream_sensor_cells(spark: SparkSession, data_dir: str, out: Workspace | Non
     messages, table = stream_table(spark, data_dir, "lane_readings", spread=True), out.table("sensor_cells")
     store_cells(messages, table, out.stream("sensor_cells")).awaitTermination()
     return spark.table(table)
+
+
+def _last_published(readings: DataFrame) -> DataFrame:
+    """Per road, lane and reading time, the fields as they were last sent. In a tie, each takes its greatest text."""
+    sent = readings.select("sent.*", "sensor_id", "reading_time", *CELL_VERSION)
+    keys = ["highway", "direction", "lane", "reading_time"]
+    latest = {name: F.max(F.struct(*CELL_VERSION, name)) for name in sent.drop(*keys, *CELL_VERSION).columns}
+    latest |= dict.fromkeys(CELL_VERSION, latest["speed"])
+    return sent.groupBy(*keys).agg(*[write[name].alias(name) for name, write in latest.items()])

@@ -1,12 +1,13 @@
 """Wide-column data as a long table of `(row_key, qualifier, family, cell_time, cell_value)`, stored in key order."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, as_column
 from millrace.operators.reshape import to_attribute_rows
+from millrace.plans.shaping import task_count
 from millrace.sources.catalog import replace_partition
 
 CELL_COLUMNS = ["row_key", "qualifier", "family", "cell_time", "cell_value"]
@@ -33,9 +34,16 @@ def to_cells(
     return cells.where("cell_value != ''").select(*CELL_COLUMNS, *keep)
 
 
-def in_key_order(cells: DataFrame) -> DataFrame:
-    """Give each file its own range of row keys, so that a key-range scan skips the other files' row groups."""
-    return cells.repartitionByRange("row_key", "qualifier", "cell_time").sortWithinPartitions("row_key", "qualifier")
+def in_key_order(df: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Give each file its own range of row keys, so that a key-range scan skips the other files' row groups.
+
+    `df` holds cells, or a few whole rows per `row_key`, which `expand` turns into cells after they have been shuffled.
+    """
+    if expand:
+        cells = expand(df.repartitionByRange(task_count(df.sparkSession), "row_key"))
+    else:
+        cells = df.repartitionByRange("row_key", "qualifier", "cell_time")
+    return cells.sortWithinPartitions("row_key", "qualifier")
 
 
 def replace_family(cells: DataFrame, table: str, family: str) -> None:

@@ -1,11 +1,16 @@
+import re
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.jobs.roads import alerts, conditions
-from millrace.jobs.roads.readings import parse_readings
+from millrace.jobs.roads.readings import FIELDS, parse_readings
+from millrace.operators.ranking import greatest_per_key
+from millrace.sources.cells import CELL_COLUMNS, newest_first, row_key, to_cells
+from millrace.sources.datasets import load_table
 from millrace.streaming.sinks import latest_revisions, read_sink
 from tests.support import assert_rows, forget_last_commit, plan, spoil, utc
 
@@ -98,3 +103,45 @@ def test_the_last_published_cell_wins_whenever_it_arrives(spark, feed, out):
     values = {cell.qualifier: cell.cell_value for cell in cells.collect()}
     assert cells.count() == len(values) == 7 and values["speed"] == "50.0" and "direction" not in values
     assert "StringStartsWith(row_key" in plan(cells)
+
+
+def test_readings_are_thinned_and_shuffled_before_they_become_cells(feed, out, monkeypatch):
+    plans, write = [], conditions.write_compacted
+    monkeypatch.setattr(conditions, "write_compacted", lambda df, *rest: (plans.append(plan(df)), write(df, *rest)))
+    messages = feed("lane_readings").deliver([reading(1, "06:00", 50)])
+    conditions.store_cells(messages, out.table("cells"), out.stream("cells")).awaitTermination()
+    steps = re.findall(r"^\(\d+\) \w*(Aggregate|Exchange|Generate)$", plans[0], re.MULTILINE)
+    assert steps[0] == "Aggregate" and "Exchange" not in steps[steps.index("Generate") :]
+
+
+def test_each_file_of_cells_is_sorted_and_has_its_own_key_range(spark, tables, out, many_tasks):
+    data = tables(lane_readings=[reading(i, f"06:{i:02}", 50, lane=i % 12) for i in range(60)])
+    conditions.stream_sensor_cells(spark, data, out)
+    paths = Path(out.root).glob("tables/sensor_cells_versions/*/*.parquet")
+    files = sorted([(cell["row_key"], cell["qualifier"]) for cell in pq.read_table(it).to_pylist()] for it in paths)
+    keys = [key for file in files for key in file]
+    assert len(files) > 1 and len(keys) == 60 * 8 and keys == sorted(keys)
+
+
+def test_odd_readings_are_settled_cell_by_cell(spark, tables, out):
+    # Odd and corrupted messages, made up for the test.
+    early, late = utc(2024, 5, 15, 9), utc(2024, 5, 15, 10)
+    one_key_two_roads = [(1, early, "2024-05-15 06:00:00,1,1,5,#,1,10"), (2, late, "2024-05-15 06:00:00,2,2,5#,,1,20")]
+    one_id_two_texts = [(3, late, "2024-05-15T06:00:00,1,9,6,N,1,70"), (3, late, "2024-05-15 06:00:00,2,8,6,N,1,60")]
+    null_versions = [(4, None, "2024-05-15 06:00:00,1,1,,,1,90"), (None, early, "2024-05-15 06:00:00,1,1,,,1,30")]
+    padded_lane = [(5, None, "2024-05-15 06:00:00,1,1,6,N,01,40")] * 2
+    sent = [*one_key_two_roads, *one_id_two_texts, *null_versions, *padded_lane, (6, late, ""), (7, late, None)]
+    data = tables(lane_readings=[dict(zip(("message_id", "publish_time", "payload"), it)) for it in sent])
+
+    readings = parse_readings(load_table(spark, data, "lane_readings"))
+    key = row_key("highway", "direction", "sent.lane", newest_first("reading_time"))
+    values = {field: f"sent.{field}" for field in FIELDS} | {"sensorId": "sensor_id"}
+    writes = to_cells(readings, key, "lane", "reading_time", values, keep=conditions.CELL_VERSION)
+    expected = greatest_per_key(writes, conditions.CELL_KEY, conditions.CELL_VERSION)
+    assert expected.count() == 8 + 8 + 6 + 8
+    assert_rows(conditions.stream_sensor_cells(spark, data, out), expected.select(CELL_COLUMNS))
+    assert_rows(read_sink(spark, out.table("sensor_cells_versions")).drop("batch_id"), expected)
+
+
+def test_a_batch_without_readings_stores_no_cells(spark, tables):
+    assert_rows(conditions.stream_sensor_cells(spark, tables(lane_readings=[{"message_id": 1}])), [])
