stream_sensor_cells: read a single live batch without merging it

Symptom: Reading the cell table shuffled all 1,530,994 cells again, 61 of the query's 88 MB.
Evidence: The view always grouped by row key and qualifier, although a stored batch holds each cell once. That stage put out as many rows as it read.
Fix: The view merges only while several batches are live. After a first load or a full compaction it is a plain scan; with several live batches it costs what it did.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 358 -> 235 s, shuffle 1.82 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 1471 -> 749 s, shuffle 10.92 -> 1.66 GB, spill 11.34 -> 1.44 GB, read 1.10 -> 0.86 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 2248 -> 805 MB; with hot keys, at 1 GB of input CPU 341 -> 261 s, shuffle 1.82 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -12,7 +12,7 @@ from millrace.operators.custom import SqlAggregate, sql_step
 from millrace.operators.joins import lookup
 from millrace.operators.ranking import greatest_per_key
 from millrace.sources.catalog import define_view
-from millrace.sources.cells import in_key_order, newest_first, row_key, to_cells
+from millrace.sources.cells import CELL_COLUMNS, in_key_order, newest_first, row_key, to_cells
 from millrace.streaming.deliveries import for_each_new
 from millrace.streaming.history import History
 from millrace.streaming.options import StreamOptions
@@ -20,6 +20,7 @@ from millrace.streaming.sinks import (
     BATCH_ID,
     for_each_batch,
     latest_revisions,
+    live_batches,
     live_rows_sql,
     revise_stream,
     write_batch,
@@ -124,8 +125,12 @@ def store_cells(messages: DataFrame, table: str, options: StreamOptions) -> Stre
         write_compacted(in_key_order(rows, as_cells), versions, batch_id, merged)
         # A stream runs in a copy of the caller's session, and the original may remember a repeated batch's old files.
         messages.sparkSession.catalog.refreshTable(versions)
-        per_cell = f"SELECT row_key, qualifier, {newest} FROM {live_rows_sql(versions, batch_id)} GROUP BY ALL"
-        define_view(readings.sparkSession, table, f"SELECT row_key, qualifier, cell.* FROM ({per_cell})", "Road cells")
+        cells = live_rows_sql(versions, batch_id)
+        # A stored batch holds each cell once, so there is something to merge only while several are live.
+        if len(live_batches(batch_id)) > 1:
+            per_cell = f"SELECT row_key, qualifier, {newest} FROM {cells} GROUP BY ALL"
+            cells = f"(SELECT row_key, qualifier, cell.* FROM ({per_cell}))"
+        define_view(readings.sparkSession, table, f"SELECT {', '.join(CELL_COLUMNS)} FROM {cells}", "Road cells")
 
     return for_each_batch(parse_readings(messages), store, options)
 

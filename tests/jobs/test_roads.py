@@ -145,3 +145,17 @@ def test_odd_readings_are_settled_cell_by_cell(spark, tables, out):
 
 def test_a_batch_without_readings_stores_no_cells(spark, tables):
     assert_rows(conditions.stream_sensor_cells(spark, tables(lane_readings=[{"message_id": 1}])), [])
+
+
+def test_cells_are_read_without_a_shuffle_while_one_batch_holds_them_all(spark, feed, out, monkeypatch):
+    monkeypatch.setattr("millrace.streaming.sinks.COMPACT_EVERY", 2)
+    topic, table, shuffled = feed("lane_readings"), out.table("cells"), []
+    for number in range(4):
+        messages = topic.deliver([reading(number, "06:00", number)] * 2)
+        conditions.store_cells(messages, table, out.stream("cells")).awaitTermination()
+        cells = spark.table(table)
+        assert cells.columns == CELL_COLUMNS and cells.count() == 8
+        assert_rows(cells.where("qualifier = 'speed'").select("cell_value"), [(str(number),)])
+        assert "StringStartsWith(row_key" in plan(cells.where("startswith(row_key, '5#N#')"))
+        shuffled.append("Exchange" in plan(cells))
+    assert shuffled == [False, False, True, False]
