flight_times_to_utc: read the flight CSV files once

Symptom: The raw flight files were read twice in full; the query read 9,018,657 rows for 1,803,600 flights.
Evidence: A first pass over all 1,803,608 lines (224 MB) served only to learn whether a quoted field spans lines.
Fix: Look for open quotes while parsing, and keep the answer as a column of the stored result, whose Parquet statistics give it back without reading rows. Files that do have such a field are converted again the old way, unless the caller passes multiline=True.
Effect: at 1 GB of input CPU 968 -> 963 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.44 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4983 -> 4862 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 34.20 -> 20.73 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 993 -> 1150 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 3.43 GB, longest task 42 -> 46 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,7 +12,7 @@ from millrace.plans.lineage import stored
 from millrace.plans.shaping import spread
 from millrace.sources.catalog import replace_table
 from millrace.sources.datasets import load_table
-from millrace.sources.files import export, read_csv
+from millrace.sources.files import export, read_csv, stored_csv
 from millrace.workspace import Workspace
 
 # Latitude, longitude and zone assumed for an airport that is not listed: the middle of the country.
@@ -52,8 +52,8 @@ def correct_flight_files(
     spark: SparkSession, flight_files: str, airport_files: str, output_folder: str, multiline: bool | None = None
 ) -> DataFrame:
     """Read raw flight and airport CSV files, and write the flights with UTC times and all other fields as CSV."""
-    flights = read_csv(spark, flight_files, FLIGHT_SCHEMA, multiline=multiline)
-    corrected = stored(to_utc(flights, read_csv(spark, airport_files, AIRPORT_SCHEMA, multiline=True)))
+    airports = read_csv(spark, airport_files, AIRPORT_SCHEMA, multiline=True)
+    corrected = stored_csv(spark, flight_files, FLIGHT_SCHEMA, lambda flights: to_utc(flights, airports), multiline)
     export(corrected, output_folder, "csv")
     return corrected
 

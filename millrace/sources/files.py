@@ -3,25 +3,31 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
 from millrace.functions.columns import Schema, all_of, as_struct_type
 from millrace.functions.text import split_literal
 from millrace.functions.times import EXACT_TIME_FORMATS
 from millrace.operators.cleaning import conform
-from millrace.plans.lineage import cached
+from millrace.plans.lineage import cached, stored
+from millrace.plans.shaping import computed_once
 from millrace.session import TYPED_TIMESTAMPS, fallback_settings, use_utc
 from millrace.sources.storage import Storage
 
 # Quotes are doubled inside quoted fields, and white space belongs to its field.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 FORMAT_OPTIONS = {"csv": CSV_DIALECT | EXACT_TIME_FORMATS | {"header": True}, "json": EXACT_TIME_FORMATS}
-MALFORMED = "_malformed"
+MALFORMED, UNPARSED = "_malformed", "_unparsed"
+
+# With a null marker other than the empty text, `""` is read as empty text and only an unquoted gap as null.
+CSV_PARSING = CSV_DIALECT | {"columnNameOfCorruptRecord": MALFORMED, "nullValue": "\0"}
 
 # A line whose last field opens a quote and does not close it.
 OPEN_QUOTE = r'\A\uFEFF?(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+# Spark's CSV reader skips the lines that hold only spaces and control characters.
+NOT_BLANK = r"[^\x00-\x20]"
 
 
 def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
@@ -45,6 +51,7 @@ def read_csv(
     null_markers: Sequence[str] = (),
     multiline: bool | None = None,
     rejects: Callable[[DataFrame], object] | None = None,
+    mark_unparsed: bool = False,
 ) -> DataFrame:
     """Read quoted CSV into `schema`, matching fields by position and converting them with `conform`.
 
@@ -52,21 +59,49 @@ def read_csv(
     Records that repeat the column names are dropped wherever they stand, and `header` also skips each file's first
     record, whatever it says. `multiline` allows line breaks inside quotes, at the price that a file cannot be split
     among tasks. If it is not given, a first pass finds out whether any line leaves a quote open.
+
+    `mark_unparsed` saves that pass: a line that cannot be parsed on its own gives a row of nulls, for which the added
+    column `UNPARSED` is true. See `stored_csv`.
     """
+    if mark_unparsed and (header or multiline):
+        raise ValueError("mark_unparsed takes each line on its own, so it allows neither header nor multiline")
     use_utc(spark)
     schema = as_struct_type(schema)
-    if multiline is None:
-        multiline = not spark.read.text(path).where(F.col("value").rlike(OPEN_QUOTE)).isEmpty()
     as_text = StructType([StructField(name, StringType()) for name in (*schema.names, MALFORMED)])
-    # With a null marker other than the empty text, `""` is read as empty text and only an unquoted gap as null.
-    fields = spark.read.options(**CSV_DIALECT).csv(
-        path, as_text, header=header, multiLine=multiline, columnNameOfCorruptRecord=MALFORMED, nullValue="\0"
-    )
+    # Only the file reader can take fields from the names of `column=value` subfolders.
+    if mark_unparsed and (lines := spark.read.text(path)).columns == ["value"]:
+        fields = _parse_lines(lines, as_text)
+    else:
+        if multiline is None:
+            multiline = not spark.read.text(path).where(_leaves_quote_open(F.col("value"))).isEmpty()
+        fields = spark.read.options(**CSV_PARSING).csv(path, as_text, header=header, multiLine=multiline)
+        fields = fields.withColumn(UNPARSED, F.lit(False))
     # The header test reads every field, so column pruning cannot switch off the parser's field count.
     records = fields.where(~all_of(F.lower(fields[name]).eqNullSafe(name.lower()) for name in schema.names))
     if rejects:
         rejects(records.where(F.isnotnull(MALFORMED)).select(F.col(MALFORMED).alias("record")))
-    return conform(records.where(F.isnull(MALFORMED)).drop(MALFORMED), schema, null_markers)
+    columns = StructType([*schema, StructField(UNPARSED, BooleanType())]) if mark_unparsed else schema
+    return conform(records.where(F.isnull(MALFORMED)).drop(MALFORMED), columns, null_markers)
+
+
+def stored_csv(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    step: Callable[[DataFrame], DataFrame],
+    multiline: bool | None = None,
+) -> DataFrame:
+    """Apply `step` to the records of `read_csv` and store the result. `step` must pass on every row and column.
+
+    If `multiline` is not given, lines are searched for an open quote while they are parsed, so the files are read once.
+    Only if one turns up is the work done again.
+    """
+    if multiline is None:
+        result = stored(step(read_csv(spark, path, schema, mark_unparsed=True)))
+        # Parquet's statistics answer this without reading the rows.
+        if result.where(UNPARSED).isEmpty():
+            return result.drop(UNPARSED)
+    return stored(step(read_csv(spark, path, schema, multiline=multiline)))
 
 
 def infer_csv_schema(spark: SparkSession, path: str, null_markers: Sequence[str] = ()) -> StructType:
@@ -133,3 +168,18 @@ def fan_out(df: DataFrame, *sinks: Callable[[DataFrame], object]) -> None:
     with cached(df):
         for sink in sinks:
             sink(df)
+
+
+def _parse_lines(lines: DataFrame, as_text: StructType) -> DataFrame:
+    """The CSV fields of each line that is not blank, and whether it was left `UNPARSED`."""
+    line = F.col("value")
+    # Unlike the file reader, `from_csv` would end a record at the non-character U+FFFF.
+    unparsed = _leaves_quote_open(line) | line.contains("\uffff")
+    marked = lines.where(line.rlike(NOT_BLANK)).withColumn(UNPARSED, unparsed)
+    fields = F.when(~F.col(UNPARSED), F.from_csv(line, as_text.toDDL(), CSV_PARSING))
+    return computed_once(marked, "fields", fields).select("fields.*", UNPARSED)
+
+
+def _leaves_quote_open(line: Column) -> Column:
+    """Only a line with a quote that is not doubled can, which spares the others the costly pattern."""
+    return F.replace(line, F.lit('""')).contains('"') & line.rlike(OPEN_QUOTE)

@@ -49,6 +49,33 @@ def test_a_night_flight_to_an_unlisted_airport_lands_the_next_day(spark, tmp_pat
     assert_rows(spark.read.csv(out.folder("utc"), header=True).select("fl_num", "arr_tzoffset"), [("7", "-21600")])
 
 
+def test_flight_files_are_read_once(spark, tmp_path, out):
+    flight = "1,2023-03-12,ZZ,7,10,AAA,10,AAA,2300,2350,50,10,2400,0130,5,0055,0135,40,0.00,,0.00,900\n"
+    size = (tmp_path / "flights.csv").write_text(flight * 20_000)
+    (tmp_path / "airports.csv").write_text("10,AAA,Field,40.0,-74.0,America/New_York\n")
+
+    def bytes_read() -> int:
+        return sum(it.getBytesRead() for it in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    corrected = correct_flight_files(spark, f"{tmp_path}/flights.csv", f"{tmp_path}/airports.csv", out.folder("utc"))
+    assert size <= bytes_read() - before < 1.5 * size
+    assert corrected.count() == 20_000
+
+
+@pytest.mark.parametrize("number", ["7", "7\nB"])
+def test_repeated_and_empty_flights_stay_whether_or_not_a_field_spans_lines(spark, tmp_path, out, number):
+    # Odd records, made up for the test.
+    flight = f'1,2023-01-05,ZZ,"{number}",10,AAA,,,0900,0930,,,,,,"",1100,,0.00,,0.00,\n'
+    (tmp_path / "flights.csv").write_text(flight * 2 + "\n" + "," * 21 + "\n")
+    (tmp_path / "airports.csv").write_text("10,AAA,Field,,,\n")
+    corrected = correct_flight_files(spark, f"{tmp_path}/flights.csv", f"{tmp_path}/airports.csv", out.folder("utc"))
+    expected = [(1, number, None, None, datetime(2023, 1, 5, 17))] * 2 + [(None, None, 37.52, None, None)]
+    assert_rows(corrected.select("flight_id", "fl_num", "dep_lat", "dep_time", "arr_time"), expected)
+    exported = spark.read.csv(out.folder("utc"), header=True, multiLine=True)
+    assert exported.columns == corrected.columns and len(exported.columns) == 22 + 6 and exported.count() == 3
+
+
 def test_attribute_records_fill_the_chosen_number_of_files(spark, small_dir, out, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     records = flights.flight_attribute_records(spark, small_dir, out, files=3)

@@ -51,6 +51,41 @@ def test_csv_hands_over_its_rejects_and_is_split_unless_a_quote_spans_lines(spar
     assert_rows(files.read_csv(spark, str(path), "id int, name string"), [(1, "a"), (2, 'two "\nlines')])
 
 
+# Odd and corrupted lines, made up for the test.
+ODD_CSV = '\ufeffID,Name\r\n1,a\r1,a\n\n \t\n,\nx,""\n2\n3,c,extra\n4," d, ""e"" "\n5,5" nail\n#6,\0\n'
+
+
+@pytest.mark.parametrize(
+    "text, records",
+    [
+        ("", 0),
+        (ODD_CSV, 7),
+        ('1,a\n2,"two ""\nlines"\n', 2),
+        ('"1\n2\n",a\n3,b\n', 2),
+        ('id,"name\n1,a"\n', 1),
+        ('1,"""\n2,b\n', 1),
+        ("1,a\uffffb\n", 1),
+    ],
+)
+def test_stored_csv_has_the_records_of_the_file_reader(spark, tmp_path, text, records):
+    path, schema = tmp_path / "a.csv", "id int, name string"
+    path.write_bytes(text.encode())
+    result = files.stored_csv(spark, str(path), schema, lambda df: df)
+    assert result.columns == ["id", "name"] and result.count() == records
+    assert_rows(result, files.read_csv(spark, str(path), schema))
+
+
+def test_stored_csv_takes_fields_from_the_names_of_subfolders(spark, frame, out):
+    original = frame("id int, name string", (1, "a"), (2, "b"))
+    files.export(original, out.folder("csv"), "csv", by=["name"], header=False)
+    assert_rows(files.stored_csv(spark, out.folder("csv"), original.schema, lambda df: df), original)
+
+
+def test_lines_that_are_parsed_on_their_own_have_no_first_record_to_skip(spark, tmp_path):
+    with pytest.raises(ValueError, match="neither header nor multiline"):
+        files.read_csv(spark, str(tmp_path), "id int", header=True, mark_unparsed=True)
+
+
 def test_tasks_accept_sparks_addresses_and_settings(spark, settings):
     # The keys are made up for the test.
     given = {"access.key": "made-up", "secret.key": "made-up", "bucket.pictures.endpoint.region": "eu-north-1"}
