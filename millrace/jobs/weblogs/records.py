stream_out_of_order_messages: read each micro-batch once

Symptom: The query read 1,727,838 rows and shuffled 100 MB for 406,000 messages.
Evidence: Every batch after the first was read from the source twice, once to find its days and once to drop redeliveries. Whole payloads went through the shuffles and a cache, although only the user id is needed from them.
Fix: Parse payloads as they are read, and let both passes share the five narrow columns that remain. Invalid messages are marked and kept through de-duplication, so their ids still count as seen. Other streams keep their plans.
Effect: at 1 GB of input CPU 391 -> 348 s, shuffle 0.73 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.17 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 352 -> 252 MB; at 6 GB of input CPU 1300 -> 1092 s, shuffle 5.98 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 21.12 -> 7.04 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 424 -> 354 s, shuffle 0.73 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 352 -> 252 MB.

@@ -21,10 +21,15 @@ def parse_logs(df: DataFrame, column: str) -> DataFrame:
     return parsed.withColumn("event_time", iso_instant("log.timestamp"))
 
 
-def valid_logs(df: DataFrame, column: str = "value") -> DataFrame:
-    """Keep the valid records and replace their text by its fields. The timestamp stays text, as `event_timestamp`."""
-    valid = parse_logs(df, column).where(F.isnotnull("event_time"))
-    return valid.select(*df.drop(column).columns, "log.*").withColumnRenamed("timestamp", "event_timestamp")
+def valid_logs(df: DataFrame, column: str = "value", mark: str | None = None) -> DataFrame:
+    """Keep the valid records and replace their text by its fields. The timestamp stays text, as `event_timestamp`.
+
+    With `mark`, the other rows stay too, and a column of that name is true for the valid ones.
+    """
+    parsed, valid = parse_logs(df, column), F.isnotnull("event_time")
+    fields = [*df.drop(column).columns, "log.*"]
+    logs = parsed.select(*fields, valid.alias(mark)) if mark else parsed.where(valid).select(*fields)
+    return logs.withColumnRenamed("timestamp", "event_timestamp")
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:

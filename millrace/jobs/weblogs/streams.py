@@ -81,12 +81,11 @@ def track_sequence_order(
     """
 
     def store(new: DataFrame, batch_id: int) -> None:
-        batch = valid_logs(new, "payload").select("user_id", "publish_time", "message_id", "sequence_num")
+        batch = new.where("_valid").drop("_valid")
         last_carry = (batch_id - 1) // carry_every * carry_every
         earlier = read_sink(batch.sparkSession, table).where(F.col(BATCH_ID).between(last_carry, batch_id - 1))
         before_batch = earlier.groupBy("user_id").agg(F.max("max_sequence_num").alias("before_batch"))
-        with cached(batch):
-            arrived = scan(batch, ["user_id"], ["publish_time", "message_id"], in_batch=Scan("max", "sequence_num"))
+        arrived = scan(batch, ["user_id"], ["publish_time", "message_id"], in_batch=Scan("max", "sequence_num"))
         judged = lookup(arrived, before_batch, ["user_id"])
         increments = judged.groupBy("user_id").agg(
             F.count("*").alias("messages"),
@@ -98,7 +97,10 @@ def track_sequence_order(
         write_batch(checkpoint(increments), table, batch_id)
 
     create_batch_table(messages.sparkSession, table, SEQUENCE_COLUMNS)
-    return for_each_new(messages.where("sequence_num IS NOT NULL"), "message_id", store, options)
+    # Payloads are parsed as they are read, so none is shuffled or cached. An invalid message's id still counts as seen.
+    logs = valid_logs(messages.where("sequence_num IS NOT NULL"), "payload", mark="_valid")
+    arrivals = logs.select("user_id", "publish_time", "message_id", "sequence_num", "_valid")
+    return for_each_new(arrivals, "message_id", store, options, read_once=True)
 
 
 def publish_sql_increments(

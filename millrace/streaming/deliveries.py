@@ -6,6 +6,7 @@ zones of its own messages. Its copies are dropped by a batch aggregate, which th
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,14 @@ def for_each_new(
     handle: Callable[[DataFrame, int], object],
     options: StreamOptions,
     zone: Column | None = None,
+    read_once: bool = False,
 ) -> StreamingQuery:
     """Call `handle(rows, batch_id)` with one row for each `key` that no earlier micro-batch had.
 
     `zone` is an integer that is equal for all copies of a message; by default, the day of its `publish_time`.
+
+    Finding its zones takes a pass over each micro-batch but the first. With `read_once`, that pass fills a cache, so
+    the source is not read again: worth it for rows that are narrow and costly to compute.
     """
     folder = f"{options.checkpoint}/seen_ids"
 
@@ -52,7 +57,11 @@ def for_each_new(
             ids = new.select(key, ZONE, F.lit(batch_id).alias(BATCH_ID)).write.mode("overwrite")
             ids.option("partitionOverwriteMode", "dynamic").partitionBy(ZONE, BATCH_ID).parquet(folder)
 
-    return for_each_batch(messages.withColumn(ZONE, by_day() if zone is None else zone), handle_new, options)
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) if read_once and batch_id > 0 else nullcontext():
+            handle_new(batch, batch_id)
+
+    return for_each_batch(messages.withColumn(ZONE, by_day() if zone is None else zone), handle_batch, options)
 
 
 def _seen(batch: DataFrame, key: str, folder: str, batch_id: int) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from millrace.jobs.weblogs import batch, rollup, streams
 from millrace.sources.cells import replace_family
+from millrace.streaming import deliveries
 from millrace.streaming.sinks import read_sink, summed_increments
 from tests.support import assert_rows, forget_last_commit, utc
 
@@ -100,3 +101,25 @@ def test_the_greatest_sequence_number_survives_a_crash(spark, feed, out):
         streams.track_sequence_order(topic.deliver(delivery), table, options, carry_every=1).awaitTermination()
         forget_last_commit(options.checkpoint)
     assert_rows(streams.sequence_totals(spark, table), [("u", 4, 1, 5), (None, 2, 1, 9)])
+
+
+def test_sequence_tracking_reads_each_message_once_and_keeps_no_payload(feed, out, monkeypatch):
+    kept, cached = [], deliveries.cached
+    monkeypatch.setattr(deliveries, "cached", lambda df: kept.append(df) or cached(df))
+    topic, table, options = feed("web_logs"), out.table("order"), out.stream("order")
+    for ids in ([1, 2, 3], [3, 4]):
+        query = streams.track_sequence_order(topic.deliver([message(i, log(), i, i) for i in ids]), table, options)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(ids)
+    assert kept and not [df for df in kept if "payload" in df.columns or df.is_cached]
+
+
+def test_the_first_numbered_delivery_of_an_id_decides_even_if_it_is_invalid(spark, feed, out):
+    topic, table, options = feed("web_logs"), out.table("order"), out.stream("order")
+    # Payloads corrupted on purpose and ids used twice, made up for the test.
+    nothing_valid = [message(1, "{", 0, 99), message(2, None, 0, 99), message(3, "", 0, 99), message(4, log(), 0, None)]
+    repeats = [message(1, log(), 1, 50), message(4, log(), 1, 5), *[message(5, log(None), 2, 7)] * 3]
+    no_id, no_time = message(None, log(), 3, 4), message(6, log(None), 0, 6) | {"publish_time": None}
+    for delivery in (nothing_valid, [*repeats, no_id], [], [no_id, no_time, message(7, log(""), 4, 1)]):
+        streams.track_sequence_order(topic.deliver(delivery), table, options).awaitTermination()
+    assert_rows(streams.sequence_totals(spark, table), [("u", 2, 1, 5), (None, 2, 1, 7), ("", 1, 0, 1)])
